@@ -1,0 +1,51 @@
+"""Small helpers around the Spark session. The library reads settings but never changes them."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+T = TypeVar("T")
+
+_MAX_CONCURRENT_JOBS = 8
+_SIZE_PREFIXES = ("", "k", "m", "g", "t", "p")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions the session is set up to shuffle into."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0)
+    return max(partitions, initial, spark.sparkContext.defaultParallelism)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's size limit for broadcasts in bytes; negative if they are switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
+    return int(number) * 1024 ** _SIZE_PREFIXES.index(prefix)
+
+
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark jobs side by side and return their results in order.
+
+    The jobs stay in the caller's job group, so cancelling it cancels them. If one raises, the
+    others are awaited before its exception is passed on.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A DataFrame of a few rows that are already in memory, such as a job's outcome."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -1,0 +1,113 @@
+"""The few file operations that publishing needs, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import re
+import threading
+import uuid
+
+from pyspark.sql import SparkSession
+
+from voxmart.errors import ConcurrentWrite
+
+# A local rename replaces its target instead of failing, so threads take turns.
+_RENAME_LOCK = threading.Lock()
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Location:
+    """A file or folder on one of the session's Hadoop file systems."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def last_child(self, pattern: str) -> Location | None:
+        """The alphabetically last entry of this folder that matches a glob pattern."""
+        matches = self._fs.globStatus(Location(self.spark, f"{escape_glob(self.path)}/{pattern}")._path)
+        return self / matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create this file; it must not exist."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+
+class NewLocation(Location):
+    """A path under a name that nobody else has, and so the only kind the library moves or removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+
+    def move_to(self, target: Location) -> None:
+        """Make what was written here appear at `target` in one step, unless that is taken."""
+        with _RENAME_LOCK:
+            self._fs.mkdirs(target._path.getParent())
+            if target.exists() or not self._fs.rename(self._path, target._path):
+                raise ConcurrentWrite(f"{target.path} was written by another job")
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+
+
+class Ledger:
+    """A folder of small numbered JSON files. Of two writers who want a number, one is refused."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+
+    def last(self) -> tuple[int, dict]:
+        """The highest number and its entry, or 0 and an empty entry."""
+        entry = self._folder.last_child("[0-9]*.json")
+        if entry is None:
+            return 0, {}
+        return int(entry.name.removesuffix(".json")), json.loads(entry.read_text())
+
+    def add(self, number: int, entry: dict) -> None:
+        pending = NewLocation(self._folder.spark, self._folder.path, "_pending")
+        try:
+            pending.write_text(json.dumps(entry, indent=1))
+            pending.move_to(self._folder / f"{number:012d}.json")
+        finally:
+            pending.discard()

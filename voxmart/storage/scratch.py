@@ -1,0 +1,79 @@
+"""Intermediate results, kept as Parquet in the cluster's shared checkpoint folder.
+
+A written table survives the loss of any executor, cuts the lineage of long plans, and tells later
+steps its exact size.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from voxmart.storage.files import Location, NewLocation
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="voxmart-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return NewLocation(spark, shared_folder(spark), f"voxmart-{purpose}").path
+
+
+def write_measured(rows: DataFrame, path: str, columns: list[str], **measures: str) -> dict:
+    """Write `columns` to a new Parquet folder, and compute SQL aggregates in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    observed.select(*columns).write.parquet(path)
+    return observation.get
+
+
+@dataclass(frozen=True)
+class Saved:
+    """Rows read back from scratch space, with their number, bytes on disk and other measures."""
+
+    rows: DataFrame
+    count: int
+    size: int
+    measures: dict
+
+
+class Scratch:
+    """A job's own folder of intermediate tables.
+
+    Used in a `with` block it is removed at the end. Otherwise it stays, as it must while a
+    DataFrame that was handed to the caller reads from it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = NewLocation(spark, shared_folder(spark), "voxmart-scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.discard()
+
+    def save(self, rows: DataFrame, **measures: str) -> Saved:
+        spark = rows.sparkSession
+        target: Location = NewLocation(spark, self._folder.path, "rows")
+        found = write_measured(rows, target.path, rows.columns, saved_rows="count(1)", **measures)
+        saved = spark.read.schema(rows.schema).parquet(target.path)
+        return Saved(saved, found.pop("saved_rows"), target.size(), found)
+
+
+def save(rows: DataFrame, **measures: str) -> Saved:
+    """Compute `rows` once and keep them for as long as the shared folder does."""
+    return Scratch(rows.sparkSession).save(rows, **measures)
