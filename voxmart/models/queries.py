@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from voxmart.models.identities import identity_groups
 from voxmart.models.ratings import adjusted_scores
 from voxmart.models.text import Predictions, predict_areas, predict_scores
-from voxmart.schema import STAGED_FEEDBACK
+from voxmart.models.topics import discover_topics
+from voxmart.schema import FEEDBACK_FACT, STAGED_FEEDBACK
 from voxmart.storage.tables import TableFolder
 
 log = logging.getLogger(__name__)
@@ -48,3 +49,8 @@ def comment_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_area_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas predicted from text for surveys that lack one, and for held-out surveys."""
     return _reported(predict_areas(TableFolder(spark, data_dir).read(STAGED_FEEDBACK), HOLDOUT_FROM))
+
+
+def feedback_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring themes in the text of all facts, with their typical words, volume and mean score."""
+    return discover_topics(TableFolder(spark, data_dir).read(FEEDBACK_FACT))
