@@ -32,11 +32,11 @@ def with_metadata(rows: DataFrame, *keys: str, trimmed: bool = False) -> DataFra
     lose their outer spaces and blank ones become null too. The JSON is parsed once per row.
     """
     fields = ", ".join(f"`{key}`: string" for key in keys)
-    value = "nullif(trim(_metadata.value.`{}`), '')" if trimmed else "_metadata.value.`{}`"
+    value = "nullif(trim(_parsed.value.`{}`), '')" if trimmed else "_parsed.value.`{}`"
     return (
-        rows.withColumn("_metadata", parse_json(F.col("metadata"), f"struct<{fields}>"))
+        rows.withColumn("_parsed", parse_json(F.col("metadata"), f"struct<{fields}>"))
         .withColumns({key: F.expr(value.format(key)) for key in keys})
-        .drop("_metadata")
+        .drop("_parsed")
     )
 
 

@@ -17,7 +17,7 @@ _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 _WALL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _OFFSET = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_number(text: Column) -> Column:
@@ -41,13 +41,12 @@ def parse_instant(text: Column) -> Column:
 def parse_json(text: Column, kind: str) -> Column:
     """Parse a whole JSON text to the SQL type `kind`, as a struct of `is_valid` and `value`.
 
-    `value` is null both for the valid text `null` and for invalid text. The text is wrapped in an
-    object with a closing marker, which is reached only if nothing follows the value.
+    `value` is null both for the valid text `null` and for invalid text. The text is parsed as the
+    first element of a pair, whose second is reached only if nothing else follows the value.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(wrapped, f"value {kind}, closed boolean, bad string", _STRICT_JSON)
-    is_valid = parsed["closed"].isNotNull() & parsed["bad"].isNull()
-    return F.struct(is_valid.alias("is_valid"), F.when(is_valid, parsed["value"]).alias("value"))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", _STRICT_JSON)
+    is_valid = F.array_size(pair).eqNullSafe(2)
+    return F.struct(is_valid.alias("is_valid"), F.when(is_valid, F.get(pair, 0)).alias("value"))
 
 
 def ascii_lower(text: Column) -> Column:

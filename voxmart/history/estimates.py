@@ -56,4 +56,4 @@ def extraction_lag(staged: DataFrame, accuracy: int = 2000) -> DataFrame:
 def hot_members(staged: DataFrame, share: float = 0.01) -> DataFrame:
     """Authors and products that dominate staging: all with `share` of its rows, none with under half that."""
     members = with_members(staged).selectExpr("stack(2, 'author', author_name, 'product', product_name) (kind, value)")
-    return frequent_values(members, 0.75 * share).toDF("member_kind", "member_name", "approx_rows")
+    return frequent_values(members, 0.75 * share).drop("total").toDF("member_kind", "member_name", "approx_rows")

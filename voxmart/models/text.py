@@ -9,9 +9,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer, feature
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, Normalizer, RegexTokenizer, SQLTransformer, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +21,15 @@ from voxmart.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, ON_SCALE
 from voxmart.operators.latest import latest
 from voxmart.schema import RECORD_KEY
 from voxmart.sources.records import SourceType
-from voxmart.storage.scratch import Saved, Scratch, save
+from voxmart.storage.scratch import Scratch, save
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
-
-# Words are hashed, so a model's size does not depend on how much text it is trained on.
+# Bounds that keep a model's size independent of how much text it is trained on.
 _FEATURES = 2**16
 _MAX_WEIGHTS = 2**23
 _MAX_AREAS = 2**13
 
+_IS_TRAINING = "usage = 'training'"
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -48,84 +47,113 @@ class Predictions:
     baseline_value: float | None = None
 
 
-def words_of_content() -> Transformer:
-    """Split `content` into lower-case `words`."""
-    return RegexTokenizer(inputCol="content", outputCol="words", pattern=WORD, gaps=False)
-
-
-def _split(records: DataFrame, label: str, unlabelled: str, holdout_from: datetime, scratch: Scratch) -> Saved:
-    usage = (
-        F.when(F.col(label).isNull(), unlabelled)
-        .when(F.col("source_created_at") < as_utc(holdout_from), "training")
-        .otherwise("holdout")
-    )
-    rows = records.select(*RECORD_KEY, usage.alias("usage"), label, "content")
-    return scratch.save(rows, training="count_if(usage = 'training')")
-
-
 def predict_scores(staged: DataFrame, holdout_from: datetime) -> Predictions:
     """Predict a score on the scale for unscored and held-out records, from their text alone.
 
-    The model is a ridge regression on words and word pairs; the pairs capture negation. Records
-    scored off the scale are ignored. The metric is the root mean squared error.
+    Records scored off the scale are ignored. The metric is the root mean squared error, and the
+    constant guess is the training mean.
     """
     columns = (*RECORD_KEY, "usage", "score")
+    usable = latest(staged).where(f"score IS NULL OR {ON_SCALE}")
     with Scratch(staged.sparkSession) as scratch:
-        records = _split(latest(staged).where(f"score IS NULL OR {ON_SCALE}"), "score", "unscored", holdout_from, scratch)
+        records = scratch.save(
+            _with_usage(usable, "score", "unscored", holdout_from),
+            training=f"count_if({_IS_TRAINING})",
+            mean=f"avg(IF({_IS_TRAINING}, double(score), NULL))",
+        )
         if not records.measures["training"]:
             return Predictions(save(records.rows.limit(0).selectExpr(*columns, "0D AS predicted_score")).rows, "rmse")
 
-        training = records.rows.where("usage = 'training'").selectExpr("content", "double(score) AS label")
-        mean = training.agg(F.avg("label")).first()[0]
-        stages = [
-            words_of_content(),
-            NGram(n=2, inputCol="words", outputCol="pairs"),
-            SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            HashingTF(inputCol="terms", outputCol="counts", numFeatures=_FEATURES),
-            Normalizer(inputCol="counts", outputCol="features"),
-            LinearRegression(solver="l-bfgs", regParam=0.3, maxIter=15),
-        ]
-        model = Pipeline(stages=stages).fit(training)
+        model = fit_score_model(records.rows.where(_IS_TRAINING))
         on_scale = f"bround(least(greatest(prediction, {LOWEST_SCORE}), {HIGHEST_SCORE}), 4) AS predicted_score"
         predicted = save(
-            model.transform(records.rows.where("usage != 'training'")).selectExpr(*columns, on_scale),
+            model.transform(records.rows.where(f"NOT {_IS_TRAINING}")).selectExpr(*columns, on_scale),
             holdout_records="count(score)",
             model_value="sqrt(avg(pow(score - predicted_score, 2)))",
-            baseline_value=f"sqrt(avg(pow(score - {mean!r}D, 2)))",
+            baseline_value=f"sqrt(avg(pow(score - {records.measures['mean']!r}D, 2)))",
         )
     return Predictions(predicted.rows, "rmse", model, records.measures["training"], **predicted.measures)
 
 
+def fit_score_model(training: DataFrame) -> PipelineModel:
+    """A ridge regression of `score` on the words of `content`, and on word pairs to catch negation."""
+    features = [
+        _words_of_content(),
+        feature.NGram(n=2, inputCol="words", outputCol="pairs"),
+        feature.SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+        feature.HashingTF(inputCol="terms", outputCol="counts", numFeatures=_FEATURES),
+        feature.Normalizer(inputCol="counts", outputCol="features"),
+    ]
+    with Scratch(training.sparkSession) as scratch:
+        # The regression reads its input three times, and splitting text is the costly part.
+        examples = scratch.save(PipelineModel(features).transform(training).selectExpr("features", "double(score) label"))
+        regression = LinearRegression(solver="l-bfgs", regParam=0.3, maxIter=15).fit(examples.rows)
+    return PipelineModel([*features, regression])
+
+
 def predict_areas(staged: DataFrame, holdout_from: datetime) -> Predictions:
     """Suggest an area for surveys without one and for held-out surveys, from their text alone.
 
-    The model is multinomial naive Bayes on words, which trains in one pass. The metric is accuracy.
+    The metric is accuracy, and the constant guess is the commonest training area.
     """
     columns = (*RECORD_KEY, "usage", "area")
     surveys = with_metadata(latest(staged).where(f"source_type = '{SourceType.CSV}'"), "area", trimmed=True)
     with Scratch(staged.sparkSession) as scratch:
-        records = _split(surveys, "area", "unlabelled", holdout_from, scratch)
+        records = scratch.save(
+            _with_usage(surveys, "area", "unlabelled", holdout_from), training=f"count_if({_IS_TRAINING})"
+        )
         if not records.measures["training"]:
             return Predictions(save(records.rows.limit(0).selectExpr(*columns, "area predicted_area")).rows, "accuracy")
 
-        training = records.rows.where("usage = 'training'")
-        by_size = training.groupBy("area").count().orderBy(F.desc("count"), "area")
-        areas = [row.area for row in by_size.take(_MAX_AREAS + 1)]
-        if len(areas) > _MAX_AREAS:
-            raise ValueError(f"more than {_MAX_AREAS} different areas: the field holds free text, not categories")
-        stages = [
-            words_of_content(),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=min(_FEATURES, _MAX_WEIGHTS // len(areas)), binary=True),
-            NaiveBayes(smoothing=0.1),
-            IndexToString(inputCol="prediction", outputCol="predicted_area", labels=areas),
-        ]
-        model = Pipeline(stages=stages).fit(StringIndexerModel.from_labels(areas, "area", "label").transform(training))
+        training = records.rows.where(_IS_TRAINING)
+        areas = _areas_by_size(training)
+        model = fit_area_model(training, areas)
+        guesses = model.transform(records.rows.where(f"NOT {_IS_TRAINING}"))
         predicted = save(
-            model.transform(records.rows.where("usage != 'training'"))
-            .select(*columns, "predicted_area", (F.col("area") == areas[0]).alias("is_commonest")),
+            guesses.select(*columns, "predicted_area", F.lit(areas[0]).alias("commonest")),
             holdout_records="count(area)",
             model_value="avg(int(area = predicted_area))",
-            baseline_value="avg(int(is_commonest))",
+            baseline_value="avg(int(area = commonest))",
         )
-    rows = predicted.rows.drop("is_commonest")
+    rows = predicted.rows.drop("commonest")
     return Predictions(rows, "accuracy", model, records.measures["training"], **predicted.measures)
+
+
+def fit_area_model(training: DataFrame, areas: list[str]) -> PipelineModel:
+    """Complement naive Bayes from the words of `content` to `area`.
+
+    It trains in one pass, and unlike plain naive Bayes it does not favour the largest areas.
+    """
+    tokenizer = _words_of_content()
+    vocabulary = widespread_words(tokenizer.transform(training), min(_FEATURES, _MAX_WEIGHTS // len(areas))) or [""]
+    features = [tokenizer, feature.CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)]
+    labelled = feature.StringIndexerModel.from_labels(areas, "area", "label").transform(training)
+    classifier = NaiveBayes(modelType="complement").fit(PipelineModel(features).transform(labelled))
+    names = feature.IndexToString(inputCol="prediction", outputCol="predicted_area", labels=areas)
+    return PipelineModel([*features, classifier, names])
+
+
+def widespread_words(texts: DataFrame, size: int) -> list[str]:
+    """A model's vocabulary: the `size` entries of the column `words` that recur in most texts."""
+    spread = texts.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
+    return [row.word for row in spread.where("count > 1").orderBy(F.desc("count"), "word").take(size)]
+
+
+def _words_of_content() -> Transformer:
+    return feature.RegexTokenizer(inputCol="content", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False)
+
+
+def _with_usage(records: DataFrame, label: str, without_label: str, holdout_from: datetime) -> DataFrame:
+    usage = (
+        F.when(F.col(label).isNull(), without_label)
+        .when(F.col("source_created_at") < as_utc(holdout_from), "training")
+        .otherwise("holdout")
+    )
+    return records.select(*RECORD_KEY, usage.alias("usage"), label, "content")
+
+
+def _areas_by_size(training: DataFrame) -> list[str]:
+    areas = training.groupBy("area").count().orderBy(F.desc("count"), "area").take(_MAX_AREAS + 1)
+    if len(areas) > _MAX_AREAS:
+        raise ValueError(f"more than {_MAX_AREAS} different areas: the field holds free text, not categories")
+    return [row.area for row in areas]

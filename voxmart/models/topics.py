@@ -1,64 +1,119 @@
-"""Discover the recurring themes of feedback text with latent Dirichlet allocation."""
+"""Discover the recurring themes of feedback text.
+
+Feedback is short and full of set phrases, and a model of which words occur together, such as LDA,
+mostly finds those phrases. A theme is what one sentence of a text tells about the others. So texts
+are split into their odd and even sentences, and a classifier is trained again and again to
+recognise in one half the topic it saw in the other. This is the co-EM of Bickel and Scheffer,
+"Multi-view clustering", ICDM 2004. Each pass is one aggregation, and the model has a fixed size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.functions.scores import mean_score
-from voxmart.models.text import words_of_content
-from voxmart.storage.scratch import save
+from voxmart.models.text import widespread_words
+from voxmart.storage.scratch import Scratch, save
 
 # The topic of texts that have no word in the vocabulary, such as empty ones.
 NO_TOPIC = -1
 
+_SENTENCE = r"[^\s.!?…][^.!?…\n]*"
+_LONG_WORD = r"[\p{L}\p{M}]{3,}"
+
 
 def discover_topics(
     facts: DataFrame,
     topics: int = 12,
-    languages: tuple[str, ...] = ("spanish", "english"),
+    passes: int = 8,
+    languages: Sequence[str] = ("spanish", "english"),
     vocabulary_size: int = 20_000,
-    max_word_share: float = 0.08,
     words_shown: int = 8,
-    seed: int = 7,
 ) -> DataFrame:
-    """Assign every fact to its main topic, and describe each topic that has any.
+    """Assign every fact to one topic by its `content`, and describe each topic that has any.
 
     Returns `topic_id`, `top_words`, `feedback_count`, `feedback_share`, `scored_count` and
-    `mean_score`. The counts add up to the number of facts.
+    `mean_score`. The counts add up to the number of facts. Nothing is sampled and all statistics
+    are whole counts, so the result does not depend on the order or partitioning of the input.
 
     Args:
         languages: Whose stop words are ignored.
-        vocabulary_size: How many of the most widespread words the model knows; this fixes its size.
-        max_word_share: Words in more of the texts than this are taken for filler and ignored.
+        vocabulary_size: How many of the most widespread words the model knows.
     """
-    stop_words = [word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language)]
-    remover = StopWordsRemover(inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True)
-    texts = save(remover.transform(words_of_content().transform(facts)).selectExpr("score", "array_distinct(terms) terms"))
+    texts = save(_halves(facts), with_two_halves="count_if(size(odd) > 0 AND size(even) > 0)")
+    words = texts.rows.selectExpr("*", "array_union(odd, even) AS words")
+    vocabulary = _vocabulary(words, languages, vocabulary_size)
 
-    spread = texts.rows.selectExpr("explode(terms) AS term").where("length(term) > 2").groupBy("term").count()
-    usable = spread.where(f"count BETWEEN 2 AND {max(max_word_share * texts.count, 50)}")
-    vocabulary = [row.term for row in usable.orderBy(F.desc("count"), "term").take(vocabulary_size)]
-
-    assigned, descriptions = texts.rows.withColumn("topic_id", F.lit(NO_TOPIC)), []
+    assigned, descriptions = words.withColumn("topic_id", F.lit(NO_TOPIC)), []
     if vocabulary:
-        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(texts.rows)
-        lda = LDA(k=topics, optimizer="online", maxIter=10, subsamplingRate=0.2, learningOffset=1.0, seed=seed)
-        model = lda.fit(vectors)
-        described = sorted(model.describeTopics(words_shown).collect())
-        descriptions = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
-        main_topic = f"IF(array_max(mix) > 0, int(array_position(mix, array_max(mix))) - 1, {NO_TOPIC}) AS topic_id"
-        mixed = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-        assigned = mixed.selectExpr("score", main_topic)
-
-    top_words = F.coalesce(F.get(F.lit(descriptions).cast("array<string>"), "topic_id"), F.lit(""))
+        # If no text has a second sentence, whole texts have to stand in for both halves.
+        halves = words if texts.measures["with_two_halves"] else words.selectExpr("words AS odd", "words AS even")
+        model = _co_train(halves.where("size(odd) > 0 AND size(even) > 0"), vocabulary, topics, passes)
+        descriptions = _describe(model, vocabulary, words_shown)
+        topic = F.when(F.size(_word_ids("seen")) > 0, F.col("topic").cast("int")).otherwise(NO_TOPIC)
+        assigned = model.transform(_vectorized(words, vocabulary, words="seen")).withColumn("topic_id", topic)
+
     return assigned.groupBy("topic_id").agg(
-        top_words.alias("top_words"),
+        F.coalesce(F.get(F.lit(descriptions).cast("array<string>"), "topic_id"), F.lit("")).alias("top_words"),
         F.expr("count(1) AS feedback_count"),
         F.expr(f"try_divide(count(1), {texts.count}) AS feedback_share"),
         F.expr("count(score) AS scored_count"),
         mean_score().alias("mean_score"),
     )
+
+
+def _halves(facts: DataFrame) -> DataFrame:
+    """Each fact's score, and the distinct words of its `odd` and of its `even` sentences."""
+
+    def words(parity: int) -> str:
+        text = f"array_join(filter(sentences, (sentence, index) -> index % 2 = {parity}), ' ')"
+        return f"array_distinct(regexp_extract_all({text}, r'{_LONG_WORD}', 0))"
+
+    split = facts.selectExpr("score", f"regexp_extract_all(lower(content), r'{_SENTENCE}', 0) AS sentences")
+    return split.selectExpr("score", f"{words(0)} AS odd", f"{words(1)} AS even")
+
+
+def _vocabulary(texts: DataFrame, languages: Sequence[str], size: int) -> list[str]:
+    stop_words = {word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language)}
+    return [word for word in widespread_words(texts, size + len(stop_words)) if word not in stop_words][:size]
+
+
+def _vectorized(texts: DataFrame, vocabulary: list[str], **vector_columns: str) -> DataFrame:
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words")
+    for words, vector in vector_columns.items():
+        texts = vectorizer.setInputCol(words).setOutputCol(vector).transform(texts)
+    return texts
+
+
+def _word_ids(vector: str) -> Column:
+    return F.unwrap_udt(vector)["indices"]
+
+
+def _co_train(halves: DataFrame, vocabulary: list[str], topics: int, passes: int) -> NaiveBayesModel:
+    """A model that reads the word vector `seen` and predicts its `topic`."""
+    with Scratch(halves.sparkSession) as scratch:
+        vectors = scratch.save(_vectorized(halves, vocabulary, odd="a", even="b").select("a", "b")).rows
+        pairs = vectors.selectExpr("stack(2, a, b, b, a) AS (seen, other)")
+
+        # To begin with, a half takes the arbitrary topic of one of its words.
+        ids = _word_ids("seen")
+        labelled = pairs.withColumn("topic", F.coalesce(F.get(ids, (F.size(ids) / 2).cast("int")) % topics, F.lit(0)))
+        learner = NaiveBayes(featuresCol="other", labelCol="topic", probabilityCol="", rawPredictionCol="")
+        for _ in range(passes):
+            model = learner.fit(labelled).setFeaturesCol("seen").setPredictionCol("topic")
+            # Dividing by a topic's share cancels its prior, or large topics would swallow small ones.
+            labelled = model.setThresholds(np.exp(model.pi.toArray()).tolist()).transform(pairs)
+    return model
+
+
+def _describe(model: NaiveBayesModel, vocabulary: list[str], words_shown: int) -> list[str]:
+    """For each topic, the words that are both frequent in it and rarer elsewhere."""
+    in_topic = np.exp(model.theta.toArray())
+    weights = in_topic * np.log(in_topic / (np.exp(model.pi.toArray()) @ in_topic))
+    return [", ".join(vocabulary[i] for i in np.argsort(-row, kind="stable")[:words_shown]) for row in weights]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from voxmart.session import broadcast_limit, shuffle_width
 # A join key is spread over many tasks once it holds this share of the rows.
 HOT_SHARE = 0.002
 
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_SALTS_PER_PARTITION = 32
+
 # Counters per value that may be reported. They keep a count's error below a quarter of the share.
 _COUNTERS_PER_VALUE = 16
 _MERGE_TASKS = 256
@@ -22,7 +25,7 @@ def frequent_values(values: DataFrame, share: float) -> DataFrame:
     """For each `kind`, every `value` estimated to hold at least `share` of its rows.
 
     One pass with fixed-size frequent-items sketches, merged in two steps so that no task receives
-    the sketch of every input partition. Returns `kind`, `value` and `estimate`.
+    the sketch of every input partition. Returns `kind`, its `total`, `value` and `estimate`.
     """
     most = math.ceil(1 / share)
     counters = most * _COUNTERS_PER_VALUE
@@ -34,29 +37,33 @@ def frequent_values(values: DataFrame, share: float) -> DataFrame:
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(total) AS total"))
         .selectExpr("kind", "total", f"inline(approx_top_k_estimate(sketch, {2 * most})) AS (value, estimate)")
         .where(f"estimate >= total * {share}")
-        .drop("total")
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the values of `key`, null included, that are hot: at most `2 / HOT_SHARE` of them."""
-    hashes = rows.selectExpr("'key' AS kind", f"xxhash64({key}) AS value")
-    return [row.value for row in frequent_values(hashes, HOT_SHARE).collect()]
+def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """For the hash of each hot value of `key`, null included, a number of salts that fits its share.
+
+    There are at most `2 / HOT_SHARE` of them, however many rows there are.
+    """
+    salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    frequent = frequent_values(rows.selectExpr("'key' AS kind", f"xxhash64({key}) AS value"), HOT_SHARE)
+    return dict(frequent.selectExpr("value", f"ceil(estimate / total * {salts}) AS salts").where("salts > 1").collect())
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, hot: Sequence[int], spread_by: Sequence[str]
+    rows: DataFrame, table: DataFrame, key: str, how: str, hot: Mapping[int, int], spread_by: Sequence[str]
 ) -> DataFrame:
     """Shuffle join in which rows with a `hot` key are dealt out by their `spread_by` columns.
 
-    Only the few rows of `table` that have a hot key are copied to every task.
+    Only the few rows of `table` that have a hot key are copied, once for each of its salts.
     """
     if not hot:
         return rows.join(table, key, how)
-    salts = shuffle_width(rows.sparkSession)
-    is_hot = f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hot)})"
-    dealt = rows.selectExpr("*", f"IF({is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0) AS _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    hashed = f"xxhash64(try_cast({key} AS {dict(rows.dtypes)[key]}))"
+    hashes, counts = ", ".join(f"{value}L" for value in hot), ", ".join(map(str, hot.values()))
+    salts = f"IF({hashed} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{hashed}], 1)"
+    dealt = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
+    copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 

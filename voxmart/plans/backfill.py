@@ -12,6 +12,7 @@ from voxmart.schema import SURVEY_ROWS
 from voxmart.session import run_together
 from voxmart.sources.records import to_records
 from voxmart.sources.surveys import SURVEY_BACKLOG_MAPPING, typed_backlog, with_reject_reasons
+from voxmart.storage.scratch import Scratch
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
 
@@ -30,8 +31,9 @@ def backfill_surveys(
             draft.upsert(QUARANTINED_SURVEYS, rejected)
 
     def stage() -> None:
-        records = to_records(typed_backlog(backlog), SURVEY_BACKLOG_MAPPING, run_at).where("fault IS NULL")
-        staging.append(SURVEY_BACKLOG_MAPPING.name, records, backlog.count(), run_at)
+        with Scratch(staging.spark) as scratch:
+            records = scratch.save(to_records(typed_backlog(backlog), SURVEY_BACKLOG_MAPPING, run_at))
+            staging.append(SURVEY_BACKLOG_MAPPING.name, records.rows.where("fault IS NULL"), records.count, run_at)
 
     run_together(staging.spark, [set_aside, stage])
     return load_warehouse(staging.read(), warehouse, run_at)

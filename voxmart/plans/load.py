@@ -80,7 +80,8 @@ def dimension_members(staged: DataFrame, dimension: Table) -> DataFrame:
         return staged.select("source_name", "source_type").distinct()
     if dimension == DIM_AUTHOR:
         return staged.select(conformed_author().alias("author_name")).distinct()
-    return with_product(staged).select("product_name").distinct()
+    # Metadata repeats a great deal, and parsing it costs far more than comparing it.
+    return with_product(staged.select("metadata").distinct()).select("product_name").distinct()
 
 
 def require_one_type(sources: DataFrame) -> None:

@@ -132,14 +132,14 @@ def _staged_deliveries(rows: DataFrame, mapping: SourceMapping) -> DataFrame:
 
 def survey_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each survey file whole or not at all, and return the staged records."""
-    files = TableFolder(spark, data_dir).read_spread(SURVEY_FILES)
+    files = TableFolder(spark, data_dir).spread(SURVEY_FILES)
     staged = _staged_deliveries(typed_surveys(scan_files(files)), SURVEY_FILE_MAPPING)
     return staged.selectExpr("delivery_id AS file_id", "record_no", *_RECORD, "area", "channel")
 
 
 def comment_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage up to 25 comments of each response, whole or not at all, and return the staged records."""
-    responses = TableFolder(spark, data_dir).read_spread(COMMENT_RESPONSES)
+    responses = TableFolder(spark, data_dir).spread(COMMENT_RESPONSES)
     staged = _staged_deliveries(kept_comments(responses), COMMENT_MAPPING)
     return staged.selectExpr("delivery_id AS response_id", "record_no", *_RECORD, "postId AS post_id", "contact")
 

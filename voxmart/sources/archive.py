@@ -31,7 +31,7 @@ def archived_sources(archive: TableFolder) -> list[Source]:
     """Surveys, reviews and comments. A run reads the files and responses that bear its time."""
 
     def of_run(table: Table, run_at: datetime) -> DataFrame:
-        return archive.read_spread(table).where(F.col("run_at") == as_utc(run_at))
+        return archive.spread(table, archive.read(table).where(F.col("run_at") == as_utc(run_at)))
 
     return [
         Source(SURVEY_FILE_MAPPING, lambda run_at: typed_surveys(scan_files(of_run(SURVEY_FILES, run_at)))),

@@ -52,7 +52,7 @@ def parse_responses(responses: DataFrame, max_records: int = MAX_RECORDS) -> Dat
     """
     marked = F.regexp_replace("body", _JSON_STRING, '"~$1')
     lower_case = f"translate(name, '{ascii_uppercase}', '{ascii_lowercase}')"
-    properties = f"""transform(json.value, item -> struct(
+    properties = f"""transform(coalesce(json.value, array()), item -> struct(
         reverse(transform(map_keys(item), name -> {lower_case})) AS names, reverse(map_values(item)) AS tokens))"""
     # A null element has no names, which makes its id null and so invalid.
     tokens = f"""transform({properties}, item -> struct(

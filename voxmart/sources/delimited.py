@@ -13,13 +13,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Patterns, with %1$s for the delimiter. Possessive repeats keep matching linear on long fields.
 _QUOTED = r' *+"(?:[^"]++|"")*+"'
 _BARE = r"(?:[^%1$s\r\n]++|\r(?!\n)|(?!%1$s)[%1$s])*+"
 _FIELD = f"(?:{_QUOTED})?+{_BARE}"
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:%1$s{_FIELD})*+)"
+_TIDY_FIELD = rf'(?:{_QUOTED} *+|(?:(?!%1$s)[^"])*+)'
+_TIDY_RECORD = rf"\A{_TIDY_FIELD}(?:%1$s{_TIDY_FIELD})*+\r?\z"
 
 _DELIMITER = "coalesce(nullif(field_delimiter, ''), ',')"
 
@@ -38,9 +40,9 @@ def _fields_of(record: str) -> str:
     return f"regexp_extract_all({record} || {_DELIMITER}, _field_pattern, 1)"
 
 
-def records_of(text: str) -> str:
-    """SQL for the array of a text's records, given the column `field_delimiter`."""
-    return f"regexp_extract_all({text}, {_pattern(_RECORD)}, 1)"
+def is_well_quoted(record: str) -> str:
+    """SQL for whether quotes only ever enclose whole fields of a record."""
+    return f"({record}) RLIKE {_pattern(_TIDY_RECORD)}"
 
 
 def bind_header(files: DataFrame, header: str, names: Sequence[str]) -> DataFrame:
@@ -82,8 +84,8 @@ def scan_contents(files: DataFrame, names: Sequence[str]) -> DataFrame:
     from 1, and the named fields as text. A file without data records gives one row with a null
     `record_no`; if its content is null, so is `missing_columns`.
     """
-    text = f"IF(startswith(content, '{BYTE_ORDER_MARK}'), substr(content, 2), content)"
-    split = files.selectExpr("* EXCEPT (content)", f"{records_of(text)} AS _records")
+    text = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
+    split = files.selectExpr("* EXCEPT (content)", f"regexp_extract_all({text}, {_pattern(_RECORD)}) AS _records")
     bound = bind_header(split, "IF(_records IS NULL, NULL, coalesce(get(_records, 0), ''))", names)
     records = bound.selectExpr(
         "* EXCEPT (_records)", "posexplode_outer(slice(_records, 2, array_size(_records))) AS (_index, record)"

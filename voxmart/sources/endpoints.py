@@ -6,6 +6,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -14,7 +15,10 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from voxmart.functions.dates import as_utc
+from voxmart.operators.numbering import number_rows
 from voxmart.schema import COMMENT_RESPONSES
 from voxmart.storage.scratch import save
 
@@ -49,6 +53,11 @@ def http_get(endpoint: dict, timeout: float) -> tuple[int | None, str | None]:
         return None, None
 
 
+def number_endpoints(urls: DataFrame, run_at: datetime) -> DataFrame:
+    """Turn a column `url` into one run's endpoints: each URL once, numbered in alphabetical order."""
+    return number_rows(urls.select("url").distinct(), ["url"], "response_id").withColumn("run_at", F.lit(as_utc(run_at)))
+
+
 def fetch_responses(
     endpoints: DataFrame,
     transport: Transport = http_get,

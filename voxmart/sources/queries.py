@@ -12,13 +12,13 @@ from voxmart.storage.tables import TableFolder
 
 def survey_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every survey file as text fields, each file bound by its own header."""
-    fields = surveys.scan_files(TableFolder(spark, data_dir).read_spread(SURVEY_FILES))
+    fields = surveys.scan_files(TableFolder(spark, data_dir).spread(SURVEY_FILES))
     return fields.where("record_no IS NOT NULL").select("file_id", "record_no", *SURVEY_FIELDS)
 
 
 def survey_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which survey files would fail, why, and at which record."""
-    return surveys.file_verdicts(surveys.scan_files(TableFolder(spark, data_dir).read_spread(SURVEY_FILES)))
+    return surveys.file_verdicts(surveys.scan_files(TableFolder(spark, data_dir).spread(SURVEY_FILES)))
 
 
 def survey_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,9 @@ def survey_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per comment of each readable response, with no record limit."""
-    return comments.all_comments(TableFolder(spark, data_dir).read_spread(COMMENT_RESPONSES))
+    return comments.all_comments(TableFolder(spark, data_dir).spread(COMMENT_RESPONSES))
 
 
 def comment_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which responses would fail and why, and how many comments the record limit cuts off."""
-    return comments.response_verdicts(TableFolder(spark, data_dir).read_spread(COMMENT_RESPONSES))
+    return comments.response_verdicts(TableFolder(spark, data_dir).spread(COMMENT_RESPONSES))

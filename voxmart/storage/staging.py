@@ -148,15 +148,14 @@ class Staging:
         """
         if self.root.exists():
             raise FileExistsError(self.root.path)
-        order = ("source", "source_name", "batch_id", "staging_id")
+        order = ("source_name", "batch_id", "staging_id")
         source = F.substring(F.regexp_replace("source_name", _NOT_IN_FOLDER_NAMES, "_"), 1, _FOLDER_NAME_LENGTH)
         pending = NewLocation(self.spark, self.root.uri.rpartition("/")[0], "_pending")
         try:
             (
-                history.select(*_COLUMNS, source.alias("source"))
-                .repartitionByRange(*order)
-                .withColumn("batch", F.lit(_IMPORTED))
-                .sortWithinPartitions("source", "batch", *order[1:])
+                history.repartitionByRange(*order)
+                .select(*_COLUMNS, source.alias("source"), F.lit(_IMPORTED).alias("batch"))
+                .sortWithinPartitions("source", "batch", *order)
                 .write.partitionBy("source", "batch")
                 .parquet(pending.path)
             )

@@ -43,17 +43,6 @@ class TableFolder:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
-    def read_spread(self, table: Table) -> DataFrame:
-        """Read a table whose rows are costly to parse.
-
-        If it has too few row groups to occupy the cluster, its rows are dealt out to all cores.
-        Larger tables are read as they lie, with no shuffle.
-        """
-        size, cores = self.size(table), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-        rows = self.read(table)
-        return rows.repartition(tasks, *table.key) if 1 < tasks and size < cores * _ROW_GROUP_BYTES else rows
-
     def read_stream(self, table: Table, **options: str) -> DataFrame:
         """The table's files as they arrive. `options` are those of Spark's file stream source."""
         path = self.path(table)
@@ -61,3 +50,14 @@ class TableFolder:
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.
             path = f"{escape_glob(self.folder)}/{{{table.name}.parquet}}"
         return self.spark.readStream.schema(table.ddl).options(**options).parquet(path)
+
+    def spread(self, table: Table, rows: DataFrame | None = None) -> DataFrame:
+        """A table whose rows are costly to parse, or some `rows` read from it, on all cores.
+
+        A table with too few row groups to occupy the cluster is dealt out by its key. Larger
+        tables are read as they lie, with no shuffle.
+        """
+        rows = self.read(table) if rows is None else rows
+        size, cores = self.size(table), self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+        return rows.repartition(tasks, *table.key) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

@@ -23,8 +23,9 @@ _BATCH_BYTES_PER_CORE = 512 * 1024**2
 
 
 def _arrivals(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return TableFolder(spark, data_dir).read_stream(table, maxBytesPerTrigger=str(batch_bytes))
+    data, batch_bytes = TableFolder(spark, data_dir), _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    rows = data.read_stream(table, maxBytesPerTrigger=str(batch_bytes))
+    return data.spread(table, rows) if table in (SURVEY_FILES, COMMENT_RESPONSES) else rows
 
 
 def _new_output(spark: SparkSession) -> tuple[TableSet, StreamOptions]:
