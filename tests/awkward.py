@@ -9,12 +9,14 @@ from tests.support import at, staged_row
 from voxmart import schema
 from voxmart.plans.queries import DOCUMENTS
 
-AUTHORS = ["Noor", " Noor ", "noor", "Noor\t", "\N{NO-BREAK SPACE}Noor", "", "   ", "José", "Jose\N{COMBINING ACUTE ACCENT}"]
+AUTHORS = ["Noor", " Noor ", "noor", "Noor\t", "\N{NO-BREAK SPACE}Noor", "", "   "]
+AUTHORS += ["José", "Jose\N{COMBINING ACUTE ACCENT}"]
 AUTHORS += ["Autor desconocido", "O'Hara", "\N{GRINNING FACE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"]
 TEXTS = ["", " ", "bien", "Bien", 'dijo "no", y ya;\nfin\\', "\N{GRINNING FACE}" * 100, "x" * 300]
 SCORES = [None, *map(Decimal, ["1", "2.5", "4.13", "5", "0.99", "5.01", "-999.99", "999.99", "3", "3"])]
 PRODUCTS = ["Lamp", " Lamp ", "lamp", 'Monitor 27"', "", "Publicación 7", "No especificado", "Ñu"]
-SOURCES = {"PostgreSqlReviews": "RelationalDatabase", "007": "Csv", "": "Csv", "a/b=c %20": "RestApi", "a b c 20": "Csv"}
+SOURCES = {"PostgreSqlReviews": "RelationalDatabase", "007": "Csv", "": "Csv"}
+SOURCES |= {"a/b=c %20": "RestApi", "a b c 20": "Csv"}
 IDS = ["", "0", "7", " 7", "07", "a", "A", "\N{GRINNING FACE}", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"]
 IDS += [f"R{number}" for number in range(60)]
 UNREADABLE_METADATA = ["", "null", "[]", "7", '{"product": "Lamp"', '{"product": "Lamp"} x', "{'product': 'Lamp'}"]
@@ -70,14 +72,16 @@ def awkward_tables(staged_rows: int = 24_000) -> dict:
             staged.append({**staged[-2], "staging_id": staging_id, **common})
         elif number % 96 == 4:
             link = number // 96
-            contact = pick([f"box{link // 2}@mail.example", f" BOX{link // 2}@mail.example "] * 12 + [None, "", "Ñ", "ñ"])
+            address = f"box{link // 2}@mail.example"
+            contact = {"contact": pick([address, f" {address.upper()} "] * 12 + [None, "", "Ñ", "ñ"])}
             author = pick([f"Author {(link + 1) // 2}"] * 30 + ["", "\N{GRINNING FACE}"])
-            staged.append(staged_row(staging_id, pick(IDS), author_name=author, metadata={"contact": contact}, **common))
+            staged.append(staged_row(staging_id, pick(IDS), author_name=author, metadata=contact, **common))
 
     old = at("2024-01-02")
     days = [date(2024, 1, 31) + timedelta(days=offset) for offset in (0, 1, 3, 27, 28, 55, 56, 61, 400)]
     dates = [
-        (int(f"{day:%Y%m%d}"), day, day.day, day.month, "mes", (day.month + 2) // 3, day.year, 1, "día", day.weekday() > 4)
+        (int(f"{day:%Y%m%d}"), day, day.day, day.month, "mes", (day.month + 2) // 3, day.year)
+        + (1, "día", day.weekday() > 4)
         for day in days
     ]
     records = random.Random(6).sample([(source, key) for source in [*SOURCES, "Retired"] for key in IDS], 300)
@@ -102,7 +106,12 @@ def awkward_tables(staged_rows: int = 24_000) -> dict:
     return {
         schema.STAGED_FEEDBACK: staged,
         schema.DIM_DATE: dates,
-        schema.DIM_SOURCE: [(1, "007", "RestApi", old), (2, "Retired", "Csv", old), (3, "", "Csv", old), (9, "X", "Csv", old)],
+        schema.DIM_SOURCE: [
+            (1, "007", "RestApi", old),
+            (2, "Retired", "Csv", old),
+            (3, "", "Csv", old),
+            (9, "Unused", "Csv", old),
+        ],
         schema.DIM_AUTHOR: [(key, name, old, old) for key, name in zip([1, 2, 3, 4, 2**40], AUTHORS)],
         schema.DIM_PRODUCT: [(key, name, old, old) for key, name in enumerate(PRODUCTS[:6], 1)],
         schema.FEEDBACK_FACT: facts,
@@ -116,5 +125,5 @@ def awkward_tables(staged_rows: int = 24_000) -> dict:
         ],
         schema.SURVEY_FILES: [],
         schema.COMMENT_RESPONSES: [],
-        DOCUMENTS: [(number, pick([*TEXTS, None]), pick(["es", " ", None]), pick([*AUTHORS, None])) for number in range(30)],
+        DOCUMENTS: [(n, pick([*TEXTS, None]), pick(["es", " ", None]), pick([*AUTHORS, None])) for n in range(30)],
     }

@@ -54,7 +54,8 @@ def staged_row(staging_id: int, external_id: str = "A", **values) -> dict:
 def to_arrow(table, rows) -> pa.Table:
     """Rows are dicts, or tuples in column order."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.columns.items()])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, table, rows):

@@ -28,18 +28,21 @@ BODIES = {
         "null",
         " [ ]\n",
         '[{"name": "", "body": ""}]',
-        r'[{"POSTID": "-7", "\u0049d": "2147483647", "Name": "~\"Kai\"\\", "BODY": "\ud83d\ude42\n\u00f1", "email": null}]',
+        r'[{"POSTID": "-7", "\u0049d": "2147483647", "Name": "~\"Kai\"\\",'
+        r' "BODY": "\ud83d\ude42\n\u00f1", "email": null}]',
         json.dumps([{**GOOD, "id": number} for number in range(25)] + [{"id": 25, "name": None}] * 5),
         json.dumps([{**GOOD, "body": 'a"\\\n' * 8_000}]),
         *map(with_property, ['"ID": "x", "id": 9', '"id": 3, "Id": 4, "id": 5', '"name": "null"', '"name": "12"']),
-        *map(with_property, ['"more": {"id": "x", "id": [1e400], "name": 1}', '"~id": "x"', '"": 1', '"id": -2147483648']),
+        with_property('"more": {"id": "x", "id": [1e400], "name": 1}'),
+        *map(with_property, ['"~id": "x"', '"": 1', '"id": -2147483648']),
     ],
     "missing_text": ["[{}]", with_property('"NAME": null'), json.dumps([GOOD] * 24 + [{"name": "Kai"}])],
     "bad_body": [
         *[None, "", " ", "<html>", "7", '"[]"', "true", "NULL", json.dumps(GOOD), json.dumps([GOOD])[:-3]],
         *["[null]", "[7]", "[[]]", '[""]', "[] x", "[]]", "[],[]", "[{},]", "[{'id': 1}]", '[{"name": "a\tb"}]'],
-        *(with_property(f'"id": {value}') for value in ["null", '""', '"x"', '" 1"', "1.0", "1e2", "true", "[1]", "NaN"]),
-        *map(with_property, ['"postId": 2147483648', '"id": "-2147483649"', '"name": 12', '"body": {}', '"email": false']),
+        *(with_property(f'"id": {value}') for value in ["null", '""', '"x"', '" 1"', "1.0", "1e2", "true", "[1]"]),
+        *map(with_property, ['"id": NaN', '"postId": 2147483648', '"id": "-2147483649"']),
+        *map(with_property, ['"name": 12', '"body": {}', '"email": false']),
         json.dumps([GOOD] * 30 + [{"id": "x"}]),
     ],
 }

@@ -27,7 +27,8 @@ def replay(folder):
     files, reviews, responses = (read_table(folder, table) for table in (SURVEY_FILES, REVIEWS, COMMENT_RESPONSES))
 
     def records_of(deliveries, id_column, unpack, run_at):
-        units = [unpack(unit) for unit in sorted(deliveries, key=lambda unit: unit[id_column]) if unit["run_at"] == run_at]
+        in_order = sorted(deliveries, key=lambda unit: unit[id_column])
+        units = [unpack(unit) for unit in in_order if unit["run_at"] == run_at]
         return None if None in units else [record for unit in units for record in unit]
 
     staged, loaded = [], []
@@ -58,7 +59,8 @@ def data_dir(request, data_root, tmp_path_factory):
         REVIEWS: [("S1", " ", "", Decimal(5), first, " Lamp ")],
         COMMENT_RESPONSES: [(1, first, "u", 503, ""), (2, third, "u", 200, '[{"name": "Kai", "body": "too late"}]')],
     }
-    return write_tables(tmp_path_factory.mktemp("runs"), tables if request.param == "odd" else dict.fromkeys(tables, ()))
+    folder = tmp_path_factory.mktemp("runs")
+    return write_tables(folder, tables if request.param == "odd" else dict.fromkeys(tables, ()))
 
 
 def test_every_source_succeeds_or_fails_by_itself(spark, data_dir):
@@ -88,12 +90,12 @@ def test_facts_are_those_of_the_last_complete_run(spark, data_dir):
 
 
 def test_restarted_runs_end_like_runs_that_never_stopped(spark, data_dir):
-    members = dict(date_rows="date_key", source_rows="source_name", author_rows="author_name", product_rows="product_name")
+    members = dict(date="date_key", source="source_name", author="author_name", product="product_name")
     expected = [
         dict(
             run_at=run_at,
             loaded=None not in extracts.values(),
-            **{size: len({fact[column] for fact in loaded}) for size, column in members.items()},
+            **{f"{name}_rows": len({fact[column] for fact in loaded}) for name, column in members.items()},
             fact_rows=len({(fact["source_name"], fact["external_id"]) for fact in loaded}),
         )
         for run_at, extracts, loaded in replay(data_dir)
@@ -118,7 +120,8 @@ def test_mapped_records_are_checked_against_the_common_schema(spark, tmp_path):
     errors = [outcome.error for outcome in ingest(sources, staging, RUN_AT).outcomes]
 
     assert errors[:2] == [None, None]
-    assert all(word in error for word, error in zip(["author_name", "absent", "score", "source_created_at"], errors[2:]))
+    for error, column in zip(errors[2:], ["author_name", "absent", "score", "source_created_at"], strict=True):
+        assert column in error
     assert tuples(staging.read(), "source_name", "score", "source_created_at", "metadata") == [
         ("date", Decimal("4.13"), at("2024-09-29"), "{}"),
         ("local time", None, at("2024-09-29T02:30:00"), '{"area":null,"n":"0"}'),
@@ -131,9 +134,11 @@ def test_a_run_without_sources_succeeds_with_no_records(spark, tmp_path):
 
 
 def test_backfill_keeps_bad_rows_as_they_were_exported(spark, tmp_path):
-    good, bad = (1, "S1", "Ana", "bien", "5", "2024-03-01T10:00:00", None, None), (2, " S1 ", None, "", "1000", " ", "a", "b")
+    good = (1, "S1", "Ana", "bien", "5", "2024-03-01T10:00:00", None, None)
+    bad = (2, " S1 ", None, "", "1000", " ", "a", "b")
     staging, quarantine = Staging(spark, tmp_path / "staging"), TableSet(spark, tmp_path / "quarantine")
-    backfill_surveys(frame(spark, SURVEY_ROWS, [good, bad]), staging, TableSet(spark, tmp_path / "star"), quarantine, RUN_AT)
+    backlog = frame(spark, SURVEY_ROWS, [good, bad])
+    backfill_surveys(backlog, staging, TableSet(spark, tmp_path / "warehouse"), quarantine, RUN_AT)
 
     assert tuples(quarantine.current().read(QUARANTINED_SURVEYS)) == [(*bad, "score too_large, created_at missing")]
     assert tuples(staging.read(), "record_no") == [(1,)]

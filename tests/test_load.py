@@ -76,7 +76,8 @@ def test_first_load_then_a_correction(spark, tmp_path):
     load_warehouse(staged_frame(spark, *HISTORY, correction), warehouse, LOAD_2)
     assert facts_of(warehouse) == [*FACTS[1:], ("text 9", 10101, "Noor", "New", None)]
     changes = compare_warehouses(first, warehouse.current())
-    assert tuples(changes, "table_name", "rows_added", "rows_removed", "rows_altered", "keys_moved", "rows_refreshed") == [
+    counts = ("rows_added", "rows_removed", "rows_altered", "keys_moved", "rows_refreshed")
+    assert tuples(changes, "table_name", *counts) == [
         ("dim_author", 0, 0, 0, 0, 7),
         ("dim_date", 1, 0, 0, 0, 0),
         ("dim_product", 1, 0, 0, 0, 5),

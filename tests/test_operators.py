@@ -1,12 +1,13 @@
 """The building blocks against brute force, on rows where one key dominates."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_order, settings, tuples, without_broadcasts
+from tests.support import frame, in_order, tuples, without_broadcasts
 from voxmart.errors import ConstraintViolation
 from voxmart.operators.components import connected_components
 from voxmart.operators.constraints import enforce_keys
@@ -19,15 +20,8 @@ from voxmart.schema import Table
 EVENTS = Table("events", dict(key="string", time="int", id="bigint", value="string"))
 
 
-@pytest.fixture
-def eight_tasks(spark):
-    """Keep Spark from merging the small shuffle partitions of a test into one."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
-
-
 def largest_task_share(rows) -> float:
-    sizes = [len(list(group)) for _, group in groupby(row[0] for row in tuples(rows.select(F.spark_partition_id(), "*")))]
+    sizes = Counter(row[0] for row in tuples(rows.select(F.spark_partition_id(), "*"))).values()
     return max(sizes) / sum(sizes)
 
 
@@ -35,7 +29,8 @@ def largest_task_share(rows) -> float:
 def events() -> list[tuple]:
     """In key order: keys whose value never, rarely or mostly changes, beside small ones."""
     pick = random.Random(1).choice
-    places = sorted((pick(["still", "calm", "calm", "busy", f"small {pick(range(150))}"]), pick(range(4)), n) for n in range(3_000))
+    keys = (pick(["still", "calm", "calm", "busy", f"small {pick(range(150))}"]) for _ in range(3_000))
+    places = sorted((key, pick(range(4)), number) for number, key in enumerate(keys))
     rows, value = [], None
     for key, time, number in places:
         if key != "still" and (key != "calm" or not pick(range(150))):
@@ -57,7 +52,11 @@ SLICE_ROWS = pytest.mark.parametrize("slice_rows", [1, 100, 10**9], ids=["tiny s
 
 @SLICE_ROWS
 def test_changes_are_seen_across_slices(spark, events, slice_rows):
-    expected = [(*row, group[i - 1][3] != row[3] if i else None) for group in by_key(events) for i, row in enumerate(group)]
+    expected = [
+        (*row, group[index - 1][3] != row[3] if index else None)
+        for group in by_key(events)
+        for index, row in enumerate(group)
+    ]
     assert tuples(mark_changes(shuffled(spark, events), ["key"], ["time", "id"], ["value"], slice_rows)) == expected
 
 
@@ -113,7 +112,8 @@ def test_filled_keys_are_new_and_distinct(spark):
 
 def test_upsert_overwrites_with_nulls_and_keeps_what_it_is_not_given(spark):
     columns = "key string, value int, total int, version int"
-    stored = spark.createDataFrame([(key, 1, 1, 5, "kept") for key in ("newer", "older", "untouched")], f"{columns}, note string")
+    stored_rows = [(key, 1, 1, 5, "kept") for key in ("newer", "older", "untouched")]
+    stored = spark.createDataFrame(stored_rows, f"{columns}, note string")
     incoming = spark.createDataFrame([("newer", None, 2, 6), ("older", 9, 2, 4), ("unknown", 9, 2, 1)], columns)
     merged = upsert(stored, incoming, ["key"], {"total": "old.total + new.total"}, only_if="new.version > old.version")
     assert tuples(merged) == [
@@ -126,7 +126,8 @@ def test_upsert_overwrites_with_nulls_and_keeps_what_it_is_not_given(spark):
 
 def test_key_check_passes_nulls_and_names_each_problem(spark):
     parent = Table("parent", dict(parent_id="bigint"), key=("parent_id",))
-    child = Table("child", dict(a="string", b="string", parent_id="bigint"), key=("a", "b"), foreign_keys={"parent_id": parent})
+    columns = dict(a="string", b="string", parent_id="bigint")
+    child = Table("child", columns, key=("a", "b"), foreign_keys={"parent_id": parent})
     sound = [("x", "y", 1), ("y", "x", None), ("xy", "", 1), ("x", None, 1), ("x", None, 1)]
 
     def check(children):

@@ -6,10 +6,9 @@ import pytest
 
 from tests.support import at, frame, staged_frame, staged_row, tuples, write_tables
 from voxmart.errors import ConcurrentWrite, ConstraintViolation
+from voxmart.runtime.files import Location
+from voxmart.runtime.scratch import Scratch, shared_folder
 from voxmart.schema import STAGED_FEEDBACK, Table
-from voxmart.storage import staging as staging_module
-from voxmart.storage.files import Location
-from voxmart.storage.scratch import Scratch, shared_folder
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
 
@@ -69,6 +68,16 @@ def test_incremental_drafts_write_little_and_read_like_full_rewrites(spark, tmp_
     assert layouts[-1] == [len(expected)]
 
 
+def test_only_folders_that_recent_snapshots_do_not_need_are_listed_as_unused(spark, tmp_path):
+    tables, folders = TableSet(spark, tmp_path), []
+    for value in range(3):
+        with tables.draft() as draft:
+            put(spark, draft, a=value)
+            assert tables.unused_folders(keep_last=1) == folders[:-1]
+        folders.append(f"file:{tmp_path}/{draft.state(NAMES).parts[0].path}")
+    assert tables.unused_folders(keep_last=2) == folders[:1]
+
+
 def test_adopted_files_are_never_changed(spark, tmp_path):
     write_tables(tmp_path / "old", {NAMES: [(2**40, "a", 1), (3, "b", 1)]})
     original = tmp_path / "old" / "names.parquet"
@@ -87,8 +96,7 @@ def records(spark, count, source_name="Surveys"):
     return staged_frame(spark, *random.Random(1).sample(rows, count)).drop("staging_id", "batch_id", "record_id")
 
 
-def test_staging_ids_rise_in_source_order_across_files_and_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(staging_module, "_MAX_ROWS_PER_FILE", 20)
+def test_staging_ids_rise_in_source_order_across_files_and_batches(spark, tmp_path, eight_tasks):
     write_tables(tmp_path, {STAGED_FEEDBACK: [staged_row(2**35, "earlier")]})
 
     def open_staging():

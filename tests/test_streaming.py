@@ -1,7 +1,6 @@
 """Continuous jobs fed out of order in several batches, with stops at the worst moments."""
 
 import random
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +12,9 @@ from tests.support import assert_same_rows, dicts, read_table, run_sql, staged_r
 from voxmart.plans.ingest import DELIVERIES
 from voxmart.plans.review_table import REJECTED_CHANGES, REVIEW_TABLE
 from voxmart.reports.star import described_facts
+from voxmart.runtime.files import Ledger
 from voxmart.schema import COMMENT_RESPONSES, FEEDBACK_FACT, REVIEW_CHANGES, STAGED_FEEDBACK
 from voxmart.sources.folders import stream_folder
-from voxmart.storage.files import Ledger
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
 from voxmart.streaming import ingest, monitors, sql, upserts
@@ -128,13 +127,15 @@ def test_responses_are_staged_once_and_old_ones_replace_nothing(spark, feed, dat
 
 def test_csv_files_flow_from_a_folder_through_staging_into_the_warehouse(spark, feed):
     inbox, staging = feed.folder / "inbox", Staging(spark, feed.folder / "staging")
-    for name, content in [("a", "survey_id,score\nS1,1\nS2,2"), ("b", "survey_id,score\nS3,3\nS4,x"), ("c", "score,survey_id\n5,S1")]:
+    files = dict(a="survey_id,score\nS1,1\nS2,2", b="survey_id,score\nS3,3\nS4,x", c="score,survey_id\n5,S1")
+    for name, content in files.items():
         (inbox / f"{name}.csv").write_text(content)
-        ingest.stage_survey_files(stream_folder(spark, str(inbox)), staging, feed.tables, feed.options).awaitTermination()
+        arrivals = stream_folder(spark, str(inbox))
+        ingest.stage_survey_files(arrivals, staging, feed.tables, feed.options).awaitTermination()
 
     warehouse = TableSet(spark, feed.folder / "warehouse")
     upserts.load_staged_rows(staging.read_stream(), warehouse, StreamOptions(f"{feed.folder}/load")).awaitTermination()
 
     totals = ingest.delivery_totals(staging, feed.tables.current())
     assert tuples(totals, "accepted", "staged_rows") == [(False, 0), (True, 1), (True, 2)]
-    assert tuples(warehouse.current().read(FEEDBACK_FACT), "external_id", "score") == [("S1", Decimal(5)), ("S2", Decimal(2))]
+    assert tuples(warehouse.current().read(FEEDBACK_FACT), "external_id", "score") == [("S1", 5), ("S2", 2)]

@@ -40,7 +40,7 @@ def random_file(pick, records: int, delimiter: str) -> str:
         return pick(["", "", " "]) + text + pick(["", "", "  "])
 
     def text():
-        return "".join(pick(["a", "ñ", " ", ",", ";", "|", '"', "\\", "\n", "\r\n", "\t", "🙂"]) for _ in range(pick(range(9))))
+        return "".join(pick([*'añ ,;|"\\\n\t🙂', "\r\n"]) for _ in range(pick(range(9))))
 
     header = pick([SURVEY_FIELDS, SURVEY_FIELDS[::-1], ("extra", *SURVEY_FIELDS[1:5])])
     rows = [[{"score": "3.5", "created_at": TIME}.get(name) or text() for name in header] for _ in range(records)]
@@ -71,8 +71,8 @@ def test_scan_agrees_with_reading_by_hand(spark, data_dir):
 def test_validation_agrees_with_reading_by_hand(spark, data_dir):
     def verdict(file):
         rows = by_hand.survey_fields(file)
-        typed = [(row["record_no"], by_hand.typed_score(row["score"]), by_hand.typed_time(row["created_at"])) for row in rows]
-        bad = [number for number, *values in typed if None in values]
+        typed = [(by_hand.typed_score(row["score"]), by_hand.typed_time(row["created_at"])) for row in rows]
+        bad = [number for number, values in enumerate(typed, 1) if None in values]
         header = (by_hand.split_csv(file["content"] or "", file["field_delimiter"]) or [[]])[0]
         return dict(
             file_id=file["file_id"],

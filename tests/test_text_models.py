@@ -25,7 +25,8 @@ def split(folder, label_sql, label, without_label, condition):
                         WHEN source_created_at < '{CUT_OFF}' THEN 'training' ELSE 'holdout' END AS usage
             FROM {LATEST} WHERE {condition}""",
     ).to_pylist()
-    return [row[label] for row in rows if row["usage"] == "training"], [row for row in rows if row["usage"] != "training"]
+    training_labels = [row[label] for row in rows if row["usage"] == "training"]
+    return training_labels, [row for row in rows if row["usage"] != "training"]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -42,7 +43,8 @@ def test_predicted_scores_beat_the_training_mean(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_predicted_areas_beat_the_commonest_area(spark, data_root, scale):
-    training, others = split(data_root / scale, filled_metadata_value("area"), "area", "unlabelled", "source_type = 'Csv'")
+    area = filled_metadata_value("area")
+    training, others = split(data_root / scale, area, "area", "unlabelled", "source_type = 'Csv'")
     rows = dicts(queries.survey_area_model(spark, str(data_root / scale)))
 
     assert_same_rows(rows, others)
@@ -64,7 +66,9 @@ def labelled(number, content, label, is_late=False):
     )
 
 
-MODELS = pytest.mark.parametrize(("predict", "column"), [(predict_scores, "predicted_score"), (predict_areas, "predicted_area")])
+MODELS = pytest.mark.parametrize(
+    ("predict", "column"), [(predict_scores, "predicted_score"), (predict_areas, "predicted_area")]
+)
 
 
 @MODELS
@@ -72,7 +76,8 @@ def test_predictions_depend_on_content_and_training_records_alone(spark, predict
     training = [labelled(number, *[("muy bien", "5"), ("no va nada", "1")][number % 2]) for number in range(10, 30)]
 
     def run(held_out_label):
-        others = [labelled(1, "muy bien", held_out_label, is_late=True), labelled(2, "muy bien", None), labelled(3, "", None)]
+        held_out = labelled(1, "muy bien", held_out_label, is_late=True)
+        others = [held_out, labelled(2, "muy bien", None), labelled(3, "", None)]
         return predict(staged_frame(spark, *training, *others), CUT_OFF)
 
     right, wrong = run("5"), run("2")
@@ -101,11 +106,12 @@ def test_topics_follow_themes_and_not_set_phrases(spark):
 
     found = discover_topics(facts, topics=2, words_shown=4)
 
-    topics = {frozenset(row["top_words"].split(", ")): (row["feedback_count"], row["mean_score"]) for row in dicts(found)}
+    described = tuples(found, "top_words", "feedback_count", "mean_score")
+    topics = {frozenset(words.split(", ")): (count, score) for words, count, score in described}
     assert topics == {frozenset([""]): (2, None)} | {frozenset(words): (300, score) for score, words in themes.items()}
 
 
-@pytest.mark.parametrize("contents", [[], ["", "hola"], ["buen reparto", "buen reparto", "mala factura", "mala factura"]])
+@pytest.mark.parametrize("contents", [[], ["", "hola"], 2 * ["buen reparto", "mala factura"]])
 def test_topics_account_for_every_text_of_a_tiny_input(spark, contents):
     found = dicts(discover_topics(frame(spark, TEXTS, [(content, None) for content in contents]), passes=2))
     assert sum(topic["feedback_count"] for topic in found) == len(contents)

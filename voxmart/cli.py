@@ -17,6 +17,7 @@ from voxmart.plans.incremental import load_new_rows
 from voxmart.plans.load import load_warehouse
 from voxmart.quality.audit import Audit
 from voxmart.reports.star import SAMPLE_ROWS
+from voxmart.runtime.scratch import release_saved
 from voxmart.settings import configured_sources
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
@@ -36,6 +37,8 @@ def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     load = commands.add_parser("load", parents=[common, clock], help="load what is staged, without extracting")
     load.add_argument("--new-only", action="store_true", help="skip the rows that earlier such loads have taken")
     commands.add_parser("audit", parents=[common], help="show sizes, orphans, repeated records and a sample")
+    unused = commands.add_parser("unused", parents=[common], help="list warehouse folders that can be expired")
+    unused.add_argument("--keep", type=int, default=2, help="how many of the last loads stay readable (2)")
     return parser.parse_args(arguments)
 
 
@@ -50,22 +53,31 @@ def _audit(warehouse: TableSet) -> bool:
     return not (measures["orphan_facts"] or measures["duplicate_keys"])
 
 
+def _perform(asked: argparse.Namespace, spark: SparkSession, settings: dict) -> bool:
+    staging, warehouse = Staging(spark, settings["staging"]), TableSet(spark, settings["warehouse"])
+    match asked.command:
+        case "run":
+            return run_etl(configured_sources(spark, settings), staging, warehouse, asked.at).load is not None
+        case "load":
+            (load_new_rows if asked.new_only else load_warehouse)(staging.read(), warehouse, asked.at)
+        case "audit":
+            return _audit(warehouse)
+        case "unused":
+            for folder in warehouse.unused_folders(asked.keep):
+                print(folder)
+    return True
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     asked = _parse(arguments)
     settings = tomllib.loads(asked.settings.read_text(encoding="utf-8"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-
     spark = SparkSession.builder.appName(f"voxmart {asked.command}").getOrCreate()
-    staging, warehouse = Staging(spark, settings["staging"]), TableSet(spark, settings["warehouse"])
     try:
-        if asked.command == "run":
-            return 0 if run_etl(configured_sources(spark, settings), staging, warehouse, asked.at).load else 1
-        if asked.command == "audit":
-            return 0 if _audit(warehouse) else 1
-        load = load_new_rows if asked.new_only else load_warehouse
-        load(staging.read(), warehouse, asked.at)
-        return 0
+        return 0 if _perform(asked, spark, settings) else 1
     except (ConstraintViolation, ConcurrentWrite) as refusal:
         log.error("nothing was published: %s", refusal)
         return 1
+    finally:
+        release_saved()

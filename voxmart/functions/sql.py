@@ -26,7 +26,8 @@ CONFORMED = f"""(
 # Each record's latest row.
 LATEST = f"""(
     SELECT * FROM {CONFORMED}
-    QUALIFY row_number() OVER (PARTITION BY source_name, external_id ORDER BY extracted_at DESC, staging_id DESC) = 1)"""
+    QUALIFY 1 = row_number() OVER (PARTITION BY source_name, external_id
+                                   ORDER BY extracted_at DESC, staging_id DESC))"""
 
 # The survey backlog, trimmed, with null for a score or time that cannot be typed.
 TYPED_BACKLOG = r"""(
@@ -38,7 +39,8 @@ TYPED_BACKLOG = r"""(
            regexp_full_match(score, '[+-]?(\d+\.?\d*|\.\d+)') AS is_number,
            CASE WHEN is_number AND abs(TRY_CAST(score AS DECIMAL(38,2))) <= 999.99
                 THEN TRY_CAST(TRY_CAST(score AS DECIMAL(38,2)) AS DECIMAL(5,2)) END AS typed_score,
-           CASE WHEN regexp_full_match(created_at, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
+           CASE WHEN regexp_full_match(created_at,
+                                       '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
                 THEN TRY_CAST(created_at || CASE WHEN regexp_matches(created_at, 'T.*[Z+-]') THEN '' ELSE 'Z' END
                               AS TIMESTAMPTZ) END AS typed_time
     FROM trimmed AS fields(row_id, raw_score, raw_created_at, survey_id, participant, comment, score, created_at,

@@ -54,7 +54,9 @@ def area_channel_scores(staged: DataFrame) -> DataFrame:
     return (
         surveys.fillna(UNSPECIFIED, ["area", "channel"])
         .groupBy("area", "channel")
-        .agg(F.expr("count(1) AS survey_count"), F.expr("count(score) AS scored_count"), mean_score().alias("mean_score"))
+        .agg(
+            F.expr("count(1) AS survey_count"), F.expr("count(score) AS scored_count"), mean_score().alias("mean_score")
+        )
         .selectExpr("*", "survey_count / sum(survey_count) OVER (PARTITION BY area) AS area_share")
     )
 

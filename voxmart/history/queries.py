@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from voxmart.functions.members import with_product
 from voxmart.history import batches, estimates, members, versions
 from voxmart.operators.latest import latest
+from voxmart.runtime.scratch import new_folder
 from voxmart.schema import FEEDBACK_FACT, RECORD_KEY, STAGED_FEEDBACK
-from voxmart.storage.scratch import new_folder
 from voxmart.storage.staging import Staging
 from voxmart.storage.tables import TableFolder
 
@@ -67,7 +67,8 @@ def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of staging without mere repeats, and list its rows."""
     kept, target = versions.without_repeats(_staged(spark, data_dir)), new_folder(spark, "compacted-staging")
     kept.write.parquet(target)
-    return spark.read.schema(kept.schema).parquet(target).select("staging_id", *RECORD_KEY, "extracted_at", "stands_for")
+    written = spark.read.schema(kept.schema).parquet(target)
+    return written.select("staging_id", *RECORD_KEY, "extracted_at", "stands_for")
 
 
 def staging_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:

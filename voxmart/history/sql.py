@@ -48,14 +48,16 @@ CONSECUTIVE_FACT_KEYS = """
 SELECT source_name, external_id, feedback_key, false AS is_new FROM feedback_fact
 UNION ALL
 SELECT source_name, external_id,
-       (SELECT coalesce(max(feedback_key), 0) FROM feedback_fact) + row_number() OVER (ORDER BY source_name, external_id),
+       (SELECT coalesce(max(feedback_key), 0) FROM feedback_fact)
+           + row_number() OVER (ORDER BY source_name, external_id),
        true
 FROM (SELECT source_name, external_id FROM staged_feedback EXCEPT SELECT source_name, external_id FROM feedback_fact)
 """
 
 REVISIONS = f"""
 WITH marked AS (
-    SELECT *, (author_name, content, score) IS DISTINCT FROM lag((author_name, content, score)) OVER ({_IN_ORDER}) AS starts
+    SELECT *, (author_name, content, score)
+              IS DISTINCT FROM lag((author_name, content, score)) OVER ({_IN_ORDER}) AS starts
     FROM staged_feedback),
 numbered AS (SELECT *, count(*) FILTER (starts) OVER ({_IN_ORDER}) AS version_no FROM marked)
 SELECT source_name, external_id, version_no, author_name, content, score, min(extracted_at) AS valid_from,

@@ -9,7 +9,7 @@ from voxmart.functions.members import UNKNOWN_AUTHOR, conformed_author, with_met
 from voxmart.functions.parsing import ascii_lower
 from voxmart.operators.components import connected_components
 from voxmart.operators.skew import lookup
-from voxmart.storage.scratch import save
+from voxmart.runtime.scratch import save
 
 
 def identity_groups(staged: DataFrame) -> DataFrame:
@@ -36,6 +36,9 @@ def identity_groups(staged: DataFrame) -> DataFrame:
         .agg(F.expr("count(1) AS contacts"))
         .join(linked.withColumnRenamed("node", "author_name"), "author_name", "left")
         .selectExpr(
-            "author_name", "coalesce(lowest, author_name) AS group_name", "coalesce(members, 1) AS group_size", "contacts"
+            "author_name",
+            "coalesce(lowest, author_name) AS group_name",
+            "coalesce(members, 1) AS group_size",
+            "contacts",
         )
     )

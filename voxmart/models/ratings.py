@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from voxmart.functions.scores import ON_SCALE, ratio
 from voxmart.operators.skew import hot_keys, salted_join
 from voxmart.reports.star import facts_with
+from voxmart.runtime.scratch import Saved, Scratch
+from voxmart.runtime.session import broadcast_limit
 from voxmart.schema import DIM_PRODUCT
-from voxmart.session import broadcast_limit
-from voxmart.storage.scratch import Saved, Scratch
 from voxmart.storage.tables import Tables
 
 _ITERATIONS_PER_SAVE = 3

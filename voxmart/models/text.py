@@ -19,9 +19,9 @@ from voxmart.functions.dates import as_utc
 from voxmart.functions.members import with_metadata
 from voxmart.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, ON_SCALE
 from voxmart.operators.latest import latest
+from voxmart.runtime.scratch import Scratch, save
 from voxmart.schema import RECORD_KEY
 from voxmart.sources.records import SourceType
-from voxmart.storage.scratch import Scratch, save
 
 # Bounds that keep a model's size independent of how much text it is trained on.
 _FEATURES = 2**16
@@ -86,8 +86,8 @@ def fit_score_model(training: DataFrame) -> PipelineModel:
     ]
     with Scratch(training.sparkSession) as scratch:
         # The regression reads its input three times, and splitting text is the costly part.
-        examples = scratch.save(PipelineModel(features).transform(training).selectExpr("features", "double(score) label"))
-        regression = LinearRegression(solver="l-bfgs", regParam=0.3, maxIter=15).fit(examples.rows)
+        examples = PipelineModel(features).transform(training).selectExpr("features", "double(score) AS label")
+        regression = LinearRegression(solver="l-bfgs", regParam=0.3, maxIter=15).fit(scratch.save(examples).rows)
     return PipelineModel([*features, regression])
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from voxmart.functions.scores import mean_score
 from voxmart.models.text import widespread_words
-from voxmart.storage.scratch import Scratch, save
+from voxmart.runtime.scratch import Scratch, save
 
 # The topic of texts that have no word in the vocabulary, such as empty ones.
 NO_TOPIC = -1

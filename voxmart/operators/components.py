@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.operators.skew import lookup
-from voxmart.storage.scratch import Saved, Scratch, save
+from voxmart.runtime.scratch import Saved, Scratch, save
 
 
 def connected_components(edges: DataFrame) -> Saved:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmart.session import shuffle_width, small_frame
-from voxmart.storage.scratch import save
+from voxmart.runtime.scratch import save
+from voxmart.runtime.session import shuffle_width, small_frame
 
 # Spark counts a partition's rows in the lower 33 bits of this id.
 ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"

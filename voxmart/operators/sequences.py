@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxmart.session import shuffle_width
+from voxmart.runtime.session import shuffle_width
 
 MIN_SLICE_ROWS = 2_000
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmart.session import broadcast_limit, shuffle_width
+from voxmart.runtime.session import broadcast_limit, shuffle_width
 
 # A join key is spread over many tasks once it holds this share of the rows.
 HOT_SHARE = 0.002

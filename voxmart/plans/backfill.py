@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from voxmart.plans.load import LoadResult, load_warehouse
+from voxmart.runtime.scratch import Scratch
+from voxmart.runtime.session import run_together
 from voxmart.schema import SURVEY_ROWS
-from voxmart.session import run_together
 from voxmart.sources.records import to_records
 from voxmart.sources.surveys import SURVEY_BACKLOG_MAPPING, typed_backlog, with_reject_reasons
-from voxmart.storage.scratch import Scratch
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
 

@@ -22,6 +22,7 @@ from voxmart.functions.members import conformed_author, with_members, with_produ
 from voxmart.operators.constraints import enforce_keys, repeated_keys
 from voxmart.operators.latest import latest
 from voxmart.operators.skew import lookup
+from voxmart.runtime.session import run_together
 from voxmart.schema import (
     DIM_AUTHOR,
     DIM_DATE,
@@ -29,12 +30,12 @@ from voxmart.schema import (
     DIM_SOURCE,
     DIMENSIONS,
     FEEDBACK_FACT,
+    MEMBER_NAMES,
     RECORD_KEY,
     STAR,
     VERSION_ORDER,
     Table,
 )
-from voxmart.session import run_together
 from voxmart.storage.snapshots import Draft, Snapshot, TableSet
 from voxmart.storage.tables import Tables
 
@@ -46,14 +47,6 @@ StepListener = Callable[[str], None]
 # For upserts of records: true unless the stored row came from a later extraction.
 NOT_OLDER = "old.staging_id IS NULL OR (new.extracted_at, new.staging_id) >= (old.extracted_at, old.staging_id)"
 
-# Each dimension key, the member of a staged row that it is found by, and the dimension's column.
-_LOOKUPS = (
-    ("date_key", "event_date", "full_date"),
-    ("source_key", "source_name", "source_name"),
-    ("product_key", "product_name", "product_name"),
-    ("author_key", "author_name", "author_name"),
-)
-
 
 def log_step(step: str) -> None:
     log.info("finished step: %s", step)
@@ -80,8 +73,10 @@ def dimension_members(staged: DataFrame, dimension: Table) -> DataFrame:
         return staged.select("source_name", "source_type").distinct()
     if dimension == DIM_AUTHOR:
         return staged.select(conformed_author().alias("author_name")).distinct()
-    # Metadata repeats a great deal, and parsing it costs far more than comparing it.
-    return with_product(staged.select("metadata").distinct()).select("product_name").distinct()
+    if dimension == DIM_PRODUCT:
+        # Metadata repeats a great deal, and parsing it costs far more than comparing it.
+        return with_product(staged.select("metadata").distinct()).select("product_name").distinct()
+    raise ValueError(f"{dimension.name} is not a dimension")
 
 
 def require_one_type(sources: DataFrame) -> None:
@@ -101,13 +96,13 @@ def upsert_dimension(draft: Draft, dimension: Table, staged: DataFrame, loaded_a
 
 def resolve_facts(staged: DataFrame, dimensions: Tables) -> DataFrame:
     """Each record's latest row with its four dimension keys; rows that lack one are left out."""
-    rows, all_members = with_members(latest(staged)), with_members(staged)
-    for key, member, column in _LOOKUPS:
-        dimension = DIMENSIONS[key]
-        keys = dimensions.read(dimension).selectExpr(f"{column} AS {member}", key)
-        size = dimensions.size(dimension)
-        rows = lookup(rows, keys, member, table_size=size, spread_by=["staging_id"], skew_of=all_members)
-    return rows.select(*RECORD_KEY, "content", "score", "event_date", *DIMENSIONS, *VERSION_ORDER)
+    rows = with_members(latest(staged)).withColumnRenamed("event_date", "full_date")
+    all_members = with_members(staged).withColumnRenamed("event_date", "full_date")
+    for key, dimension in DIMENSIONS.items():
+        name, size = MEMBER_NAMES[key], dimensions.size(dimension)
+        keys = dimensions.read(dimension).select(name, key)
+        rows = lookup(rows, keys, name, table_size=size, spread_by=["staging_id"], skew_of=all_members)
+    return rows.selectExpr(*RECORD_KEY, "content", "score", "full_date AS event_date", *DIMENSIONS, *VERSION_ORDER)
 
 
 def apply_staged(draft: Draft, staged: DataFrame, loaded_at: datetime, on_step: StepListener = log_step) -> None:

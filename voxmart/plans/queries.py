@@ -33,6 +33,8 @@ from voxmart.plans.review_table import REVIEW_TABLE, apply_statements, rejected_
 from voxmart.quality.audit import table_sizes
 from voxmart.quality.comparison import compare_warehouses
 from voxmart.reports.star import described_facts
+from voxmart.runtime.scratch import new_folder
+from voxmart.runtime.session import small_frame
 from voxmart.schema import (
     COMMENT_RESPONSES,
     DIM_AUTHOR,
@@ -51,12 +53,10 @@ from voxmart.schema import (
     VERSION_ORDER,
     Table,
 )
-from voxmart.session import small_frame
 from voxmart.sources.archive import archived_sources, review_source, run_times
 from voxmart.sources.comments import COMMENT_MAPPING, kept_comments
 from voxmart.sources.records import Source, SourceMapping, SourceType
 from voxmart.sources.surveys import SURVEY_FILE_MAPPING, scan_files, typed_surveys
-from voxmart.storage.scratch import new_folder
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
 from voxmart.storage.tables import TableFolder

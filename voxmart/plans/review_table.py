@@ -11,8 +11,8 @@ from voxmart.functions.scores import ON_SCALE
 from voxmart.operators.constraints import first_null
 from voxmart.operators.latest import latest
 from voxmart.operators.skew import lookup
+from voxmart.runtime.session import run_together
 from voxmart.schema import REVIEW_CHANGES, REVIEWS, Table
-from voxmart.session import run_together
 from voxmart.storage.snapshots import Draft, TableSet
 
 # The review table, with the statement or single change that last wrote each row.

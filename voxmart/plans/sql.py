@@ -38,7 +38,8 @@ WITH fresh AS (
     SELECT DISTINCT CAST(strftime(event_date, '%Y%m%d') AS BIGINT) AS date_key, event_date AS full_date,
            CAST(day(event_date) AS SMALLINT) AS day_number, CAST(month(event_date) AS SMALLINT) AS month_number,
            monthname(event_date) AS month_name, CAST(quarter(event_date) AS SMALLINT) AS quarter_number,
-           CAST(year(event_date) AS SMALLINT) AS year_number, CAST(isodow(event_date) AS SMALLINT) AS day_of_week_number,
+           CAST(year(event_date) AS SMALLINT) AS year_number,
+           CAST(isodow(event_date) AS SMALLINT) AS day_of_week_number,
            dayname(event_date) AS day_name, isodow(event_date) > 5 AS is_weekend
     FROM {CONFORMED})
 SELECT * FROM fresh

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 
 from voxmart.operators.constraints import repeated_keys
 from voxmart.reports.star import earliest_facts, facts_with
-from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, RECORD_KEY, STAR
+from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, MEMBER_NAMES, RECORD_KEY, STAR
 from voxmart.storage.tables import Tables
 
 _MISSING = {key: f"missing_{key.removesuffix('_key')}" for key in DIMENSIONS}
-_MEMBER_NAMES = dict(date_key="full_date", source_key="source_name", author_key="author_name", product_key="product_name")
 
 
 def _counted(rows: DataFrame, label: str) -> DataFrame:
@@ -57,7 +56,7 @@ def unused_members(tables: Tables) -> DataFrame:
     used = tables.read(FEEDBACK_FACT).selectExpr(f"stack({len(DIMENSIONS)}, {keys}) AS (table_name, member_key)")
     members = (
         tables.read(dimension).selectExpr(
-            f"'{dimension.name}' AS table_name", f"{key} AS member_key", f"string({_MEMBER_NAMES[key]}) AS member_name"
+            f"'{dimension.name}' AS table_name", f"{key} AS member_key", f"string({MEMBER_NAMES[key]}) AS member_name"
         )
         for key, dimension in DIMENSIONS.items()
     )

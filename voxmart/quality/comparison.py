@@ -65,7 +65,7 @@ def preview_load(staged: DataFrame, warehouse: Tables) -> DataFrame:
     `action` is insert, update, refresh (staged again but the same) or untouched, and
     `changed_fields` lists what an update would change.
     """
-    fields = dict(author="author_name", content="content", event_date="event_date", product="product_name", score="score")
+    compared = ("author_name", "content", "event_date", "product_name", "score")
     stored = facts_with(
         warehouse,
         [*RECORD_KEY, "content", "event_date", "score"],
@@ -73,7 +73,7 @@ def preview_load(staged: DataFrame, warehouse: Tables) -> DataFrame:
         author_key=["author_name"],
         product_key=["product_name"],
     )
-    names = ", ".join(f"IF({_differs([column])}, '{field}', NULL)" for field, column in fields.items())
+    names = ", ".join(f"IF({_differs([column])}, '{column.removesuffix('_name')}', NULL)" for column in compared)
     return (
         _side_by_side(stored, with_members(latest(staged)), RECORD_KEY)
         .withColumn("changed_fields", F.expr(f"IF(old.present AND new.present, concat_ws(',', {names}), '')"))
@@ -92,7 +92,7 @@ def reconcile_reviews(reviews: DataFrame, staged: DataFrame, source_name: str) -
     """Reviews that were added, edited or deleted at the source since it was last staged."""
     last_staged = with_metadata(latest(staged.where(F.col("source_name") == source_name), ["external_id"]), "product")
     as_reviews = last_staged.withColumnsRenamed(
-        {"external_id": "review_id", "content": "review_text", "source_created_at": "created_at", "product": "product_name"}
+        dict(external_id="review_id", content="review_text", source_created_at="created_at", product="product_name")
     )
     edited = _differs(["author_name", "review_text", "score", "created_at", "product_name"])
     return (

@@ -49,7 +49,8 @@ def quarterly_ranking(tables: Tables, places: int = 10, min_scores: int = 3) ->
         .where(f"scored_count >= {min_scores}")
         .selectExpr("*", f"CAST(total / scored_count AS {SCORE}) AS mean_score")
         .selectExpr("*", "stack(2, 'best', mean_score, 'worst', -mean_score) AS (side, merit)")
-        .selectExpr("year_number", "quarter_number", "side", f"{rank} place", "product_name", "scored_count", "mean_score")
+        .selectExpr("*", f"{rank} AS place")
+        .select("year_number", "quarter_number", "side", "place", "product_name", "scored_count", "mean_score")
         .where(f"place <= {places}")
     )
 

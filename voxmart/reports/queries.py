@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxmart.reports import authors, products, sources, star
+from voxmart.runtime.scratch import new_folder
 from voxmart.schema import STAGED_FEEDBACK
-from voxmart.storage.scratch import new_folder
 from voxmart.storage.tables import TableFolder
 
 

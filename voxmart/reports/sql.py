@@ -14,7 +14,8 @@ FROM ({FLAT_FACTS}) QUALIFY sample_rank <= 25
 """
 
 EXTRACTION_SUMMARY = """
-SELECT dim_source.source_name, count(*) AS records, min(extracted) AS first_extraction, max(extracted) AS last_extraction
+SELECT dim_source.source_name, count(*) AS records,
+       min(extracted) AS first_extraction, max(extracted) AS last_extraction
 FROM feedback_fact
 LEFT JOIN (SELECT source_name, external_id, max(extracted_at) AS extracted FROM staged_feedback GROUP BY ALL)
      USING (source_name, external_id)
@@ -23,7 +24,7 @@ GROUP BY source_key, dim_source.source_name
 """
 
 CALENDAR_ROLLUP = """
-SELECT CAST(4 - bit_count(grouping(dim_source.source_name, year_number, quarter_number, month_number)) AS INTEGER) AS depth,
+SELECT CAST(4 - bit_count(grouping(dim_source.source_name, year_number, quarter_number, month_number)) AS INT) AS depth,
        dim_source.source_name, year_number, quarter_number, month_number, count(*) AS feedback_count,
        count(*) FILTER (is_weekend) AS weekend_count, weekend_count / feedback_count AS weekend_share,
        avg(score) AS mean_score
@@ -45,7 +46,8 @@ MONTHLY_SCORES = """
 SELECT product_name, dim_source.source_name, year_number, month_number, count(*) AS feedback_count,
        count(score) AS scored_count, avg(score) AS mean_score, min(score) AS min_score, max(score) AS max_score,
        count(DISTINCT author_key) AS authors
-FROM feedback_fact JOIN dim_date USING (date_key) JOIN dim_source USING (source_key) JOIN dim_product USING (product_key)
+FROM feedback_fact
+JOIN dim_date USING (date_key) JOIN dim_source USING (source_key) JOIN dim_product USING (product_key)
 GROUP BY ALL
 """
 

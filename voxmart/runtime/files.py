@@ -6,6 +6,7 @@ import json
 import re
 import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -53,11 +54,18 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def glob(self, pattern: str) -> list[Location]:
+        """What lies below this folder and matches a pattern, in alphabetical order."""
+        return [Location(self.spark, match.getPath().toString()) for match in self._matches(pattern)]
+
     def last_child(self, pattern: str) -> Location | None:
-        """The alphabetically last entry of this folder that matches a glob pattern."""
-        matches = self._fs.globStatus(Location(self.spark, f"{escape_glob(self.path)}/{pattern}")._path)
+        """The alphabetically last entry of this folder that matches a pattern."""
+        matches = self._matches(pattern)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(Location(self.spark, f"{escape_glob(self.path)}/{pattern}")._path) or ()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -104,10 +112,16 @@ class Ledger:
             return 0, {}
         return int(entry.name.removesuffix(".json")), json.loads(entry.read_text())
 
+    def get(self, number: int) -> dict:
+        return json.loads(self._entry(number).read_text())
+
     def add(self, number: int, entry: dict) -> None:
         pending = NewLocation(self._folder.spark, self._folder.path, "_pending")
         try:
             pending.write_text(json.dumps(entry, indent=1))
-            pending.move_to(self._folder / f"{number:012d}.json")
+            pending.move_to(self._entry(number))
         finally:
             pending.discard()
+
+    def _entry(self, number: int) -> Location:
+        return self._folder / f"{number:012d}.json"

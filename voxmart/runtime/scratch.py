@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from voxmart.storage.files import Location, NewLocation
+from voxmart.runtime.files import NewLocation
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,11 +51,7 @@ class Saved:
 
 
 class Scratch:
-    """A job's own folder of intermediate tables.
-
-    Used in a `with` block it is removed at the end. Otherwise it stays, as it must while a
-    DataFrame that was handed to the caller reads from it.
-    """
+    """A job's own folder of intermediate tables, which is removed when its `with` block ends."""
 
     def __init__(self, spark: SparkSession):
         self._folder = NewLocation(spark, shared_folder(spark), "voxmart-scratch")
@@ -64,16 +60,31 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
+        self.discard()
+
+    def discard(self) -> None:
         self._folder.discard()
 
     def save(self, rows: DataFrame, **measures: str) -> Saved:
+        """Compute `rows` once, along with any `measures`, which are SQL aggregates by name."""
         spark = rows.sparkSession
-        target: Location = NewLocation(spark, self._folder.path, "rows")
+        target = NewLocation(spark, self._folder.path, "rows")
         found = write_measured(rows, target.path, rows.columns, saved_rows="count(1)", **measures)
         saved = spark.read.schema(rows.schema).parquet(target.path)
         return Saved(saved, found.pop("saved_rows"), target.size(), found)
 
 
+_kept: list[Scratch] = []
+
+
 def save(rows: DataFrame, **measures: str) -> Saved:
-    """Compute `rows` once and keep them for as long as the shared folder does."""
-    return Scratch(rows.sparkSession).save(rows, **measures)
+    """Save rows that a returned DataFrame reads from. They stay until `release_saved` is called."""
+    scratch = Scratch(rows.sparkSession)
+    _kept.append(scratch)
+    return scratch.save(rows, **measures)
+
+
+def release_saved() -> None:
+    """Remove what `save` has written in this process. Call it once all results have been used."""
+    while _kept:
+        _kept.pop().discard()

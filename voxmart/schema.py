@@ -173,6 +173,9 @@ LEGACY_FACT = Table(
 
 DIMENSIONS = dict(date_key=DIM_DATE, source_key=DIM_SOURCE, author_key=DIM_AUTHOR, product_key=DIM_PRODUCT)
 
+# For each dimension key, the column by which people and staged rows know a member.
+MEMBER_NAMES = dict(zip(DIMENSIONS, ("full_date", "source_name", "author_name", "product_name"), strict=True))
+
 # extracted_at and staging_id name the staging row that a fact came from, so that an older row
 # that arrives late cannot overwrite it. They are null in facts that another loader wrote.
 FEEDBACK_FACT = replace(LEGACY_FACT, name="feedback_fact", foreign_keys=DIMENSIONS).with_optional(

@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from voxmart.errors import SourceError
+from voxmart.runtime.session import small_frame
 from voxmart.schema import SURVEY_FIELDS
-from voxmart.session import small_frame
 from voxmart.sources.comments import COMMENT_MAPPING, MAX_RECORDS, kept_comments
 from voxmart.sources.endpoints import TIMEOUT_SECONDS, fetch_responses, number_endpoints
 from voxmart.sources.folders import scan_folder
@@ -30,7 +30,11 @@ def configured_sources(spark: SparkSession, settings: Mapping) -> list[Source]:
 
 def survey_source(spark: SparkSession, path: str, delimiter: str = ",", pattern: str = "*.csv") -> Source:
     """Survey CSV files in a folder, or a single one."""
-    return Source(SURVEY_FILE_MAPPING, lambda _: typed_surveys(scan_folder(spark, path, SURVEY_FIELDS, delimiter, pattern)))
+
+    def read(_: datetime) -> DataFrame:
+        return typed_surveys(scan_folder(spark, path, SURVEY_FIELDS, delimiter, pattern))
+
+    return Source(SURVEY_FILE_MAPPING, read)
 
 
 def database_source(

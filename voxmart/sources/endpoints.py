@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from voxmart.functions.dates import as_utc
 from voxmart.operators.numbering import number_rows
+from voxmart.runtime.scratch import save
 from voxmart.schema import COMMENT_RESPONSES
-from voxmart.storage.scratch import save
 
 # Tasks receive these functions themselves, so executors do not need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,7 +55,8 @@ def http_get(endpoint: dict, timeout: float) -> tuple[int | None, str | None]:
 
 def number_endpoints(urls: DataFrame, run_at: datetime) -> DataFrame:
     """Turn a column `url` into one run's endpoints: each URL once, numbered in alphabetical order."""
-    return number_rows(urls.select("url").distinct(), ["url"], "response_id").withColumn("run_at", F.lit(as_utc(run_at)))
+    numbered = number_rows(urls.select("url").distinct(), ["url"], "response_id")
+    return numbered.withColumn("run_at", F.lit(as_utc(run_at)))
 
 
 def fetch_responses(

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from voxmart.errors import SourceError
 from voxmart.operators.numbering import number_rows
 from voxmart.operators.skew import lookup
+from voxmart.runtime.files import Location
+from voxmart.runtime.scratch import save
 from voxmart.sources.delimited import bind_header, is_well_quoted, scan_contents, split_fields
-from voxmart.storage.files import Location
-from voxmart.storage.scratch import save
 
 LARGE_FILE_BYTES = 32 * 1024**2
 
@@ -45,21 +45,20 @@ def scan_folder(
         .option("pathGlobFilter", pattern)
         .load(folder)
         .selectExpr("_metadata.file_path AS file_name", "length", _TEXT)
-        .withColumn("field_delimiter", F.lit(delimiter))
     )
     listing = save(number_rows(files.select("file_name", "length"), ["file_name"], "file_id"), largest="max(length)")
-    file_ids = listing.rows.drop("length")
+    file_ids = listing.rows.drop("length").withColumn("field_delimiter", F.lit(delimiter))
 
     small = files.where(f"length <= {large_file_bytes}").drop("length").join(file_ids, "file_name")
     fields = scan_contents(small, names)
     if (listing.measures["largest"] or 0) <= large_file_bytes:
         return fields
 
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).where(f"_metadata.file_size > {large_file_bytes}")
-    records = save(_join_lines(lines, delimiter)).rows
-    first_records = records.where("record_no = 0").join(file_ids, "file_name").withColumn("field_delimiter", F.lit(delimiter))
-    headers = save(bind_header(first_records, "record", names).drop("record", "record_no"))
-    bound = lookup(records.where("record_no > 0"), headers.rows, "file_name", table_size=headers.size, spread_by=["record_no"])
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
+    records = save(_join_lines(text.where(f"_metadata.file_size > {large_file_bytes}"), delimiter)).rows
+    first, rest = records.where("record_no = 0").join(file_ids, "file_name"), records.where("record_no > 0")
+    headers = save(bind_header(first, "record", names).drop("record", "record_no"))
+    bound = lookup(rest, headers.rows, "file_name", table_size=headers.size, spread_by=["record_no"])
     return fields.unionByName(split_fields(bound, names))
 
 

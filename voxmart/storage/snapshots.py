@@ -21,10 +21,10 @@ from voxmart.errors import ConcurrentWrite, ConstraintViolation
 from voxmart.operators.constraints import first_null
 from voxmart.operators.numbering import fill_keys
 from voxmart.operators.upsert import INSERTED, upsert
+from voxmart.runtime.files import Ledger, Location, NewLocation
+from voxmart.runtime.scratch import Scratch, write_measured
+from voxmart.runtime.session import run_together
 from voxmart.schema import Table
-from voxmart.session import run_together
-from voxmart.storage.files import Ledger, Location, NewLocation
-from voxmart.storage.scratch import Scratch, write_measured
 from voxmart.storage.tables import empty_table
 
 # Below this many rows, rewriting a part costs less than making readers combine it with another.
@@ -194,6 +194,23 @@ class TableSet:
             folder.discard()
             raise
 
+    def unused_folders(self, keep_last: int = 2) -> list[str]:
+        """Folders that none of the last snapshots needs: superseded parts and those of killed jobs.
+
+        They are only listed. Whether a slow reader is still using one is for the operator to know.
+        """
+        last, _ = self._manifests.last()
+        needed = {
+            (self.root / part["path"]).uri
+            for number in range(max(1, last - max(keep_last, 1) + 1), last + 1)
+            for state in self._manifests.get(number)["tables"].values()
+            for part in state["parts"]
+            if not part["adopted"]
+        }
+        # A write with a higher number than the last manifest may still be going on.
+        finished = [write for write in self.root.glob("data/[0-9]*-*") if int(write.name.partition("-")[0]) <= last]
+        return [folder.uri for write in finished for folder in write.glob("*") if folder.uri not in needed]
+
     def adopt(self, paths: Mapping[Table, str]) -> TableSet:
         """Publish existing Parquet tables where they lie. They are read, never copied or changed."""
 

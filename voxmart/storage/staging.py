@@ -7,7 +7,6 @@ A batch is written to a hidden folder and renamed into place, so readers see all
 
 from __future__ import annotations
 
-import math
 import re
 import threading
 import uuid
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 from voxmart.errors import ConcurrentWrite
 from voxmart.functions.dates import as_utc
 from voxmart.operators.numbering import ROW_IN_PARTITION
+from voxmart.runtime.files import Ledger, Location, NewLocation
+from voxmart.runtime.scratch import write_measured
+from voxmart.runtime.session import shuffle_width, small_frame
 from voxmart.schema import STAGED_FEEDBACK
-from voxmart.session import small_frame
-from voxmart.storage.files import Ledger, Location, NewLocation
-from voxmart.storage.scratch import write_measured
 from voxmart.storage.tables import empty_table
 
 # Records are staged by file or response and position in it, or else by their creation time.
@@ -38,9 +37,6 @@ _NOT_IN_FOLDER_NAMES = "[^A-Za-z0-9]+|^$"
 _FOLDER_NAME_LENGTH = 64
 _IMPORTED = "imported"
 
-_MIN_ROWS_PER_FILE = 50_000
-_MAX_ROWS_PER_FILE = 2_000_000
-
 _RESERVATION_LOCK = threading.Lock()
 
 
@@ -108,7 +104,7 @@ class Staging:
         Staging ids lie above all earlier ones and rise in source order, with gaps between files.
 
         Args:
-            at_most: An upper bound on the number of records, which sizes the files and id ranges.
+            at_most: An upper bound on the number of records, which sizes each file's range of ids.
             token: 32 hex digits that name the batch. Appending under the same token again writes
                 nothing and returns the first batch, which makes a retry safe.
         """
@@ -118,10 +114,9 @@ class Staging:
             return Batch(source_name, present.name.removeprefix("batch="), rows, present.path)
 
         batch_id = f"{as_utc(written_at):%Y%m%d%H%M%S}-{token or uuid.uuid4().hex}"
-        files = self._file_count(at_most)
-        first_id = self._reserve_ids(files * at_most)
+        first_id = self._reserve_ids(shuffle_width(records.sparkSession) * at_most)
         stamped = (
-            records.repartitionByRange(files, *SOURCE_ORDER)
+            records.repartitionByRange(*SOURCE_ORDER)
             .sortWithinPartitions(*SOURCE_ORDER)
             .selectExpr(
                 "*",
@@ -175,10 +170,6 @@ class Staging:
             return rows
         return rows.unionByName(self.spark.read.schema(STAGED_FEEDBACK.ddl).parquet(self._earlier))
 
-    def _file_count(self, rows: int) -> int:
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_FILE)
-        return max(1, busy_cores, math.ceil(rows / _MAX_ROWS_PER_FILE))
-
     def _reserve_ids(self, count: int) -> int:
         """Claim a range of staging ids for good and return its first. Only the first claim scans."""
         with _RESERVATION_LOCK:

@@ -6,8 +6,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxmart.runtime.files import Location, escape_glob
 from voxmart.schema import Table
-from voxmart.storage.files import Location, escape_glob
 
 _ROW_GROUP_BYTES = 128 * 1024**2
 _WORTH_A_TASK_BYTES = 256 * 1024

@@ -87,12 +87,14 @@ def track_product_scores(staged: DataFrame, tables: TableSet, options: StreamOpt
             "NULL AS former_product",
             "NULL AS former_score",
         )
-        draft.upsert(CONTRIBUTIONS, incoming, {"former_product": "old.product_name", "former_score": "old.score"}, NOT_OLDER)
+        remember = {"former_product": "old.product_name", "former_score": "old.score"}
+        draft.upsert(CONTRIBUTIONS, incoming, remember, only_if=NOT_OLDER)
+        added_and_taken_back = "stack(2, product_name, 1, score, former_product, -1, -former_score)"
         changes = (
             draft.newest_parts()
             .read(CONTRIBUTIONS)
             .where(f"changed_in = {draft.number}")
-            .selectExpr("stack(2, product_name, 1, score, former_product, -1, -former_score) (product_name, sign, score)")
+            .selectExpr(f"{added_and_taken_back} AS (product_name, sign, score)")
             .where("product_name IS NOT NULL")
             .groupBy("product_name")
             .agg(

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxmart.plans.review_table import REVIEW_TABLE
 from voxmart.reports.star import described_facts
+from voxmart.runtime.scratch import new_folder
 from voxmart.schema import COMMENT_RESPONSES, RECORD_KEY, REVIEW_CHANGES, REVIEWS, STAGED_FEEDBACK, SURVEY_FILES, Table
-from voxmart.storage.scratch import new_folder
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
 from voxmart.storage.tables import TableFolder

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voxmart.plans.load import apply_staged, require_one_type
 from voxmart.plans.review_table import apply_changes
+from voxmart.runtime.session import run_together
 from voxmart.schema import Table
-from voxmart.session import run_together
 from voxmart.storage.snapshots import Draft, TableSet
 from voxmart.streaming.sink import StreamOptions, publish_batches
 
