@@ -123,7 +123,7 @@ def awkward_tables(staged_rows: int = 24_000) -> dict:
             + (pick(RAW_SCORES), pick(RAW_TIMES), pick([*PRODUCTS, None]), pick(["SMS", " ", None]))
             for number in range(900)
         ],
-        schema.SURVEY_FILES: [],
+        schema.SURVEY_FILES: [(n, old, f"{n}.csv", ",", text) for n, text in enumerate([None, "", "a", "A"] * 3)],
         schema.COMMENT_RESPONSES: [],
         DOCUMENTS: [(n, pick([*TEXTS, None]), pick(["es", " ", None]), pick([*AUTHORS, None])) for n in range(30)],
     }

@@ -9,7 +9,7 @@ import pytest
 from tests import by_hand
 from tests.support import assert_same_rows, at, dicts, frame, read_table, tuples, write_tables
 from voxmart import cli
-from voxmart.plans import queries
+from voxmart.plans import drills, queries
 from voxmart.plans.backfill import QUARANTINED_SURVEYS, backfill_surveys
 from voxmart.plans.ingest import ingest
 from voxmart.reports.star import described_facts
@@ -100,7 +100,7 @@ def test_restarted_runs_end_like_runs_that_never_stopped(spark, data_dir):
         )
         for run_at, extracts, loaded in replay(data_dir)
     ]
-    assert_same_rows(dicts(queries.etl_run_restart(spark, data_dir)), expected)
+    assert_same_rows(dicts(drills.etl_run_restart(spark, data_dir)), expected)
 
 
 def test_mapped_records_are_checked_against_the_common_schema(spark, tmp_path):

@@ -6,9 +6,11 @@ import pytest
 
 from tests.support import at, frame, staged_frame, staged_row, tuples, write_tables
 from voxmart.errors import ConcurrentWrite, ConstraintViolation
+from voxmart.operators.numbering import sort_into_ranges
 from voxmart.runtime.files import Location
 from voxmart.runtime.scratch import Scratch, shared_folder
 from voxmart.schema import STAGED_FEEDBACK, Table
+from voxmart.sources.records import SOURCE_ORDER
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
 
@@ -93,16 +95,18 @@ def test_adopted_files_are_never_changed(spark, tmp_path):
 
 def records(spark, count, source_name="Surveys"):
     rows = [staged_row(0, str(n), source_name=source_name, delivery_id=n // 7, record_no=n % 7) for n in range(count)]
-    return staged_frame(spark, *random.Random(1).sample(rows, count)).drop("staging_id", "batch_id", "record_id")
+    unstamped = staged_frame(spark, *random.Random(1).sample(rows, count)).drop("staging_id", "batch_id", "record_id")
+    return sort_into_ranges(unstamped, SOURCE_ORDER)
 
 
-def test_staging_ids_rise_in_source_order_across_files_and_batches(spark, tmp_path, eight_tasks):
+@pytest.mark.parametrize("at_most", [100, None])
+def test_staging_ids_rise_in_source_order_across_files_and_batches(spark, tmp_path, eight_tasks, at_most):
     write_tables(tmp_path, {STAGED_FEEDBACK: [staged_row(2**35, "earlier")]})
 
     def open_staging():
         return Staging(spark, tmp_path / "staging", earlier=str(tmp_path / "staged_feedback.parquet"))
 
-    batches = [open_staging().append("Surveys", records(spark, count), count, RUN_AT) for count in (100, 0, 3)]
+    batches = [open_staging().append("Surveys", records(spark, size), RUN_AT, at_most=at_most) for size in (100, 0, 3)]
 
     rows = tuples(open_staging().read(), "staging_id", "external_id", "record_id")
     assert [row[1] for row in rows] == ["earlier", *map(str, range(100)), "0", "1", "2"]
@@ -115,21 +119,21 @@ def test_staging_ids_rise_in_source_order_across_files_and_batches(spark, tmp_pa
 def test_failed_append_leaves_no_rows(spark, tmp_path):
     staging = Staging(spark, tmp_path)
     with pytest.raises(ValueError, match="at most 5"):
-        staging.append("Surveys", records(spark, 6), 5, RUN_AT)
+        staging.append("Surveys", records(spark, 6), RUN_AT, at_most=5)
     assert staging.read().isEmpty()
 
 
 def test_append_with_a_token_happens_once(spark, tmp_path):
     staging, token = Staging(spark, tmp_path), "0" * 32
-    first = staging.append("a/b [c]", records(spark, 4, "a/b [c]"), 4, RUN_AT, token)
-    assert staging.append("a/b [c]", records(spark, 4, "a/b [c]"), 4, at("2026-08-03"), token) == first
+    first = staging.append("a/b [c]", records(spark, 4, "a/b [c]"), RUN_AT, token=token)
+    assert staging.append("a/b [c]", records(spark, 4, "a/b [c]"), at("2026-08-03"), token=token) == first
     assert staging.read().count() == staging.read_batch("a/b [c]", first.batch_id).count() == 4
 
 
 def test_imported_history_can_be_appended_to_but_not_overwritten(spark, tmp_path):
     history = staged_frame(spark, staged_row(50, source_name="007", batch_id="12"), staged_row(9, source_name=""))
     staging = Staging(spark, tmp_path / "staging").create_from(history)
-    staging.append("007", records(spark, 1, "007"), 1, RUN_AT)
+    staging.append("007", records(spark, 1, "007"), RUN_AT)
 
     assert tuples(staging.read(), "staging_id", "source_name") == [(9, ""), (50, "007"), (51, "007")]
     assert tuples(staging.read_batch("007", "12")) == tuples(history.where("staging_id = 50"))

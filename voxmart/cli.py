@@ -9,74 +9,135 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from voxmart import catalog
 from voxmart.errors import ConcurrentWrite, ConstraintViolation
+from voxmart.plans.backfill import backfill_surveys
 from voxmart.plans.etl import run_etl
 from voxmart.plans.incremental import load_new_rows
 from voxmart.plans.load import load_warehouse
+from voxmart.plans.migration import take_over
 from voxmart.quality.audit import Audit
 from voxmart.reports.star import SAMPLE_ROWS
 from voxmart.runtime.scratch import release_saved
+from voxmart.runtime.session import RECOMMENDED_SETTINGS
+from voxmart.schema import SURVEY_ROWS
 from voxmart.settings import configured_sources
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
+from voxmart.storage.tables import TableFolder
+from voxmart.streaming.sink import StreamOptions
+from voxmart.streaming.upserts import load_staged_rows
 
 log = logging.getLogger("voxmart")
 
 
-def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("settings", type=Path, help="a TOML file with the locations and sources")
-    clock = argparse.ArgumentParser(add_help=False)
-    clock.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(UTC), help="the job's time (now)")
+class Commands:
+    """One method per command. It takes the command's options and returns whether all went well."""
 
-    parser = argparse.ArgumentParser(prog="voxmart", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("run", parents=[common, clock], help="stage every source, and load if all succeeded")
-    load = commands.add_parser("load", parents=[common, clock], help="load what is staged, without extracting")
-    load.add_argument("--new-only", action="store_true", help="skip the rows that earlier such loads have taken")
-    commands.add_parser("audit", parents=[common], help="show sizes, orphans, repeated records and a sample")
-    unused = commands.add_parser("unused", parents=[common], help="list warehouse folders that can be expired")
-    unused.add_argument("--keep", type=int, default=2, help="how many of the last loads stay readable (2)")
-    return parser.parse_args(arguments)
-
-
-def _audit(warehouse: TableSet) -> bool:
-    audit = Audit(warehouse.current())
-    measures = dict(audit.measures.collect())
-    for measure, rows in measures.items():
-        print(f"{measure:<16}{rows:>16,}")
-    audit.sample.show(SAMPLE_ROWS, truncate=False)
-    if measures["duplicate_keys"]:
-        audit.repeated_records.show(truncate=False)
-    return not (measures["orphan_facts"] or measures["duplicate_keys"])
-
-
-def _perform(asked: argparse.Namespace, spark: SparkSession, settings: dict) -> bool:
-    staging, warehouse = Staging(spark, settings["staging"]), TableSet(spark, settings["warehouse"])
-    match asked.command:
-        case "run":
-            return run_etl(configured_sources(spark, settings), staging, warehouse, asked.at).load is not None
-        case "load":
-            (load_new_rows if asked.new_only else load_warehouse)(staging.read(), warehouse, asked.at)
-        case "audit":
-            return _audit(warehouse)
-        case "unused":
-            for folder in warehouse.unused_folders(asked.keep):
-                print(folder)
+    def __init__(self, spark: SparkSession, settings: dict):
+        self.spark = spark
+        self.settings = settings
+        self.staging = Staging(spark, settings["staging"])
+        self.warehouse = TableSet(spark, settings["warehouse"])
+
+    def run(self, at: datetime) -> bool:
+        """Stage every source, and load the warehouse if all succeeded."""
+        return run_etl(configured_sources(self.spark, self.settings), self.staging, self.warehouse, at).load is not None
+
+    def load(self, at: datetime, new_only: bool) -> bool:
+        """Load what is staged, without extracting."""
+        (load_new_rows if new_only else load_warehouse)(self.staging.read(), self.warehouse, at)
+        return True
+
+    def follow(self, checkpoint: str, every: str | None) -> bool:
+        """Load staged batches as they appear."""
+        options = StreamOptions(checkpoint, every)
+        load_staged_rows(self.staging.read_stream(), self.warehouse, options).awaitTermination()
+        return True
+
+    def backfill(self, backlog: str, quarantine: str, at: datetime) -> bool:
+        """Load a backlog of raw survey fields, setting unreadable rows aside."""
+        rows = self.spark.read.schema(SURVEY_ROWS.ddl).parquet(backlog)
+        backfill_surveys(rows, self.staging, self.warehouse, TableSet(self.spark, quarantine), at)
+        return True
+
+    def migrate(self, export: str) -> bool:
+        """Start from the Parquet export of an existing installation."""
+        return bool(take_over(TableFolder(self.spark, export), self.staging, self.warehouse))
+
+    def audit(self) -> bool:
+        """Show table sizes, orphan facts, repeated records and a sample."""
+        audit = Audit(self.warehouse.current())
+        measures = dict(audit.measures.collect())
+        for measure, rows in measures.items():
+            print(f"{measure:<16}{rows:>16,}")
+        audit.sample.show(SAMPLE_ROWS, truncate=False)
+        if measures["duplicate_keys"]:
+            audit.repeated_records.show(truncate=False)
+        return not (measures["orphan_facts"] or measures["duplicate_keys"])
+
+    def report(self, name: str, out: str | None) -> bool:
+        """Compute a report on the published warehouse and its staging history."""
+        return _deliver(catalog.report(name, self.staging.read(), self.warehouse.current()), out)
+
+    def sql(self, query: str, out: str | None) -> bool:
+        """Run Spark SQL over the published warehouse tables and staged_feedback."""
+        catalog.register_views(self.staging.read(), self.warehouse.current())
+        return _deliver(self.spark.sql(query), out)
+
+    def unused(self, keep: int) -> bool:
+        """List the warehouse folders that can be expired."""
+        for folder in self.warehouse.unused_folders(keep):
+            print(folder)
+        return True
+
+
+def _deliver(result: DataFrame, out: str | None) -> bool:
+    if out:
+        result.write.parquet(out)
+    else:
+        result.show(SAMPLE_ROWS, truncate=False)
     return True
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="voxmart", description=__doc__)
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    commands = {}
+    for name in ("run", "load", "follow", "backfill", "migrate", "audit", "report", "sql", "unused"):
+        purpose = getattr(Commands, name).__doc__
+        commands[name] = subparsers.add_parser(name, help=purpose, description=purpose)
+        commands[name].add_argument("settings", type=Path, help="a TOML file with the locations and sources")
+
+    for name in ("run", "load", "backfill"):
+        commands[name].add_argument("--at", type=datetime.fromisoformat, default=datetime.now(UTC), help="job time")
+    for name in ("report", "sql"):
+        commands[name].add_argument("--out", help="write all rows to this new Parquet folder instead of showing some")
+    commands["load"].add_argument("--new-only", action="store_true", help="skip rows that earlier such loads took")
+    commands["follow"].add_argument("checkpoint", help="a shared folder in which the stream records its progress")
+    commands["follow"].add_argument("--every", help="such as '1 minute'; without it, stop after catching up")
+    commands["backfill"].add_argument("backlog", help="a Parquet table of row_id and the seven survey fields")
+    commands["backfill"].add_argument("quarantine", help="where to keep the unreadable rows")
+    commands["migrate"].add_argument("export", help="a folder with <table>.parquet for each exported table")
+    commands["report"].add_argument("name", choices=catalog.REPORT_NAMES, metavar="name", help="one of %(choices)s")
+    commands["sql"].add_argument("query", help="the SQL text")
+    commands["unused"].add_argument("--keep", type=int, default=2, help="how many loads stay readable (2)")
+    return parser
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
-    asked = _parse(arguments)
-    settings = tomllib.loads(asked.settings.read_text(encoding="utf-8"))
+    """Perform one command and return the exit status."""
+    options = vars(_parser().parse_args(arguments))
+    command, settings = options.pop("command"), tomllib.loads(options.pop("settings").read_text(encoding="utf-8"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"voxmart {asked.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"voxmart {command}").config(map=RECOMMENDED_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
-        return 0 if _perform(asked, spark, settings) else 1
-    except (ConstraintViolation, ConcurrentWrite) as refusal:
+        return 0 if getattr(Commands(spark, settings), command)(**options) else 1
+    except (ConstraintViolation, ConcurrentWrite, FileExistsError) as refusal:
         log.error("nothing was published: %s", refusal)
         return 1
     finally:

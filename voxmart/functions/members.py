@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.functions.dates import utc_date
-from voxmart.functions.parsing import parse_json
+from voxmart.functions.parsing import with_json_fields
 
 # Labels that the warehouse shows for a blank author, a missing subject and a numbered post.
 UNKNOWN_AUTHOR = "Autor desconocido"
@@ -31,13 +31,8 @@ def with_metadata(rows: DataFrame, *keys: str, trimmed: bool = False) -> DataFra
     A column is null if its key is absent or the metadata is unreadable. With `trimmed`, values
     lose their outer spaces and blank ones become null too. The JSON is parsed once per row.
     """
-    fields = ", ".join(f"`{key}`: string" for key in keys)
-    value = "nullif(trim(_parsed.value.`{}`), '')" if trimmed else "_parsed.value.`{}`"
-    return (
-        rows.withColumn("_parsed", parse_json(F.col("metadata"), f"struct<{fields}>"))
-        .withColumns({key: F.expr(value.format(key)) for key in keys})
-        .drop("_parsed")
-    )
+    parsed = with_json_fields(rows, "metadata", keys)
+    return parsed.withColumns({key: F.expr(f"nullif(trim(`{key}`), '')") for key in keys}) if trimmed else parsed
 
 
 def with_product(rows: DataFrame) -> DataFrame:

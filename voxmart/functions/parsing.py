@@ -1,14 +1,16 @@
 """Strict parsers for text from outside. Each gives null for bad input, in any ANSI mode.
 
-Spark's casts and its JSON reader are lenient: they take `1e2` for a score, `2024` for a time and
-ignore whatever follows a JSON value. These functions check the form first.
+Spark's casts and its JSON readers are lenient: they take `1e2` for a score, `2024` for a time and
+ignore whatever follows a JSON value. These functions check the form first. Their `text` is a
+column name or a SQL expression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.schema import SCORE
@@ -17,38 +19,61 @@ _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 _WALL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _OFFSET = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# No apostrophes, no control characters, and nothing after the first closing brace.
+_FLAT_JSON = r"\A[^}\x27\x00-\x1f]*+\}\z"
 
-def is_number(text: Column) -> Column:
+
+def is_number(text: str) -> Column:
     """Whether the text is digits with an optional sign and decimal point."""
-    return text.rlike(_NUMBER)
+    return F.expr(f"{text} RLIKE r'{_NUMBER}'")
 
 
-def parse_score(text: Column) -> Column:
+def parse_score(text: str) -> Column:
     """A score rounded half away from zero to two places; null if malformed or beyond ±999.99."""
-    return F.when(is_number(text), text.try_cast(SCORE))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS {SCORE}) END")
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(text: str) -> Column:
     """An ISO 8601 time cut to microseconds, in UTC unless it has an offset; null if it is not real."""
-    zoned = F.when(text.rlike(rf"{_WALL_TIME}{_OFFSET}\z"), text).when(
-        text.rlike(rf"{_WALL_TIME}\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    return F.expr(rf"""CASE
+        WHEN {text} RLIKE r'{_WALL_TIME}{_OFFSET}\z' THEN try_cast({text} AS timestamp)
+        WHEN {text} RLIKE r'{_WALL_TIME}\z' THEN try_cast({text} || 'Z' AS timestamp) END""")
 
 
-def parse_json(text: Column, kind: str) -> Column:
+def parse_json(text: str, kind: str) -> Column:
     """Parse a whole JSON text to the SQL type `kind`, as a struct of `is_valid` and `value`.
 
     `value` is null both for the valid text `null` and for invalid text. The text is parsed as the
     first element of a pair, whose second is reached only if nothing else follows the value.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{kind}>", _STRICT_JSON)
-    is_valid = F.array_size(pair).eqNullSafe(2)
-    return F.struct(is_valid.alias("is_valid"), F.when(is_valid, F.get(pair, 0)).alias("value"))
+    pair = f"from_json('[' || {text} || ',null]', 'array<{kind}>', {_STRICT_JSON})"
+    is_valid = "array_size(pair) <=> 2"
+    # Naming the pair in a lambda keeps Spark from parsing the text once for each use of it.
+    judged = f"pair -> struct({is_valid} AS is_valid, IF({is_valid}, pair[0], NULL) AS value)"
+    return F.expr(f"transform(array({pair}), {judged})[0]")
+
+
+def with_json_fields(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Add a text column for each of these case-sensitive keys of the JSON object in `column`.
+
+    A column is null if its key is absent or the text is not a JSON object.
+
+    `json_tuple` is several times faster than a strict parse, but it lets some invalid text pass and
+    overlooks a null that overrides an earlier value. The rare text that could mislead it is
+    therefore parsed strictly and written anew first.
+    """
+    fields = ", ".join(f"`{key}`: string" for key in keys)
+    is_plain = F.expr(f"{column} RLIKE r'{_FLAT_JSON}' AND NOT contains({column}, 'null')")
+    rewritten = F.to_json(parse_json(column, f"struct<{fields}>")["value"])
+    return (
+        rows.withColumn("_json", F.when(is_plain, F.col(column)).otherwise(rewritten))
+        .select("*", F.json_tuple("_json", *keys).alias(*keys))
+        .drop("_json")
+    )
 
 
-def ascii_lower(text: Column) -> Column:
+def ascii_lower(text: str) -> Column:
     """Lower-case A to Z and leave all other characters alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.expr(f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')")

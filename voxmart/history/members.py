@@ -34,7 +34,7 @@ def metadata_profile(staged: DataFrame) -> DataFrame:
     profile = (
         staged.groupBy("source_name", "metadata")
         .agg(F.expr("count(1) AS copies"))
-        .withColumn("json", parse_json(F.col("metadata"), "map<string,string>"))
+        .withColumn("json", parse_json("metadata", "map<string,string>"))
         .selectExpr("source_name", "copies", f"explode(array_append(coalesce({entries}, array()), NULL)) AS entry")
         .groupBy("source_name", F.expr("entry.key AS metadata_key"))
         .agg(

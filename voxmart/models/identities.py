@@ -1,4 +1,4 @@
-"""Link author names that share a contact address, as candidates for merging."""
+"""Author names that probably belong to one person, as candidates for merging."""
 
 from __future__ import annotations
 
@@ -12,6 +12,28 @@ from voxmart.operators.skew import lookup
 from voxmart.runtime.scratch import save
 
 
+def name_variants(staged: DataFrame) -> DataFrame:
+    """Authors whose names differ from another's only in case, accents, Unicode form or white space.
+
+    Returns each such `author_name` with its `staging_rows`, the number of `variants` of the name,
+    and the `usual_name`: the variant with most rows, or the lowest of those.
+    """
+    loose_name = r"trim(regexp_replace(author_name, r'[\s\p{Z}]+', ' ')) COLLATE UNICODE_CI_AI"
+    # The windows see one row per variant of a name, however often each is staged.
+    variants = f"PARTITION BY {loose_name}"
+    return (
+        staged.groupBy(conformed_author().alias("author_name"))
+        .agg(F.expr("count(1) AS staging_rows"))
+        .selectExpr(
+            "*",
+            f"count(1) OVER ({variants}) AS variants",
+            f"min(struct(-staging_rows, author_name)) OVER ({variants}) AS usual",
+        )
+        .where("variants > 1")
+        .selectExpr("* EXCEPT (usual)", "usual.author_name AS usual_name")
+    )
+
+
 def identity_groups(staged: DataFrame) -> DataFrame:
     """Group the authors that chains of shared contacts connect.
 
@@ -21,7 +43,7 @@ def identity_groups(staged: DataFrame) -> DataFrame:
     """
     uses = save(
         with_metadata(staged, "contact", trimmed=True)
-        .select(conformed_author().alias("author_name"), ascii_lower(F.col("contact")).alias("contact"))
+        .select(conformed_author().alias("author_name"), ascii_lower("contact").alias("contact"))
         .where(f"contact IS NOT NULL AND author_name != '{UNKNOWN_AUTHOR}'")
         .distinct()
     )

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxmart.models.identities import identity_groups
+from voxmart.models.identities import identity_groups, name_variants
 from voxmart.models.ratings import adjusted_scores
 from voxmart.models.text import Predictions, predict_areas, predict_scores
 from voxmart.models.topics import discover_topics
@@ -36,6 +36,11 @@ def author_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(TableFolder(spark, data_dir).read(STAGED_FEEDBACK))
 
 
+def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author names that differ only in case, accents or white space, with the usual spelling."""
+    return name_variants(TableFolder(spark, data_dir).read(STAGED_FEEDBACK))
+
+
 def product_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product scores corrected for authors who always score high or low."""
     return adjusted_scores(TableFolder(spark, data_dir))

@@ -7,13 +7,15 @@ baseline estimates of Koren, "Factor in the neighbors", TKDD 2010.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.functions.scores import ON_SCALE, ratio
 from voxmart.operators.skew import hot_keys, salted_join
 from voxmart.reports.star import facts_with
-from voxmart.runtime.scratch import Saved, Scratch
+from voxmart.runtime.scratch import Saved, save
 from voxmart.runtime.session import broadcast_limit
 from voxmart.schema import DIM_PRODUCT
 from voxmart.storage.tables import Tables
@@ -28,37 +30,40 @@ def adjusted_scores(tables: Tables, iterations: int = 10, shrinkage: float = 5.0
     Only scores on the scale count, from facts with an author and a known product.
     """
     facts = facts_with(tables, ["author_key", "score"], product_key=[]).where(f"{ON_SCALE} AND author_key IS NOT NULL")
-    scratch = Scratch(facts.sparkSession)
-    pairs = scratch.save(
+    pairs = save(
         facts.groupBy("author_key", "product_key").agg(
             F.expr("count(1) AS scores"), F.expr("sum(bigint(score * 100)) AS hundredths")
         ),
         mean="try_divide(sum(hundredths), 100 * sum(scores))",
     )
-    mean = f"{pairs.measures['mean'] or 0.0!r}D"
-    join_offsets = {key: _offset_join(pairs, key) for key in ("author_key", "product_key")}
+    mean = pairs.measures["mean"] or 0.0
+    return (
+        pairs.rows.groupBy("product_key")
+        .agg(F.expr("sum(scores) AS scored_count"), ratio("sum(hundredths)", "100 * sum(scores)").alias("mean_score"))
+        .join(_product_effects(pairs, mean, iterations, shrinkage), "product_key")
+        .join(tables.read(DIM_PRODUCT), "product_key")
+        .selectExpr("product_name", "scored_count", "mean_score", f"{mean!r}D + offset AS adjusted_score")
+    )
+
+
+def _product_effects(pairs: Saved, mean: float, iterations: int, shrinkage: float) -> DataFrame:
+    """Each product's `offset` from the mean, fitted on the score totals per author and product."""
+    with_effects, with_biases = _offset_join(pairs, "product_key"), _offset_join(pairs, "author_key")
 
     def fit(key: str, with_other_offset: DataFrame) -> DataFrame:
-        residual = f"sum(hundredths / 100 - scores * ({mean} + offset))"
-        return with_other_offset.groupBy(key).agg(F.expr(f"{residual} / (sum(scores) + {shrinkage}D) AS offset"))
+        residual = f"sum(hundredths / 100 - scores * ({mean!r}D + offset))"
+        return with_other_offset.groupBy(key).agg(F.expr(f"{residual} / (sum(scores) + {shrinkage!r}D) AS offset"))
 
     effects = fit("product_key", pairs.rows.selectExpr("*", "0D AS offset"))
     for iteration in range(2, iterations + 1):
-        biases = fit("author_key", join_offsets["product_key"](effects))
-        effects = fit("product_key", join_offsets["author_key"](biases))
+        biases = fit("author_key", with_effects(effects))
+        effects = fit("product_key", with_biases(biases))
         if iteration % _ITERATIONS_PER_SAVE == 1 and iteration < iterations:
-            effects = scratch.save(effects).rows
-
-    return (
-        pairs.rows.groupBy("product_key")
-        .agg(F.expr("sum(scores) AS scored_count"), ratio("sum(hundredths)", "100 * sum(scores)").alias("mean_score"))
-        .join(effects, "product_key")
-        .join(tables.read(DIM_PRODUCT), "product_key")
-        .selectExpr("product_name", "scored_count", "mean_score", f"{mean} + offset AS adjusted_score")
-    )
+            effects = save(effects).rows
+    return effects
 
 
-def _offset_join(pairs: Saved, key: str):
+def _offset_join(pairs: Saved, key: str) -> Callable[[DataFrame], DataFrame]:
     """Choose once how every iteration attaches an offset per `key`; there is at most one per pair."""
     if pairs.count * _BYTES_PER_OFFSET <= broadcast_limit(pairs.rows.sparkSession):
         return lambda offsets: pairs.rows.join(F.broadcast(offsets), key)

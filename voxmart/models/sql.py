@@ -17,6 +17,14 @@ FROM reachable JOIN (SELECT author, count(*) AS contacts FROM uses GROUP BY auth
 GROUP BY author, contacts
 """
 
+NAME_VARIANTS = rf"""
+SELECT author AS author_name, staging_rows, count(*) OVER alike AS variants,
+       first(author) OVER (alike ORDER BY staging_rows DESC, author) AS usual_name
+FROM (SELECT author, count(*) AS staging_rows FROM {CONFORMED} GROUP BY author)
+WINDOW alike AS (PARTITION BY strip_accents(lower(trim(regexp_replace(author, '[\s\pZ]+', ' ', 'g')))))
+QUALIFY variants > 1
+"""
+
 _FITS = ", ".join(
     f"""effects_{step} AS MATERIALIZED (
             SELECT product_key, sum(residual - bias) / (count(*) + 5) AS effect

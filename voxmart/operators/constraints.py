@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -12,6 +11,8 @@ from pyspark.sql import functions as F
 from voxmart.errors import ConstraintViolation
 from voxmart.schema import Table
 
+_UniqueKey = tuple[Table, tuple[str, ...]]
+
 
 def first_null(columns: Sequence[str]) -> str:
     """SQL for the name of the first of these columns that is null in a row, if any is."""
@@ -21,11 +22,9 @@ def first_null(columns: Sequence[str]) -> str:
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with `column_name`, `row_count` and `null_count`, from a single scan."""
-    counts = ", ".join(f"struct('{c}' AS column_name, count(1) AS row_count, count({c}) AS filled)" for c in columns)
-    return (
-        rows.selectExpr(f"array({counts}) AS counts")
-        .selectExpr("inline(counts)")
-        .selectExpr("column_name", "row_count", "row_count - filled AS null_count")
+    counts = rows.selectExpr("count(1) AS row_count", *(f"count(1) - count({name}) AS {name}" for name in columns))
+    return counts.unpivot("row_count", list(columns), "column_name", "null_count").select(
+        "column_name", "row_count", "null_count"
     )
 
 
@@ -44,38 +43,18 @@ def key_report(tables: Mapping[Table, DataFrame], foreign_keys: bool = True) ->
     Returns one row per unique key: `table_name`, `key_columns`, `distinct_keys`, `repeated_keys`,
     `surplus_rows`, and the `dangling_rows` of other tables that point to a value it lacks.
     """
-    keys = [(table, key) for table in tables for key in table.unique_keys]
-    # Keys of all shapes share one set of columns, as many of each type as the widest key needs.
-    widths = reduce(Counter.__or__, (Counter(table.columns[column] for column in key) for table, key in keys))
-    slots = list(widths.elements())
-
-    def entry(table: Table, key: tuple[str, ...], role: str) -> str:
-        waiting = {kind: [column for column in key if table.columns[column] == kind] for kind in widths}
-        values = [waiting[kind].pop(0) if waiting[kind] else f"CAST(NULL AS {kind})" for kind in slots]
-        counted = f"int({' AND '.join(f'{column} IS NOT NULL' for column in key)})"
-        roles = f"{counted}, 0" if role == "owner" else f"0, {counted}"
-        return f"{keys.index((table, key))}, {roles}, {', '.join(values)}"
-
-    names = [f"value_{index}" for index in range(len(slots))]
-    scans = []
-    for table, rows in tables.items():
-        entries = [entry(table, key, "owner") for key in table.unique_keys]
-        if foreign_keys:
-            entries += [entry(parent, (column,), "user") for column, parent in table.foreign_keys.items()]
-        columns = ", ".join(["key_no", "owners", "users", *names])
-        scans.append(rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS ({columns})"))
-
+    keys = [(table, columns) for table in tables for columns in table.unique_keys]
     values = (
-        reduce(DataFrame.union, scans)
-        .groupBy("key_no", *names)
+        reduce(DataFrame.union, (_key_values(table, rows, keys, foreign_keys) for table, rows in tables.items()))
+        .groupBy("key_no", "number", "texts")
         .agg(F.expr("sum(owners) AS owners"), F.expr("sum(users) AS users"))
         .select("key_no", "owners", "users")
     )
-    every_key = values.sparkSession.range(len(keys), numPartitions=1).selectExpr("int(id)", "0L", "0L")
+    keys_of_empty_tables = values.sparkSession.range(len(keys), numPartitions=1).selectExpr("int(id)", "0L", "0L")
     table_names = ", ".join(f"'{table.name}'" for table, _ in keys)
-    key_names = ", ".join(f"'{','.join(key)}'" for _, key in keys)
+    key_names = ", ".join(f"'{','.join(columns)}'" for _, columns in keys)
     return (
-        values.union(every_key)
+        values.union(keys_of_empty_tables)
         .groupBy("key_no")
         .agg(
             F.expr("count_if(owners > 0) AS distinct_keys"),
@@ -99,3 +78,27 @@ def enforce_keys(tables: Mapping[Table, DataFrame]) -> None:
             problems.append(f"{label} lacks the value that {key.dangling_rows} row(s) point to")
     if problems:
         raise ConstraintViolation("; ".join(sorted(problems)))
+
+
+def _key_values(table: Table, rows: DataFrame, keys: list[_UniqueKey], foreign_keys: bool) -> DataFrame:
+    """One row for each key value that a row owns or uses; `key_no` is the key's place in `keys`.
+
+    So that all keys fit the same columns, a value is either a single `number` or a list of `texts`.
+    """
+
+    def value(columns: Sequence[str]) -> str:
+        if [table.columns[column] for column in columns] == ["bigint"]:
+            return f"{columns[0]}, CAST(NULL AS array<string>)"
+        return f"bigint(NULL), array({', '.join(f'string({column})' for column in columns)})"
+
+    def weight(columns: Sequence[str]) -> str:
+        return f"int({' AND '.join(f'{column} IS NOT NULL' for column in columns)})"
+
+    owned = [f"{keys.index((table, key))}, {value(key)}, {weight(key)}, 0" for key in table.unique_keys]
+    used = [
+        f"{keys.index((parent, (column,)))}, {value([column])}, 0, {weight([column])}"
+        for column, parent in table.foreign_keys.items()
+        if foreign_keys
+    ]
+    entries = owned + used
+    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (key_no, number, texts, owners, users)")

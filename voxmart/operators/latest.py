@@ -16,5 +16,6 @@ def latest(rows: DataFrame, key: Sequence[str] = RECORD_KEY, order: Sequence[str
     the most frequent key sends only one row per input partition.
     """
     descending = ", ".join(f"{column} DESC" for column in order)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {descending}) AS _rank"
+    # A key's last column is its most specific one, and sorting on that first saves comparisons.
+    rank = f"row_number() OVER (PARTITION BY {', '.join(reversed(key))} ORDER BY {descending}) AS _rank"
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")

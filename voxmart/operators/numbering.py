@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from voxmart.runtime.scratch import save
 from voxmart.runtime.session import shuffle_width, small_frame
 
-# Spark counts a partition's rows in the lower 33 bits of this id.
-ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+# Spark counts a partition's rows in the lower 33 bits of its increasing ids.
+MAX_PARTITION_ROWS = 2**33
+ROW_IN_PARTITION = f"(monotonically_increasing_id() % {MAX_PARTITION_ROWS})"
+
+
+def sort_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows within and across partitions, of which there are at most `shuffle_width`."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], column: str, start: int = 1) -> DataFrame:
@@ -21,15 +27,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], column: str, start: int =
     before it ends. Spark samples range bounds anew for every job, so the ranges are saved first.
     """
     ranges = save(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", f"{ROW_IN_PARTITION} AS _row")
+        sort_into_ranges(rows, order).selectExpr("*", "spark_partition_id() AS _range", f"{ROW_IN_PARTITION} AS _row")
     ).rows
+    # There is one range per shuffle partition, which bounds what is collected and broadcast.
     starts = []
     for index, size in sorted(ranges.groupBy("_range").count().collect()):
         starts.append((index, start))
         start += size
-    # One row per shuffle partition.
     offsets = F.broadcast(small_frame(rows.sparkSession, starts, "_range int, _start bigint"))
     return ranges.join(offsets, "_range").select(*rows.columns, F.expr("_start + _row").alias(column))
 

@@ -37,13 +37,29 @@ class _Slices:
 
 
 def _slice_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str], min_slice_rows: int) -> _Slices:
-    spark = rows.sparkSession
     placed = rows.selectExpr("*", f"struct({', '.join(order)}) AS _place")
-    window = f"PARTITION BY {', '.join(key)}, _slice ORDER BY _place"
+    # With `_cut` in the window's key, a filter on it is applied before the shuffle.
+    window = f"PARTITION BY {', '.join(reversed(key))}, _slice, _cut ORDER BY _place"
 
-    wanted = min(_CUTS_PER_PARTITION * shuffle_width(spark), _MAX_CUTS // 2)
-    slice_rows = max(min_slice_rows, rows.count() // wanted + 1)
-    cuts = (
+    cuts = _cut_points(placed, key, min_slice_rows)
+    found = cuts.toArrow()
+    if not found.num_rows:
+        return _Slices(placed.selectExpr("*", "0 AS _slice", "false AS _copy", "false AS _cut"), False, window)
+
+    with_cuts = placed.join(F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema)), list(key), "left")
+    sliced = (
+        _count_earlier_cuts(with_cuts, most_cuts=pc.max(pc.list_value_length(found["_cuts"])).as_py())
+        .selectExpr("*", "explode(IF(get(_cuts, _slice) = _place, array(false, true), array(false))) AS _copy")
+        .selectExpr(*placed.columns, "_slice + int(_copy) AS _slice", "_copy", "_cuts IS NOT NULL AS _cut")
+    )
+    return _Slices(sliced, True, window)
+
+
+def _cut_points(placed: DataFrame, key: Sequence[str], min_slice_rows: int) -> DataFrame:
+    """Each large group's sorted `_cuts`. Their number follows the cluster's width, not the data's size."""
+    wanted = min(_CUTS_PER_PARTITION * shuffle_width(placed.sparkSession), _MAX_CUTS // 2)
+    slice_rows = max(min_slice_rows, placed.count() // wanted + 1)
+    return (
         placed.where(f"pmod(xxhash64({', '.join(key)}, _place), {slice_rows}) = 0")
         .select(*key, "_place")
         .limit(_MAX_CUTS)
@@ -51,22 +67,15 @@ def _slice_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str], min
         .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
         .where(f"size(_cuts) >= {_CUTS_OF_A_LARGE_GROUP}")
     )
-    found = cuts.toArrow()
-    if not found.num_rows:
-        return _Slices(placed.selectExpr("*", "0 AS _slice", "false AS _copy", "false AS _cut"), False, window)
 
-    # A row's slice is the number of cuts before it, found by binary search.
-    searching = placed.join(F.broadcast(spark.createDataFrame(found, cuts.schema)), list(key), "left")
-    searching = searching.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(pc.max(pc.list_value_length(found["_cuts"])).as_py().bit_length())):
-        step = 2**bit
-        searching = searching.withColumn(
-            "_slice", F.expr(f"IF(get(_cuts, _slice + {step - 1}) < _place, _slice + {step}, _slice)")
-        )
-    sliced = searching.selectExpr(
-        "*", "explode(IF(get(_cuts, _slice) = _place, array(false, true), array(false))) AS _copy"
-    ).selectExpr(*placed.columns, "_slice + int(_copy) AS _slice", "_copy", "_cuts IS NOT NULL AS _cut")
-    return _Slices(sliced, True, window)
+
+def _count_earlier_cuts(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Add `_slice`, the number of `_cuts` before a row's `_place`, by binary search."""
+    rows = rows.withColumn("_slice", F.lit(0))
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        is_past_cut = f"get(_cuts, _slice + {step - 1}) < _place"
+        rows = rows.withColumn("_slice", F.expr(f"IF({is_past_cut}, _slice + {step}, _slice)"))
+    return rows
 
 
 def mark_changes(

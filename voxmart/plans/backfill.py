@@ -7,12 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from voxmart.plans.ingest import stage_source
 from voxmart.plans.load import LoadResult, load_warehouse
-from voxmart.runtime.scratch import Scratch
 from voxmart.runtime.session import run_together
 from voxmart.schema import SURVEY_ROWS
-from voxmart.sources.records import to_records
-from voxmart.sources.surveys import SURVEY_BACKLOG_MAPPING, typed_backlog, with_reject_reasons
+from voxmart.sources.records import Source
+from voxmart.sources.surveys import SURVEY_BACKLOG_MAPPING, readable_backlog, with_reject_reasons
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
 
@@ -31,9 +31,8 @@ def backfill_surveys(
             draft.upsert(QUARANTINED_SURVEYS, rejected)
 
     def stage() -> None:
-        with Scratch(staging.spark) as scratch:
-            records = scratch.save(to_records(typed_backlog(backlog), SURVEY_BACKLOG_MAPPING, run_at))
-            staging.append(SURVEY_BACKLOG_MAPPING.name, records.rows.where("fault IS NULL"), records.count, run_at)
+        readable = Source(SURVEY_BACKLOG_MAPPING, lambda _: readable_backlog(backlog))
+        stage_source(readable, staging, run_at)
 
     run_together(staging.spark, [set_aside, stage])
     return load_warehouse(staging.read(), warehouse, run_at)

@@ -16,26 +16,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmart.errors import ConstraintViolation
-from voxmart.functions.dates import as_utc, calendar_rows, utc_date
-from voxmart.functions.members import conformed_author, with_members, with_product
-from voxmart.operators.constraints import enforce_keys, repeated_keys
+from voxmart.functions.dates import as_utc
+from voxmart.functions.members import with_members
+from voxmart.operators.constraints import enforce_keys
 from voxmart.operators.latest import latest
 from voxmart.operators.skew import lookup
+from voxmart.plans.dimensions import staged_mentions, upsert_dimension
 from voxmart.runtime.session import run_together
-from voxmart.schema import (
-    DIM_AUTHOR,
-    DIM_DATE,
-    DIM_PRODUCT,
-    DIM_SOURCE,
-    DIMENSIONS,
-    FEEDBACK_FACT,
-    MEMBER_NAMES,
-    RECORD_KEY,
-    STAR,
-    VERSION_ORDER,
-    Table,
-)
+from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, MEMBER_NAMES, RECORD_KEY, STAR, VERSION_ORDER
 from voxmart.storage.snapshots import Draft, Snapshot, TableSet
 from voxmart.storage.tables import Tables
 
@@ -65,43 +53,13 @@ class LoadResult:
         return cls(counts, int(1000 * (time.monotonic() - started)))
 
 
-def dimension_members(staged: DataFrame, dimension: Table) -> DataFrame:
-    """The distinct members of a dimension that occur in staged rows."""
-    if dimension == DIM_DATE:
-        return calendar_rows(staged.select(utc_date("source_created_at").alias("full_date")).distinct())
-    if dimension == DIM_SOURCE:
-        return staged.select("source_name", "source_type").distinct()
-    if dimension == DIM_AUTHOR:
-        return staged.select(conformed_author().alias("author_name")).distinct()
-    if dimension == DIM_PRODUCT:
-        # Metadata repeats a great deal, and parsing it costs far more than comparing it.
-        return with_product(staged.select("metadata").distinct()).select("product_name").distinct()
-    raise ValueError(f"{dimension.name} is not a dimension")
-
-
-def require_one_type(sources: DataFrame) -> None:
-    """Raise `ConstraintViolation` if a `source_name` occurs with two values of `source_type`."""
-    conflict = repeated_keys(dimension_members(sources, DIM_SOURCE), ["source_name"]).first()
-    if conflict:
-        raise ConstraintViolation(f"source {conflict.source_name!r} is staged with {conflict.duplicate_count} types")
-
-
-def upsert_dimension(draft: Draft, dimension: Table, staged: DataFrame, loaded_at: datetime) -> None:
-    """Insert a dimension's new members and refresh the known ones, which keep key and `created_at`."""
-    now = F.lit(as_utc(loaded_at))
-    audit = {column: now for column in ("created_at", "updated_at") if column in dimension.columns}
-    members = dimension_members(staged, dimension).withColumns(audit)
-    draft.upsert(dimension, members, update={"created_at": "old.created_at"})
-
-
 def resolve_facts(staged: DataFrame, dimensions: Tables) -> DataFrame:
     """Each record's latest row with its four dimension keys; rows that lack one are left out."""
     rows = with_members(latest(staged)).withColumnRenamed("event_date", "full_date")
-    all_members = with_members(staged).withColumnRenamed("event_date", "full_date")
     for key, dimension in DIMENSIONS.items():
         name, size = MEMBER_NAMES[key], dimensions.size(dimension)
-        keys = dimensions.read(dimension).select(name, key)
-        rows = lookup(rows, keys, name, table_size=size, spread_by=["staging_id"], skew_of=all_members)
+        keys, mentions = dimensions.read(dimension).select(name, key), staged_mentions(staged, dimension)
+        rows = lookup(rows, keys, name, table_size=size, spread_by=["staging_id"], skew_of=mentions)
     return rows.selectExpr(*RECORD_KEY, "content", "score", "full_date AS event_date", *DIMENSIONS, *VERSION_ORDER)
 
 
@@ -114,7 +72,7 @@ def apply_staged(draft: Draft, staged: DataFrame, loaded_at: datetime, on_step:
     """
     # Each of these jobs scans only its own columns, so together they read staging about once.
     jobs = [partial(upsert_dimension, draft, dimension, staged, loaded_at) for dimension in DIMENSIONS.values()]
-    run_together(staged.sparkSession, [partial(require_one_type, staged), *jobs])
+    run_together(staged.sparkSession, jobs)
     on_step("dimensions")
 
     facts = resolve_facts(staged, draft.newest_parts()).withColumn("loaded_at", F.lit(as_utc(loaded_at)))

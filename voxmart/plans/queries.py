@@ -6,34 +6,29 @@ under `spark.checkpoint.dir`, and returns what it published. The input tables ar
 
 from __future__ import annotations
 
-import logging
 import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxmart.errors import ConstraintViolation
 from voxmart.functions.members import with_metadata
 from voxmart.plans.backfill import backfill_surveys
+from voxmart.plans.dimensions import upsert_dimension
 from voxmart.plans.etl import run_etl
 from voxmart.plans.incremental import load_month_by_month
 from voxmart.plans.ingest import ingest, stage_deliveries, stage_source
-from voxmart.plans.load import (
-    LoadResult,
-    StepListener,
-    load_warehouse,
-    require_one_type,
-    resolve_facts,
-    upsert_dimension,
-)
+from voxmart.plans.load import LoadResult, load_warehouse, resolve_facts
 from voxmart.plans.review_table import REVIEW_TABLE, apply_statements, rejected_statements
-from voxmart.quality.audit import table_sizes
-from voxmart.quality.comparison import compare_warehouses
+from voxmart.plans.trials import (
+    LOAD_TIME,
+    NEXT_DAY,
+    STAR_SIZES,
+    new_staging,
+    new_tables,
+    reporting_refusal,
+    stored_warehouse,
+)
 from voxmart.reports.star import described_facts
-from voxmart.runtime.scratch import new_folder
 from voxmart.runtime.session import small_frame
 from voxmart.schema import (
     COMMENT_RESPONSES,
@@ -47,7 +42,6 @@ from voxmart.schema import (
     REVIEW_CHANGES,
     REVIEWS,
     STAGED_FEEDBACK,
-    STAR,
     SURVEY_FILES,
     SURVEY_ROWS,
     VERSION_ORDER,
@@ -56,17 +50,10 @@ from voxmart.schema import (
 from voxmart.sources.archive import archived_sources, review_source, run_times
 from voxmart.sources.comments import COMMENT_MAPPING, kept_comments
 from voxmart.sources.records import Source, SourceMapping, SourceType
-from voxmart.sources.surveys import SURVEY_FILE_MAPPING, scan_files, typed_surveys
+from voxmart.sources.surveys import SURVEY_FILE_MAPPING, unpack_files
 from voxmart.storage.snapshots import TableSet
-from voxmart.storage.staging import Staging
 from voxmart.storage.tables import TableFolder
 
-log = logging.getLogger(__name__)
-
-# Fixed clocks keep results repeatable where the input tables do not supply a time.
-LOAD_TIME = datetime(2026, 8, 1, tzinfo=UTC)
-NEXT_DAY = datetime(2026, 8, 2, tzinfo=UTC)
-
 DOCUMENTS = Table("documents", dict(doc_id="bigint")).with_optional(text="string", lang="string", source="string")
 
 DOCUMENT_MAPPING = SourceMapping(
@@ -81,40 +68,8 @@ DOCUMENT_MAPPING = SourceMapping(
 _RECORD = ("source_type", *RECORD_KEY, "author_name", "content", "score", "source_created_at", "extracted_at")
 _FACT = ("content", "score", "event_date")
 _MEMBERS = ("date_key", "source_type", "author_name", "product_name")
-_SIZES = "date_rows bigint, source_rows bigint, author_rows bigint, product_rows bigint, fact_rows bigint"
-
-
-class _Stopped(BaseException):
-    """Ends a job as a kill would: no handler runs, so its unfinished files are left behind."""
-
-
-def _stop_after(last_step: str) -> StepListener:
-    def listener(step: str) -> None:
-        if step == last_step:
-            raise _Stopped
-
-    return listener
-
-
-@contextmanager
-def _reporting_refusal() -> Iterator[None]:
-    """A refused load is an outcome: report it, and go on with the tables as they were."""
-    try:
-        yield
-    except ConstraintViolation as violation:
-        log.error("the load was refused: %s", violation)
-
-
-def _new_staging(spark: SparkSession, earlier: str | None = None) -> Staging:
-    return Staging(spark, new_folder(spark, "staging"), earlier)
-
-
-def _new_warehouse(spark: SparkSession) -> TableSet:
-    return TableSet(spark, new_folder(spark, "warehouse"))
-
-
-def _stored_warehouse(data: TableFolder, tables: Sequence[Table] = STAR) -> TableSet:
-    return _new_warehouse(data.spark).adopt({table: data.path(table) for table in tables})
+_OUTCOME = """run_at timestamp, source_name string, is_successful boolean, record_count bigint, error_message string,
+              batch_id string, run_records bigint, run_successful boolean"""
 
 
 def _with_kept_key(rows: DataFrame, table: Table, highest_before: int) -> DataFrame:
@@ -124,8 +79,8 @@ def _with_kept_key(rows: DataFrame, table: Table, highest_before: int) -> DataFr
 
 def _staged_deliveries(rows: DataFrame, mapping: SourceMapping) -> DataFrame:
     spark = rows.sparkSession
-    staging = _new_staging(spark)
-    with TableSet(spark, new_folder(spark, "deliveries")).draft() as report:
+    staging = new_staging(spark)
+    with new_tables(spark, "deliveries").draft() as report:
         stage_deliveries(rows, mapping, staging, report)
     return with_metadata(staging.read(), *mapping.metadata)
 
@@ -133,7 +88,7 @@ def _staged_deliveries(rows: DataFrame, mapping: SourceMapping) -> DataFrame:
 def survey_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each survey file whole or not at all, and return the staged records."""
     files = TableFolder(spark, data_dir).spread(SURVEY_FILES)
-    staged = _staged_deliveries(typed_surveys(scan_files(files)), SURVEY_FILE_MAPPING)
+    staged = _staged_deliveries(unpack_files(files), SURVEY_FILE_MAPPING)
     return staged.selectExpr("delivery_id AS file_id", "record_no", *_RECORD, "area", "channel")
 
 
@@ -147,7 +102,7 @@ def comment_api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all reviews to the staging history as one batch, and return that batch."""
     data = TableFolder(spark, data_dir)
-    staging = _new_staging(spark, earlier=data.path(STAGED_FEEDBACK))
+    staging = new_staging(spark, earlier=data.path(STAGED_FEEDBACK))
     batch = stage_source(review_source(data), staging, NEXT_DAY)
     return with_metadata(staging.read_written(batch), "product").selectExpr(
         "external_id",
@@ -162,60 +117,38 @@ def review_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the three sources of every run, and return the outcome per run and source."""
-    data, staging = TableFolder(spark, data_dir), _new_staging(spark)
+    data, staging = TableFolder(spark, data_dir), new_staging(spark)
     runs = [ingest(archived_sources(data), staging, run_at) for run_at in run_times(data)]
-    return small_frame(
-        spark,
-        (
-            (run.run_at, source.source_name, source.is_successful, source.records, source.error)
-            + (source.batch.batch_id if source.batch else None, run.records, run.is_successful)
-            for run in runs
-            for source in run.outcomes
-        ),
-        "run_at timestamp, source_name string, is_successful boolean, record_count bigint, error_message string,"
-        " batch_id string, run_records bigint, run_successful boolean",
-    )
+    outcomes = [
+        (run.run_at, source.source_name, source.is_successful, source.records, source.error, source.batch_id)
+        + (run.records, run.is_successful)
+        for run in runs
+        for source in run.outcomes
+    ]
+    return small_frame(spark, outcomes, _OUTCOME)
 
 
 def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform every run in order, from empty staging and warehouse, and return the published facts."""
-    data, staging, warehouse = TableFolder(spark, data_dir), _new_staging(spark), _new_warehouse(spark)
+    data, staging, warehouse = TableFolder(spark, data_dir), new_staging(spark), new_tables(spark)
     for run_at in run_times(data):
         run_etl(archived_sources(data), staging, warehouse, run_at)
     return described_facts(warehouse.current()).select(*RECORD_KEY, "feedback_key", *_FACT, "loaded_at", *_MEMBERS)
 
 
-def etl_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: stop the first run after staging, start it again, and list sizes after each run."""
-    data = TableFolder(spark, data_dir)
-    staging_root, warehouse_root = new_folder(spark, "staging"), new_folder(spark, "warehouse")
-
-    def start(run_at: datetime, **options: StepListener) -> tuple:
-        warehouse = TableSet(spark, warehouse_root)
-        run = run_etl(archived_sources(data), Staging(spark, staging_root), warehouse, run_at, **options)
-        published = warehouse.current()
-        return run_at, run.load is not None, *(published.state(table).rows for table in STAR)
-
-    times = run_times(data)
-    if times:
-        with suppress(_Stopped):
-            start(times[0], on_step=_stop_after("staging"))
-    return small_frame(spark, map(start, times), f"run_at timestamp, loaded boolean, {_SIZES}")
-
-
 def custom_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load reviews beside a source that is defined by a mapping alone, and return the facts."""
-    data, warehouse = TableFolder(spark, data_dir), _new_warehouse(spark)
+    data, warehouse = TableFolder(spark, data_dir), new_tables(spark)
     sources = [review_source(data), Source(DOCUMENT_MAPPING, lambda _: data.read(DOCUMENTS))]
-    run_etl(sources, _new_staging(spark), warehouse, NEXT_DAY)
+    run_etl(sources, new_staging(spark), warehouse, NEXT_DAY)
     facts = described_facts(warehouse.current())
     return facts.select(*RECORD_KEY, "source_type", *_FACT, "author_name", "product_name")
 
 
 def survey_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the survey backlog into a new warehouse, and return each fact with its staged rows."""
-    staging, warehouse = _new_staging(spark), _new_warehouse(spark)
-    quarantine = TableSet(spark, new_folder(spark, "quarantine"))
+    staging, warehouse = new_staging(spark), new_tables(spark)
+    quarantine = new_tables(spark, "quarantine")
     backfill_surveys(TableFolder(spark, data_dir).read(SURVEY_ROWS), staging, warehouse, quarantine, LOAD_TIME)
     staged_rows = staging.read().groupBy(*RECORD_KEY).agg(F.expr("count(1) AS staged_rows"))
     facts = described_facts(warehouse.current()).join(staged_rows, list(RECORD_KEY))
@@ -225,7 +158,7 @@ def survey_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the submitted statements to the review table, and return the table."""
     data = TableFolder(spark, data_dir)
-    tables = TableSet(spark, new_folder(spark, "reviews")).adopt({REVIEW_TABLE: data.path(REVIEWS)})
+    tables = new_tables(spark, "reviews").adopt({REVIEW_TABLE: data.path(REVIEWS)})
     apply_statements(data.read(REVIEW_CHANGES), tables)
     return tables.current().read(REVIEW_TABLE).select(*REVIEWS.columns, "last_statement_id")
 
@@ -236,11 +169,9 @@ def review_statement_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upserted_dimension(data: TableFolder, dimension: Table) -> DataFrame:
-    staged, warehouse = data.read(STAGED_FEEDBACK), _stored_warehouse(data, [dimension])
+    staged, warehouse = data.read(STAGED_FEEDBACK), stored_warehouse(data, [dimension])
     highest_before = warehouse.current().state(dimension).highest_key
-    with _reporting_refusal(), warehouse.draft() as draft:
-        if dimension == DIM_SOURCE:
-            require_one_type(staged)
+    with reporting_refusal(), warehouse.draft() as draft:
         upsert_dimension(draft, dimension, staged, LOAD_TIME)
     members = warehouse.current().read(dimension)
     if not dimension.generated_key:
@@ -277,7 +208,7 @@ def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _facts_after_load(data: TableFolder, warehouse: TableSet) -> DataFrame:
     highest_before = warehouse.current().state(FEEDBACK_FACT).highest_key
-    with _reporting_refusal():
+    with reporting_refusal():
         load_warehouse(data.read(STAGED_FEEDBACK), warehouse, LOAD_TIME)
     facts = _with_kept_key(described_facts(warehouse.current()), FEEDBACK_FACT, highest_before)
     return facts.select(*RECORD_KEY, "feedback_key", "kept_key", *_FACT, "loaded_at", *_MEMBERS)
@@ -286,64 +217,29 @@ def _facts_after_load(data: TableFolder, warehouse: TableSet) -> DataFrame:
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staging history into the stored warehouse, and return the published facts."""
     data = TableFolder(spark, data_dir)
-    return _facts_after_load(data, _stored_warehouse(data))
+    return _facts_after_load(data, stored_warehouse(data))
 
 
 def legacy_fact_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a warehouse that has only the old seven-column fact table, and return the published facts."""
     data = TableFolder(spark, data_dir)
-    return _facts_after_load(data, _new_warehouse(spark).adopt({FEEDBACK_FACT: data.path(LEGACY_FACT)}))
+    return _facts_after_load(data, new_tables(spark).adopt({FEEDBACK_FACT: data.path(LEGACY_FACT)}))
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse from staging alone, and return its five table sizes and the duration."""
-    warehouse, started = _new_warehouse(spark), time.monotonic()
-    with _reporting_refusal():
+    warehouse, started = new_tables(spark), time.monotonic()
+    with reporting_refusal():
         load_warehouse(TableFolder(spark, data_dir).read(STAGED_FEEDBACK), warehouse, LOAD_TIME)
     result = LoadResult.of(warehouse.current(), started)
-    return small_frame(spark, [(*result.row_counts.values(), result.duration_ms)], f"{_SIZES}, duration_ms bigint")
+    return small_frame(spark, [(*result.row_counts.values(), result.duration_ms)], f"{STAR_SIZES}, duration_ms bigint")
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse by loading only each month's new rows, and return the final facts."""
-    warehouse = _new_warehouse(spark)
-    with _reporting_refusal():
+    warehouse = new_tables(spark)
+    with reporting_refusal():
         load_month_by_month(TableFolder(spark, data_dir).read(STAGED_FEEDBACK), warehouse)
     return described_facts(warehouse.current()).select(
         *RECORD_KEY, "feedback_key", *_FACT, "author_name", "product_name", "loaded_at", "author_created_at"
     )
-
-
-def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the same staging twice, and show per table that only audit times changed."""
-    data = TableFolder(spark, data_dir)
-    warehouse, published = _stored_warehouse(data), []
-    for loaded_at in (LOAD_TIME, NEXT_DAY):
-        with _reporting_refusal():
-            load_warehouse(data.read(STAGED_FEEDBACK), warehouse, loaded_at)
-        published.append(warehouse.current())
-    return compare_warehouses(*published, refreshed_at=NEXT_DAY).selectExpr(
-        "table_name",
-        "rows_before AS rows_after_first",
-        "rows_after AS rows_after_second",
-        "rows_added + rows_altered AS rows_changed",
-        "rows_refreshed",
-    )
-
-
-def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recovery drill: stop a load between dimensions and fact, read the warehouse, and start again."""
-    data = TableFolder(spark, data_dir)
-    root = _stored_warehouse(data).root.path
-    with _reporting_refusal(), suppress(_Stopped):
-        load_warehouse(data.read(STAGED_FEEDBACK), TableSet(spark, root), LOAD_TIME, _stop_after("dimensions"))
-    while_stopped = table_sizes(TableSet(spark, root).current()).collect()
-    with _reporting_refusal():
-        load_warehouse(data.read(STAGED_FEEDBACK), TableSet(spark, root), LOAD_TIME)
-    return (
-        compare_warehouses(data, TableSet(spark, root).current())
-        .join(small_frame(spark, while_stopped, "table_name string, rows_while_stopped bigint"), "table_name")
-        .selectExpr(
-            "table_name", "rows_before", "rows_while_stopped", "rows_after", "rows_removed + keys_moved AS keys_changed"
-        )
-    )

@@ -50,19 +50,24 @@ def dangling_keys(tables: Tables) -> DataFrame:
     )
 
 
-def unused_members(tables: Tables) -> DataFrame:
-    """Dimension rows that no fact points to. Facts are scanned once and reduced to distinct keys."""
-    keys = ", ".join(f"'{dimension.name}', {key}" for key, dimension in DIMENSIONS.items())
-    used = tables.read(FEEDBACK_FACT).selectExpr(f"stack({len(DIMENSIONS)}, {keys}) AS (table_name, member_key)")
+def stored_members(tables: Tables) -> DataFrame:
+    """The rows of all four dimensions as `table_name`, `member_key` and `member_name`."""
     members = (
         tables.read(dimension).selectExpr(
             f"'{dimension.name}' AS table_name", f"{key} AS member_key", f"string({MEMBER_NAMES[key]}) AS member_name"
         )
         for key, dimension in DIMENSIONS.items()
     )
+    return reduce(DataFrame.union, members)
+
+
+def unused_members(tables: Tables) -> DataFrame:
+    """Dimension rows that no fact points to. Facts are scanned once and reduced to distinct keys."""
+    keys = ", ".join(f"'{dimension.name}', {key}" for key, dimension in DIMENSIONS.items())
+    used = tables.read(FEEDBACK_FACT).selectExpr(f"stack({len(DIMENSIONS)}, {keys}) AS (table_name, member_key)")
     # An anti join would be pushed into the union and run once per dimension.
     return (
-        reduce(DataFrame.union, members)
+        stored_members(tables)
         .join(used.distinct().selectExpr("*", "true AS is_used"), ["table_name", "member_key"], "left")
         .where("is_used IS NULL")
         .drop("is_used")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from voxmart.functions.dates import as_utc
 from voxmart.functions.members import with_members, with_metadata
 from voxmart.operators.latest import latest
+from voxmart.quality.audit import stored_members
 from voxmart.reports.star import facts_with
-from voxmart.schema import RECORD_KEY, STAR, Table
+from voxmart.schema import DIMENSIONS, MEMBER_NAMES, RECORD_KEY, STAR, Table
 from voxmart.storage.tables import Tables
 
 _REFRESH_TIMES = ("updated_at", "loaded_at")
@@ -88,6 +89,22 @@ def preview_load(staged: DataFrame, warehouse: Tables) -> DataFrame:
     )
 
 
+def member_coverage(staged: DataFrame, warehouse: Tables) -> DataFrame:
+    """Every date, source, author and product that staging names, with its number of rows.
+
+    `member_key` is the member's key in the stored dimension, or null if the next load will add it.
+    """
+    names = ", ".join(f"'{dimension.name}', string({MEMBER_NAMES[key]})" for key, dimension in DIMENSIONS.items())
+    return (
+        with_members(staged)
+        .withColumnRenamed("event_date", "full_date")
+        .selectExpr(f"stack({len(DIMENSIONS)}, {names}) AS (table_name, member_name)")
+        .groupBy("table_name", "member_name")
+        .agg(F.expr("count(1) AS staging_rows"))
+        .join(stored_members(warehouse), ["table_name", "member_name"], "left")
+    )
+
+
 def reconcile_reviews(reviews: DataFrame, staged: DataFrame, source_name: str) -> DataFrame:
     """Reviews that were added, edited or deleted at the source since it was last staged."""
     last_staged = with_metadata(latest(staged.where(F.col("source_name") == source_name), ["external_id"]), "product")

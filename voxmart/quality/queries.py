@@ -82,6 +82,12 @@ def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.preview_load(data.read(STAGED_FEEDBACK), data)
 
 
+def dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dimension member that staging names, with its rows and its key if it is stored already."""
+    data = TableFolder(spark, data_dir)
+    return comparison.member_coverage(data.read(STAGED_FEEDBACK), data)
+
+
 def review_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews that were added, edited or deleted at the source since they were last staged."""
     data = TableFolder(spark, data_dir)

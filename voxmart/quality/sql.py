@@ -1,6 +1,6 @@
 """What the checks and audits return, as DuckDB SQL for the tests."""
 
-from voxmart.functions.sql import LATEST, metadata_value
+from voxmart.functions.sql import CONFORMED, LATEST, metadata_value
 
 _REQUIRED = dict(
     review_changes="review_id author_name review_text score created_at product_name",
@@ -116,3 +116,18 @@ WHERE reviews.author_name IS DISTINCT FROM staged.author_name OR review_text IS
    OR reviews.score IS DISTINCT FROM staged.score OR created_at IS DISTINCT FROM source_created_at
    OR product_name IS DISTINCT FROM {metadata_value("product")}
 """
+
+MEMBER_COVERAGE = f"""
+SELECT 'dim_date' AS table_name, CAST(event_date AS VARCHAR) AS member_name, count(*) AS staging_rows,
+       date_key AS member_key
+FROM {CONFORMED} LEFT JOIN dim_date ON full_date = event_date GROUP BY ALL
+UNION ALL
+SELECT 'dim_source', source_name, count(*), source_key
+FROM staged_feedback LEFT JOIN dim_source USING (source_name) GROUP BY ALL
+UNION ALL
+SELECT 'dim_author', author, count(*), author_key
+FROM {CONFORMED} LEFT JOIN dim_author ON dim_author.author_name = author GROUP BY ALL
+UNION ALL
+SELECT 'dim_product', product, count(*), product_key
+FROM {CONFORMED} LEFT JOIN dim_product ON product_name = product GROUP BY ALL
+"""

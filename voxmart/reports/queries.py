@@ -23,7 +23,7 @@ def star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's number of facts and its first and last extraction time."""
     data = TableFolder(spark, data_dir)
-    return sources.extraction_summary(data, data.read(STAGED_FEEDBACK))
+    return sources.extraction_summary(data.read(STAGED_FEEDBACK), data)
 
 
 def source_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

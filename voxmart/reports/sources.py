@@ -11,7 +11,7 @@ from voxmart.schema import DIM_SOURCE, FEEDBACK_FACT, RECORD_KEY
 from voxmart.storage.tables import Tables
 
 
-def extraction_summary(tables: Tables, staged: DataFrame) -> DataFrame:
+def extraction_summary(staged: DataFrame, tables: Tables) -> DataFrame:
     """Per source: its facts, and the earliest and latest time at which one was last extracted."""
     extracted = staged.groupBy(*RECORD_KEY).agg(F.expr("max(extracted_at) AS last_extracted_at"))
     return (

@@ -7,6 +7,8 @@ import re
 import threading
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +29,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
@@ -83,11 +91,20 @@ class Location:
 
 
 class NewLocation(Location):
-    """A path under a name that nobody else has, and so the only kind the library moves or removes."""
+    """A path under a name that nobody else has, and so the only kind the library moves or removes.
+
+    Used in a `with` block, whatever is still there when the block ends is removed.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
     def move_to(self, target: Location) -> None:
         """Make what was written here appear at `target` in one step, unless that is taken."""
         with _RENAME_LOCK:
@@ -116,12 +133,9 @@ class Ledger:
         return json.loads(self._entry(number).read_text())
 
     def add(self, number: int, entry: dict) -> None:
-        pending = NewLocation(self._folder.spark, self._folder.path, "_pending")
-        try:
+        with NewLocation(self._folder.spark, self._folder.path, "_pending") as pending:
             pending.write_text(json.dumps(entry, indent=1))
             pending.move_to(self._entry(number))
-        finally:
-            pending.discard()
 
     def _entry(self, number: int) -> Location:
         return self._folder / f"{number:012d}.json"

@@ -36,7 +36,7 @@ def write_measured(rows: DataFrame, path: str, columns: list[str], **measures: s
     """Write `columns` to a new Parquet folder, and compute SQL aggregates in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    observed.select(*columns).write.parquet(path)
+    observed.selectExpr(*(f"`{column}`" for column in columns)).write.parquet(path)
     return observation.get
 
 
@@ -50,27 +50,17 @@ class Saved:
     measures: dict
 
 
-class Scratch:
+class Scratch(NewLocation):
     """A job's own folder of intermediate tables, which is removed when its `with` block ends."""
 
     def __init__(self, spark: SparkSession):
-        self._folder = NewLocation(spark, shared_folder(spark), "voxmart-scratch")
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.discard()
-
-    def discard(self) -> None:
-        self._folder.discard()
+        super().__init__(spark, shared_folder(spark), "voxmart-scratch")
 
     def save(self, rows: DataFrame, **measures: str) -> Saved:
         """Compute `rows` once, along with any `measures`, which are SQL aggregates by name."""
-        spark = rows.sparkSession
-        target = NewLocation(spark, self._folder.path, "rows")
+        target = NewLocation(self.spark, self.path, "rows")
         found = write_measured(rows, target.path, rows.columns, saved_rows="count(1)", **measures)
-        saved = spark.read.schema(rows.schema).parquet(target.path)
+        saved = rows.sparkSession.read.schema(rows.schema).parquet(target.path)
         return Saved(saved, found.pop("saved_rows"), target.size(), found)
 
 

@@ -15,6 +15,16 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# What the command line starts its session with. They save time; no result depends on them.
+RECOMMENDED_SETTINGS = {
+    # Spark's default timestamp encoding has no statistics, so time filters could skip no files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One load compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _MAX_CONCURRENT_JOBS = 8
 _SIZE_PREFIXES = ("", "k", "m", "g", "t", "p")
 

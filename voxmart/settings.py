@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from voxmart.errors import SourceError
+from voxmart.runtime.scratch import save
 from voxmart.runtime.session import small_frame
 from voxmart.schema import SURVEY_FIELDS
 from voxmart.sources.comments import COMMENT_MAPPING, MAX_RECORDS, kept_comments
@@ -32,7 +33,7 @@ def survey_source(spark: SparkSession, path: str, delimiter: str = ",", pattern:
     """Survey CSV files in a folder, or a single one."""
 
     def read(_: datetime) -> DataFrame:
-        return typed_surveys(scan_folder(spark, path, SURVEY_FIELDS, delimiter, pattern))
+        return save(typed_surveys(scan_folder(spark, path, SURVEY_FIELDS, delimiter, pattern))).rows
 
     return Source(SURVEY_FILE_MAPPING, read)
 
@@ -50,7 +51,7 @@ def database_source(
         if unset := sorted(set(variables.values()) - os.environ.keys()):
             raise SourceError(f"environment variables are not set: {', '.join(unset)}")
         secrets = {option: os.environ[variable] for option, variable in variables.items()}
-        return read_database(spark, ReviewDatabase(**database, options={**(options or {}), **secrets}))
+        return save(read_database(spark, ReviewDatabase(**database, options={**(options or {}), **secrets}))).rows
 
     return Source(REVIEW_MAPPING, read)
 
@@ -69,10 +70,9 @@ def api_source(
         wanted = small_frame(spark, [(url,) for url in urls], "url string")
         if url_list:
             wanted = wanted.union(spark.read.text(url_list).selectExpr("trim(value)")).where("url != ''")
-        responses = fetch_responses(number_endpoints(wanted, run_at), timeout=timeout_seconds, **fetching)
-        return kept_comments(responses, max_records)
+        return fetch_responses(number_endpoints(wanted, run_at), timeout=timeout_seconds, **fetching)
 
-    return Source(COMMENT_MAPPING, read)
+    return Source(COMMENT_MAPPING, read, unpack=lambda responses: kept_comments(responses, max_records))
 
 
 def mapped_source(

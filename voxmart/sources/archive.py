@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from voxmart.schema import COMMENT_RESPONSES, REVIEWS, SURVEY_FILES, Table
 from voxmart.sources.comments import COMMENT_MAPPING, kept_comments
 from voxmart.sources.records import Source
 from voxmart.sources.reviews import REVIEW_MAPPING, bind_by_position
-from voxmart.sources.surveys import SURVEY_FILE_MAPPING, scan_files, typed_surveys
+from voxmart.sources.surveys import SURVEY_FILE_MAPPING, unpack_files
 from voxmart.storage.tables import TableFolder
 
 
@@ -31,10 +32,10 @@ def archived_sources(archive: TableFolder) -> list[Source]:
     """Surveys, reviews and comments. A run reads the files and responses that bear its time."""
 
     def of_run(table: Table, run_at: datetime) -> DataFrame:
-        return archive.spread(table, archive.read(table).where(F.col("run_at") == as_utc(run_at)))
+        return archive.read(table).where(F.col("run_at") == as_utc(run_at))
 
     return [
-        Source(SURVEY_FILE_MAPPING, lambda run_at: typed_surveys(scan_files(of_run(SURVEY_FILES, run_at)))),
+        Source(SURVEY_FILE_MAPPING, partial(of_run, SURVEY_FILES), unpack=unpack_files),
         review_source(archive),
-        Source(COMMENT_MAPPING, lambda run_at: kept_comments(of_run(COMMENT_RESPONSES, run_at))),
+        Source(COMMENT_MAPPING, partial(of_run, COMMENT_RESPONSES), unpack=kept_comments),
     ]

@@ -7,8 +7,6 @@ and 0 if absent. `name`, `email` and `body` are strings, null or absent.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +29,9 @@ COMMENT_MAPPING = SourceMapping(
     fault="IF(verdict = 'ok', NULL, verdict || ' in response ' || response_id)",
 )
 
-# Spark reads 12 and "12" to the same text, so strings are given a leading ~ before parsing.
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
-
-
-def _token(name: str) -> str:
-    return f"get(item.tokens, int(array_position(item.names, '~{name.lower()}')) - 1)"
-
-
-def _integer(token: str) -> str:
-    return rf"try_cast(regexp_extract({token}, r'\A~?([+-]?[0-9]+)\z') AS int)"
+_ID_PROPERTIES = ("postId", "id")
+_TEXT_PROPERTIES = ("name", "email", "body")
+_PROPERTIES = (*_ID_PROPERTIES, *_TEXT_PROPERTIES)
 
 
 def parse_responses(responses: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
@@ -50,37 +41,24 @@ def parse_responses(responses: DataFrame, max_records: int = MAX_RECORDS) -> Dat
     readable, and the first `verdict` that applies: no_answer, http_error, bad_body, missing_text
     (a comment within the limit lacks its name or body) or ok.
     """
-    marked = F.regexp_replace("body", _JSON_STRING, '"~$1')
-    lower_case = f"translate(name, '{ascii_uppercase}', '{ascii_lowercase}')"
-    properties = f"""transform(coalesce(json.value, array()), item -> struct(
-        reverse(transform(map_keys(item), name -> {lower_case})) AS names, reverse(map_values(item)) AS tokens))"""
-    # A null element has no names, which makes its id null and so invalid.
-    tokens = f"""transform({properties}, item -> struct(
-        IF(NOT array_contains(item.names, '~postid'), 0, {_integer(_token("postId"))}) AS post_id,
-        IF(NOT array_contains(item.names, '~id'), 0, {_integer(_token("id"))}) AS comment_id,
-        {_token("name")} AS name, {_token("email")} AS email, {_token("body")} AS body))"""
-    mistyped = """exists(items, item -> item.post_id IS NULL OR item.comment_id IS NULL
-        OR exists(array(item.name, item.email, item.body), token -> NOT startswith(token, '~')))"""
-    comments = """transform(items, item -> struct(
-        bigint(item.post_id) AS post_id, bigint(item.comment_id) AS comment_id,
-        substr(item.name, 2) AS name, substr(item.email, 2) AS email, substr(item.body, 2) AS body))"""
+    # Read as text, 12 looks like "12" and a null like an absent property. Read as variants, values
+    # keep their JSON type but are slow to convert. So one reading supplies each.
+    parsed = responses.withColumn("body", F.expr(_with_usual_names("body"))).withColumns(
+        {"texts": parse_json("body", _comment_array("string")), "types": parse_json("body", _comment_array("variant"))}
+    )
     verdict = f"""CASE
         WHEN http_status IS NULL THEN 'no_answer'
         WHEN http_status NOT BETWEEN 200 AND 299 THEN 'http_error'
-        WHEN NOT is_json OR {mistyped} THEN 'bad_body'
-        WHEN exists(slice(items, 1, {max_records}), item -> item.name IS NULL OR item.body IS NULL) THEN 'missing_text'
+        WHEN NOT types.is_valid OR exists(types.value, comment -> {_has_wrong_type("comment")}) THEN 'bad_body'
+        WHEN exists(texts.value, comment -> {_has_bad_id("comment")}) THEN 'bad_body'
+        WHEN exists(slice(texts.value, 1, {max_records}), comment -> comment.name IS NULL OR comment.body IS NULL)
+            THEN 'missing_text'
         ELSE 'ok' END"""
-    return (
-        responses.withColumn("json", parse_json(marked, "array<map<string,string>>"))
-        .selectExpr("response_id", "run_at", "http_status", "json.is_valid AS is_json", f"{tokens} AS items")
-        .selectExpr("response_id", "run_at", "items", f"{verdict} AS verdict")
-        .selectExpr("* EXCEPT (items)", f"IF(verdict IN ('ok', 'missing_text'), {comments}, NULL) AS comments")
-    )
-
-
-def _unpacked(parsed: DataFrame, comments: str) -> DataFrame:
-    return parsed.selectExpr("* EXCEPT (comments)", f"posexplode_outer({comments}) AS (position, item)").selectExpr(
-        "response_id", "run_at", "verdict", "position + 1L AS record_no", "item.*"
+    return parsed.withColumn("verdict", F.expr(verdict)).selectExpr(
+        "response_id",
+        "run_at",
+        "verdict",
+        "IF(verdict IN ('ok', 'missing_text'), coalesce(texts.value, array()), NULL) AS comments",
     )
 
 
@@ -108,3 +86,48 @@ def response_verdicts(responses: DataFrame, max_records: int = MAX_RECORDS) -> D
         f"bigint(IF(verdict = 'ok', least(array_size(comments), {max_records}), 0)) AS kept_count",
         f"bigint(IF(verdict = 'ok', greatest(array_size(comments) - {max_records}, 0), 0)) AS cut_count",
     )
+
+
+def _unpacked(parsed: DataFrame, comments: str) -> DataFrame:
+    return parsed.selectExpr("* EXCEPT (comments)", f"posexplode_outer({comments}) AS (position, comment)").selectExpr(
+        "response_id",
+        "run_at",
+        "verdict",
+        "position + 1L AS record_no",
+        "coalesce(bigint(comment.postId), 0) AS post_id",
+        "coalesce(bigint(comment.id), 0) AS comment_id",
+        *(f"comment.{name}" for name in _TEXT_PROPERTIES),
+    )
+
+
+def _comment_array(value_type: str) -> str:
+    return f"array<struct<{', '.join(f'{name}: {value_type}' for name in _PROPERTIES)}>>"
+
+
+def _has_wrong_type(variants: str) -> str:
+    """SQL that is true if a comment is null, has a null id, or has a text that is not a string."""
+    null_ids = [f"is_variant_null({variants}.{name})" for name in _ID_PROPERTIES]
+    other_types = [f"schema_of_variant({variants}.{name}) NOT IN ('STRING', 'VOID')" for name in _TEXT_PROPERTIES]
+    return " OR ".join([f"{variants} IS NULL", *null_ids, *other_types])
+
+
+def _has_bad_id(texts: str) -> str:
+    """SQL that is true if a comment has an id that is not a 32-bit integer."""
+    return " OR ".join(
+        rf"{text} IS NOT NULL AND ({text} NOT RLIKE r'\A[+-]?[0-9]+\z' OR try_cast({text} AS int) IS NULL)"
+        for text in (f"{texts}.{name}" for name in _ID_PROPERTIES)
+    )
+
+
+def _with_usual_names(body: str) -> str:
+    """SQL that respells property names as the schema has them, since Spark matches them exactly."""
+    respelled = body
+    for name in _PROPERTIES:
+        respelled = rf"""regexp_replace({respelled}, r'(?i)"{_any_spelling(name)}"(?=\s*:)', '"{name}"')"""
+    unusual_name = rf'"(?!(?:{"|".join(_PROPERTIES)})")[\w\\]++"\s*+:'
+    return f"IF({body} RLIKE r'{unusual_name}', {respelled}, {body})"
+
+
+def _any_spelling(name: str) -> str:
+    """A pattern for a name whose letters may be written as JSON escapes."""
+    return "".join(rf"(?:{letter}|\\u{ord(letter.upper()):04x}|\\u{ord(letter.lower()):04x})" for letter in name)

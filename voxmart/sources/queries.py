@@ -21,12 +21,16 @@ def survey_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveys.file_verdicts(surveys.scan_files(TableFolder(spark, data_dir).spread(SURVEY_FILES)))
 
 
+def resent_survey_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey files that repeat an earlier delivery, and so would stage its records again."""
+    return surveys.resent_files(TableFolder(spark, data_dir).read(SURVEY_FILES))
+
+
 def survey_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable rows of the survey backlog as typed records, with rounded scores and UTC times."""
     mapping = surveys.SURVEY_BACKLOG_MAPPING
     return (
-        surveys.typed_backlog(TableFolder(spark, data_dir).read(SURVEY_ROWS))
-        .where("typed_score IS NOT NULL AND typed_time IS NOT NULL")
+        surveys.readable_backlog(TableFolder(spark, data_dir).read(SURVEY_ROWS))
         .withColumn("event_date", utc_date("typed_time"))
         .selectExpr(
             "row_id",

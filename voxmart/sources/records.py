@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 from voxmart.functions.dates import as_utc
 from voxmart.functions.parsing import parse_instant
 from voxmart.operators.constraints import first_null
+from voxmart.operators.numbering import sort_into_ranges
 from voxmart.schema import SCORE
 
 REQUIRED_FIELDS = ("external_id", "author_name", "content", "source_created_at")
 
+# Records are staged by file or response and position in it, or else by their creation time.
+SOURCE_ORDER = ("delivery_id", "record_no", "source_created_at", "external_id")
+
 # A file or response without records still gives one row, so that its outcome can be reported.
 IS_RECORD = "(delivery_id IS NULL OR record_no IS NOT NULL)"
 
+# An aggregate for the fault that comes first in source order.
+FIRST_FAULT = "min(IF(fault IS NULL, NULL, struct(delivery_id, record_no, fault))).fault"
+
 
 class SourceType(StrEnum):
     CSV = "Csv"
@@ -36,7 +43,8 @@ class SourceMapping:
             Dates, ISO 8601 text and times without a zone are read as UTC.
         metadata: Expressions by metadata key; `product`, `area` and `postId` name the product.
         delivery_id: The file or response that a row came in, if the source has such units.
-        record_no: A row's position in its delivery or export. The last of repeated ids wins.
+        record_no: A row's position in its delivery, from 1, or in its export. The last of
+            repeated ids wins.
         fault: Why a row cannot be staged, or null if it can.
     """
 
@@ -55,19 +63,26 @@ class SourceMapping:
 
 @dataclass(frozen=True)
 class Source:
-    """A mapping, and a function that reads the source's rows for the run at a given time."""
+    """Where a mapping's rows come from.
+
+    Attributes:
+        read: Gives the rows for the run at a given time. Sorting them reads them twice, so a
+            reader of a live system should `save` what it has read.
+        unpack: Needed if `read` gives whole files or responses. It turns each into its records,
+            in order and without a shuffle.
+    """
 
     mapping: SourceMapping
     read: Callable[[datetime], DataFrame]
+    unpack: Callable[[DataFrame], DataFrame] | None = None
 
-
-def to_instant(value: Column, kind: str) -> Column:
-    """A column of SQL type `kind` as a timestamp, without involving the session's time zone."""
-    if kind == "string":
-        return parse_instant(value)
-    if kind in ("date", "timestamp_ntz"):
-        return F.concat(value.cast("timestamp_ntz").cast("string"), F.lit("Z")).try_cast("timestamp")
-    return value.try_cast("timestamp")
+    def records(self, run_at: datetime) -> DataFrame:
+        """The run's common records, sorted into source order."""
+        rows = self.read(run_at)
+        if self.unpack is None:
+            return sort_into_ranges(to_records(rows, self.mapping, run_at), SOURCE_ORDER)
+        # Sorted while they are still packed, deliveries have to be parsed only once.
+        return to_records(self.unpack(sort_into_ranges(rows, [self.mapping.delivery_id])), self.mapping, run_at)
 
 
 def to_records(rows: DataFrame, mapping: SourceMapping, run_at: datetime | None = None) -> DataFrame:
@@ -76,29 +91,40 @@ def to_records(rows: DataFrame, mapping: SourceMapping, run_at: datetime | None
     Args:
         run_at: The extraction time. If omitted, each row has its own in the column `run_at`.
     """
-    extracted_at = F.lit(as_utc(run_at)) if run_at else F.col("run_at")
-    entries = [part for key, sql in mapping.metadata.items() for part in (F.lit(key), F.expr(f"string({sql})"))]
-    mapped = rows.select(
-        F.lit(str(mapping.type)).alias("source_type"),
-        F.lit(mapping.name).alias("source_name"),
-        F.expr(f"string({mapping.external_id}) AS external_id"),
-        F.expr(f"string({mapping.author_name}) AS author_name"),
-        F.expr(f"string({mapping.content}) AS content"),
-        F.expr(f"({mapping.score}) AS given_score"),
-        (F.expr(mapping.created_at) if mapping.created_at else extracted_at).alias("given_time"),
-        extracted_at.alias("extracted_at"),
-        (F.to_json(F.create_map(*entries)) if entries else F.lit("{}")).alias("metadata"),
-        F.expr(f"bigint({mapping.delivery_id}) AS delivery_id"),
-        F.expr(f"bigint({mapping.record_no}) AS record_no"),
-        F.expr(f"string({mapping.fault}) AS fault"),
-    )
-    typed = mapped.withColumns(
-        {
-            "score": F.expr(f"try_cast(given_score AS {SCORE})"),
-            "source_created_at": to_instant(F.col("given_time"), dict(mapped.dtypes)["given_time"]),
-        }
+    extracted_at = f"TIMESTAMP '{as_utc(run_at).isoformat()}'" if run_at else "run_at"
+    entries = ", ".join(f"{_text_literal(key)}, string({sql})" for key, sql in mapping.metadata.items())
+    mapped = rows.selectExpr(
+        f"{_text_literal(mapping.type)} AS source_type",
+        f"{_text_literal(mapping.name)} AS source_name",
+        f"string({mapping.external_id}) AS external_id",
+        f"string({mapping.author_name}) AS author_name",
+        f"string({mapping.content}) AS content",
+        f"({mapping.score}) AS given_score",
+        f"try_cast({mapping.score} AS {SCORE}) AS score",
+        f"({mapping.created_at or extracted_at}) AS source_created_at",
+        f"{extracted_at} AS extracted_at",
+        f"to_json(CAST(map({entries}) AS map<string, string>)) AS metadata",
+        f"bigint({mapping.delivery_id}) AS delivery_id",
+        f"bigint({mapping.record_no}) AS record_no",
+        f"string({mapping.fault}) AS fault",
     )
     fault = f"""CASE WHEN fault IS NOT NULL OR NOT {IS_RECORD} THEN fault
                      WHEN score IS NULL AND given_score IS NOT NULL THEN 'score is not a {SCORE}'
                      ELSE {first_null(REQUIRED_FIELDS)} || ' is missing or unreadable' END"""
-    return typed.withColumn("fault", F.expr(fault)).drop("given_score", "given_time")
+    timed = mapped.withColumn("source_created_at", to_instant(mapped, "source_created_at"))
+    return timed.selectExpr("* EXCEPT (given_score, fault)", f"{fault} AS fault")
+
+
+def to_instant(rows: DataFrame, column: str) -> Column:
+    """A column of any time type, or of text, as a timestamp. The session's time zone plays no part."""
+    kind = dict(rows.dtypes)[column]
+    if kind == "string":
+        return parse_instant(column)
+    if kind in ("date", "timestamp_ntz"):
+        return F.expr(f"try_cast(string(CAST({column} AS timestamp_ntz)) || 'Z' AS timestamp)")
+    return F.expr(f"try_cast({column} AS timestamp)")
+
+
+def _text_literal(text: str) -> str:
+    escaped = str(text).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

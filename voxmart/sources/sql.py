@@ -18,3 +18,8 @@ UNION ALL
 SELECT row_id, 'created_at', raw_created_at, CASE WHEN created_at = '' THEN 'missing' ELSE 'unreadable' END
 FROM {TYPED_BACKLOG} WHERE typed_time IS NULL
 """
+
+RESENT_FILES = """
+SELECT file_id, run_at, file_name, min(file_id) OVER (PARTITION BY content) AS first_file_id
+FROM survey_files WHERE content IS NOT NULL QUALIFY file_id > first_file_id
+"""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.functions.parsing import is_number, parse_instant, parse_score
+from voxmart.operators.skew import lookup
+from voxmart.runtime.scratch import save
 from voxmart.schema import SURVEY_FIELDS
 from voxmart.sources.delimited import scan_contents
 from voxmart.sources.records import SourceMapping, SourceType
@@ -33,13 +35,8 @@ SURVEY_FILE_MAPPING = SourceMapping(
                                WHEN typed_time IS NULL THEN ' has a bad created_at in record ' || record_no END""",
 )
 
-# Maps the rows of `typed_backlog`.
-SURVEY_BACKLOG_MAPPING = replace(
-    SURVEY_FILE_MAPPING,
-    delivery_id="NULL",
-    record_no="row_id",
-    fault="IF(typed_score IS NULL, 'score is missing or unreadable', NULL)",
-)
+# Maps the rows of `readable_backlog`.
+SURVEY_BACKLOG_MAPPING = replace(SURVEY_FILE_MAPPING, delivery_id="NULL", record_no="row_id", fault="NULL")
 
 
 def scan_files(files: DataFrame) -> DataFrame:
@@ -51,8 +48,8 @@ def typed_surveys(fields: DataFrame) -> DataFrame:
     """Add `typed_score` and `typed_time` to scanned fields; each is null if its field is bad."""
     return fields.withColumns(
         {
-            "typed_score": parse_score(F.expr(f"coalesce(score, '{DEFAULT_SCORE}')")),
-            "typed_time": parse_instant(F.expr(f"coalesce(created_at, '{DEFAULT_TIME}')")),
+            "typed_score": parse_score(f"coalesce(score, '{DEFAULT_SCORE}')"),
+            "typed_time": parse_instant(f"coalesce(created_at, '{DEFAULT_TIME}')"),
         }
     )
 
@@ -82,22 +79,48 @@ def file_verdicts(fields: DataFrame) -> DataFrame:
     )
 
 
-def typed_backlog(rows: DataFrame) -> DataFrame:
-    """Trim and type a backlog's raw fields. A missing field is empty and gets no default."""
-    return typed_surveys(rows.selectExpr("row_id", *(f"trim(coalesce({f}, '')) AS {f}" for f in SURVEY_FIELDS)))
+def resent_files(files: DataFrame) -> DataFrame:
+    """Files whose content was delivered before, with the `first_file_id` that had it.
+
+    Staging takes such a file again, and its records then overrule any correction sent in between.
+    Contents are read once and compared by their SHA-256 digest.
+    """
+    present = files.where("content IS NOT NULL")
+    digests = save(present.selectExpr("file_id", "run_at", "file_name", "sha2(content, 256) AS digest"))
+    originals = digests.rows.groupBy("digest").agg(F.expr("min(file_id) AS first_file_id"))
+    return (
+        lookup(digests.rows, originals, "digest", table_size=digests.size, spread_by=["file_id"])
+        .where("file_id > first_file_id")
+        .drop("digest")
+    )
+
+
+def unpack_files(files: DataFrame) -> DataFrame:
+    """The typed records of survey files, ready for `SURVEY_FILE_MAPPING`."""
+    return typed_surveys(scan_files(files))
+
+
+def readable_backlog(rows: DataFrame) -> DataFrame:
+    """Trim and type a backlog's raw fields, and keep the rows that have a valid score and time.
+
+    A missing field is empty and gets no default.
+    """
+    typed = typed_surveys(rows.selectExpr("row_id", *(f"trim(coalesce({f}, '')) AS {f}" for f in SURVEY_FIELDS)))
+    # A plain filter would be pushed below the parsing, and every field would be parsed twice.
+    keep = "explode(IF(typed_score IS NOT NULL AND typed_time IS NOT NULL, array(true), NULL)) AS _kept"
+    return typed.selectExpr("*", keep).drop("_kept")
 
 
 def with_reject_reasons(rows: DataFrame) -> DataFrame:
     """Add `score_reason` and `created_at_reason` to a backlog's raw rows; null means readable."""
-    score, time = F.expr("trim(coalesce(score, ''))"), F.expr("trim(coalesce(created_at, ''))")
-    return rows.withColumns(
-        {
-            "score_reason": F.when(score == "", "missing")
-            .when(~is_number(score), "unreadable")
-            .when(parse_score(score).isNull(), "too_large"),
-            "created_at_reason": F.when(time == "", "missing").when(parse_instant(time).isNull(), "unreadable"),
-        }
+    score, time = "trim(coalesce(score, ''))", "trim(coalesce(created_at, ''))"
+    score_reason = (
+        F.when(F.expr(score) == "", "missing")
+        .when(~is_number(score), "unreadable")
+        .when(parse_score(score).isNull(), "too_large")
     )
+    time_reason = F.when(F.expr(time) == "", "missing").when(parse_instant(time).isNull(), "unreadable")
+    return rows.withColumns({"score_reason": score_reason, "created_at_reason": time_reason})
 
 
 def rejected_values(rows: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxmart.errors import ConcurrentWrite, ConstraintViolation
 from voxmart.operators.constraints import first_null
@@ -23,7 +24,6 @@ from voxmart.operators.numbering import fill_keys
 from voxmart.operators.upsert import INSERTED, upsert
 from voxmart.runtime.files import Ledger, Location, NewLocation
 from voxmart.runtime.scratch import Scratch, write_measured
-from voxmart.runtime.session import run_together
 from voxmart.schema import Table
 from voxmart.storage.tables import empty_table
 
@@ -213,14 +213,17 @@ class TableSet:
 
     def adopt(self, paths: Mapping[Table, str]) -> TableSet:
         """Publish existing Parquet tables where they lie. They are read, never copied or changed."""
-
-        def describe(table: Table, path: str) -> TableState:
-            stored = self.spark.read.schema(table.ddl).parquet(path)
-            rows, highest_key = stored.selectExpr("count(1)", f"max({table.generated_key or 0})").first()
-            location = Location(self.spark, path)
-            return TableState((Part(location.uri, rows, location.size(), adopted=True),), rows, highest_key or 0)
-
+        keys = [
+            self.spark.read.schema(table.ddl)
+            .parquet(path)
+            .selectExpr(f"'{table.name}' AS name", f"{table.generated_key or 0} AS key")
+            for table, path in paths.items()
+        ]
+        totals = reduce(DataFrame.union, keys).groupBy("name").agg(F.count("*"), F.max("key")).collect() if keys else []
+        found = {name: (rows, highest_key or 0) for name, rows, highest_key in totals}
         with self.draft() as draft:
-            states = run_together(self.spark, (partial(describe, *entry) for entry in paths.items()))
-            draft.states.update(zip((table.name for table in paths), states, strict=True))
+            for table, path in paths.items():
+                files, (rows, highest_key) = Location(self.spark, path), found.get(table.name, (0, 0))
+                part = Part(files.uri, rows, files.size(), adopted=True)
+                draft.states[table.name] = TableState((part,), rows, highest_key)
         return self

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,16 +19,13 @@ from pyspark.sql import functions as F
 
 from voxmart.errors import ConcurrentWrite
 from voxmart.functions.dates import as_utc
-from voxmart.operators.numbering import ROW_IN_PARTITION
+from voxmart.operators.numbering import MAX_PARTITION_ROWS, ROW_IN_PARTITION
 from voxmart.runtime.files import Ledger, Location, NewLocation
 from voxmart.runtime.scratch import write_measured
-from voxmart.runtime.session import shuffle_width, small_frame
+from voxmart.runtime.session import shuffle_width
 from voxmart.schema import STAGED_FEEDBACK
 from voxmart.storage.tables import empty_table
 
-# Records are staged by file or response and position in it, or else by their creation time.
-SOURCE_ORDER = ("delivery_id", "record_no", "source_created_at", "external_id")
-
 _COLUMNS = list(STAGED_FEEDBACK.columns)
 _PARTITIONED_DDL = f"{STAGED_FEEDBACK.ddl}, source string, batch string"
 
@@ -68,6 +65,7 @@ class Staging:
         self._reserved_ids = Ledger(self.root / "_ids")
 
     def read(self) -> DataFrame:
+        """The whole history."""
         return self._with_earlier(self._read_partitioned())
 
     def read_written(self, batch: Batch) -> DataFrame:
@@ -75,6 +73,7 @@ class Staging:
         return self.spark.read.schema(STAGED_FEEDBACK.ddl).parquet(batch.location)
 
     def read_batch(self, source_name: str, batch_id: str) -> DataFrame:
+        """The rows of one batch."""
         return self.read_batches([(source_name, batch_id)])
 
     def read_batches(self, batches: Sequence[tuple[str, str]]) -> DataFrame:
@@ -82,13 +81,8 @@ class Staging:
         batch_ids = [batch_id for _, batch_id in batches]
         folders = F.col("source").isin([_source_folder(source_name) for source_name, _ in batches])
         candidates = self._read_partitioned().where(folders & F.col("batch").isin(_IMPORTED, *batch_ids))
-        wanted = small_frame(self.spark, batches, "source_name string, batch_id string")
-        return (
-            self._with_earlier(candidates)
-            .where(F.col("batch_id").isin(batch_ids))
-            .join(wanted, wanted.columns, "left_semi")
-            .select(*_COLUMNS)
-        )
+        is_wanted = F.array("source_name", "batch_id").isin([F.lit(list(batch)) for batch in batches])
+        return self._with_earlier(candidates).where(F.col("batch_id").isin(batch_ids) & is_wanted)
 
     def read_stream(self, **options: str) -> DataFrame:
         """The batches under `root` as they appear, with options of Spark's file stream source."""
@@ -97,14 +91,22 @@ class Staging:
         return reader.parquet(self.root.path)
 
     def append(
-        self, source_name: str, records: DataFrame, at_most: int, written_at: datetime, token: str | None = None
+        self,
+        source_name: str,
+        records: DataFrame,
+        written_at: datetime,
+        *,
+        check: Callable[[], None] = lambda: None,
+        at_most: int | None = None,
+        token: str | None = None,
     ) -> Batch:
-        """Stamp checked records with their lineage and append them as one batch.
-
-        Staging ids lie above all earlier ones and rise in source order, with gaps between files.
+        """Stamp records with their lineage and append them as one batch, in a single pass.
 
         Args:
-            at_most: An upper bound on the number of records, which sizes each file's range of ids.
+            records: Common records from `sort_into_ranges`. Their staging ids rise in that order
+                and lie above all earlier ones; each partition has its own range of them.
+            check: Called once the records are written. If it raises, they never become visible.
+            at_most: The number of records, if known. It narrows the gaps between ranges of ids.
             token: 32 hex digits that name the batch. Appending under the same token again writes
                 nothing and returns the first batch, which makes a retry safe.
         """
@@ -114,25 +116,21 @@ class Staging:
             return Batch(source_name, present.name.removeprefix("batch="), rows, present.path)
 
         batch_id = f"{as_utc(written_at):%Y%m%d%H%M%S}-{token or uuid.uuid4().hex}"
-        first_id = self._reserve_ids(shuffle_width(records.sparkSession) * at_most)
-        stamped = (
-            records.repartitionByRange(*SOURCE_ORDER)
-            .sortWithinPartitions(*SOURCE_ORDER)
-            .selectExpr(
-                "*",
-                f"{first_id}L + spark_partition_id() * {at_most}L + {ROW_IN_PARTITION} AS staging_id",
-                f"'{batch_id}' AS batch_id",
-            )
-            .selectExpr("*", "md5(batch_id || '/' || staging_id) AS record_id")
-        )
-        target, pending = folder / f"batch={batch_id}", NewLocation(self.spark, self.root.path, "_pending")
-        try:
+        ids_per_partition = MAX_PARTITION_ROWS if at_most is None else at_most
+        first_id = self._reserve_ids(shuffle_width(records.sparkSession) * ids_per_partition)
+        stamped = records.selectExpr(
+            "*",
+            f"{first_id}L + spark_partition_id() * {ids_per_partition}L + {ROW_IN_PARTITION} AS staging_id",
+            f"'{batch_id}' AS batch_id",
+        ).selectExpr("*", "md5(batch_id || '/' || staging_id) AS record_id")
+
+        target = folder / f"batch={batch_id}"
+        with NewLocation(self.spark, self.root.path, "_pending") as pending:
             rows = write_measured(stamped, pending.path, _COLUMNS, written="count(1)")["written"]
-            if rows > at_most:
+            if at_most is not None and rows > at_most:
                 raise ValueError(f"expected at most {at_most} records, got {rows}")
+            check()
             pending.move_to(target)
-        finally:
-            pending.discard()
         return Batch(source_name, batch_id, rows, target.path)
 
     def create_from(self, history: DataFrame) -> Staging:
@@ -145,8 +143,7 @@ class Staging:
             raise FileExistsError(self.root.path)
         order = ("source_name", "batch_id", "staging_id")
         source = F.substring(F.regexp_replace("source_name", _NOT_IN_FOLDER_NAMES, "_"), 1, _FOLDER_NAME_LENGTH)
-        pending = NewLocation(self.spark, self.root.uri.rpartition("/")[0], "_pending")
-        try:
+        with NewLocation(self.spark, self.root.uri.rpartition("/")[0], "_pending") as pending:
             (
                 history.repartitionByRange(*order)
                 .select(*_COLUMNS, source.alias("source"), F.lit(_IMPORTED).alias("batch"))
@@ -155,8 +152,6 @@ class Staging:
                 .parquet(pending.path)
             )
             pending.move_to(self.root)
-        finally:
-            pending.discard()
         return self
 
     def _read_partitioned(self) -> DataFrame:

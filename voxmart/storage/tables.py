@@ -37,6 +37,9 @@ class TableFolder:
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        return Location(self.spark, self.path(table)).exists()
+
     def size(self, table: Table) -> int:
         return Location(self.spark, self.path(table)).size()
 

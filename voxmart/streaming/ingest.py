@@ -11,7 +11,7 @@ from voxmart.functions.scores import score_sum
 from voxmart.plans.ingest import DELIVERIES, stage_deliveries
 from voxmart.schema import Table
 from voxmart.sources.comments import COMMENT_MAPPING, MAX_RECORDS, kept_comments
-from voxmart.sources.surveys import SURVEY_FILE_MAPPING, scan_files, typed_surveys
+from voxmart.sources.surveys import SURVEY_FILE_MAPPING, unpack_files
 from voxmart.storage.snapshots import Draft, TableSet
 from voxmart.storage.staging import Staging
 from voxmart.storage.tables import Tables
@@ -46,7 +46,7 @@ def stage_survey_files(files: DataFrame, staging: Staging, tables: TableSet, opt
     """Stage a stream of survey files, each exactly once, and keep `DELIVERIES` in `tables`."""
 
     def handle(draft: Draft, arrived: DataFrame, token: str) -> None:
-        stage_deliveries(typed_surveys(scan_files(arrived)), SURVEY_FILE_MAPPING, staging, draft, token)
+        stage_deliveries(unpack_files(arrived), SURVEY_FILE_MAPPING, staging, draft, token)
 
     return publish_batches(files, tables, handle, options)
 

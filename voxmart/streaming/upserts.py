@@ -7,7 +7,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from voxmart.plans.load import apply_staged, require_one_type
+from voxmart.plans.dimensions import require_one_type
+from voxmart.plans.load import apply_staged
 from voxmart.plans.review_table import apply_changes
 from voxmart.runtime.session import run_together
 from voxmart.schema import Table
