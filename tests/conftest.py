@@ -17,7 +17,8 @@ SHORT_RUN_JVM = (
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a task that fails is tried again.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} {SHORT_RUN_JVM}")

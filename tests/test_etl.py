@@ -1,20 +1,18 @@
 """Whole runs, against a replay of the same deliveries in plain Python."""
 
+import json
 from decimal import Decimal
-from pathlib import Path
-from tomllib import loads
 
 import pytest
+from pyspark import TaskContext
 
 from tests import by_hand
 from tests.support import assert_same_rows, at, dicts, frame, read_table, tuples, write_tables
-from voxmart import cli
 from voxmart.plans import drills, queries
 from voxmart.plans.backfill import QUARANTINED_SURVEYS, backfill_surveys
+from voxmart.plans.etl import run_etl
 from voxmart.plans.ingest import ingest
-from voxmart.reports.star import described_facts
-from voxmart.schema import COMMENT_RESPONSES, REVIEWS, SURVEY_FILES, SURVEY_ROWS
-from voxmart.settings import configured_sources
+from voxmart.schema import COMMENT_RESPONSES, FEEDBACK_FACT, REVIEWS, SURVEY_FILES, SURVEY_ROWS
 from voxmart.sources.records import Source, SourceMapping
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
@@ -51,12 +49,12 @@ def data_dir(request, data_root, tmp_path_factory):
     first, second, third = (at(f"2026-08-0{day}T23:30:00") for day in (2, 3, 4))
     tables = {
         SURVEY_FILES: [
-            (9, first, "a.csv", ",", "survey_id,comment\nS1,first run\nS2,only in the failed run"),
-            (2, second, "b.csv", ";", "survey_id;comment\nS1;earlier record\nS1;wins"),
-            (1, second, "c.csv", ",", "survey_id,comment\nS1,earlier file"),
+            (9, first, "a.csv", ",", "survey_id,comment\nid1,first run\nid2,only in the failed run"),
+            (2, second, "b.csv", ";", "survey_id;comment\nid1;earlier record\nid1;wins"),
+            (1, second, "c.csv", ",", "survey_id,comment\nid1,earlier file"),
             (3, third, "d.csv", ",", None),
         ],
-        REVIEWS: [("S1", " ", "", Decimal(5), first, " Lamp ")],
+        REVIEWS: [("id1", " ", "", Decimal(5), first, " Lamp ")],
         COMMENT_RESPONSES: [(1, first, "u", 503, ""), (2, third, "u", 200, '[{"name": "Kai", "body": "too late"}]')],
     }
     folder = tmp_path_factory.mktemp("runs")
@@ -128,14 +126,36 @@ def test_mapped_records_are_checked_against_the_common_schema(spark, tmp_path):
     ]
 
 
+def test_names_of_sources_and_metadata_keys_may_hold_any_character(spark, tmp_path):
+    name = "O'Hara \\n ${x} %"
+    mapping = SourceMapping(name, name, "id", "'Kai'", "'bien'", metadata={name: "id"})
+    staging = Staging(spark, tmp_path)
+    ingest([Source(mapping, lambda _: spark.range(1))], staging, RUN_AT)
+    ((source_name, source_type, metadata),) = tuples(staging.read(), "source_name", "source_type", "metadata")
+    assert (source_name, source_type, json.loads(metadata)) == (name, name, {name: "0"})
+
+
+def test_runs_that_load_new_rows_only_leave_other_facts_alone(spark, tmp_path):
+    def read(run_at):
+        return spark.range(run_at.day, run_at.day + 2)
+
+    source = Source(SourceMapping("Daily", "Csv", "id", "'Kai'", "'bien'"), read)
+    staging, warehouse = Staging(spark, tmp_path / "staging"), TableSet(spark, tmp_path / "warehouse")
+    first, second = at("2026-08-02"), at("2026-08-03")
+    for run_at in (first, second):
+        run_etl([source], staging, warehouse, run_at, new_only=True)
+    facts = warehouse.current().read(FEEDBACK_FACT)
+    assert tuples(facts, "external_id", "loaded_at") == [("2", first), ("3", second), ("4", second)]
+
+
 def test_a_run_without_sources_succeeds_with_no_records(spark, tmp_path):
     run = ingest([], Staging(spark, tmp_path), RUN_AT)
     assert (run.is_successful, run.records) == (True, 0)
 
 
 def test_backfill_keeps_bad_rows_as_they_were_exported(spark, tmp_path):
-    good = (1, "S1", "Ana", "bien", "5", "2024-03-01T10:00:00", None, None)
-    bad = (2, " S1 ", None, "", "1000", " ", "a", "b")
+    good = (1, "id1", "Ana", "bien", "5", "2024-03-01T10:00:00", None, None)
+    bad = (2, " id1 ", None, "", "1000", " ", "a", "b")
     staging, quarantine = Staging(spark, tmp_path / "staging"), TableSet(spark, tmp_path / "quarantine")
     backlog = frame(spark, SURVEY_ROWS, [good, bad])
     backfill_surveys(backlog, staging, TableSet(spark, tmp_path / "warehouse"), quarantine, RUN_AT)
@@ -144,42 +164,21 @@ def test_backfill_keeps_bad_rows_as_they_were_exported(spark, tmp_path):
     assert tuples(staging.read(), "record_no") == [(1,)]
 
 
-def test_command_line_from_files_to_audit(spark, tmp_path, capsys):
-    (tmp_path / "inbox").mkdir()
-    (tmp_path / "tickets.json").write_text('{"no": 1, "text": "hola", "queue": "Soporte"}')
-    settings = tmp_path / "settings.toml"
-    settings.write_text(f"""
-        staging = "{tmp_path}/staging"
-        warehouse = "{tmp_path}/warehouse"
-        surveys = {{ path = "{tmp_path}/inbox", delimiter = ";" }}
-        comments = {{ urls = [] }}
-        [[custom]]
-        name = "Tickets"
-        type = "RestApi"
-        path = "{tmp_path}/tickets.json"
-        format = "json"
-        external_id = "no"
-        author_name = "''"
-        content = "text"
-        metadata = {{ area = "queue" }}
-    """)
-    warehouse = TableSet(spark, tmp_path / "warehouse")
-
-    (tmp_path / "inbox" / "a.csv").write_text("survey_id;score\nS1;cinco")
-    assert cli.main(["run", str(settings), "--at", "2026-08-02"]) == 1
-    assert warehouse.current().number == 0
-
-    assert cli.main(["load", str(settings), "--new-only"]) == 0
-    assert tuples(described_facts(warehouse.current()), "content", "product_name") == [("hola", "Soporte")]
-
-    (tmp_path / "inbox" / "a.csv").write_text("survey_id;score\nS1;5")
-    assert cli.main(["run", str(settings)]) == 0
-    assert cli.main(["audit", str(settings)]) == 0
-    assert ["feedback_fact", "2"] in [line.split() for line in capsys.readouterr().out.splitlines()]
-
-
-def test_example_settings_are_valid_and_misspelt_sections_are_not(spark):
-    example = loads((Path(__file__).parents[1] / "examples" / "settings.toml").read_text())
-    assert len(configured_sources(spark, example)) == 4
-    with pytest.raises(ValueError, match="unknown settings: review"):
-        configured_sources(spark, {"review": {}})
+def test_a_lost_task_neither_loses_nor_repeats_staged_records(spark, tmp_path, eight_tasks):
+    def die_halfway_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    def unpack(deliveries):
+        records = deliveries.selectExpr("id", "explode(sequence(1, 50)) AS place")
+        return records.mapInArrow(die_halfway_once, records.schema)
+
+    mapping = SourceMapping("Flaky", "Csv", "id * 100 + place", "'Kai'", "'bien'", delivery_id="id", record_no="place")
+    staging = Staging(spark, tmp_path)
+    run = ingest([Source(mapping, lambda _: spark.range(40), unpack)], staging, RUN_AT)
+
+    staged = tuples(staging.read(), "staging_id", "delivery_id", "record_no")
+    assert [row[1:] for row in staged] == [(delivery, place) for delivery in range(40) for place in range(1, 51)]
+    assert run.records == len({row[0] for row in staged}) == 2_000

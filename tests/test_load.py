@@ -141,6 +141,13 @@ def test_incremental_loads_resume_and_catch_late_batches(spark, tmp_path):
     assert [part.rows for part in reopened().current().state(FEEDBACK_FACT).parts] == [5, 1]
 
 
+def test_incremental_load_takes_a_slow_source_whose_ids_lie_below_loaded_ones(spark, tmp_path):
+    earlier, slow, fast = (staged_row(n, str(n), source_name=name) for n, name in enumerate(["db", "db", "api"]))
+    warehouse = TableSet(spark, tmp_path)
+    load_new_rows(staged_frame(spark, earlier, fast), warehouse, until=MAY)
+    assert load_new_rows(staged_frame(spark, earlier, slow, fast), warehouse, MAY).row_counts["feedback_fact"] == 3
+
+
 def test_compacted_history_loads_to_the_same_warehouse(spark, tmp_path):
     repeats = [{**staged, "staging_id": 10 * staged["staging_id"] + copy} for staged in HISTORY for copy in range(3)]
     compacted = without_repeats(staged_frame(spark, *repeats))

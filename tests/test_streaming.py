@@ -127,7 +127,7 @@ def test_responses_are_staged_once_and_old_ones_replace_nothing(spark, feed, dat
 
 def test_csv_files_flow_from_a_folder_through_staging_into_the_warehouse(spark, feed):
     inbox, staging = feed.folder / "inbox", Staging(spark, feed.folder / "staging")
-    files = dict(a="survey_id,score\nS1,1\nS2,2", b="survey_id,score\nS3,3\nS4,x", c="score,survey_id\n5,S1")
+    files = dict(a="survey_id,score\nid1,1\nid2,2", b="survey_id,score\nid3,3\nid4,x", c="score,survey_id\n5,id1")
     for name, content in files.items():
         (inbox / f"{name}.csv").write_text(content)
         arrivals = stream_folder(spark, str(inbox))
@@ -138,4 +138,4 @@ def test_csv_files_flow_from_a_folder_through_staging_into_the_warehouse(spark,
 
     totals = ingest.delivery_totals(staging, feed.tables.current())
     assert tuples(totals, "accepted", "staged_rows") == [(False, 0), (True, 1), (True, 2)]
-    assert tuples(warehouse.current().read(FEEDBACK_FACT), "external_id", "score") == [("S1", 5), ("S2", 2)]
+    assert tuples(warehouse.current().read(FEEDBACK_FACT), "external_id", "score") == [("id1", 5), ("id2", 2)]

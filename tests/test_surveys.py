@@ -24,11 +24,11 @@ ODD_CONTENTS = [
     "\N{BYTE ORDER MARK}",
     "\n\r\n",
     HEADER,
-    f"\N{BYTE ORDER MARK}\r\n{HEADER}\r\n\r\nS1,Ana,bien,5,{TIME},Ventas,SMS\r\n\r\n",
-    f'{HEADER}\n S2 ,  " Ana "  ,"dijo ""no"",\r\n\nfin\\",4.125,{TIME},\tVentas\t,""',
-    f"{HEADER}\nS3,Ana,corto,1,{TIME}\nS3,Ana,largo,9,{TIME},a,b,surplus,more",
-    f"{HEADER}\nS4,Ana,bien,5,{TIME},a,b\n   \nS5,Ana",
-    "Score,comment,comment,survey_id\n9,first,second,S6\n,,,",
+    f"\N{BYTE ORDER MARK}\r\n{HEADER}\r\n\r\nid1,Ana,bien,5,{TIME},Ventas,SMS\r\n\r\n",
+    f'{HEADER}\n id2 ,  " Ana "  ,"dijo ""no"",\r\n\nfin\\",4.125,{TIME},\tVentas\t,""',
+    f"{HEADER}\nid3,Ana,corto,1,{TIME}\nid3,Ana,largo,9,{TIME},a,b,surplus,more",
+    f"{HEADER}\nid4,Ana,bien,5,{TIME},a,b\n   \nid5,Ana",
+    "Score,comment,comment,survey_id\n9,first,second,id6\n,,,",
     f'comment\n27" wide\nlone\rreturn\n""""\n""\n"{'a,""b' * 10_000}"',
 ]
 
@@ -112,8 +112,8 @@ def test_quoting_rounding_and_defaults_on_worked_examples(spark, tmp_path):
     staged = survey_csv_ingest(spark, write_tables(tmp_path, {SURVEY_FILES: files}))
     assert tuples(staged, "external_id", "author_name", "content", "score", "source_created_at", "area") == [
         ("", "", "", Decimal(0), at("0001-01-01"), ""),
-        ("S2", " Ana ", 'dijo "no",\r\n\nfin\\', Decimal("4.13"), at("2024-04-01T02:30:00"), "\tVentas\t"),
-        ("S6", "", "first", Decimal(0), at("0001-01-01"), ""),
+        ("id2", " Ana ", 'dijo "no",\r\n\nfin\\', Decimal("4.13"), at("2024-04-01T02:30:00"), "\tVentas\t"),
+        ("id6", "", "first", Decimal(0), at("0001-01-01"), ""),
     ]
 
 

@@ -42,9 +42,10 @@ class Commands:
         self.staging = Staging(spark, settings["staging"])
         self.warehouse = TableSet(spark, settings["warehouse"])
 
-    def run(self, at: datetime) -> bool:
+    def run(self, at: datetime, new_only: bool) -> bool:
         """Stage every source, and load the warehouse if all succeeded."""
-        return run_etl(configured_sources(self.spark, self.settings), self.staging, self.warehouse, at).load is not None
+        sources = configured_sources(self.spark, self.settings)
+        return run_etl(sources, self.staging, self.warehouse, at, new_only=new_only).ingestion.is_successful
 
     def load(self, at: datetime, new_only: bool) -> bool:
         """Load what is staged, without extracting."""
@@ -115,7 +116,8 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument("--at", type=datetime.fromisoformat, default=datetime.now(UTC), help="job time")
     for name in ("report", "sql"):
         commands[name].add_argument("--out", help="write all rows to this new Parquet folder instead of showing some")
-    commands["load"].add_argument("--new-only", action="store_true", help="skip rows that earlier such loads took")
+    for name in ("run", "load"):
+        commands[name].add_argument("--new-only", action="store_true", help="skip rows that earlier such loads took")
     commands["follow"].add_argument("checkpoint", help="a shared folder in which the stream records its progress")
     commands["follow"].add_argument("--every", help="such as '1 minute'; without it, stop after catching up")
     commands["backfill"].add_argument("backlog", help="a Parquet table of row_id and the seven survey fields")

@@ -19,7 +19,8 @@ _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 _WALL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _OFFSET = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'corrupt')"""
 
 # No apostrophes, no control characters, and nothing after the first closing brace.
 _FLAT_JSON = r"\A[^}\x27\x00-\x1f]*+\}\z"
@@ -46,13 +47,14 @@ def parse_json(text: str, kind: str) -> Column:
     """Parse a whole JSON text to the SQL type `kind`, as a struct of `is_valid` and `value`.
 
     `value` is null both for the valid text `null` and for invalid text. The text is parsed as the
-    first element of a pair, whose second is reached only if nothing else follows the value.
+    first element of a pair, whose second is reached only if nothing else follows the value. Where
+    Spark salvages part of a broken text, it also marks it as corrupt.
     """
-    pair = f"from_json('[' || {text} || ',null]', 'array<{kind}>', {_STRICT_JSON})"
-    is_valid = "array_size(pair) <=> 2"
-    # Naming the pair in a lambda keeps Spark from parsing the text once for each use of it.
-    judged = f"pair -> struct({is_valid} AS is_valid, IF({is_valid}, pair[0], NULL) AS value)"
-    return F.expr(f"transform(array({pair}), {judged})[0]")
+    wrapped, schema = f"""'{{"pair":[' || {text} || ',null]}}'""", f"pair array<{kind}>, corrupt string"
+    is_valid = "json.corrupt IS NULL AND array_size(json.pair) <=> 2"
+    # Naming the result in a lambda keeps Spark from parsing the text once for each use of it.
+    judge = f"json -> struct({is_valid} AS is_valid, IF({is_valid}, json.pair[0], NULL) AS value)"
+    return F.expr(f"transform(array(from_json({wrapped}, '{schema}', {_STRICT_JSON})), {judge})[0]")
 
 
 def with_json_fields(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

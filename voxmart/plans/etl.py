@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
+from voxmart.plans.incremental import load_new_rows
 from voxmart.plans.ingest import Ingestion, ingest
 from voxmart.plans.load import LoadResult, StepListener, load_warehouse, log_step
 from voxmart.sources.records import Source
@@ -18,7 +19,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run staged, and its load, which is None if a source failed."""
+    """What a run staged, and its load, which is None if nothing was published."""
 
     ingestion: Ingestion
     load: LoadResult | None
@@ -30,16 +31,23 @@ def run_etl(
     warehouse: TableSet,
     run_at: datetime,
     on_step: StepListener = log_step,
+    new_only: bool = False,
 ) -> RunResult:
     """Perform one run with `run_at` as its clock.
 
     Batches of good sources stay staged when another fails, and the next complete run loads them.
     A run that was stopped is simply started again: it stages its records a second time, and the
     load keeps one version of each.
+
+    Args:
+        new_only: Load only what earlier such runs have not, instead of the whole history. The
+            tables come out the same, except that rows which are not staged again keep their audit times.
     """
     ingestion = ingest(sources, staging, run_at)
     on_step("staging")
     if not ingestion.is_successful:
         log.warning("the run at %s had failed sources, so the warehouse was not loaded", run_at)
         return RunResult(ingestion, None)
+    if new_only:
+        return RunResult(ingestion, load_new_rows(staging.read(), warehouse, run_at + datetime.resolution, run_at))
     return RunResult(ingestion, load_warehouse(staging.read(), warehouse, run_at, on_step))

@@ -3,42 +3,74 @@
 from __future__ import annotations
 
 import time
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.functions.dates import as_utc, utc_date
 from voxmart.plans.load import LoadResult, apply_staged
-from voxmart.storage.snapshots import TableSet
+from voxmart.storage.snapshots import Draft, Snapshot, TableSet
 
-_MARK = "staging_loaded"
+_PROGRESS_KEY = "staging_loaded"
 
 
-def load_new_rows(staged: DataFrame, warehouse: TableSet, until: datetime) -> LoadResult | None:
-    """Load the rows extracted before `until`, the load's time, that no earlier call has loaded.
+@dataclass(frozen=True)
+class _Mark:
+    """How far staging is loaded: up to an extraction time, and up to a staging id in each source.
 
-    How far staging is loaded is published with the tables, as a time and a staging id. The id
-    catches batches that are appended later under an earlier time, which holds as long as no append
-    is under way during the load. Returns None, and publishes nothing, if there are no new rows.
+    The ids catch batches that are appended later under an earlier time. Sources are staged side by
+    side and finish in any order, so each has an id of its own.
+    """
+
+    until: datetime
+    staging_ids: dict[str, int]
+
+    @classmethod
+    def of(cls, published: Snapshot) -> _Mark | None:
+        entry = published.progress.get(_PROGRESS_KEY)
+        return cls(datetime.fromisoformat(entry["until"]), entry["staging_ids"]) if entry else None
+
+    def record_in(self, draft: Draft) -> None:
+        draft.progress[_PROGRESS_KEY] = {"until": self.until.isoformat(), "staging_ids": self.staging_ids}
+
+    def is_passed_by_row(self) -> Column:
+        """A condition that Parquet statistics can decide, so loaded files are skipped unread."""
+        source = F.col("source_name")
+        is_new = (F.col("extracted_at") >= self.until) | ~source.isin(*self.staging_ids)
+        for name, highest_id in self.staging_ids.items():
+            is_new |= (source == name) & (F.col("staging_id") > highest_id)
+        return is_new
+
+
+def load_new_rows(
+    staged: DataFrame, warehouse: TableSet, until: datetime, loaded_at: datetime | None = None
+) -> LoadResult | None:
+    """Load the rows extracted before `until` that no earlier call has loaded.
+
+    How far staging is loaded is published together with the tables. Returns None, and publishes
+    nothing, if there are no new rows.
+
+    Args:
+        loaded_at: The load's time, if it is not `until`.
     """
     started, until = time.monotonic(), as_utc(until)
-    mark = warehouse.current().progress.get(_MARK)
-    is_new = F.lit(True)
+    mark = _Mark.of(warehouse.current())
+    if mark and until < mark.until:
+        return None
+    new_rows = staged.where(F.col("extracted_at") < until)
     if mark:
-        loaded_until = datetime.fromisoformat(mark["until"])
-        if until < loaded_until:
-            return None
-        is_new = (F.col("extracted_at") >= loaded_until) | (F.col("staging_id") > mark["staging_id"])
-    new_rows = staged.where(is_new & (F.col("extracted_at") < until))
-
-    highest_id = new_rows.agg(F.max("staging_id")).first()[0]
-    if highest_id is None:
+        new_rows = new_rows.where(mark.is_passed_by_row())
+
+    new_ids = dict(new_rows.groupBy("source_name").max("staging_id").collect())
+    if not new_ids:
         return None
+    loaded_ids = mark.staging_ids if mark else {}
+    highest_ids = loaded_ids | {name: max(new_id, loaded_ids.get(name, new_id)) for name, new_id in new_ids.items()}
     with warehouse.draft(incremental=True) as draft:
-        apply_staged(draft, new_rows, until)
-        highest_id = max(highest_id, mark["staging_id"]) if mark else highest_id
-        draft.progress[_MARK] = {"until": until.isoformat(), "staging_id": highest_id}
+        apply_staged(draft, new_rows, loaded_at or until)
+        _Mark(until, highest_ids).record_in(draft)
     return LoadResult.of(draft, started)
 
 

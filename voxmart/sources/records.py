@@ -92,10 +92,9 @@ def to_records(rows: DataFrame, mapping: SourceMapping, run_at: datetime | None
         run_at: The extraction time. If omitted, each row has its own in the column `run_at`.
     """
     extracted_at = f"TIMESTAMP '{as_utc(run_at).isoformat()}'" if run_at else "run_at"
-    entries = ", ".join(f"{_text_literal(key)}, string({sql})" for key, sql in mapping.metadata.items())
-    mapped = rows.selectExpr(
-        f"{_text_literal(mapping.type)} AS source_type",
-        f"{_text_literal(mapping.name)} AS source_name",
+    entries = [part for key, sql in mapping.metadata.items() for part in (F.lit(key), F.expr(f"string({sql})"))]
+    metadata = F.to_json(F.create_map(*entries)) if entries else F.lit("{}")
+    mapped = rows.withColumn("_metadata_json", metadata).selectExpr(
         f"string({mapping.external_id}) AS external_id",
         f"string({mapping.author_name}) AS author_name",
         f"string({mapping.content}) AS content",
@@ -103,7 +102,7 @@ def to_records(rows: DataFrame, mapping: SourceMapping, run_at: datetime | None
         f"try_cast({mapping.score} AS {SCORE}) AS score",
         f"({mapping.created_at or extracted_at}) AS source_created_at",
         f"{extracted_at} AS extracted_at",
-        f"to_json(CAST(map({entries}) AS map<string, string>)) AS metadata",
+        "_metadata_json AS metadata",
         f"bigint({mapping.delivery_id}) AS delivery_id",
         f"bigint({mapping.record_no}) AS record_no",
         f"string({mapping.fault}) AS fault",
@@ -111,8 +110,14 @@ def to_records(rows: DataFrame, mapping: SourceMapping, run_at: datetime | None
     fault = f"""CASE WHEN fault IS NOT NULL OR NOT {IS_RECORD} THEN fault
                      WHEN score IS NULL AND given_score IS NOT NULL THEN 'score is not a {SCORE}'
                      ELSE {first_null(REQUIRED_FIELDS)} || ' is missing or unreadable' END"""
-    timed = mapped.withColumn("source_created_at", to_instant(mapped, "source_created_at"))
-    return timed.selectExpr("* EXCEPT (given_score, fault)", f"{fault} AS fault")
+    named = mapped.withColumns(
+        {
+            "source_type": F.lit(str(mapping.type)),
+            "source_name": F.lit(mapping.name),
+            "source_created_at": to_instant(mapped, "source_created_at"),
+        }
+    )
+    return named.selectExpr("* EXCEPT (given_score, fault)", f"{fault} AS fault")
 
 
 def to_instant(rows: DataFrame, column: str) -> Column:
@@ -123,8 +128,3 @@ def to_instant(rows: DataFrame, column: str) -> Column:
     if kind in ("date", "timestamp_ntz"):
         return F.expr(f"try_cast(string(CAST({column} AS timestamp_ntz)) || 'Z' AS timestamp)")
     return F.expr(f"try_cast({column} AS timestamp)")
-
-
-def _text_literal(text: str) -> str:
-    escaped = str(text).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
