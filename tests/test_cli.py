@@ -15,6 +15,7 @@ from voxmart.reports.star import described_facts
 from voxmart.schema import FEEDBACK_FACT, STAGED_FEEDBACK, SURVEY_ROWS
 from voxmart.settings import configured_sources
 from voxmart.storage.snapshots import TableSet
+from voxmart.storage.staging import Staging
 from voxmart.storage.tables import TableFolder
 
 PROJECT = Path(__file__).parents[1]
@@ -95,6 +96,14 @@ def test_follow_catches_up_once(voxmart, warehouse, tmp_path):
     assert tuples(warehouse.current().read(FEEDBACK_FACT), "content") == [("text 2",)]
 
 
+def test_compact_writes_a_new_staging_table_and_leaves_the_old_one(spark, voxmart, tmp_path):
+    history = [staged_row(number, content=text) for number, text in enumerate(["a", "a", "b", "b", "a"])]
+    voxmart("migrate", write_tables(tmp_path / "export", {STAGED_FEEDBACK: history}))
+    assert voxmart("compact", tmp_path / "smaller") == 0
+    assert tuples(Staging(spark, tmp_path / "smaller").read(), "staging_id") == [(1,), (3,), (4,)]
+    assert Staging(spark, tmp_path / "staging").read().count() == len(history)
+
+
 def test_backfill_loads_good_rows_and_quarantines_the_others(spark, voxmart, warehouse, tmp_path):
     rows = [(1, "ENC-1", "Ana", "bien", "5", "2024-03-01T10:00:00"), (2, "ENC-2", "Kai", "mal", "uno", "ayer")]
     write_tables(tmp_path, {SURVEY_ROWS: rows})

@@ -125,6 +125,15 @@ def test_old_facts_without_keys_pass_the_load_but_show_in_the_audit(spark, tmp_p
     assert (71, "text 2") in tuples(audit.sample, "feedback_key", "feedback")
 
 
+def test_sample_looks_past_any_number_of_early_orphans(spark, tmp_path):
+    orphans = [(key, "retired", str(key), *OLD_FACT[3:], 20240229) for key in range(2_000)]
+    warehouse = adopted(spark, tmp_path, {FEEDBACK_FACT: orphans})
+    load_warehouse(staged_frame(spark, *HISTORY), warehouse, LOAD_1)
+
+    sample = tuples(Audit(warehouse.current()).sample, "sample_rank", "feedback")
+    assert (sample[0], sample[-1]) == ((1, "text 4"), (5, "text 5"))
+
+
 def test_incremental_loads_resume_and_catch_late_batches(spark, tmp_path):
     def reopened():
         return TableSet(spark, tmp_path, small_part_rows=0)

@@ -4,14 +4,14 @@ import re
 
 import pytest
 
-from tests.support import without_broadcasts
+from tests.support import settings, tuples, without_broadcasts
 from voxmart.history import queries as history
 from voxmart.operators.upsert import upsert
 from voxmart.plans import queries as plans
 from voxmart.plans.load import resolve_facts
 from voxmart.quality import queries as quality
 from voxmart.reports import queries as reports
-from voxmart.schema import FEEDBACK_FACT, STAGED_FEEDBACK
+from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, STAGED_FEEDBACK
 from voxmart.sources import queries as sources
 from voxmart.sources.archive import archived_sources, run_times
 from voxmart.storage.tables import TableFolder
@@ -97,6 +97,22 @@ def test_merging_facts_reuses_the_shuffle_that_picks_the_latest_rows(data, plan_
     assert shuffles(plan_of(upsert(data.read(FEEDBACK_FACT), incoming, FEEDBACK_FACT.key))) == 2
 
 
+def test_text_skips_the_lookups_in_large_dimensions(spark, data, plan_of):
+    with without_broadcasts(spark):
+        plan = plan_of(resolve_facts(data.read(STAGED_FEEDBACK), data))
+    lookups = plan[plan.index("SortMergeJoin [product_name") :]
+    assert "SortMergeJoin [author_name" in lookups and "content#" not in lookups
+
+
+def test_orphans_are_found_without_a_shuffle_even_if_dimensions_are_large(spark, data, plan_of):
+    expected = tuples(quality.orphan_facts(spark, data.folder))
+    smaller_than_dimensions = min(map(data.size, DIMENSIONS.values())) - 1
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(smaller_than_dimensions)}):
+        orphans = quality.orphan_facts(spark, data.folder)
+        assert shuffles(plan_of(orphans)) == 0
+        assert tuples(orphans) == expected != []
+
+
 def test_a_source_is_shuffled_once_and_reads_only_its_own_run(data, plan_of):
     surveys, reviews, comments = (plan_of(source.records(run_times(data)[0])) for source in archived_sources(data))
     assert [shuffles(plan) for plan in (surveys, reviews, comments)] == [1, 1, 1]

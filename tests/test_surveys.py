@@ -13,6 +13,7 @@ from voxmart.plans.queries import survey_csv_ingest
 from voxmart.schema import SURVEY_FIELDS, SURVEY_FILES
 from voxmart.sources.folders import scan_folder
 from voxmart.sources.queries import survey_csv_scan, survey_file_validation
+from voxmart.sources.surveys import typed_surveys
 from voxmart.streaming.queries import stream_survey_ingest
 
 HEADER = ",".join(SURVEY_FIELDS)
@@ -117,6 +118,16 @@ def test_quoting_rounding_and_defaults_on_worked_examples(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("time_format", "text"), [("dd/MM/yyyy HH:mm", "29/09/2024 02:30"), ("dd/MM/yyyy HH:mm X", "28/09/2024 22:30 -04")]
+)
+def test_another_time_format_is_accepted_besides_the_usual_one(spark, time_format, text):
+    times = [text, "2024-09-29T02:30:00", "31/02/2024 02:30", "ayer", f"{text} y pico"]
+    fields = spark.createDataFrame([(n, "1", time) for n, time in enumerate(times)], ["n", "score", "created_at"])
+    typed = [time for _, time in tuples(typed_surveys(fields, time_format), "n", "typed_time")]
+    assert typed == [at("2024-09-29T02:30:00")] * 2 + [None] * 3
+
+
 @pytest.mark.parametrize("large_file_bytes", [10**9, 2_000], ids=["whole", "in blocks"])
 def test_folder_is_read_in_name_order_with_each_files_own_header(spark, tmp_path, large_file_bytes):
     pick = random.Random(4).choice

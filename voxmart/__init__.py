@@ -1,3 +1,17 @@
-"""A star-schema warehouse for customer feedback, built from Spark jobs."""
+"""A star-schema warehouse for customer feedback, built from Spark jobs.
+
+`sources` reads feedback, `plans` stages and loads it, and `streaming` does so continuously.
+`quality`, `reports`, `history` and `models` examine the result. Beneath them, `functions` holds the
+column rules, `operators` the general DataFrame steps, and `storage` and `runtime` all file access.
+"""
+
+from voxmart.plans.etl import run_etl
+from voxmart.plans.ingest import ingest
+from voxmart.plans.load import load_warehouse
+from voxmart.sources.records import Source, SourceMapping, SourceType
+from voxmart.storage.snapshots import TableSet
+from voxmart.storage.staging import Staging
 
 __version__ = "0.1.0"
+
+__all__ = ["Source", "SourceMapping", "SourceType", "Staging", "TableSet", "ingest", "load_warehouse", "run_etl"]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxmart import catalog
 from voxmart.errors import ConcurrentWrite, ConstraintViolation
+from voxmart.history.versions import without_repeats
 from voxmart.plans.backfill import backfill_surveys
 from voxmart.plans.etl import run_etl
 from voxmart.plans.incremental import load_new_rows
@@ -20,7 +21,7 @@ from voxmart.plans.load import load_warehouse
 from voxmart.plans.migration import take_over
 from voxmart.quality.audit import Audit
 from voxmart.reports.star import SAMPLE_ROWS
-from voxmart.runtime.scratch import release_saved
+from voxmart.runtime.scratch import release_saved, save
 from voxmart.runtime.session import RECOMMENDED_SETTINGS
 from voxmart.schema import SURVEY_ROWS
 from voxmart.settings import configured_sources
@@ -68,6 +69,11 @@ class Commands:
         """Start from the Parquet export of an existing installation."""
         return bool(take_over(TableFolder(self.spark, export), self.staging, self.warehouse))
 
+    def compact(self, target: str) -> bool:
+        """Copy staging without mere repeats; the copy loads to the same warehouse."""
+        Staging(self.spark, target).create_from(save(without_repeats(self.staging.read())).rows)
+        return True
+
     def audit(self) -> bool:
         """Show table sizes, orphan facts, repeated records and a sample."""
         audit = Audit(self.warehouse.current())
@@ -107,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voxmart", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True)
     commands = {}
-    for name in ("run", "load", "follow", "backfill", "migrate", "audit", "report", "sql", "unused"):
+    for name in ("run", "load", "follow", "backfill", "migrate", "compact", "audit", "report", "sql", "unused"):
         purpose = getattr(Commands, name).__doc__
         commands[name] = subparsers.add_parser(name, help=purpose, description=purpose)
         commands[name].add_argument("settings", type=Path, help="a TOML file with the locations and sources")
@@ -123,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     commands["backfill"].add_argument("backlog", help="a Parquet table of row_id and the seven survey fields")
     commands["backfill"].add_argument("quarantine", help="where to keep the unreadable rows")
     commands["migrate"].add_argument("export", help="a folder with <table>.parquet for each exported table")
+    commands["compact"].add_argument("target", help="where to create the smaller staging table")
     commands["report"].add_argument("name", choices=catalog.REPORT_NAMES, metavar="name", help="one of %(choices)s")
     commands["sql"].add_argument("query", help="the SQL text")
     commands["unused"].add_argument("--keep", type=int, default=2, help="how many loads stay readable (2)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,11 @@ def from_micros(micros: int) -> datetime:
     return _EPOCH + timedelta(microseconds=micros)
 
 
+def elapsed_ms(started: float) -> int:
+    """Milliseconds since a reading of `time.monotonic`."""
+    return int(1000 * (time.monotonic() - started))
+
+
 def calendar_rows(dates: DataFrame) -> DataFrame:
     """Expand the column `full_date` to the ten columns of the date dimension."""
     # Names depend only on the month and the weekday, so they are formatted from dates in 2001,

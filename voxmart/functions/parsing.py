@@ -7,6 +7,7 @@ column name or a SQL expression.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -43,6 +44,14 @@ def parse_instant(text: str) -> Column:
         WHEN {text} RLIKE r'{_WALL_TIME}\z' THEN try_cast({text} || 'Z' AS timestamp) END""")
 
 
+def parse_formatted_instant(text: str, pattern: str) -> Column:
+    """A time written in a Spark datetime pattern, in UTC unless the pattern has a zone or offset."""
+    has_zone = re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern))
+    if has_zone:
+        return F.try_to_timestamp(F.expr(text), F.lit(pattern))
+    return F.try_to_timestamp(F.expr(f"{text} || ' Z'"), F.lit(f"{pattern} X"))
+
+
 def parse_json(text: str, kind: str) -> Column:
     """Parse a whole JSON text to the SQL type `kind`, as a struct of `is_valid` and `value`.
 

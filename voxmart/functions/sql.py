@@ -6,10 +6,12 @@ for scale, and the tests compare each query with its statement.
 
 
 def metadata_value(key: str) -> str:
+    """The text under a metadata key, or null."""
     return f"CASE WHEN json_valid(metadata) THEN json_extract_string(metadata, '$.{key}') END"
 
 
 def filled_metadata_value(key: str) -> str:
+    """The trimmed text under a metadata key, or null if that is blank."""
     return f"nullif(trim({metadata_value(key)}, ' '), '')"
 
 

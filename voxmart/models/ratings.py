@@ -16,7 +16,7 @@ from voxmart.functions.scores import ON_SCALE, ratio
 from voxmart.operators.skew import hot_keys, salted_join
 from voxmart.reports.star import facts_with
 from voxmart.runtime.scratch import Saved, save
-from voxmart.runtime.session import broadcast_limit
+from voxmart.runtime.session import fits_broadcast
 from voxmart.schema import DIM_PRODUCT
 from voxmart.storage.tables import Tables
 
@@ -65,7 +65,7 @@ def _product_effects(pairs: Saved, mean: float, iterations: int, shrinkage: floa
 
 def _offset_join(pairs: Saved, key: str) -> Callable[[DataFrame], DataFrame]:
     """Choose once how every iteration attaches an offset per `key`; there is at most one per pair."""
-    if pairs.count * _BYTES_PER_OFFSET <= broadcast_limit(pairs.rows.sparkSession):
+    if fits_broadcast(pairs.rows.sparkSession, pairs.count * _BYTES_PER_OFFSET):
         return lambda offsets: pairs.rows.join(F.broadcast(offsets), key)
     hot = hot_keys(pairs.rows, key)
     return lambda offsets: salted_join(pairs.rows, offsets, key, "inner", hot, ["author_key", "product_key"])

@@ -1,10 +1,7 @@
 """Compare each row with its neighbours in an ordered group, however large the group is.
 
-A plain window sends a whole group to one task. Here a small sample of rows serves as cut points:
-a group that draws several is large, and is cut there into slices that are sorted separately. The
-cut row is copied to the head of the next slice, so every row still sees its predecessor, and
-totals are carried across slices by a table with one row per slice. Results are exact; the sample
-only decides where the work is divided.
+Each function gives exactly what a window over the whole group would. It works on `slices` instead,
+and carries totals from one slice to the next in a small table with a row per slice.
 
 `order` is a list of SQL expressions that are never null and together unique within a group.
 """
@@ -12,70 +9,11 @@ only decides where the work is divided.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxmart.runtime.session import shuffle_width
-
-MIN_SLICE_ROWS = 2_000
-
-_CUTS_PER_PARTITION = 32
-_MAX_CUTS = 200_000
-_CUTS_OF_A_LARGE_GROUP = 3
-
-
-@dataclass(frozen=True)
-class _Slices:
-    """Rows with `_place` and `_slice`; `_copy` marks repeated cut rows and `_cut` cut groups."""
-
-    rows: DataFrame
-    any_cut: bool
-    window: str
-
-
-def _slice_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str], min_slice_rows: int) -> _Slices:
-    placed = rows.selectExpr("*", f"struct({', '.join(order)}) AS _place")
-    # With `_cut` in the window's key, a filter on it is applied before the shuffle.
-    window = f"PARTITION BY {', '.join(reversed(key))}, _slice, _cut ORDER BY _place"
-
-    cuts = _cut_points(placed, key, min_slice_rows)
-    found = cuts.toArrow()
-    if not found.num_rows:
-        return _Slices(placed.selectExpr("*", "0 AS _slice", "false AS _copy", "false AS _cut"), False, window)
-
-    with_cuts = placed.join(F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema)), list(key), "left")
-    sliced = (
-        _count_earlier_cuts(with_cuts, most_cuts=pc.max(pc.list_value_length(found["_cuts"])).as_py())
-        .selectExpr("*", "explode(IF(get(_cuts, _slice) = _place, array(false, true), array(false))) AS _copy")
-        .selectExpr(*placed.columns, "_slice + int(_copy) AS _slice", "_copy", "_cuts IS NOT NULL AS _cut")
-    )
-    return _Slices(sliced, True, window)
-
-
-def _cut_points(placed: DataFrame, key: Sequence[str], min_slice_rows: int) -> DataFrame:
-    """Each large group's sorted `_cuts`. Their number follows the cluster's width, not the data's size."""
-    wanted = min(_CUTS_PER_PARTITION * shuffle_width(placed.sparkSession), _MAX_CUTS // 2)
-    slice_rows = max(min_slice_rows, placed.count() // wanted + 1)
-    return (
-        placed.where(f"pmod(xxhash64({', '.join(key)}, _place), {slice_rows}) = 0")
-        .select(*key, "_place")
-        .limit(_MAX_CUTS)
-        .groupBy(*key)
-        .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
-        .where(f"size(_cuts) >= {_CUTS_OF_A_LARGE_GROUP}")
-    )
-
-
-def _count_earlier_cuts(rows: DataFrame, most_cuts: int) -> DataFrame:
-    """Add `_slice`, the number of `_cuts` before a row's `_place`, by binary search."""
-    rows = rows.withColumn("_slice", F.lit(0))
-    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
-        is_past_cut = f"get(_cuts, _slice + {step - 1}) < _place"
-        rows = rows.withColumn("_slice", F.expr(f"IF({is_past_cut}, _slice + {step}, _slice)"))
-    return rows
+from voxmart.operators.slices import MIN_SLICE_ROWS, slice_groups
 
 
 def mark_changes(
@@ -89,10 +27,9 @@ def mark_changes(
 
     Two nulls count as equal.
     """
-    slices = _slice_groups(rows, key, order, min_slice_rows)
-    values = f"struct({', '.join(compared)})"
+    slices = slice_groups(rows, key, order, min_slice_rows)
     return (
-        slices.rows.selectExpr("*", f"lag({values}) OVER ({slices.window}) != {values} AS changed")
+        slices.rows.selectExpr("*", f"{_differs_from_previous(compared, slices.window)} AS changed")
         .where("NOT _copy")
         .select(*rows.columns, "changed")
     )
@@ -102,7 +39,7 @@ def number_within(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], column: str, min_slice_rows: int = MIN_SLICE_ROWS
 ) -> DataFrame:
     """Add `column`, which numbers each group's rows from 1."""
-    slices = _slice_groups(rows, key, order, min_slice_rows)
+    slices = slice_groups(rows, key, order, min_slice_rows)
     own = slices.rows.where("NOT _copy")
     numbered = own.selectExpr("*", f"bigint(row_number() OVER ({slices.window})) AS {column}")
     if slices.any_cut:
@@ -128,20 +65,21 @@ def collapse_runs(
     Adds `run_no`, from 1 within the group, and `run_length`. Each column in `next_of` is also
     returned from the first row of the following run, as `next_<column>`.
     """
-    slices = _slice_groups(rows, key, order, min_slice_rows)
-    window, values = slices.window, f"struct({', '.join(compared)})"
+    slices = slice_groups(rows, key, order, min_slice_rows)
+    window = slices.window
     whole_slice = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     # `_left` counts the rows from here to the end, so a run's length is the drop to the next run.
     marked = slices.rows.selectExpr(
         "*",
-        f"NOT lag({values}) OVER ({window}) <=> {values} AS _starts",
+        f"coalesce({_differs_from_previous(compared, window)}, true) AS _starts",
         f"count(1) OVER ({whole_slice}) - row_number() OVER ({window}) + 1 AS _left",
     ).where("NOT _copy")
     start = f"struct({', '.join(['_left', *next_of])})"
-    runs = marked.where("_starts").selectExpr(
-        "*", f"bigint(row_number() OVER ({window})) AS run_no", f"lead({start}) OVER ({window}) AS _next"
+    runs = (
+        marked.where("_starts")
+        .selectExpr("*", f"bigint(row_number() OVER ({window})) AS run_no", f"lead({start}) OVER ({window}) AS _next")
+        .selectExpr("*", "_left - coalesce(_next._left, 0) AS run_length")
     )
-    runs = runs.selectExpr("*", "_left - coalesce(_next._left, 0) AS run_length")
     if slices.any_cut:
         runs = runs.join(F.broadcast(_run_carries(marked, key, start)), [*key, "_slice"], "left").withColumns(
             {
@@ -153,8 +91,19 @@ def collapse_runs(
     return runs.selectExpr(*rows.columns, "run_no", "run_length", *(f"_next.{c} AS next_{c}" for c in next_of))
 
 
+def _differs_from_previous(compared: Sequence[str], window: str) -> str:
+    """SQL for whether a row differs from the one before it, or null if there is none."""
+    # Lagging a struct of the columns would send a second copy of them through the shuffle.
+    is_same = " AND ".join(f"lag({column}) OVER ({window}) <=> {column}" for column in compared)
+    return f"IF(lag(_slice) OVER ({window}) IS NULL, NULL, NOT ({is_same}))"
+
+
 def _run_carries(marked: DataFrame, key: Sequence[str], start: str) -> DataFrame:
-    """For each slice of a cut group: the runs before it, and how its last run goes on after it."""
+    """What each slice of a cut group needs to know of the others.
+
+    `_runs_before` counts the runs that start in earlier slices. The slice's last run goes on for
+    `_overhang` rows in later ones, up to the row `_later_start`.
+    """
     group = f"PARTITION BY {', '.join(key)}"
     earlier = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     later = f"{group} ORDER BY _slice DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -8,7 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmart.runtime.session import broadcast_limit, shuffle_width
+from voxmart.runtime.scratch import save
+from voxmart.runtime.session import fits_broadcast, shuffle_width
 
 # A join key is spread over many tasks once it holds this share of the rows.
 HOT_SHARE = 0.002
@@ -88,6 +89,33 @@ def lookup(
         how: `inner`, `left`, `left_semi` or `left_anti`.
         skew_of: Where to look for hot keys, if `rows` is costly to compute twice.
     """
-    if table_size <= broadcast_limit(rows.sparkSession):
+    if fits_broadcast(rows.sparkSession, table_size):
         return rows.join(F.broadcast(table), key, how)
     return salted_join(rows, table, key, how, hot_keys(rows if skew_of is None else skew_of, key), spread_by)
+
+
+def flag_unknown(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    flag: str,
+    *,
+    table_size: int,
+    spread_by: Sequence[str],
+    keys_of: DataFrame,
+) -> DataFrame:
+    """Add `flag`: whether a row's key is null or absent from `table`.
+
+    If the table is too large to broadcast, the distinct keys in `keys_of` are checked first. The
+    unknown ones are usually few and take the table's place, so the rows still need no shuffle.
+    """
+    known = table.selectExpr(key, "true AS _listed")
+    if fits_broadcast(rows.sparkSession, table_size):
+        listed, is_unknown = rows.join(F.broadcast(known), key, "left"), "_listed IS NULL"
+    else:
+        # An anti join would be moved ahead of the distinct, and shuffle every row after all.
+        unknown = save(keys_of.select(key).distinct().join(known, key, "left").where("_listed IS NULL").select(key))
+        marked = unknown.rows.selectExpr(key, "true AS _listed")
+        listed = lookup(rows, marked, key, table_size=unknown.size, spread_by=spread_by, how="left", skew_of=keys_of)
+        is_unknown = f"{key} IS NULL OR _listed IS NOT NULL"
+    return listed.selectExpr("* EXCEPT (_listed)", f"{is_unknown} AS {flag}")

@@ -16,13 +16,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmart.functions.dates import as_utc
+from voxmart.functions.dates import as_utc, elapsed_ms
 from voxmart.functions.members import with_members
 from voxmart.operators.constraints import enforce_keys
 from voxmart.operators.latest import latest
 from voxmart.operators.skew import lookup
 from voxmart.plans.dimensions import staged_mentions, upsert_dimension
-from voxmart.runtime.session import run_together
+from voxmart.runtime.session import fits_broadcast, run_together
 from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, MEMBER_NAMES, RECORD_KEY, STAR, VERSION_ORDER
 from voxmart.storage.snapshots import Draft, Snapshot, TableSet
 from voxmart.storage.tables import Tables
@@ -37,6 +37,7 @@ NOT_OLDER = "old.staging_id IS NULL OR (new.extracted_at, new.staging_id) >= (ol
 
 
 def log_step(step: str) -> None:
+    """The default `StepListener`."""
     log.info("finished step: %s", step)
 
 
@@ -50,16 +51,21 @@ class LoadResult:
     @classmethod
     def of(cls, published: Snapshot, started: float) -> LoadResult:
         counts = {table.name: published.state(table).rows for table in STAR}
-        return cls(counts, int(1000 * (time.monotonic() - started)))
+        return cls(counts, elapsed_ms(started))
 
 
 def resolve_facts(staged: DataFrame, dimensions: Tables) -> DataFrame:
     """Each record's latest row with its four dimension keys; rows that lack one are left out."""
-    rows = with_members(latest(staged)).withColumnRenamed("event_date", "full_date")
+    newest = latest(staged)
+    rows = with_members(newest).withColumnRenamed("event_date", "full_date")
+    sizes = {key: dimensions.size(dimension) for key, dimension in DIMENSIONS.items()}
     for key, dimension in DIMENSIONS.items():
-        name, size = MEMBER_NAMES[key], dimensions.size(dimension)
+        name = MEMBER_NAMES[key]
         keys, mentions = dimensions.read(dimension).select(name, key), staged_mentions(staged, dimension)
-        rows = lookup(rows, keys, name, table_size=size, spread_by=["staging_id"], skew_of=mentions)
+        rows = lookup(rows, keys, name, table_size=sizes[key], spread_by=["staging_id"], skew_of=mentions)
+    if sum(not fits_broadcast(staged.sparkSession, size) for size in sizes.values()) > 1:
+        # Text is most of a row, so it skips the shuffled lookups and is joined back afterwards.
+        rows = newest.select(*RECORD_KEY, "content").join(rows.drop("content"), list(RECORD_KEY))
     return rows.selectExpr(*RECORD_KEY, "content", "score", "full_date AS event_date", *DIMENSIONS, *VERSION_ORDER)
 
 

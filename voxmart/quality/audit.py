@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from voxmart.operators.constraints import repeated_keys
-from voxmart.reports.star import earliest_facts, facts_with
+from voxmart.operators.skew import flag_unknown
+from voxmart.reports.star import earliest_facts
 from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, MEMBER_NAMES, RECORD_KEY, STAR
 from voxmart.storage.tables import Tables
 
@@ -25,8 +26,11 @@ def table_sizes(tables: Tables) -> DataFrame:
 
 
 def _facts_with_missing_flags(tables: Tables) -> DataFrame:
-    found = facts_with(tables, RECORD_KEY, "left", **{key: [f"true AS found_{key}"] for key in DIMENSIONS})
-    return found.selectExpr("*", *(f"found_{key} IS NULL AS {flag}" for key, flag in _MISSING.items()))
+    flagged = facts = tables.read(FEEDBACK_FACT)
+    for key, flag in _MISSING.items():
+        members, size = tables.read(DIMENSIONS[key]), tables.size(DIMENSIONS[key])
+        flagged = flag_unknown(flagged, members, key, flag, table_size=size, spread_by=["feedback_key"], keys_of=facts)
+    return flagged
 
 
 def orphans(tables: Tables) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmart.functions.scores import mean_score, ratio, score_sum
+from voxmart.functions.scores import mean_score, ratio
 from voxmart.reports.star import facts_with
-from voxmart.schema import SCORE
+from voxmart.schema import DIM_PRODUCT, FEEDBACK_FACT, SCORE
 from voxmart.storage.tables import Tables
 
 
@@ -39,15 +41,13 @@ def quarterly_ranking(tables: Tables, places: int = 10, min_scores: int = 3) ->
     Ties go to the product with more scores, then by name. Spark applies the limit of `places`
     before the shuffle too, so no task receives all products of a quarter.
     """
+    quarter = ("year_number", "quarter_number")
     rank = """row_number() OVER (
         PARTITION BY year_number, quarter_number, side ORDER BY merit DESC, scored_count DESC, product_name)"""
     return (
-        facts_with(tables, ["score"], date_key=["year_number", "quarter_number"], product_key=["product_name"])
-        .where("score IS NOT NULL")
-        .groupBy("year_number", "quarter_number", "product_name")
-        .agg(F.expr("count(1) AS scored_count"), score_sum().alias("total"))
+        _product_totals(tables, facts_with(tables, ["product_key", "score"], date_key=quarter), quarter)
         .where(f"scored_count >= {min_scores}")
-        .selectExpr("*", f"CAST(total / scored_count AS {SCORE}) AS mean_score")
+        .selectExpr("*", f"CAST(hundredths * 0.01 / scored_count AS {SCORE}) AS mean_score")
         .selectExpr("*", "stack(2, 'best', mean_score, 'worst', -mean_score) AS (side, merit)")
         .selectExpr("*", f"{rank} AS place")
         .select("year_number", "quarter_number", "side", "place", "product_name", "scored_count", "mean_score")
@@ -66,10 +66,8 @@ def score_trend(tables: Tables, days: int = 28) -> DataFrame:
                                        RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING)"""
 
     return (
-        facts_with(tables, ["score", "event_date"], product_key=["product_name"])
-        .where("score IS NOT NULL")
-        .groupBy("product_name", "event_date")
-        .agg(F.expr("count(1) AS day_count"), F.expr("sum(bigint(score * 100)) AS hundredths"))
+        _product_totals(tables, tables.read(FEEDBACK_FACT), ["event_date"])
+        .withColumnRenamed("scored_count", "day_count")
         .selectExpr(
             "*",
             f"{over('day_count', days - 1, 0)} AS recent_count",
@@ -91,3 +89,18 @@ def score_trend(tables: Tables, days: int = 28) -> DataFrame:
             ).alias("is_falling"),
         )
     )
+
+
+def _product_totals(tables: Tables, facts: DataFrame, period: Sequence[str]) -> DataFrame:
+    """Per known product and period, the `scored_count` and the scores' total in `hundredths`.
+
+    Facts are summed by key before names are joined, so even the most rated product adds few rows.
+    """
+    return (
+        facts.where("score IS NOT NULL")
+        .groupBy("product_key", *period)
+        .agg(F.expr("count(1) AS scored_count"), F.expr("sum(bigint(score * 100)) AS hundredths"))
+        .join(tables.read(DIM_PRODUCT), "product_key")
+        .groupBy("product_name", *period)
+        .agg(F.expr("sum(scored_count) AS scored_count"), F.expr("sum(hundredths) AS hundredths"))
+    )

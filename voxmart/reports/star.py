@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from voxmart.operators.skew import lookup
 from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, RECORD_KEY
@@ -14,6 +15,17 @@ from voxmart.storage.tables import Tables
 SAMPLE_ROWS = 25
 EXCERPT_LENGTH = 80
 
+_SHOWN_MEMBERS = dict(
+    date_key=["full_date"],
+    source_key=["source_name", "source_type"],
+    author_key=["author_name"],
+    product_key=["product_name"],
+)
+_SHOWN_VALUES = ("score", f"left(content, {EXCERPT_LENGTH}) AS feedback")
+_FLAT_COLUMNS = ("feedback_key", *chain(*_SHOWN_MEMBERS.values()), "score", "feedback")
+
+_CANDIDATES_PER_SAMPLE_ROW = 40
+
 
 def facts_with(tables: Tables, columns: Sequence[str], how: str = "inner", **wanted: Sequence[str]) -> DataFrame:
     """Facts with `feedback_key`, their own `columns`, and for each dimension key the wanted columns.
@@ -23,7 +35,7 @@ def facts_with(tables: Tables, columns: Sequence[str], how: str = "inner", **wan
     A dimension is broadcast while it is small, and joined with its hot keys salted once it is not.
     """
     facts = tables.read(FEEDBACK_FACT)
-    rows = facts.select("feedback_key", *wanted, *columns)
+    rows = facts.selectExpr("feedback_key", *wanted, *columns)
     for key, dimension_columns in wanted.items():
         members, size = tables.read(DIMENSIONS[key]).selectExpr(key, *dimension_columns), tables.size(DIMENSIONS[key])
         rows = lookup(rows, members, key, table_size=size, spread_by=["feedback_key"], how=how, skew_of=facts)
@@ -46,25 +58,27 @@ def described_facts(tables: Tables) -> DataFrame:
 
 def flat_facts(tables: Tables) -> DataFrame:
     """One readable row for each fact that has all four dimensions, with an excerpt of its text."""
-    facts = facts_with(
-        tables,
-        ["score", "content"],
-        date_key=["full_date"],
-        source_key=["source_name", "source_type"],
-        product_key=["product_name"],
-        author_key=["author_name"],
-    )
-    members = ("full_date", "source_name", "source_type", "author_name", "product_name")
-    return facts.selectExpr("feedback_key", *members, "score", f"left(content, {EXCERPT_LENGTH}) AS feedback")
+    return facts_with(tables, _SHOWN_VALUES, **_SHOWN_MEMBERS).select(*_FLAT_COLUMNS)
 
 
 def earliest_facts(tables: Tables, count: int = SAMPLE_ROWS) -> DataFrame:
-    """The first rows of `flat_facts` by date and key, with their `sample_rank`."""
-    flat = flat_facts(tables)
-    return (
-        flat.orderBy("full_date", "feedback_key")
-        .limit(count)
-        .agg(F.expr("sort_array(collect_list(struct(full_date, feedback_key, struct(*) AS fact))) AS sample"))
-        .selectExpr("posexplode(sample.fact) AS (position, fact)")
-        .selectExpr("fact.*", "position + 1 AS sample_rank")
-    )
+    """The first rows of `flat_facts` by date and key, with their `sample_rank`.
+
+    Only the earliest facts are joined to the large dimensions. The whole star is joined only if so
+    many of those are orphans that they do not fill the sample.
+    """
+    other_keys = [key for key in DIMENSIONS if key != "date_key"]
+    dated = facts_with(tables, [*_SHOWN_VALUES, *other_keys], date_key=["full_date"])
+    candidates = _earliest(dated, _CANDIDATES_PER_SAMPLE_ROW * count)
+    for key in other_keys:
+        candidates = candidates.join(tables.read(DIMENSIONS[key]).select(key, *_SHOWN_MEMBERS[key]), key)
+
+    sample = _earliest(candidates.select(*_FLAT_COLUMNS), count).toArrow()
+    if sample.num_rows < count:
+        sample = _earliest(flat_facts(tables), count).toArrow()
+    ranks = pa.array(range(1, sample.num_rows + 1), pa.int32())
+    return dated.sparkSession.createDataFrame(sample.append_column("sample_rank", ranks))
+
+
+def _earliest(facts: DataFrame, count: int) -> DataFrame:
+    return facts.orderBy("full_date", "feedback_key").limit(count)

@@ -36,11 +36,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, initial, spark.sparkContext.defaultParallelism)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's size limit for broadcasts in bytes; negative if they are switched off."""
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether this many bytes are within the session's limit for broadcasts."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
-    return int(number) * 1024 ** _SIZE_PREFIXES.index(prefix)
+    return size <= int(number) * 1024 ** _SIZE_PREFIXES.index(prefix)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -29,11 +29,14 @@ def configured_sources(spark: SparkSession, settings: Mapping) -> list[Source]:
     return sources + [mapped_source(spark, **section) for section in settings.get("custom", [])]
 
 
-def survey_source(spark: SparkSession, path: str, delimiter: str = ",", pattern: str = "*.csv") -> Source:
+def survey_source(
+    spark: SparkSession, path: str, delimiter: str = ",", pattern: str = "*.csv", time_format: str | None = None
+) -> Source:
     """Survey CSV files in a folder, or a single one."""
 
     def read(_: datetime) -> DataFrame:
-        return save(typed_surveys(scan_folder(spark, path, SURVEY_FIELDS, delimiter, pattern))).rows
+        fields = scan_folder(spark, path, SURVEY_FIELDS, delimiter, pattern)
+        return save(typed_surveys(fields, time_format)).rows
 
     return Source(SURVEY_FILE_MAPPING, read)
 

@@ -29,6 +29,8 @@ FIRST_FAULT = "min(IF(fault IS NULL, NULL, struct(delivery_id, record_no, fault)
 
 
 class SourceType(StrEnum):
+    """The kinds of source, as staging and the source dimension spell them."""
+
     CSV = "Csv"
     DATABASE = "RelationalDatabase"
     API = "RestApi"

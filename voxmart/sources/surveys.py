@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmart.functions.parsing import is_number, parse_instant, parse_score
+from voxmart.functions.parsing import is_number, parse_formatted_instant, parse_instant, parse_score
 from voxmart.operators.skew import lookup
 from voxmart.runtime.scratch import save
 from voxmart.schema import SURVEY_FIELDS
@@ -44,14 +44,17 @@ def scan_files(files: DataFrame) -> DataFrame:
     return scan_contents(files, SURVEY_FIELDS)
 
 
-def typed_surveys(fields: DataFrame) -> DataFrame:
-    """Add `typed_score` and `typed_time` to scanned fields; each is null if its field is bad."""
-    return fields.withColumns(
-        {
-            "typed_score": parse_score(f"coalesce(score, '{DEFAULT_SCORE}')"),
-            "typed_time": parse_instant(f"coalesce(created_at, '{DEFAULT_TIME}')"),
-        }
-    )
+def typed_surveys(fields: DataFrame, time_format: str | None = None) -> DataFrame:
+    """Add `typed_score` and `typed_time` to scanned fields; each is null if its field is bad.
+
+    Args:
+        time_format: A Spark datetime pattern to accept besides ISO 8601, such as `dd/MM/yyyy HH:mm`.
+    """
+    score = parse_score(f"coalesce(score, '{DEFAULT_SCORE}')")
+    time = parse_instant(f"coalesce(created_at, '{DEFAULT_TIME}')")
+    if time_format:
+        time = F.coalesce(time, parse_formatted_instant("created_at", time_format))
+    return fields.withColumns({"typed_score": score, "typed_time": time})
 
 
 def file_verdicts(fields: DataFrame) -> DataFrame:

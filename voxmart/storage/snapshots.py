@@ -37,7 +37,10 @@ _PART_RATIO = 4
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. Its rows replace those with the same key in earlier parts."""
+    """One folder of a table. Its rows replace those with the same key in earlier parts.
+
+    The path is relative to the root, unless the part was `adopted` from elsewhere.
+    """
 
     path: str
     rows: int
@@ -47,6 +50,8 @@ class Part:
 
 @dataclass(frozen=True)
 class TableState:
+    """What a manifest says of one table: its parts, oldest first, its size and its last generated key."""
+
     parts: tuple[Part, ...] = ()
     rows: int = 0
     highest_key: int = 0
@@ -65,6 +70,7 @@ class Snapshot:
         return self.states.get(table.name, TableState())
 
     def size(self, table: Table) -> int:
+        """The table's bytes on disk."""
         return sum(part.size for part in self.state(table).parts)
 
     def read(self, table: Table) -> DataFrame:

@@ -141,13 +141,12 @@ class Staging:
         """
         if self.root.exists():
             raise FileExistsError(self.root.path)
-        order = ("source_name", "batch_id", "staging_id")
         source = F.substring(F.regexp_replace("source_name", _NOT_IN_FOLDER_NAMES, "_"), 1, _FOLDER_NAME_LENGTH)
         with NewLocation(self.spark, self.root.uri.rpartition("/")[0], "_pending") as pending:
             (
-                history.repartitionByRange(*order)
+                history.repartitionByRange("source_name", "batch_id", "staging_id")
                 .select(*_COLUMNS, source.alias("source"), F.lit(_IMPORTED).alias("batch"))
-                .sortWithinPartitions("source", "batch", *order)
+                .sortWithinPartitions("source", "batch", "batch_id", "staging_id")
                 .write.partitionBy("source", "batch")
                 .parquet(pending.path)
             )

@@ -23,6 +23,7 @@ class Tables(Protocol):
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    """A table without rows, which the optimizer removes from any join."""
     columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
     return spark.sql(f"SELECT {columns} WHERE false")
 
