@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -113,6 +114,22 @@ def _same_value(got, wanted) -> bool:
     return got == wanted
 
 
+@contextmanager
+def started_together(request, spark, data_dir: str):
+    """Futures for the rows of each `query` that the selected tests of a module are parametrized with.
+
+    Tiny Spark jobs mostly wait for one another's threads, so several at once take little longer than one.
+    """
+    tests = [item for item in request.session.items if item.module is request.module and "query" in item.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    def rows_of(query) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {query: pool.submit(rows_of, query) for query in queries}
+
+
 @contextmanager
 def settings(spark, values: dict):
     before = {name: spark.conf.get(name) for name in values}

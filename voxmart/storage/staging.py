@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from voxmart.errors import ConcurrentWrite
 from voxmart.functions.dates import as_utc
-from voxmart.operators.numbering import MAX_PARTITION_ROWS, ROW_IN_PARTITION
+from voxmart.operators.numbering import ROW_IN_PARTITION
 from voxmart.runtime.files import Ledger, Location, NewLocation
 from voxmart.runtime.scratch import write_measured
 from voxmart.runtime.session import shuffle_width
@@ -34,6 +34,9 @@ _NOT_IN_FOLDER_NAMES = "[^A-Za-z0-9]+|^$"
 _FOLDER_NAME_LENGTH = 64
 _IMPORTED = "imported"
 
+# What a batch of unknown size reserves: room for trillions of records, and for two million batches.
+_IDS_PER_BATCH = 2**42
+
 _RESERVATION_LOCK = threading.Lock()
 
 
@@ -116,22 +119,23 @@ class Staging:
             return Batch(source_name, present.name.removeprefix("batch="), rows, present.path)
 
         batch_id = f"{as_utc(written_at):%Y%m%d%H%M%S}-{token or uuid.uuid4().hex}"
-        ids_per_partition = MAX_PARTITION_ROWS if at_most is None else at_most
-        first_id = self._reserve_ids(shuffle_width(records.sparkSession) * ids_per_partition)
-        stamped = records.selectExpr(
-            "*",
-            f"{first_id}L + spark_partition_id() * {ids_per_partition}L + {ROW_IN_PARTITION} AS staging_id",
-            f"'{batch_id}' AS batch_id",
-        ).selectExpr("*", "md5(batch_id || '/' || staging_id) AS record_id")
+        partitions = shuffle_width(records.sparkSession)
+        ids_per_partition = _IDS_PER_BATCH // partitions if at_most is None else at_most
+        first_id = self._reserve_ids(partitions * ids_per_partition)
+        stamped = (
+            records.selectExpr("*", f"'{batch_id}' AS batch_id", f"{ROW_IN_PARTITION} AS _row")
+            .selectExpr("*", f"{first_id}L + spark_partition_id() * {ids_per_partition}L + _row AS staging_id")
+            .selectExpr("*", "md5(batch_id || '/' || staging_id) AS record_id")
+        )
 
         target = folder / f"batch={batch_id}"
         with NewLocation(self.spark, self.root.path, "_pending") as pending:
-            rows = write_measured(stamped, pending.path, _COLUMNS, written="count(1)")["written"]
-            if at_most is not None and rows > at_most:
-                raise ValueError(f"expected at most {at_most} records, got {rows}")
+            found = write_measured(stamped, pending.path, _COLUMNS, written="count(1)", longest="max(_row) + 1")
+            if (found["longest"] or 0) > ids_per_partition:
+                raise ValueError(f"a partition may hold at most {ids_per_partition} records, not {found['longest']}")
             check()
             pending.move_to(target)
-        return Batch(source_name, batch_id, rows, target.path)
+        return Batch(source_name, batch_id, found["written"], target.path)
 
     def create_from(self, history: DataFrame) -> Staging:
         """Create the table from rows that were staged elsewhere, keeping their ids.
