@@ -44,6 +44,12 @@ def test_metadata_fields_are_those_of_a_strict_parser(spark):
     assert tuples(found) == [(n, text, by_python(text, "area"), by_python(text, "postId")) for n, text in texts]
 
 
+def test_values_that_are_not_strings_are_given_in_normal_form_on_either_path(spark):
+    texts = [(1, '{"a": 1.50, "b": [1, true]}'), (2, '{"a": 1.50, "b": [1, true], "c": null}')]
+    found = with_json_fields(frame(spark, TEXTS, texts), "text", ["a", "b"])
+    assert tuples(found, "a", "b") == [("1.5", "[1,true]")] * 2
+
+
 def test_comments_are_those_of_a_strict_parser(spark):
     originals = [
         '[{"postId":1,"id":"2","name":"a","email":null,"body":"b"}]',

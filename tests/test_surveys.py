@@ -118,6 +118,12 @@ def test_quoting_rounding_and_defaults_on_worked_examples(spark, tmp_path):
     ]
 
 
+def test_offsets_reach_up_to_eighteen_hours(spark):
+    rows = [("1", f"2024-03-01T18:00:00+{offset}") for offset in ("18:00", "18:01", "04:60")]
+    typed = typed_surveys(spark.createDataFrame(rows, ["score", "created_at"]))
+    assert tuples(typed, "typed_time") == [(None,), (None,), (at("2024-03-01"),)]
+
+
 @pytest.mark.parametrize(
     ("time_format", "text"), [("dd/MM/yyyy HH:mm", "29/09/2024 02:30"), ("dd/MM/yyyy HH:mm X", "28/09/2024 22:30 -04")]
 )

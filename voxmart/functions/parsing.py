@@ -62,8 +62,8 @@ def parse_json(text: str, kind: str) -> Column:
     wrapped, schema = f"""'{{"pair":[' || {text} || ',null]}}'""", f"pair array<{kind}>, corrupt string"
     is_valid = "json.corrupt IS NULL AND array_size(json.pair) <=> 2"
     # Naming the result in a lambda keeps Spark from parsing the text once for each use of it.
-    judge = f"json -> struct({is_valid} AS is_valid, IF({is_valid}, json.pair[0], NULL) AS value)"
-    return F.expr(f"transform(array(from_json({wrapped}, '{schema}', {_STRICT_JSON})), {judge})[0]")
+    unwrap = f"json -> struct({is_valid} AS is_valid, IF({is_valid}, json.pair[0], NULL) AS value)"
+    return F.expr(f"transform(array(from_json({wrapped}, '{schema}', {_STRICT_JSON})), {unwrap})[0]")
 
 
 def with_json_fields(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:

@@ -58,4 +58,4 @@ def survey_area_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring themes in the text of all facts, with their typical words, volume and mean score."""
-    return discover_topics(TableFolder(spark, data_dir).read(FEEDBACK_FACT))
+    return discover_topics(TableFolder(spark, data_dir).spread(FEEDBACK_FACT))

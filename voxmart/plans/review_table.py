@@ -44,7 +44,7 @@ def apply_statements(changes: DataFrame, tables: TableSet) -> None:
     """Upsert submitted rows in statement order, rejecting a faulty statement whole.
 
     `REVIEW_TABLE` and `REJECTED_STATEMENTS` are published together. A statement's fate does not
-    depend on the table, so all are judged at once and each review takes its last accepted row.
+    depend on the table, so all are checked at once and each review takes its last accepted row.
     """
     with tables.draft(incremental=True) as draft:
         draft.upsert(REJECTED_STATEMENTS, rejected_statements(changes))
@@ -62,13 +62,13 @@ def apply_statements(changes: DataFrame, tables: TableSet) -> None:
 def apply_changes(draft: Draft, changes: DataFrame) -> None:
     """Upsert changes one by one, whatever their statement; faulty ones go to `REJECTED_CHANGES`."""
     reason = f"coalesce({first_null(REVIEWS.required)} || ' is null', IF({ON_SCALE}, NULL, 'score is out of range'))"
-    judged = changes.selectExpr("*", f"{reason} AS reason")
-    rejected = latest(judged.where("reason IS NOT NULL"), ["change_id"], ["statement_id"])
+    checked = changes.selectExpr("*", f"{reason} AS reason")
+    rejected = latest(checked.where("reason IS NOT NULL"), ["change_id"], ["statement_id"])
     run_together(
         changes.sparkSession,
         [
             lambda: draft.upsert(REJECTED_CHANGES, rejected),
-            lambda: _upsert_last(draft, judged.where("reason IS NULL"), "change_id"),
+            lambda: _upsert_last(draft, checked.where("reason IS NULL"), "change_id"),
         ],
     )
 

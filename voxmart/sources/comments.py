@@ -33,9 +33,17 @@ _ID_PROPERTIES = ("postId", "id")
 _TEXT_PROPERTIES = ("name", "email", "body")
 _PROPERTIES = (*_ID_PROPERTIES, *_TEXT_PROPERTIES)
 
+# Finds the few bodies whose property names have to be respelled.
+_KNOWN_NAME = f"(?:{'|'.join(_PROPERTIES)})"
+_UNUSUAL_SPELLING = rf"""(?x)
+    " (?! {_KNOWN_NAME}" )                # not a known name in its usual spelling,
+    (?= [\w\\]++ " \s*+ : )               # but the name of a property,
+    (?: (?i:{_KNOWN_NAME})" | \w*+ \\u )  # which is a known one in another case, or holds an escape
+"""
+
 
 def parse_responses(responses: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
-    """Judge each response, without a shuffle.
+    """Parse and check each response, without a shuffle.
 
     Returns `response_id`, `run_at`, the array `comments`, which is null if the response is not
     readable, and the first `verdict` that applies: no_answer, http_error, bad_body, missing_text
@@ -124,8 +132,7 @@ def _with_usual_names(body: str) -> str:
     respelled = body
     for name in _PROPERTIES:
         respelled = rf"""regexp_replace({respelled}, r'(?i)"{_any_spelling(name)}"(?=\s*:)', '"{name}"')"""
-    unusual_name = rf'"(?!(?:{"|".join(_PROPERTIES)})")[\w\\]++"\s*+:'
-    return f"IF({body} RLIKE r'{unusual_name}', {respelled}, {body})"
+    return f"IF({body} RLIKE r'{_UNUSUAL_SPELLING}', {respelled}, {body})"
 
 
 def _any_spelling(name: str) -> str:

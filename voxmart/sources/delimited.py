@@ -16,33 +16,34 @@ from pyspark.sql import DataFrame
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Patterns, with %1$s for the delimiter. Possessive repeats keep matching linear on long fields.
+# Text in quotes, after any spaces.
 _QUOTED = r' *+"(?:[^"]++|"")*+"'
+# Anything up to the delimiter or the line's end; a lone CR or part of a long delimiter is text.
 _BARE = r"(?:[^%1$s\r\n]++|\r(?!\n)|(?!%1$s)[%1$s])*+"
 _FIELD = f"(?:{_QUOTED})?+{_BARE}"
+# The fields of a line that is not empty.
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:%1$s{_FIELD})*+)"
+# A field that is quoted as a whole or holds no quote, and a record of such fields.
 _TIDY_FIELD = rf'(?:{_QUOTED} *+|(?:(?!%1$s)[^"])*+)'
 _TIDY_RECORD = rf"\A{_TIDY_FIELD}(?:%1$s{_TIDY_FIELD})*+\r?\z"
 
 _DELIMITER = "coalesce(nullif(field_delimiter, ''), ',')"
 
 
-def _pattern(template: str) -> str:
-    return rf"format_string(r'{template}', regexp_replace({_DELIMITER}, '[^A-Za-z0-9]', r'\\$0'))"
-
-
-def _unquoted(field: str) -> str:
-    return f"""CASE WHEN startswith(trim({field}), '"') AND endswith(trim({field}), '"') AND trim({field}) != '"'
-                    THEN replace(substr(trim({field}), 2, length(trim({field})) - 2), '""', '"')
-                    ELSE trim({field}) END"""
-
-
-def _fields_of(record: str) -> str:
-    return f"regexp_extract_all({record} || {_DELIMITER}, _field_pattern, 1)"
-
+def scan_contents(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Unpack files given as `file_id`, `field_delimiter` and `content`, without a shuffle.
 
-def is_well_quoted(record: str) -> str:
-    """SQL for whether quotes only ever enclose whole fields of a record."""
-    return f"({record}) RLIKE {_pattern(_TIDY_RECORD)}"
+    Returns one row per data record with the files' other columns, `missing_columns`, `record_no`
+    from 1, and the named fields as text. A file without data records gives one row with a null
+    `record_no`; if its content is null, so is `missing_columns`.
+    """
+    text = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
+    split = files.selectExpr("* EXCEPT (content)", f"regexp_extract_all({text}, {_pattern(_RECORD)}) AS _records")
+    bound = bind_header(split, "IF(_records IS NULL, NULL, coalesce(get(_records, 0), ''))", names)
+    records = bound.selectExpr(
+        "* EXCEPT (_records)", "posexplode_outer(slice(_records, 2, array_size(_records))) AS (_index, record)"
+    ).selectExpr("* EXCEPT (_index)", "_index + 1L AS record_no")
+    return split_fields(records, names)
 
 
 def bind_header(files: DataFrame, header: str, names: Sequence[str]) -> DataFrame:
@@ -53,7 +54,7 @@ def bind_header(files: DataFrame, header: str, names: Sequence[str]) -> DataFram
     wanted = ", ".join(f"'{name}'" for name in names)
     return (
         files.selectExpr("*", f"{_pattern(f'({_FIELD})%1$s')} AS _field_pattern")
-        .selectExpr("*", f"transform({_fields_of(header)}, name -> {_unquoted('name')}) AS _header")
+        .selectExpr("*", f"{_fields_of(header)} AS _header")
         .selectExpr(
             "* EXCEPT (_header)",
             f"transform(array({wanted}), name -> int(array_position(_header, name)) - 1) AS _positions",
@@ -67,27 +68,28 @@ def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
 
     A field is null if the header lacks its column, and empty if the record ends before it.
     """
-    return (
-        records.selectExpr("*", f"{_fields_of('record')} AS _fields")
-        .selectExpr("*", *(f"coalesce(get(_fields, _positions[{i}]), '') AS _raw_{i}" for i in range(len(names))))
-        .selectExpr(
-            *(column for column in records.columns if column not in ("record", "_field_pattern", "_positions")),
-            *(f"IF(_positions[{i}] >= 0, {_unquoted(f'_raw_{i}')}, NULL) AS {name}" for i, name in enumerate(names)),
-        )
-    )
+    others = [column for column in records.columns if column not in ("record", "_field_pattern", "_positions")]
+    fields = [
+        f"IF(_positions[{index}] >= 0, coalesce(get(_fields, _positions[{index}]), ''), NULL) AS {name}"
+        for index, name in enumerate(names)
+    ]
+    return records.selectExpr("*", f"{_fields_of('record')} AS _fields").selectExpr(*others, *fields)
 
 
-def scan_contents(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Unpack files given as `file_id`, `field_delimiter` and `content`, without a shuffle.
+def is_well_quoted(record: str) -> str:
+    """SQL for whether quotes only ever enclose whole fields of a record."""
+    return f"({record}) RLIKE {_pattern(_TIDY_RECORD)}"
 
-    Returns one row per data record with the files' other columns, `missing_columns`, `record_no`
-    from 1, and the named fields as text. A file without data records gives one row with a null
-    `record_no`; if its content is null, so is `missing_columns`.
-    """
-    text = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
-    split = files.selectExpr("* EXCEPT (content)", f"regexp_extract_all({text}, {_pattern(_RECORD)}) AS _records")
-    bound = bind_header(split, "IF(_records IS NULL, NULL, coalesce(get(_records, 0), ''))", names)
-    records = bound.selectExpr(
-        "* EXCEPT (_records)", "posexplode_outer(slice(_records, 2, array_size(_records))) AS (_index, record)"
-    ).selectExpr("* EXCEPT (_index)", "_index + 1L AS record_no")
-    return split_fields(records, names)
+
+def _pattern(template: str) -> str:
+    """SQL for a pattern with each row's own delimiter, escaped, in it."""
+    return rf"format_string(r'{template}', regexp_replace({_DELIMITER}, '[^A-Za-z0-9]', r'\\$0'))"
+
+
+def _fields_of(record: str) -> str:
+    """SQL for a record's fields as an array, without their padding and quotes."""
+    padded = f"regexp_extract_all({record} || {_DELIMITER}, _field_pattern, 1)"
+    unquoted = """IF(startswith(field, '"') AND endswith(field, '"') AND field != '"',
+                     replace(substr(field, 2, length(field) - 2), '""', '"'),
+                     field)"""
+    return f"transform(transform({padded}, field -> trim(field)), field -> {unquoted})"
