@@ -51,21 +51,37 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     return dict(frequent.selectExpr("value", f"ceil(estimate / total * {salts}) AS salts").where("salts > 1").collect())
 
 
+def counted_hot_keys(counts: DataFrame, key: str, count: str) -> dict[int, int]:
+    """The same as `hot_keys`, but exactly and without a scan, from each key's `count` of rows."""
+    salts = _SALTS_PER_PARTITION * shuffle_width(counts.sparkSession)
+    total = counts.agg(F.sum(count)).first()[0] or 1
+    hot = counts.where(F.col(count) >= total * HOT_SHARE)
+    return dict(hot.selectExpr(f"xxhash64({key})", f"ceil({count} / {total} * {salts}) AS salts").where("salts > 1").collect())
+
+
+def dealt_to_salts(rows: DataFrame, key: str, hot: Mapping[int, int], spread_by: Sequence[str]) -> DataFrame:
+    """Add `_salt`, which deals out the rows of each `hot` key by their `spread_by` columns."""
+    return rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {_salts(key, hot)}) AS _salt")
+
+
+def copied_to_salts(table: DataFrame, key: str, hot: Mapping[int, int]) -> DataFrame:
+    """Add `_salt`, copying the few rows that have a `hot` key once for each of its salts."""
+    return table.selectExpr("*", f"explode(sequence(0, {_salts(key, hot)} - 1)) AS _salt")
+
+
+def _salts(key: str, hot: Mapping[int, int]) -> str:
+    hashed, hashes, counts = f"xxhash64({key})", ", ".join(f"{value}L" for value in hot), ", ".join(map(str, hot.values()))
+    return f"IF({hashed} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{hashed}], 1)" if hot else "1"
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str, hot: Mapping[int, int], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Shuffle join in which rows with a `hot` key are dealt out by their `spread_by` columns.
-
-    Only the few rows of `table` that have a hot key are copied, once for each of its salts.
-    """
+    """Shuffle join in which rows with a `hot` key are dealt out by their `spread_by` columns."""
     if not hot:
         return rows.join(table, key, how)
-    hashed = f"xxhash64(try_cast({key} AS {dict(rows.dtypes)[key]}))"
-    hashes, counts = ", ".join(f"{value}L" for value in hot), ", ".join(map(str, hot.values()))
-    salts = f"IF({hashed} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{hashed}], 1)"
-    dealt = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    copied = copied_to_salts(table, f"try_cast({key} AS {dict(rows.dtypes)[key]})", hot)
+    return dealt_to_salts(rows, key, hot, spread_by).join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def lookup(
