@@ -10,6 +10,7 @@ set similarity join", ICDE 2018.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import combinations
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.llm.classes import lowest_reachable
-from voxmart.llm.rows import possibly_among
 from voxmart.llm.shingles import MIN_HASHES, sketch_matrix
 from voxmart.llm.tasks import map_groups
 from voxmart.llm.words import GOLDEN_RATIO, mix
-from voxmart.operators.skew import lookup
+from voxmart.operators.skew import counted_hot_keys, salted_join
 from voxmart.runtime.scratch import Saved, Scratch
+from voxmart.runtime.session import fits_broadcast
 
 # A bucket is dense if its sets' mean similarity is this share of the threshold.
 _DENSE_SHARE = 0.7
@@ -33,6 +34,8 @@ _DENSE_SHARE = 0.7
 # The first runs are planned for paths of this length. Longer ones are made up for by further runs.
 _EXPECTED_DEPTH = 5
 
+_BYTES_PER_BUCKET = 16
+
 
 @dataclass(frozen=True)
 class ChosenPath:
@@ -72,58 +75,67 @@ class ChosenPath:
     def clusters(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Overlapping groups that hold the candidate pairs: `cluster`, its lowest id `anchor`, and `id`.
 
-        `sets` has a unique `id` and the sketch columns of `shingles`.
+        `sets` has a unique `id` and the sketch columns of `shingles`. Rows of the result can repeat.
         """
         levels, runs, depth = [], 0, _EXPECTED_DEPTH
         while runs < (needed := self.runs_needed(depth)):
-            new_levels = self._leaves(sets, range(runs, needed), scratch)
+            new_levels = list(self._descend(sets, range(runs, needed), scratch))
             levels, runs, depth = levels + new_levels, needed, max(depth, len(new_levels))
-        leaves = reduce(DataFrame.union, levels)
 
-        small = leaves.where("fate = 'small'").select("path", "id").join(sets.select("id", "size", "sketch"), "id")
+        def leaves(fate: str) -> DataFrame:
+            return reduce(DataFrame.union, (level.members_of(fate).select("path", "anchor", "id") for level in levels))
+
+        small = leaves("small").drop("anchor").join(sets.select("id", "size", "sketch"), "id")
         compare = partial(_compare_sketches, self.threshold, self.min_equal_hashes)
         compared = map_groups(small, "path", ["id"], compare, "cluster bigint, anchor bigint, id bigint")
-        return compared.union(leaves.where("fate = 'dense'").select("path", "anchor", "id")).distinct()
-
-    def _leaves(self, sets: DataFrame, runs: range, scratch: Scratch) -> list[DataFrame]:
-        """For each depth, the members of its buckets. All runs descend together, a level at a time."""
-        tokens = sets.select("id", "tokens", "signature")
-        frontier = tokens.withColumn("paths", F.array(*(F.xxhash64(F.lit(run)) for run in runs)))
-        levels = []
-        while True:
-            level = self._place(self._split(frontier), scratch)
-            levels.append(level.rows)
-            if not level.measures["open"]:
-                return levels
-            still_open = level.rows.where("fate = 'open'").groupBy("id").agg(F.collect_list("path").alias("paths"))
-            still_open = scratch.save(still_open)
-            frontier = possibly_among(tokens, still_open, "id").join(still_open.rows, "id")
-
-    def _split(self, frontier: DataFrame) -> DataFrame:
+        return compared.union(leaves("dense"))
+
+    def _descend(self, sets: DataFrame, runs: range, scratch: Scratch) -> Iterator[_Level]:
+        """All runs descend together, a level at a time, until no bucket is left open."""
+        roots = F.explode(F.array(*(F.xxhash64(F.lit(run)) for run in runs)))
+        level = self._split(sets.withColumn("path", roots), scratch)
+        yield level
+        while level.buckets.measures["open"]:
+            level = self._split(scratch.save(level.members_of("open")).rows, scratch)
+            yield level
+
+    def _split(self, parents: DataFrame, scratch: Scratch) -> _Level:
+        """Deal sets to their buckets' children. Four random members estimate a child's density."""
         sure, extra = divmod(1 / self.threshold, 1)
         branches = f"{int(sure)} + IF(pmod(xxhash64(path), 65536) < {extra * 65536}, 1, 0)"
         token = f"substr(tokens, 4 * int(pmod(xxhash64(path, branch), {MIN_HASHES})) + 1, 4)"
-        return (
-            frontier.selectExpr("*", "explode(paths) AS path")
-            .selectExpr("*", f"explode(sequence(1, {branches})) AS branch")
-            .selectExpr(f"xxhash64(path, branch, {token}) AS path", "id", "signature")
+        members = parents.selectExpr("*", f"explode(sequence(1, {branches})) AS branch").selectExpr(
+            f"xxhash64(path, branch, {token}) AS path", "id", "tokens", "signature"
         )
 
-    def _place(self, members: DataFrame, scratch: Scratch) -> Saved:
-        """Give the members of each shared bucket its `fate`. Four random members estimate its density."""
         picks = [f"{end}_by(signature, hash(path, id, {draw}))" for end in ("min", "max") for draw in (0, 1)]
         differing = [f"bit_count({one} ^ {other})" for one, other in combinations(picks, 2)]
         similarity = f"1 - ({' + '.join(differing)}) / {32 * len(differing)}"
         fate = f"""CASE WHEN count(1) <= {self.small_bucket} THEN 'small'
                         WHEN {similarity} >= {_DENSE_SHARE * self.threshold} THEN 'dense' ELSE 'open' END"""
-        buckets = scratch.save(
+        buckets = (
             members.groupBy("path")
             .agg(F.expr(f"{fate} AS fate"), F.min("id").alias("anchor"), F.count("*").alias("sets"))
             .where("sets > 1")
         )
-        shared = possibly_among(members.select("path", "id"), buckets, "path")
-        placed = lookup(shared, buckets.rows, "path", table_size=buckets.size, spread_by=["id"])
-        return scratch.save(placed.select("path", "id", "anchor", "fate"), open="count_if(fate = 'open')")
+        counts = {fate: f"count_if(fate = '{fate}')" for fate in ("small", "dense", "open")}
+        return _Level(members, scratch.save(buckets, **counts))
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The sets at one depth by their `path`, and the `fate` of each bucket that several of them share."""
+
+    members: DataFrame
+    buckets: Saved
+
+    def members_of(self, fate: str) -> DataFrame:
+        """The buckets' sizes are known, so the hot ones are salted without a pass to find them."""
+        chosen = self.buckets.rows.where(F.col("fate") == fate).select("path", "anchor")
+        if fits_broadcast(chosen.sparkSession, self.buckets.measures[fate] * _BYTES_PER_BUCKET):
+            return self.members.join(F.broadcast(chosen), "path")
+        hot = counted_hot_keys(self.buckets.rows, "path", "sets")
+        return salted_join(self.members, chosen, "path", "inner", hot, ["id"])
 
 
 def _compare_sketches(threshold: float, min_equal: int, buckets: pa.RecordBatch) -> pa.RecordBatch:

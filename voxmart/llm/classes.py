@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from voxmart.llm.tasks import group_slices, map_groups
 from voxmart.operators.components import connected_components
-from voxmart.operators.skew import lookup
+from voxmart.operators.skew import counted_hot_keys, lookup, salted_join
 from voxmart.runtime.scratch import Scratch
 
 # Given a batch, a function that tells for two slices of it which pairs of rows are linked.
@@ -74,3 +74,18 @@ def merge_reports(reports: DataFrame, scratch: Scratch) -> DataFrame:
     by_root = named.selectExpr("node AS root", "class_id")
     found = lookup(items, by_root, "root", table_size=components.size, spread_by=["id"], how="left")
     return found.selectExpr("id", "coalesce(class_id, root) AS class_id", "links")
+
+
+def extend_to_copies(found: DataFrame, distinct: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give all `rows` (`id`, `fingerprint`) the `class_id` and `n_links` of the item that stood for them.
+
+    `distinct` has those items with their number of `copies`, and `found` is what `merge_reports` says
+    of them. Both results are null for a row without links.
+    """
+    linked = (
+        distinct.join(found, "id", "left")
+        .selectExpr("fingerprint", "coalesce(class_id, id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links")
+        .where("n_links > 0")
+    )
+    hot = counted_hot_keys(distinct, "fingerprint", "copies")
+    return salted_join(rows.select("id", "fingerprint"), linked, "fingerprint", "left", hot, ["id"]).drop("fingerprint")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.llm.chosen_path import ChosenPath
-from voxmart.llm.classes import compare_in_tiles, merge_reports
+from voxmart.llm.classes import compare_in_tiles, extend_to_copies, merge_reports
 from voxmart.llm.rows import one_row_per_id, possibly_among, without
 from voxmart.llm.shingles import SKETCH_COLUMNS, shingle_sets
 from voxmart.llm.words import slices
@@ -26,6 +26,8 @@ from voxmart.runtime.scratch import Saved, Scratch, save
 _BLOCK_SHINGLES = 2**19
 _BLOCK_TEXTS = 1024
 
+_BYTES_PER_ANCHOR = 16
+
 # The shingles of so much text stay in the processor's cache while all min-hashes are taken.
 _SLICE_BYTES = 2**19
 
@@ -62,19 +64,12 @@ def _join(documents: DataFrame, search: ChosenPath, shingle_words: int) -> DataF
                 F.min("id").alias("id"), F.count("*").alias("copies")
             )
         ).rows
-        distinct = sets.select("id", "fingerprint", "copies")
 
-        candidates = _blocked(scratch.save(search.clusters(sets, scratch)).rows, sets, scratch)
-        with_text = possibly_among(texts, candidates, "id").join(candidates.rows, "id")
+        candidates = _candidates(search.clusters(sets, scratch), sets, scratch)
+        with_text = possibly_among(texts, candidates, "id").join(_blocked(candidates, scratch), "id")
         reports = compare_in_tiles(with_text, partial(_comparer, search.threshold, shingle_words))
-        linked = scratch.save(
-            distinct.join(merge_reports(reports, scratch), "id", "left")
-            .selectExpr("fingerprint", "coalesce(class_id, id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links")
-            .where("n_links > 0")
-        )
-        members = sketched.select("id", "fingerprint")
         classes = (
-            lookup(members, linked.rows, "fingerprint", table_size=linked.size, spread_by=["id"], how="left")
+            extend_to_copies(merge_reports(reports, scratch), sets, sketched)
             .unionByName(named.where("text IS NULL").select("id"), allowMissingColumns=True)
             .selectExpr("id AS doc_id", "coalesce(class_id, id) AS class_id", "coalesce(n_links, 0) AS n_links")
         )
@@ -89,26 +84,32 @@ def _sketch(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             done += len(texts)
 
 
-def _blocked(clusters: DataFrame, sets: DataFrame, scratch: Scratch) -> Saved:
+def _candidates(clusters: DataFrame, sets: DataFrame, scratch: Scratch) -> Saved:
+    """Each set that is in some `clusters`, with their lowest `anchor` and its `weight`, as a share of a block."""
+    weight = f"least(1, greatest(size / {_BLOCK_SHINGLES}, 1 / {_BLOCK_TEXTS})) AS weight"
+    anchors = clusters.groupBy("id").agg(F.min("anchor").alias("anchor"), F.collect_set("cluster").alias("clusters"))
+    return scratch.save(anchors.join(sets.selectExpr("id", "copies", weight), "id"), full_blocks="floor(sum(weight))")
+
+
+def _blocked(candidates: Saved, scratch: Scratch) -> DataFrame:
     """Give each candidate one `block`, and as `partner_blocks` those of everyone in its clusters.
 
-    Sets with the same lowest anchor share a block, or several if they are many. Most clusters thus
-    lie in one block, and their texts are shuffled once however many runs found them.
+    Sets with the same anchor share a block, or several if they are many. Most clusters thus lie in
+    one block, and their texts are shuffled once however many runs found them.
     """
-    weight = f"least(1, greatest(size / {_BLOCK_SHINGLES}, 1 / {_BLOCK_TEXTS})) AS weight"
-    anchors = clusters.groupBy("id").agg(F.min("anchor").alias("anchor"), F.collect_list("cluster").alias("clusters"))
-    anchored = scratch.save(anchors.join(sets.selectExpr("id", "copies", weight), "id")).rows
-    large = scratch.save(anchored.groupBy("anchor").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 1"))
-    members = lookup(anchored, large.rows, "anchor", table_size=large.size, spread_by=["id"], how="left").selectExpr(
-        "id", "copies", "xxhash64(anchor, pmod(xxhash64(id), coalesce(blocks, 1))) AS block", "explode(clusters) AS cluster"
-    )
+    large = candidates.rows.groupBy("anchor").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 1")
+    at_most = _BYTES_PER_ANCHOR * (candidates.measures["full_blocks"] or 0)
+    placed = lookup(candidates.rows, large, "anchor", table_size=at_most, spread_by=["id"], how="left")
+    block = "xxhash64(anchor, pmod(xxhash64(id), coalesce(blocks, 1))) AS block"
+    members = scratch.save(placed.selectExpr("id", "copies", block, "explode(clusters) AS cluster")).rows
     spanning = scratch.save(
         members.groupBy("cluster").agg(F.collect_set("block").alias("spanned")).where("size(spanned) > 1")
     )
-    return scratch.save(
+    return (
         lookup(members, spanning.rows, "cluster", table_size=spanning.size, spread_by=["id"], how="left")
-        .groupBy("id", "copies", "block")
-        .agg(F.expr("array_union(array(block), flatten(collect_set(spanned))) AS partner_blocks"))
+        .groupBy("id")
+        .agg(*(F.max(name).alias(name) for name in ("copies", "block")), F.collect_set("spanned").alias("spanned"))
+        .selectExpr("id", "copies", "block", "array_union(array(block), flatten(spanned)) AS partner_blocks")
     )
 
 
