@@ -35,7 +35,8 @@ def test_search_equals_brute_force_on_a_tiny_alphabet(spark, window, shard_bytes
     chance = random.Random(window)
 
     def text(length):
-        return " ".join(chance.choices(["a", "A,", "b", "b-", "É", "é", "averylongword1", "averylongword2"], [9, 9, 9, 9, 1, 1, 1, 1], k=length))
+        words = 9 * ["a", "A,", "b", "b-"] + ["É", "é", "averylongword1", "averylongword2"]
+        return " ".join(chance.choices(words, k=length))
 
     items = [*(text(length) for length in (5, 7, 9, 10, 11, 14, 25, 25, 40, 40, 60)), "É", "é b", "--"]
     texts = [text(chance.choice([0, 1, 9, 10, 40, 700])) for _ in range(150)]

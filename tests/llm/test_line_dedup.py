@@ -31,7 +31,9 @@ def is_within(first: str, second: str, edits: int) -> bool:
 def test_banded_distance_equals_the_full_matrix(spark, band):
     chance = random.Random(band)
     texts = ["".join(chance.choices("ab😀", k=chance.choice([0, 1, 2, 3, 6, 20, 90]))) for _ in range(2000)]
-    pairs = spark.createDataFrame([(text, edited(text, chance.randint(0, band + 3), chance)) for text in texts], ["a", "b"])
+    pairs = spark.createDataFrame(
+        [(text, edited(text, chance.randint(0, band + 3), chance)) for text in texts], ["a", "b"]
+    )
     assert pairs.where(f"{banded_distance('a', 'b', band)} != least(levenshtein(a, b), {band + 1})").collect() == []
 
 
@@ -52,7 +54,9 @@ def test_removed_lines_equal_a_comparison_of_all_pairs(spark, tolerance):
     with without_broadcasts(spark):
         result = remove_repeated_lines(documents(spark, ["\n".join(lines[at : at + 5]) for at in starts]), tolerance)
         assert tuples(result, "doc_id", "text") == [
-            (start // 5, "\n".join(lines[at] for at in range(start, start + 5) if at not in repeats)) for start in starts
+            (
+                start // 5, "\n".join(lines[at] for at in range(start, start + 5) if at not in repeats)
+            ) for start in starts
         ]
 
 
@@ -72,7 +76,9 @@ def test_counts_blank_lines_and_padding(spark):
 def test_odd_rows(spark):
     long_line = prose(30_000, 5)
     clashing = ["row", "place", "line", "lines", "removed", "text_hash", "at"]
-    given = [(1, None), (2, ""), (3, "a\na"), (3, "a\na"), (None, "b"), (4, "b\nc"), (5, long_line), (6, f"x{long_line}x")]
+    given = [
+        (1, None), (2, ""), (3, "a\na"), (3, "a\na"), (None, "b"), (4, "b\nc"), (5, long_line), (6, f"x{long_line}x")
+    ]
     result = remove_repeated_lines(documents(spark, [*given, (7, "d\n" * 50_000)], [*clashing, "n_exact"]))
 
     assert_passed_through(dicts(result), clashing)

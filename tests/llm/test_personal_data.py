@@ -98,7 +98,9 @@ def test_odd_rows(spark):
     assert_passed_through(rows, clashing)
     assert len(rows) == len(given) and "SPANS" not in rows[0]
     last_starts = {row["text"]: [span["start"] for span in row["spans"][-1:]] for row in rows}
-    assert last_starts == {None: [], "": [], "a@b.c": [0], "x a@b.c": [2], "1.2.3.4": [0], long_text: [len(long_text) - 11]}
+    assert last_starts == {
+        None: [], "": [], "a@b.c": [0], "x a@b.c": [2], "1.2.3.4": [0], long_text: [len(long_text) - 11]
+    }
     assert dicts(find_personal_data(documents(spark, []))) == []
 
 

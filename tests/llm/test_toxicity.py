@@ -55,7 +55,9 @@ def test_an_unseen_inflection_scores_by_its_stem(spark):
 
 def test_odd_rows(spark):
     long_text = f"{prose(50_000, 1)} {'vile ' * 200}"
-    given = [None, "", (2, "vile one"), (2, "vile one"), (3, "so vile"), (4, "kind one"), (None, "kind"), (5, long_text)]
+    given = [
+        None, "", (2, "vile one"), (2, "vile one"), (3, "so vile"), (4, "kind one"), (None, "kind"), (5, long_text)
+    ]
     corpus = documents(spark, given, ["toxic", "sentence", "feature"])
     marks = labels(spark, [(0, 0), (1, 0), (2, 1), (3, 0), (3, 1), (4, 0), (5, None), (5, 7), (None, 1), (99, 1)])
 

@@ -107,7 +107,9 @@ class _Benchmark:
             found.append(in_text[owners] << 32 | windows.items[places])
 
         def per_text(owners: np.ndarray, values: pa.Array) -> pa.Array:
-            return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))).astype("int32"), values)
+            return pa.ListArray.from_arrays(
+                offsets_of(np.bincount(owners, minlength=len(texts))).astype("int32"), values
+            )
 
         hit = np.flatnonzero(is_hit)
         in_text, items = np.divmod(np.unique(np.concatenate(found)), 2**32)

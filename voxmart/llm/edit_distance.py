@@ -40,7 +40,8 @@ def banded_distance(a: str, b: str, band: int) -> str:
         'up', ((_free & _s.up) | ~(shiftright(_free, 1) | {rising})) & {mask},
         'down', shiftright(_free, 1) & {rising},
         'cost', _s.cost + 1 - getbit(_free, {band} + size(_a) - size(_b)))"""
-    first_column = f"named_struct('up', {2**width - 2**band}L, 'down', {2**band - 1}L, 'cost', abs(size(_a) - size(_b)))"
+    first_column = f"""named_struct(
+        'up', {2**width - 2**band}L, 'down', {2**band - 1}L, 'cost', abs(size(_a) - size(_b)))"""
     step = _let("_free", _let("_equal", equal, free_diagonal), advanced)
     distance = f"""aggregate(
         sequence(0, size(_b)), {first_column},

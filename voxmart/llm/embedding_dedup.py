@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmart.llm.classes import compare_in_tiles, merge_reports
+from voxmart.llm.classes import compare_in_tiles, extend_to_copies, merge_reports
 from voxmart.llm.nn_descent import NNDescent, unit_vectors
 from voxmart.llm.rows import one_row_per_id
 from voxmart.operators.skew import lookup
@@ -49,18 +49,14 @@ def embedding_duplicates(embeddings: DataFrame, search: NNDescent = NNDescent())
             .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
         ).rows
         found, recall = _search(vectors, search, scratch)
-        linked = scratch.save(
-            vectors.join(found, "id", "left")
-            .selectExpr("fingerprint", "coalesce(class_id, id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links")
-            .where("n_links > 0")
-        )
-        members = rows.where(is_usable).select("id", "fingerprint")
         classes = (
-            lookup(members, linked.rows, "fingerprint", table_size=linked.size, spread_by=["id"], how="left")
+            extend_to_copies(found, vectors, rows.where(is_usable))
             .unionByName(rows.where(~is_usable).select("id"), allowMissingColumns=True)
             .selectExpr("id AS vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(class_id, id) AS component_id")
         )
-        return save(classes).rows.withColumns({"kept": F.expr("vec_id = component_id"), "audited_recall": F.lit(recall)})
+        return save(classes).rows.withColumns(
+            {"kept": F.expr("vec_id = component_id"), "audited_recall": F.lit(recall)}
+        )
 
 
 def _search(vectors: DataFrame, search: NNDescent, scratch: Scratch) -> tuple[DataFrame, float]:
@@ -116,7 +112,8 @@ def _comparer(threshold: float, batch: pa.RecordBatch) -> Callable[[slice, slice
 def _true_links(vectors: DataFrame, search: NNDescent) -> DataFrame:
     """Count by brute force the links of a fixed number of vectors, chosen by hash, among all others."""
     vectors, threshold = vectors.select("id", "space", "copies", "embedding"), search.threshold
-    shipped = vectors.sparkSession.sparkContext.broadcast(vectors.orderBy(F.xxhash64("id")).limit(search.audited).toArrow())
+    sample = vectors.orderBy(F.xxhash64("id")).limit(search.audited)
+    shipped = vectors.sparkSession.sparkContext.broadcast(sample.toArrow())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         audited_spaces = shipped.value["space"].to_numpy()
@@ -126,7 +123,8 @@ def _true_links(vectors: DataFrame, search: NNDescent) -> DataFrame:
                 audited = shipped.value.filter(pa.array(audited_spaces == space))
                 ids, others = audited["id"].to_numpy(), batch.filter(pa.array(spaces == space))
                 cosines = unit_vectors(audited["embedding"].combine_chunks()) @ unit_vectors(others["embedding"]).T
-                links = ((cosines >= threshold) & (ids[:, None] != others["id"].to_numpy())) @ others["copies"].to_numpy()
+                linked = (cosines >= threshold) & (ids[:, None] != others["id"].to_numpy())
+                links = linked @ others["copies"].to_numpy()
                 yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
 
     return vectors.mapInArrow(count, "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("true_links"))

@@ -80,7 +80,9 @@ def _sketch(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in filter(len, batches):
         done = 0
         for texts in slices(batch["text"], _SLICE_BYTES):
-            yield pa.record_batch({"id": batch["id"].slice(done, len(texts))} | shingle_sets(texts, shingle_words).sketches())
+            yield pa.record_batch(
+                {"id": batch["id"].slice(done, len(texts))} | shingle_sets(texts, shingle_words).sketches()
+            )
             done += len(texts)
 
 

@@ -80,7 +80,10 @@ TEXTS = {
 }
 
 _COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
-_COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_COMMONS_LICENSES = {
+    f"CC-{terms}-4.0": "-".join(map(_COMMONS_TERMS.get, terms.split("-")))
+    for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+}
 
 _NAMES = {
     "MIT": "MIT License",
@@ -92,10 +95,7 @@ _NAMES = {
     "MPL-2.0": "Mozilla Public License, Version 2.0",
     "CC0-1.0": "CC0 1.0 Universal Public Domain Dedication",
     **{f"{short}-{version}.0": f"GNU {name} Public License, version {version}" for short, name, version in _GNU_FAMILY},
-    **{
-        f"CC-{terms}-4.0": f"Creative Commons {'-'.join(map(_COMMONS_TERMS.get, terms.split('-')))} 4.0 International License"
-        for terms in _COMMONS_LICENSES
-    },
+    **{short: f"Creative Commons {terms} 4.0 International License" for short, terms in _COMMONS_LICENSES.items()},
 }
 
 _SUBJECTS = ("", "This work is", "This project is", "This software is")

@@ -57,7 +57,8 @@ class Tolerance:
         edits = self.edits(length_class)
         width = f"int({length_class} * {self.segment_chars} DIV ({edits} + 1))"
         start = f"-{width}" if segment < 0 else f"{segment} * {width} + {1 + shift}"
-        return f"IF({edits} > {max(segment, 0)}, xxhash64({length_class}, {segment}, substr(line, {start}, {width})), NULL)"
+        hashed = f"xxhash64({length_class}, {segment}, substr(line, {start}, {width}))"
+        return f"IF({edits} > {max(segment, 0)}, {hashed}, NULL)"
 
 
 def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -156,10 +157,14 @@ def _suspects(documents: DataFrame, distinct: DataFrame, scratch: Scratch) -> Sa
         .where("crowd > 1 AND indexed")
         .drop("indexed")
     )
-    met = lookup(possibly_among(entries, shared, "key"), shared.rows, "key", table_size=shared.size, spread_by=["place"])
+    met = lookup(
+        possibly_among(entries, shared, "key"), shared.rows, "key", table_size=shared.size, spread_by=["place"]
+    )
     wanted = scratch.save(
         met.groupBy("place")
-        .agg(F.expr("collect_set(struct(key, indexed, crowd)) AS entries"), F.expr(f"max(crowd) >= {_CROWD} AS crowded"))
+        .agg(
+            F.expr("collect_set(struct(key, indexed, crowd)) AS entries"), F.expr(f"max(crowd) >= {_CROWD} AS crowded")
+        )
         .selectExpr("*", "place.text_hash", "xxhash64(place) AS place_hash")
     )
     texts = possibly_among(documents.select("doc_id", text_hash(), "text"), wanted, "text_hash")
@@ -193,4 +198,6 @@ def _near_repeats(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
              WHEN bit_count(later.letters ^ earlier.letters) > 2 * {edits} - {growth} THEN false
              WHEN earlier.place >= later.place THEN false
              ELSE {banded_distance("earlier.line", "later.line", tolerance.max_edits)} <= {edits} END"""
-    return later.join(earlier, F.expr(f"later.key = earlier.key AND later.salt = earlier.salt AND {is_close}"), "left_semi")
+    return later.join(
+        earlier, F.expr(f"later.key = earlier.key AND later.salt = earlier.salt AND {is_close}"), "left_semi"
+    )

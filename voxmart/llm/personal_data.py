@@ -116,7 +116,9 @@ def _mentions(documents: DataFrame) -> DataFrame:
     """Seeds, and candidates that overlap none, each with its `instance` and `patterns`."""
     texts = documents.select("doc_id", "text").where(F.col("text").rlike(r"[0-9@\])]"))
     needed = {"email": "@", "phone": "+"}
-    matches = find_matches(texts, [*SEED_RULES, _CANDIDATE], lambda rule: F.col("text").contains(needed.get(rule.kind, "")))
+    matches = find_matches(
+        texts, [*SEED_RULES, _CANDIDATE], lambda rule: F.col("text").contains(needed.get(rule.kind, ""))
+    )
 
     is_seed = F.col("kind") != _CANDIDATE.kind
     in_text = Window.partitionBy("doc_id", "text_hash")

@@ -118,7 +118,9 @@ def _span_report(base: Column, rules: Sequence[Rule], order: Sequence[str]) -> l
     kinds = [rule.kind for rule in rules]
 
     def sortable(span: Column) -> Column:
-        keys = {"start": span["start"], "rank": F.array_position(F.array_append(F.lit(kinds), span["kind"]), span["kind"])}
+        keys = {
+            "start": span["start"], "rank": F.array_position(F.array_append(F.lit(kinds), span["kind"]), span["kind"])
+        }
         label = F.concat_ws(":", span["kind"], span["start"], span["end"])
         return F.struct(*(keys[key].alias(key) for key in order), label.alias("label"))
 

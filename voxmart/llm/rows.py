@@ -68,7 +68,9 @@ def _bloom_join(rows: DataFrame, keys: Saved, key: str, how: str) -> DataFrame:
     def place(column: Column) -> tuple[Column, Column]:
         hashed = F.xxhash64(column.cast("bigint"))
         first, second = (
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(hashed, low), F.lit(64)).cast("int"))
+            F.call_function(
+                "shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(hashed, low), F.lit(64)).cast("int")
+            )
             for low in (0, 6)
         )
         return F.pmod(F.shiftright(hashed, 12), F.lit(words)), first.bitwiseOR(second)

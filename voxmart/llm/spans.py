@@ -50,7 +50,9 @@ def find_matches(texts: DataFrame, rules: Sequence[Rule], worth_trying: Callable
     pieces = (
         texts.select("doc_id", "text", F.inline(F.array(*map(search, rules))))
         .where("size(found) > 0")
-        .select("doc_id", text_hash(), "kind", "found", by_kind(lambda rule: F.split("text", rule.pattern)).alias("gaps"))
+        .select(
+            "doc_id", text_hash(), "kind", "found", by_kind(lambda rule: F.split("text", rule.pattern)).alias("gaps")
+        )
         .withColumn("next_gaps", F.expr("slice(gaps, 2, size(found))"))
         .selectExpr(*place, "posexplode(arrays_zip(gaps, found, next_gaps)) AS (match_no, piece)")
         .where("piece.found IS NOT NULL")

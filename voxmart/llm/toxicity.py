@@ -129,7 +129,9 @@ def fit_toxicity(
     width = len(features)
     changes = _difference(_matrix(pairs["sentence"]), _matrix(pairs["swapped"]), width)
     start = np.append(np.zeros(width), np.log(toxic_share / (1 - toxic_share)))
-    fitted = _minimise(_matrix(examples["text"]), examples["toxic"].to_numpy(), changes, start, fairness, sparsity, steps)
+    fitted = _minimise(
+        _matrix(examples["text"]), examples["toxic"].to_numpy(), changes, start, fairness, sparsity, steps
+    )
     used = fitted[:-1] > 0
     return ToxicityModel(features[used], fitted[:-1][used], float(fitted[-1]))
 

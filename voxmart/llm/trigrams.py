@@ -124,7 +124,9 @@ def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
         return F.coalesce(F.try_element_at("postings", F.lit(trigram)), F.lit(0))
 
     def answer(query: Query) -> Column:
-        each = (reduce(lambda a, b: a.bitwiseAND(b), map(postings, trigrams)) for trigrams in sorted(map(sorted, query)))
+        each = (
+            reduce(lambda a, b: a.bitwiseAND(b), map(postings, trigrams)) for trigrams in sorted(map(sorted, query))
+        )
         return reduce(lambda a, b: a.bitwiseOR(b), each)
 
     answers = [F.struct(F.lit(name).alias("name"), answer(query).alias("bits")) for name, query in queries.items()]
