@@ -7,7 +7,7 @@ from tests import by_hand
 from tests.support import assert_same_rows, at, dicts, frame, tuples
 from voxmart.functions.parsing import with_json_fields
 from voxmart.schema import COMMENT_RESPONSES, Table
-from voxmart.sources.comments import all_comments
+from voxmart.sources.comments import all_comments, response_verdicts
 
 TEXTS = Table("texts", dict(id="bigint", text="string"))
 
@@ -50,6 +50,15 @@ def test_values_that_are_not_strings_are_given_in_normal_form_on_either_path(spa
     assert tuples(found, "a", "b") == [("1.5", "[1,true]")] * 2
 
 
+def test_text_cannot_close_the_wrapper_that_it_is_parsed_in(spark):
+    tails = [",null]}", ",null]} junk", "]}}", '],"x":[null', ']},"x":{"y":[null', ']},"sealed":{"y":[null', ",null"]
+    bodies = ['[{"name":"a","body":"b"}]' + tail for tail in tails]
+    responses = [(number, at("2026-08-02"), "", 200, body) for number, body in enumerate(bodies)]
+    assert set(tuples(response_verdicts(frame(spark, COMMENT_RESPONSES, responses)), "verdict")) == {("bad_body",)}
+    texts = frame(spark, TEXTS, enumerate('{"product":"X"}' + tail for tail in tails))
+    assert set(tuples(with_json_fields(texts, "text", ["product"]), "product")) == {(None,)}
+
+
 def test_comments_are_those_of_a_strict_parser(spark):
     originals = [
         '[{"postId":1,"id":"2","name":"a","email":null,"body":"b"}]',

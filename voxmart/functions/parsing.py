@@ -8,6 +8,7 @@ column name or a SQL expression.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
@@ -23,6 +24,8 @@ _OFFSET = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 _STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'corrupt')"""
 
+_SEAL = secrets.token_hex(8)
+
 # No apostrophes, no control characters, and nothing after the first closing brace.
 _FLAT_JSON = r"\A[^}\x27\x00-\x1f]*+\}\z"
 
@@ -56,13 +59,17 @@ def parse_json(text: str, kind: str) -> Column:
     """Parse a whole JSON text to the SQL type `kind`, as a struct of `is_valid` and `value`.
 
     `value` is null both for the valid text `null` and for invalid text. The text is parsed as the
-    first element of a pair, whose second is reached only if nothing else follows the value. Where
+    only element of a list between two keys that it cannot know. If it holds anything but one value,
+    even something that closes or reopens this wrapper, those keys or the list's length show it. Where
     Spark salvages part of a broken text, it also marks it as corrupt.
     """
-    wrapped, schema = f"""'{{"pair":[' || {text} || ',null]}}'""", f"pair array<{kind}>, corrupt string"
-    is_valid = "json.corrupt IS NULL AND array_size(json.pair) <=> 2"
+    first, last = f"{_SEAL}<", f"{_SEAL}>"
+    wrapped = f"""'{{"sealed":{{"{first}":[' || {text} || '],"{last}":null}}}}'"""
+    schema, values = f"sealed map<string, array<{kind}>>, corrupt string", "map_values(json.sealed)[0]"
+    is_sealed = f"json.corrupt IS NULL AND map_keys(json.sealed) = array('{first}', '{last}')"
+    is_valid = f"IF({is_sealed}, array_size({values}) = 1, false)"
     # Naming the result in a lambda keeps Spark from parsing the text once for each use of it.
-    unwrap = f"json -> struct({is_valid} AS is_valid, IF({is_valid}, json.pair[0], NULL) AS value)"
+    unwrap = f"json -> struct({is_valid} AS is_valid, IF({is_valid}, {values}[0], NULL) AS value)"
     return F.expr(f"transform(array(from_json({wrapped}, '{schema}', {_STRICT_JSON})), {unwrap})[0]")
 
 
