@@ -96,6 +96,21 @@ def test_models_cope_with_next_to_no_training(spark, predict, column):
     assert float(guess) == 4
 
 
+def test_ten_thousand_areas_with_rare_words_are_told_apart(spark):
+    training = [staged_row(n, str(n), content=f"palabra{n}", metadata={"area": f"zona {n}"}) for n in range(10_000)]
+    asked = [staged_row(-n, str(-n), content=f"otra palabra{n}") for n in (1, 9_999)]
+    guesses = predict_areas(staged_frame(spark, *training, *asked), CUT_OFF).rows
+    assert tuples(guesses, "predicted_area") == [("zona 1",), ("zona 9999",)]
+
+
+def test_one_longer_text_leaves_the_themes_of_short_ones_intact(spark):
+    sample = random.Random(2).sample
+    themes = {Decimal(1): ["factura", "recibo", "cuota", "cobro"], Decimal(5): ["reparto", "paquete", "ruta", "envío"]}
+    texts = [(" ".join(sample(themes[score], 3)), score) for score in 300 * list(themes)]
+    found = discover_topics(frame(spark, TEXTS, [*texts, ("Mala factura. Buen reparto.", None)]), topics=2)
+    assert tuples(found, "mean_score", "scored_count") == [(1, 300), (5, 300)]
+
+
 def test_topics_follow_themes_and_not_set_phrases(spark):
     pick = random.Random(1).choice
     themes = {Decimal(1): ["factura", "recibo", "cuota", "cobro"], Decimal(5): ["reparto", "paquete", "ruta", "envío"]}

@@ -21,13 +21,7 @@ HOLDOUT_FROM = datetime(2026, 7, 1, tzinfo=UTC)
 
 
 def _reported(predictions: Predictions) -> DataFrame:
-    log.info(
-        "%s on %d held-out records: %s, against %s for a constant guess",
-        predictions.metric,
-        predictions.holdout_records,
-        predictions.model_value,
-        predictions.baseline_value,
-    )
+    log.info(predictions.summary)
     return predictions.rows
 
 

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import PipelineModel, Transformer, feature
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +17,14 @@ from pyspark.sql import functions as F
 from voxmart.functions.dates import as_utc
 from voxmart.functions.members import with_metadata
 from voxmart.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, ON_SCALE
+from voxmart.models.areas import WORD, AreaModel, fit_area_model
 from voxmart.operators.latest import latest
 from voxmart.runtime.scratch import Scratch, save
 from voxmart.schema import RECORD_KEY
 from voxmart.sources.records import SourceType
 
-# Bounds that keep a model's size independent of how much text it is trained on.
+# All words are hashed to so many features, which keeps the score model's size fixed.
 _FEATURES = 2**16
-_MAX_WEIGHTS = 2**23
-_MAX_AREAS = 2**13
 
 _IS_TRAINING = "usage = 'training'"
 
@@ -40,12 +38,17 @@ class Predictions:
 
     rows: DataFrame
     metric: str
-    model: PipelineModel | None = None
+    model: PipelineModel | AreaModel | None = None
     training_records: int = 0
     holdout_records: int = 0
     model_value: float | None = None
     baseline_value: float | None = None
 
+    @property
+    def summary(self) -> str:
+        measured = f"{self.metric} on {self.holdout_records} held-out records: {self.model_value}"
+        return f"{measured}, against {self.baseline_value} for a constant guess"
+
 
 def predict_scores(staged: DataFrame, holdout_from: datetime) -> Predictions:
     """Predict a score on the scale for unscored and held-out records, from their text alone.
@@ -105,12 +108,10 @@ def predict_areas(staged: DataFrame, holdout_from: datetime) -> Predictions:
         if not records.measures["training"]:
             return Predictions(save(records.rows.limit(0).selectExpr(*columns, "area predicted_area")).rows, "accuracy")
 
-        training = records.rows.where(_IS_TRAINING)
-        areas = _areas_by_size(training)
-        model = fit_area_model(training, areas)
-        guesses = model.transform(records.rows.where(f"NOT {_IS_TRAINING}"))
+        model = fit_area_model(records.rows.where(_IS_TRAINING))
+        guesses = model.predict(records.rows.where(f"NOT {_IS_TRAINING}"), columns)
         predicted = save(
-            guesses.select(*columns, "predicted_area", F.lit(areas[0]).alias("commonest")),
+            guesses.withColumn("commonest", F.lit(model.commonest)),
             holdout_records="count(area)",
             model_value="avg(int(area = predicted_area))",
             baseline_value="avg(int(area = commonest))",
@@ -119,28 +120,8 @@ def predict_areas(staged: DataFrame, holdout_from: datetime) -> Predictions:
     return Predictions(rows, "accuracy", model, records.measures["training"], **predicted.measures)
 
 
-def fit_area_model(training: DataFrame, areas: list[str]) -> PipelineModel:
-    """Complement naive Bayes from the words of `content` to `area`.
-
-    It trains in one pass, and unlike plain naive Bayes it does not favour the largest areas.
-    """
-    tokenizer = _words_of_content()
-    vocabulary = widespread_words(tokenizer.transform(training), min(_FEATURES, _MAX_WEIGHTS // len(areas))) or [""]
-    features = [tokenizer, feature.CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)]
-    labelled = feature.StringIndexerModel.from_labels(areas, "area", "label").transform(training)
-    classifier = NaiveBayes(modelType="complement").fit(PipelineModel(features).transform(labelled))
-    names = feature.IndexToString(inputCol="prediction", outputCol="predicted_area", labels=areas)
-    return PipelineModel([*features, classifier, names])
-
-
-def widespread_words(texts: DataFrame, size: int) -> list[str]:
-    """A model's vocabulary: the `size` entries of the column `words` that recur in most texts."""
-    spread = texts.selectExpr("explode(array_distinct(words)) AS word").groupBy("word").count()
-    return [row.word for row in spread.where("count > 1").orderBy(F.desc("count"), "word").take(size)]
-
-
 def _words_of_content() -> Transformer:
-    return feature.RegexTokenizer(inputCol="content", outputCol="words", pattern=r"[\p{L}\p{M}\p{N}]+", gaps=False)
+    return feature.RegexTokenizer(inputCol="content", outputCol="words", pattern=WORD, gaps=False)
 
 
 def _with_usage(records: DataFrame, label: str, without_label: str, holdout_from: datetime) -> DataFrame:
@@ -150,10 +131,3 @@ def _with_usage(records: DataFrame, label: str, without_label: str, holdout_from
         .otherwise("holdout")
     )
     return records.select(*RECORD_KEY, usage.alias("usage"), label, "content")
-
-
-def _areas_by_size(training: DataFrame) -> list[str]:
-    areas = training.groupBy("area").count().orderBy(F.desc("count"), "area").take(_MAX_AREAS + 1)
-    if len(areas) > _MAX_AREAS:
-        raise ValueError(f"more than {_MAX_AREAS} different areas: the field holds free text, not categories")
-    return [row.area for row in areas]

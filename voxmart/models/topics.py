@@ -2,9 +2,10 @@
 
 Feedback is short and full of set phrases, and a model of which words occur together, such as LDA,
 mostly finds those phrases. A theme is what one sentence of a text tells about the others. So texts
-are split into their odd and even sentences, and a classifier is trained again and again to
-recognise in one half the topic it saw in the other. This is the co-EM of Bickel and Scheffer,
-"Multi-view clustering", ICDM 2004. Each pass is one aggregation, and the model has a fixed size.
+are split into their odd and even sentences, or a lone sentence in its middle, and a classifier is
+trained again and again to recognise in one half the topic it saw in the other. This is the co-EM of
+Bickel and Scheffer, "Multi-view clustering", ICDM 2004. Each pass is one aggregation over all texts.
+All words are hashed, so the model has a fixed size and no word list.
 """
 
 from __future__ import annotations
@@ -13,19 +14,19 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxmart.functions.scores import mean_score
-from voxmart.models.text import widespread_words
 from voxmart.runtime.scratch import Scratch, save
 
-# The topic of texts that have no word in the vocabulary, such as empty ones.
+# The topic of texts that have no word but stop words, such as empty ones.
 NO_TOPIC = -1
 
 _SENTENCE = r"[^\s.!?…][^.!?…\n]*"
 _LONG_WORD = r"[\p{L}\p{M}]{3,}"
+_FEATURES = 2**16
 
 
 def discover_topics(
@@ -33,7 +34,6 @@ def discover_topics(
     topics: int = 12,
     passes: int = 8,
     languages: Sequence[str] = ("spanish", "english"),
-    vocabulary_size: int = 20_000,
     words_shown: int = 8,
 ) -> DataFrame:
     """Assign every fact to one topic by its `content`, and describe each topic that has any.
@@ -44,67 +44,63 @@ def discover_topics(
 
     Args:
         languages: Whose stop words are ignored.
-        vocabulary_size: How many of the most widespread words the model knows.
     """
-    texts = save(_halves(facts), with_two_halves="count_if(size(odd) > 0 AND size(even) > 0)")
-    words = texts.rows.selectExpr("*", "array_union(odd, even) AS words")
-    vocabulary = _vocabulary(words, languages, vocabulary_size)
-
-    assigned, descriptions = words.withColumn("topic_id", F.lit(NO_TOPIC)), []
-    if vocabulary:
-        # If no text has a second sentence, whole texts have to stand in for both halves.
-        halves = words if texts.measures["with_two_halves"] else words.selectExpr("words AS odd", "words AS even")
-        model = _co_train(halves.where("size(odd) > 0 AND size(even) > 0"), vocabulary, topics, passes)
-        descriptions = _describe(model, vocabulary, words_shown)
-        topic = F.when(F.size(_word_ids("seen")) > 0, F.col("topic").cast("int")).otherwise(NO_TOPIC)
-        assigned = model.transform(_vectorized(words, vocabulary, words="seen")).withColumn("topic_id", topic)
-
-    return assigned.groupBy("topic_id").agg(
-        F.coalesce(F.get(F.lit(descriptions).cast("array<string>"), "topic_id"), F.lit("")).alias("top_words"),
+    with Scratch(facts.sparkSession) as scratch:
+        texts = scratch.save(_halves(facts, languages), with_words="count_if(size(first) > 0)")
+        words = texts.rows.selectExpr("score", "array_union(first, second) AS words")
+        assigned = words.withColumn("topic_id", F.lit(NO_TOPIC))
+        if texts.measures["with_words"]:
+            model = _co_train(texts.rows.where("size(first) > 0"), topics, passes)
+            topic = F.expr(f"IF(size(words) > 0, int(topic), {NO_TOPIC}) AS topic_id")
+            assigned = model.transform(_vectorized(words, words="seen")).select("score", "words", topic)
+        assigned = save(assigned).rows
+
+    totals = assigned.groupBy("topic_id").agg(
         F.expr("count(1) AS feedback_count"),
         F.expr(f"try_divide(count(1), {texts.count}) AS feedback_share"),
         F.expr("count(score) AS scored_count"),
         mean_score().alias("mean_score"),
     )
+    described = totals.join(_describe(assigned, totals, words_shown), "topic_id", "left")
+    return described.selectExpr("topic_id", "coalesce(top_words, '') AS top_words", *totals.columns[1:])
 
 
-def _halves(facts: DataFrame) -> DataFrame:
-    """Each fact's score, and the distinct words of its `odd` and of its `even` sentences."""
-
-    def words(parity: int) -> str:
-        text = f"array_join(filter(sentences, (sentence, index) -> index % 2 = {parity}), ' ')"
-        return f"array_distinct(regexp_extract_all({text}, r'{_LONG_WORD}', 0))"
-
-    split = facts.selectExpr("score", f"regexp_extract_all(lower(content), r'{_SENTENCE}', 0) AS sentences")
-    return split.selectExpr("score", f"{words(0)} AS odd", f"{words(1)} AS even")
+def _halves(facts: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """Each fact's score, and the distinct words of its `first` and `second` half. A lone word is both."""
+    stop_words = [word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language)]
+    sentences = F.transform(
+        F.regexp_extract_all(F.lower("content"), F.lit(_SENTENCE), 0),
+        lambda text: F.filter(F.regexp_extract_all(text, F.lit(_LONG_WORD), 0), lambda word: ~word.isin(stop_words)),
+    )
 
+    def half(parity: int) -> str:
+        alternate = f"flatten(filter(sentences, (sentence, index) -> index % 2 = {parity}))"
+        of_one = f"slice(sentences[0], 1 + {parity} * int(size(sentences[0]) / 2), int((size(sentences[0]) + 1) / 2))"
+        return f"array_distinct(IF(size(sentences) = 1, {of_one}, {alternate}))"
 
-def _vocabulary(texts: DataFrame, languages: Sequence[str], size: int) -> list[str]:
-    stop_words = {word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language)}
-    return [word for word in widespread_words(texts, size + len(stop_words)) if word not in stop_words][:size]
+    split = facts.select("score", F.filter(sentences, lambda words: F.size(words) > 0).alias("sentences"))
+    return split.selectExpr("score", f"{half(0)} AS first", f"{half(1)} AS second")
 
 
-def _vectorized(texts: DataFrame, vocabulary: list[str], **vector_columns: str) -> DataFrame:
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words")
+def _vectorized(texts: DataFrame, **vector_columns: str) -> DataFrame:
     for words, vector in vector_columns.items():
-        texts = vectorizer.setInputCol(words).setOutputCol(vector).transform(texts)
+        texts = HashingTF(numFeatures=_FEATURES, binary=True, inputCol=words, outputCol=vector).transform(texts)
     return texts
 
 
-def _word_ids(vector: str) -> Column:
-    return F.unwrap_udt(vector)["indices"]
-
-
-def _co_train(halves: DataFrame, vocabulary: list[str], topics: int, passes: int) -> NaiveBayesModel:
+def _co_train(halves: DataFrame, topics: int, passes: int) -> NaiveBayesModel:
     """A model that reads the word vector `seen` and predicts its `topic`."""
     with Scratch(halves.sparkSession) as scratch:
-        vectors = scratch.save(_vectorized(halves, vocabulary, odd="a", even="b").select("a", "b")).rows
+        vectors = scratch.save(_vectorized(halves, first="a", second="b").select("a", "b")).rows
         pairs = vectors.selectExpr("stack(2, a, b, b, a) AS (seen, other)")
 
         # To begin with, a half takes the arbitrary topic of one of its words.
-        ids = _word_ids("seen")
-        labelled = pairs.withColumn("topic", F.coalesce(F.get(ids, (F.size(ids) / 2).cast("int")) % topics, F.lit(0)))
-        learner = NaiveBayes(featuresCol="other", labelCol="topic", probabilityCol="", rawPredictionCol="")
+        ids = F.unwrap_udt("seen")["indices"]
+        labelled = pairs.withColumn("topic", F.get(ids, (F.size(ids) / 2).cast("int")) % topics)
+        # Most features are empty in a small corpus, and would drown its counts if smoothed in full.
+        learner = NaiveBayes(
+            featuresCol="other", labelCol="topic", probabilityCol="", rawPredictionCol="", smoothing=1e-3
+        )
         for _ in range(passes):
             model = learner.fit(labelled).setFeaturesCol("seen").setPredictionCol("topic")
             # Dividing by a topic's share cancels its prior, or large topics would swallow small ones.
@@ -112,8 +108,17 @@ def _co_train(halves: DataFrame, vocabulary: list[str], topics: int, passes: int
     return model
 
 
-def _describe(model: NaiveBayesModel, vocabulary: list[str], words_shown: int) -> list[str]:
-    """For each topic, the words that are both frequent in it and rarer elsewhere."""
-    in_topic = np.exp(model.theta.toArray())
-    weights = in_topic * np.log(in_topic / (np.exp(model.pi.toArray()) @ in_topic))
-    return [", ".join(vocabulary[i] for i in np.argsort(-row, kind="stable")[:words_shown]) for row in weights]
+def _describe(assigned: DataFrame, totals: DataFrame, words_shown: int) -> DataFrame:
+    """For each topic, the `top_words`, which are both frequent in it and rarer elsewhere."""
+    share_of_word = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    return (
+        assigned.selectExpr("topic_id", "explode(words) AS word")
+        .groupBy("topic_id", "word")
+        .count()
+        .join(F.broadcast(totals), "topic_id")
+        .withColumn("weight", F.col("count") * F.log(share_of_word / F.col("feedback_share")))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("topic_id").orderBy(F.desc("weight"), "word")))
+        .where(F.col("rank") <= words_shown)
+        .groupBy("topic_id")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(rank, word))).word, ', ') AS top_words"))
+    )
