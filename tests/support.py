@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -145,3 +146,28 @@ def settings(spark, values: dict):
 def without_broadcasts(spark):
     """Take the paths that are meant for tables too large to broadcast."""
     return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@contextmanager
+def executed_plans(spark):
+    """A list that, once the block has ended, holds the final physical plan of each query that ran in it."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    plans, before = [], next((execution.executionId() for execution in executions()), -1)
+    yield plans
+    plans += [new.physicalPlanDescription() for new in takewhile(lambda new: new.executionId() > before, executions())]
+
+
+def count_scans(plans: list[str], file_name: str) -> int:
+    """How often these plans scanned a file. A scan that adaptive execution has replaced does not count."""
+    scans = 0
+    for plan in plans:
+        tree, *nodes = plan.split("\n\n")
+        ran = tree.partition("== Initial Plan ==")[0]
+        scans += sum(node.split()[0] in ran for node in nodes if "Scan parquet" in node and f"{file_name}]" in node)
+    return scans

@@ -67,7 +67,9 @@ def test_command_line_from_files_to_audit(voxmart, warehouse, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 5
 
 
-def test_migrated_installation_keeps_its_keys_and_answers_queries(spark, voxmart, warehouse, data_root, tmp_path):
+def test_migrated_installation_keeps_its_keys_and_answers_queries(
+    spark, voxmart, warehouse, data_root, tmp_path, capsys
+):
     export = data_root / "sf0.001"
     assert [voxmart("migrate", export), voxmart("migrate", export), voxmart("load")] == [0, 1, 0]
 
@@ -84,6 +86,14 @@ def test_migrated_installation_keeps_its_keys_and_answers_queries(spark, voxmart
     actions = spark.read.parquet(str(tmp_path / "preview")).select("action").distinct()
     assert tuples(actions) == [("refresh",), ("untouched",)]
 
+    assert [voxmart("audit"), voxmart("extend", "channel"), voxmart("repair"), voxmart("audit")] == [1, 0, 0, 0]
+    assert voxmart(
+        "sql", "SELECT * FROM feedback_fact JOIN dim_channel USING (channel_key)", "--out", tmp_path / "c"
+    ) == 0
+    assert not spark.read.parquet(str(tmp_path / "c")).isEmpty()
+    assert voxmart("predict", "areas", "2026-07-01") == 0
+    assert "accuracy on" in capsys.readouterr().out
+
 
 def test_migrating_from_a_folder_without_tables_fails(voxmart, tmp_path):
     assert voxmart("migrate", tmp_path / "inbox") == 1
@@ -111,6 +121,11 @@ def test_backfill_loads_good_rows_and_quarantines_the_others(spark, voxmart, war
     assert tuples(warehouse.current().read(FEEDBACK_FACT), "content") == [("bien",)]
     assert tuples(TableSet(spark, tmp_path / "quarantine").current().read(QUARANTINED_SURVEYS), "row_id") == [(2,)]
 
+    write_tables(tmp_path, {SURVEY_ROWS: [(2, "ENC-3", "Noor", "regular", "tres", "hoy")]})
+    assert voxmart("backfill", tmp_path / "survey_rows.parquet", tmp_path / "quarantine") == 0
+    quarantined = TableSet(spark, tmp_path / "quarantine").current().read(QUARANTINED_SURVEYS)
+    assert tuples(quarantined, "row_id", "survey_id") == [(2, "ENC-2"), (2, "ENC-3")]
+
 
 @pytest.mark.parametrize("name", catalog.REPORT_NAMES)
 def test_every_named_report_can_be_built(spark, data_root, name):

@@ -9,11 +9,23 @@ from urllib.response import addinfourl
 import pytest
 
 from tests import by_hand
-from tests.support import assert_same_rows, at, dicts, read_table, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    dicts,
+    in_order,
+    read_table,
+    staged_frame,
+    staged_row,
+    tuples,
+    write_tables,
+)
 from voxmart.plans.queries import comment_api_ingest
-from voxmart.schema import COMMENT_RESPONSES
+from voxmart.schema import COMMENT_RESPONSES, SURVEY_FILES
+from voxmart.settings import api_source
 from voxmart.sources import endpoints
-from voxmart.sources.queries import comment_response_scan, comment_response_validation
+from voxmart.sources.queries import comment_response_scan, comment_response_validation, delivery_errors
+from voxmart.storage.staging import Staging
 from voxmart.streaming.queries import stream_comment_ingest
 
 GOOD = {"postId": 1, "id": 2, "name": "Kai", "email": "kai@mail.example", "body": "bien"}
@@ -100,6 +112,28 @@ def test_stream_keeps_the_current_version_of_each_comment(spark, data_dir):
     assert_same_rows(dicts(stream_comment_ingest(spark, data_dir)), expected)
 
 
+def test_every_delivery_is_either_accepted_or_listed_with_its_error(spark, data_root):
+    folder, expected = str(data_root / "sf0.01"), []
+    for file in read_table(folder, SURVEY_FILES):
+        if by_hand.survey_records(file) is None:
+            rows = by_hand.survey_fields(file)
+            typed = [(by_hand.typed_score(row["score"]), by_hand.typed_time(row["created_at"])) for row in rows]
+            first_bad = next((number for number, values in enumerate(typed, 1) if None in values), None)
+            expected.append(
+                (file["file_id"], file["file_name"], "bad_records" if typed else "missing_file", first_bad, None)
+            )
+    verdicts = dict(tuples(comment_response_validation(spark, folder), "response_id", "verdict"))
+    for response in read_table(folder, COMMENT_RESPONSES):
+        if by_hand.comment_records(response) is None:
+            lacking = (c["record_no"] for c in by_hand.comments_of(response) or [] if None in (c["name"], c["body"]))
+            number = response["response_id"]
+            expected.append((number, response["url"], verdicts[number], next(lacking, None), response["http_status"]))
+
+    errors = delivery_errors(spark, folder).where("error_message != ''")
+    columns = ("delivery_id", "location", "error_kind", "first_bad_record", "http_status")
+    assert tuples(errors, *columns) == in_order(expected)
+
+
 def test_each_endpoint_is_called_once_however_often_the_answers_are_used(spark, tmp_path):
     calls = str(tmp_path / "calls")
 
@@ -151,3 +185,37 @@ def test_http_get_asks_once_and_never_raises(monkeypatch, outcome, timeout, answ
 def test_http_get_does_not_read_local_files(tmp_path):
     (tmp_path / "private").write_text("[]")
     assert endpoints.http_get({"url": (tmp_path / "private").as_uri()}, 30) == (None, None)
+
+
+def test_http_get_sends_the_client_name_and_further_headers(monkeypatch):
+    sent = {}
+
+    def urlopen(request, timeout):
+        sent.update(request.header_items())
+        raise TimeoutError
+
+    monkeypatch.setattr(endpoints, "urlopen", urlopen)
+    endpoints.http_get({"url": "https://forum.example/c", "user_agent": "nightly"}, 30, {"Accept-Language": "es"})
+    assert sent == {"Accept": "application/json", "User-agent": "nightly", "Accept-language": "es"}
+
+
+def test_endpoints_and_known_posts_are_resolved_against_the_base_address(spark, tmp_path):
+    posts = [
+        staged_row(
+            n, source_name="RestApiComments", metadata={"postId": post}
+        ) for n, post in enumerate([" 7", "7", "x"])
+    ]
+    Staging(spark, tmp_path / "staging").create_from(staged_frame(spark, *posts))
+    source = api_source(
+        spark,
+        urls=["../all", "https://other.example/c"],
+        base_url="https://forum.example/v2/index",
+        post_endpoint="posts/{post_id}",
+        staging=str(tmp_path / "staging"),
+        client_name="nightly",
+        transport=lambda endpoint, _: (200, endpoint["user_agent"]),
+    )
+    urls = ["https://forum.example/all", "https://forum.example/v2/posts/7", "https://other.example/c"]
+    assert tuples(source.read(at("2026-08-02")), "url", "body") == [(url, "nightly") for url in urls]
+    with pytest.raises(ValueError, match="absolute"):
+        api_source(spark, base_url="/v2/index")

@@ -5,17 +5,30 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, dicts, staged_frame, staged_row, tuples, write_tables
+from tests.support import (
+    at,
+    count_scans,
+    dicts,
+    executed_plans,
+    staged_frame,
+    staged_row,
+    tuples,
+    without_broadcasts,
+    write_tables,
+)
 from voxmart.errors import ConstraintViolation
 from voxmart.history.versions import without_repeats
 from voxmart.plans import queries
+from voxmart.plans.dimensions import Star
 from voxmart.plans.incremental import load_month_by_month, load_new_rows
 from voxmart.plans.load import load_warehouse
+from voxmart.plans.repair import Repair, repair_orphans
 from voxmart.quality.audit import Audit
 from voxmart.quality.comparison import compare_warehouses
-from voxmart.reports.star import described_facts
+from voxmart.reports.star import described_facts, facts_with
 from voxmart.schema import DIM_AUTHOR, DIM_DATE, DIM_SOURCE, FEEDBACK_FACT, LEGACY_FACT, STAGED_FEEDBACK, STAR
 from voxmart.storage.snapshots import TableSet
+from voxmart.storage.tables import TableFolder
 
 APRIL, MAY, LOAD_1, LOAD_2 = map(at, ["2026-04-01", "2026-05-01", "2026-08-01", "2026-08-02"])
 
@@ -136,7 +149,7 @@ def test_sample_looks_past_any_number_of_early_orphans(spark, tmp_path):
 
 def test_incremental_loads_resume_and_catch_late_batches(spark, tmp_path):
     def reopened():
-        return TableSet(spark, tmp_path, small_part_rows=0)
+        return TableSet(spark, tmp_path)
 
     staged = staged_frame(spark, *HISTORY)
     assert load_new_rows(staged, reopened(), until=MAY).row_counts["feedback_fact"] == 4
@@ -147,7 +160,59 @@ def test_incremental_loads_resume_and_catch_late_batches(spark, tmp_path):
     (load,) = load_month_by_month(staged_frame(spark, *HISTORY, late), reopened())
     assert load.row_counts == {**SIZES, "dim_author": 8}
     assert facts_of(reopened()) == FACTS
-    assert [part.rows for part in reopened().current().state(FEEDBACK_FACT).parts] == [5, 1]
+
+
+def test_a_run_in_the_middle_of_a_month_loads_after_a_catch_up(spark, tmp_path):
+    first, second = (staged_row(day, str(day), extracted_at=at(f"2026-08-0{day}")) for day in (2, 3))
+    warehouse, both = TableSet(spark, tmp_path), staged_frame(spark, first, second)
+    load_month_by_month(staged_frame(spark, first), warehouse)
+    assert load_new_rows(both, warehouse, at("2026-08-04")).row_counts["feedback_fact"] == 2
+    assert load_month_by_month(both, warehouse) == []
+
+
+def test_a_second_source_type_is_refused_across_months(spark, tmp_path):
+    staged = staged_frame(spark, staged_row(1), staged_row(2, source_type="RestApi", extracted_at=MAY))
+    with pytest.raises(ConstraintViolation, match="2 types"):
+        load_month_by_month(staged, TableSet(spark, tmp_path))
+    assert tuples(TableSet(spark, tmp_path).current().read(DIM_SOURCE), "source_type") == [("Csv",)]
+
+
+@pytest.mark.parametrize(("load", "scans"), [(load_warehouse, 3), (load_new_rows, 1)])
+def test_loads_scan_staging_only_so_often_even_without_broadcasts(spark, tmp_path, load, scans):
+    staged = TableFolder(spark, write_tables(tmp_path, {STAGED_FEEDBACK: HISTORY})).read(STAGED_FEEDBACK)
+    with without_broadcasts(spark), executed_plans(spark) as plans:
+        assert load(staged, TableSet(spark, tmp_path / "warehouse"), LOAD_1).row_counts == SIZES
+    assert count_scans(plans, "staged_feedback.parquet") == scans
+
+
+def test_an_added_dimension_is_kept_up_by_later_loads(spark, tmp_path):
+    warehouse, star = TableSet(spark, tmp_path), Star(("area",))
+    load_warehouse(staged_frame(spark, HISTORY[0]), warehouse, LOAD_1, new_dimensions=["area"])
+    assert load_new_rows(staged_frame(spark, *HISTORY[2:4]), warehouse, LOAD_2).row_counts["dim_area"] == 3
+    facts = facts_with(warehouse.current(), ["external_id"], fact=star.fact, area_key=["area_name"])
+    assert tuples(facts, "external_id", "area_name") == [("A", "Billing"), ("B", "No especificado")]
+    with pytest.raises(ValueError, match="cannot name a dimension"):
+        load_warehouse(staged_frame(spark), warehouse, LOAD_2, new_dimensions=["product"])
+
+
+def test_repair_leaves_only_facts_of_unknown_sources_and_a_second_one_changes_nothing(spark, tmp_path):
+    facts = [OLD_FACT, (71, "csv", *OLD_FACT[2:], 5, 5, 1, None)]
+    warehouse = adopted(spark, tmp_path, {FEEDBACK_FACT: facts, DIM_SOURCE: [(n, "csv", "Csv", APRIL) for n in (8, 9)]})
+    assert repair_orphans(warehouse, LOAD_1) == Repair(orphans_before=2, orphans_after=1)
+    once = warehouse.current()
+    assert tuples(once.read(FEEDBACK_FACT), "source_key") == [(None,), (8,)]
+    assert facts_of(warehouse) == [("old", 20200101, "Autor desconocido", "No especificado", None)] * 2
+
+    assert repair_orphans(warehouse, LOAD_2) == Repair(1, 1)
+    assert all(tuples(warehouse.current().read(table)) == tuples(once.read(table)) for table in STAR)
+
+
+def test_one_call_delivers_the_whole_audit(spark, tmp_path):
+    warehouse = adopted(spark, tmp_path, {FEEDBACK_FACT: [(n, "csv", str(n % 30), *OLD_FACT[3:]) for n in range(60)]})
+    parts = Audit(warehouse.current()).write(f"{tmp_path}/audit")
+    assert dict(tuples(parts["measures"]))["duplicate_keys"] == 30 and parts["sample"].isEmpty()
+    written = spark.read.parquet(f"{tmp_path}/audit/repeated_records")
+    assert tuples(written) == sorted(("csv", str(n), 2) for n in range(30))
 
 
 def test_incremental_load_takes_a_slow_source_whose_ids_lie_below_loaded_ones(spark, tmp_path):

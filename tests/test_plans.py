@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import settings, tuples, without_broadcasts
+from tests.support import executed_plans, settings, tuples, without_broadcasts
 from voxmart.history import queries as history
+from voxmart.models.ratings import adjusted_scores
 from voxmart.operators.upsert import upsert
 from voxmart.plans import queries as plans
 from voxmart.plans.load import resolve_facts
@@ -117,3 +118,11 @@ def test_a_source_is_shuffled_once_and_reads_only_its_own_run(data, plan_of):
     surveys, reviews, comments = (plan_of(source.records(run_times(data)[0])) for source in archived_sources(data))
     assert [shuffles(plan) for plan in (surveys, reviews, comments)] == [1, 1, 1]
     assert "EqualTo(run_at" in surveys and "EqualTo(run_at" in comments
+
+
+def test_score_pairs_are_bucketed_once_per_key_and_never_shuffled_for_a_join(spark, data):
+    with without_broadcasts(spark), executed_plans(spark) as plans:
+        adjusted_scores(data, iterations=3)
+    fitting = next(plan for plan in plans if "SortMergeJoin" in plan).partition("== Initial Plan ==")[0]
+    joined_pairs = re.findall(r"SortMergeJoin.*?Scan parquet", fitting, re.DOTALL)
+    assert len(joined_pairs) == 4 and "Exchange" not in "".join(joined_pairs)

@@ -4,13 +4,25 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import at, frame, staged_frame, staged_row, tuples, write_tables
+from tests.support import (
+    at,
+    executed_plans,
+    frame,
+    settings,
+    staged_frame,
+    staged_row,
+    tuples,
+    without_broadcasts,
+    write_tables,
+)
 from voxmart.errors import ConcurrentWrite, ConstraintViolation
+from voxmart.history import queries as history
 from voxmart.operators.numbering import sort_into_ranges
-from voxmart.runtime.files import Location
+from voxmart.runtime.files import Ledger, Location
 from voxmart.runtime.scratch import Scratch, shared_folder
 from voxmart.schema import STAGED_FEEDBACK, Table
 from voxmart.sources.records import SOURCE_ORDER
+from voxmart.storage.buckets import bucket_of_file
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
 
@@ -53,7 +65,7 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 
 def test_incremental_drafts_write_little_and_read_like_full_rewrites(spark, tmp_path):
-    tables, pick = TableSet(spark, tmp_path, small_part_rows=0), random.Random(1)
+    tables, pick = TableSet(spark, tmp_path), random.Random(1)
     expected, ids, layouts = {}, {}, []
     for step, size in enumerate([400, 30, 2, 1, 0, 10, 300]):
         values = {f"n{number}": step for number in pick.sample(range(600), size)}
@@ -65,9 +77,34 @@ def test_incremental_drafts_write_little_and_read_like_full_rewrites(spark, tmp_
         assert sorted(row[1:] for row in rows) == sorted(expected.items())
         assert all(ids.setdefault(name, key) == key for key, name, _ in rows)
         assert state.rows == len(set(ids.values())) == len(expected)
-        layouts.append([part.rows for part in state.parts])
-    assert layouts[2] == [400, 30, 2]
-    assert layouts[-1] == [len(expected)]
+        assert sorted(map(bucket_of_file, state.files)) == list(range(state.buckets))
+        layouts.append(set(state.files))
+    assert len(layouts[3] - layouts[2]) == 1
+    assert layouts[4] == layouts[3]
+
+
+def test_an_upsert_does_not_shuffle_the_stored_table(spark, tmp_path):
+    tables = TableSet(spark, tmp_path / "it's odd")
+    for buckets in (16, 32):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(buckets)}), tables.draft() as draft:
+            put(spark, draft, a=1, b=1)
+    with without_broadcasts(spark), executed_plans(spark) as plans, tables.draft(incremental=True) as draft:
+        put(spark, draft, b=2, c=2)
+
+    (plan,) = (plan for plan in plans if "SortMergeJoin" in plan)
+    assert "Exchange" not in re.search(r"SortMergeJoin FullOuter.*?Scan parquet \S*voxmart_", plan, re.DOTALL)[0]
+    assert tuples(tables.current().read(NAMES), "name", "value") == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_a_number_that_another_process_has_just_taken_is_refused(spark, tmp_path, monkeypatch):
+    ledger = Ledger(Location(spark, tmp_path))
+    for number in range(1, 10):
+        ledger.add(number, {"writer": number})
+        assert ledger.last() == (number, {"writer": number})
+    with monkeypatch.context() as patched, pytest.raises(ConcurrentWrite):
+        patched.setattr(Location, "exists", lambda _: False)
+        ledger.add(9, {"writer": "late"})
+    assert ledger.last() == (9, {"writer": 9})
 
 
 def test_only_folders_that_recent_snapshots_do_not_need_are_listed_as_unused(spark, tmp_path):
@@ -76,7 +113,7 @@ def test_only_folders_that_recent_snapshots_do_not_need_are_listed_as_unused(spa
         with tables.draft() as draft:
             put(spark, draft, a=value)
             assert tables.unused_folders(keep_last=1) == folders[:-1]
-        folders.append(f"file:{tmp_path}/{draft.state(NAMES).parts[0].path}")
+        folders.append(f"file:{tmp_path}/{min(draft.state(NAMES).files).rpartition('/')[0]}")
     assert tables.unused_folders(keep_last=2) == folders[:1]
 
 
@@ -84,7 +121,7 @@ def test_adopted_files_are_never_changed(spark, tmp_path):
     write_tables(tmp_path / "old", {NAMES: [(2**40, "a", 1), (3, "b", 1)]})
     original = tmp_path / "old" / "names.parquet"
     before = original.read_bytes()
-    tables = TableSet(spark, tmp_path / "new", small_part_rows=0).adopt({NAMES: str(original)})
+    tables = TableSet(spark, tmp_path / "new").adopt({NAMES: str(original)})
     with tables.draft(incremental=True) as draft:
         put(spark, draft, a=2, c=2)
 
@@ -131,14 +168,26 @@ def test_append_with_a_token_happens_once(spark, tmp_path):
 
 
 def test_imported_history_can_be_appended_to_but_not_overwritten(spark, tmp_path):
-    history = staged_frame(spark, staged_row(50, source_name="007", batch_id="12"), staged_row(9, source_name=""))
-    staging = Staging(spark, tmp_path / "staging").create_from(history)
+    imported = staged_frame(spark, staged_row(50, source_name="007", batch_id="12"), staged_row(9, source_name=""))
+    staging = Staging(spark, tmp_path / "staging").create_from(imported)
     staging.append("007", records(spark, 1, "007"), RUN_AT)
 
     assert tuples(staging.read(), "staging_id", "source_name") == [(9, ""), (50, "007"), (51, "007")]
-    assert tuples(staging.read_batch("007", "12")) == tuples(history.where("staging_id = 50"))
+    assert tuples(staging.read_batch("007", "12")) == tuples(imported.where("staging_id = 50"))
     with pytest.raises(FileExistsError):
-        staging.create_from(history)
+        staging.create_from(imported)
+
+
+def test_compacted_staging_survives_an_append_and_a_flat_folder_is_refused(spark, tmp_path, monkeypatch):
+    folder = write_tables(tmp_path / "flat", {STAGED_FEEDBACK: [staged_row(n, content=str(n // 2)) for n in range(4)]})
+    monkeypatch.setattr(history, "new_folder", lambda *_: str(tmp_path / "compacted"))
+    history.staging_compaction(spark, folder)
+    staging = Staging(spark, tmp_path / "compacted")
+    staging.append("Surveys", records(spark, 1), RUN_AT)
+
+    assert tuples(staging.read(), "staging_id") == [(1,), (3,), (4,)]
+    with pytest.raises(FileExistsError, match="not a staging table"):
+        Staging(spark, folder)
 
 
 def test_scratch_lies_in_the_shared_folder_and_is_removed_after_its_block(spark):

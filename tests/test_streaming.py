@@ -26,7 +26,7 @@ class Feed:
 
     def __init__(self, spark, folder, monkeypatch):
         self.spark, self.folder, self.monkeypatch = spark, folder, monkeypatch
-        self.tables = TableSet(spark, folder / "tables", small_part_rows=0)
+        self.tables = TableSet(spark, folder / "tables")
         self.options = StreamOptions(str(folder / "checkpoint"))
         (folder / "inbox").mkdir()
 

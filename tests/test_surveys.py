@@ -13,7 +13,7 @@ from voxmart.plans.queries import survey_csv_ingest
 from voxmart.schema import SURVEY_FIELDS, SURVEY_FILES
 from voxmart.sources.folders import scan_folder
 from voxmart.sources.queries import survey_csv_scan, survey_file_validation
-from voxmart.sources.surveys import typed_surveys
+from voxmart.sources.surveys import scan_files, typed_surveys
 from voxmart.streaming.queries import stream_survey_ingest
 
 HEADER = ",".join(SURVEY_FIELDS)
@@ -151,11 +151,28 @@ def test_folder_is_read_in_name_order_with_each_files_own_header(spark, tmp_path
     assert_same_rows([row for row in fields if row["record_no"]], expected)
 
 
-@pytest.mark.parametrize("content", ['comment\n27" wide\nfine\n32" wide\n', 'comment\n"never closed\nfine\n'])
-def test_large_file_with_broken_quoting_is_refused(spark, tmp_path, content):
-    (tmp_path / "a.csv").write_text(content)
-    with pytest.raises(SourceError, match="a.csv has broken quoting"):
-        scan_folder(spark, str(tmp_path), SURVEY_FIELDS, large_file_bytes=1)
+@pytest.mark.parametrize("large_file_bytes", [10**9, 0], ids=["whole", "in blocks"])
+def test_neither_size_nor_encoding_changes_a_files_records(spark, tmp_path, large_file_bytes):
+    chance = random.Random(5)
+    # Side by side, the last three characters hold the bytes of a wide line feed.
+    splinters = ['"', '""', ",", " ", "x", "\n", "\n", "\r\n", "\r", "🙂", "\u0100", "\u0a05", "\U000a0000"]
+    garbled = ["comment,area\n" + "".join(chance.choices(splinters, k=chance.choice([6, 20, 150]))) for _ in range(60)]
+    contents = [content[:400] for content in ODD_CONTENTS[1:]] + ['comment\n"never closed\n""\nfine\n\r', *garbled]
+    encodings = ["UTF-8", "UTF-8", "UTF-16LE", "UTF-16BE", "UTF-32LE", "UTF-32BE"]
+    files = [(number, encodings[number % 6], ",", content) for number, content in enumerate(["\n", *contents], 1)]
+    for number, encoding, _, content in files:
+        mark = "\N{BYTE ORDER MARK}" if number % 6 != 1 else ""
+        (tmp_path / f"{number:03}.csv").write_bytes((mark + content.removeprefix(mark)).encode(encoding))
+
+    expected = scan_files(spark.createDataFrame(files, ["file_id", "encoding", "field_delimiter", "content"]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "201", "spark.sql.files.openCostInBytes": "0"}):
+        fields = scan_folder(spark, str(tmp_path), SURVEY_FIELDS, large_file_bytes=large_file_bytes)
+    assert_same_rows(dicts(fields), dicts(expected))
+
+
+def test_a_malformed_byte_does_not_fail_the_folder(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("comment\nñ".encode("utf-16") + b"\x00")
+    assert tuples(scan_folder(spark, str(tmp_path), SURVEY_FIELDS), "comment") == [("ñ\N{REPLACEMENT CHARACTER}",)]
 
 
 def test_missing_path_is_an_error_but_an_empty_folder_is_not(spark, tmp_path):

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 from voxmart.history import batches, estimates, members, versions
 from voxmart.models import identities, ratings, topics
+from voxmart.plans.dimensions import Star
 from voxmart.quality import audit, comparison
 from voxmart.reports import authors, products, sources, star
-from voxmart.schema import FEEDBACK_FACT, STAGED_FEEDBACK, STAR
+from voxmart.schema import FEEDBACK_FACT, STAGED_FEEDBACK
+from voxmart.storage.snapshots import Snapshot
 from voxmart.storage.tables import Tables
 
 _ON_WAREHOUSE: dict[str, Callable[[Tables], DataFrame]] = {
@@ -61,8 +63,8 @@ def report(name: str, staged: DataFrame, warehouse: Tables) -> DataFrame:
     return _ON_BOTH[name](staged, warehouse)
 
 
-def register_views(staged: DataFrame, warehouse: Tables) -> None:
-    """Make staging and the five warehouse tables available to `spark.sql` under their names."""
+def register_views(staged: DataFrame, warehouse: Snapshot) -> None:
+    """Make staging and the warehouse's tables available to `spark.sql` under their names."""
     staged.createOrReplaceTempView(STAGED_FEEDBACK.name)
-    for table in STAR:
+    for table in Star.of(warehouse).tables:
         warehouse.read(table).createOrReplaceTempView(table.name)

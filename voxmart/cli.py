@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from voxmart import catalog
 from voxmart.errors import ConcurrentWrite, ConstraintViolation
 from voxmart.history.versions import without_repeats
+from voxmart.models.text import predict_areas, predict_scores
 from voxmart.plans.backfill import backfill_surveys
 from voxmart.plans.etl import run_etl
 from voxmart.plans.incremental import load_new_rows
 from voxmart.plans.load import load_warehouse
 from voxmart.plans.migration import take_over
+from voxmart.plans.repair import repair_orphans
 from voxmart.quality.audit import Audit
 from voxmart.reports.star import SAMPLE_ROWS
-from voxmart.runtime.scratch import release_saved, save
+from voxmart.runtime.scratch import new_folder, release_saved, save
 from voxmart.runtime.session import RECOMMENDED_SETTINGS
 from voxmart.schema import SURVEY_ROWS
 from voxmart.settings import configured_sources
@@ -33,6 +35,8 @@ from voxmart.streaming.upserts import load_staged_rows
 
 log = logging.getLogger("voxmart")
 
+_TEXT_MODELS = {"scores": predict_scores, "areas": predict_areas}
+
 
 class Commands:
     """One method per command. It takes the command's options and returns whether all went well."""
@@ -50,9 +54,23 @@ class Commands:
 
     def load(self, at: datetime, new_only: bool) -> bool:
         """Load what is staged, without extracting."""
-        (load_new_rows if new_only else load_warehouse)(self.staging.read(), self.warehouse, at)
+        if new_only:
+            load_new_rows(self.staging.read(), self.warehouse, until=at, loaded_at=at)
+        else:
+            load_warehouse(self.staging.read(), self.warehouse, at)
+        return True
+
+    def extend(self, metadata_key: str, at: datetime) -> bool:
+        """Give the star a dimension for a metadata key, and load all that is staged."""
+        load_warehouse(self.staging.read(), self.warehouse, at, new_dimensions=[metadata_key])
         return True
 
+    def repair(self, at: datetime) -> bool:
+        """Point the facts' null and dangling keys to members."""
+        repair = repair_orphans(self.warehouse, at)
+        print(f"orphan facts: {repair.orphans_before:,} before, {repair.orphans_after:,} after")
+        return not repair.orphans_after
+
     def follow(self, checkpoint: str, every: str | None) -> bool:
         """Load staged batches as they appear."""
         options = StreamOptions(checkpoint, every)
@@ -74,17 +92,23 @@ class Commands:
         Staging(self.spark, target).create_from(save(without_repeats(self.staging.read())).rows)
         return True
 
-    def audit(self) -> bool:
-        """Show table sizes, orphan facts, repeated records and a sample."""
-        audit = Audit(self.warehouse.current())
-        measures = dict(audit.measures.collect())
+    def audit(self, out: str | None) -> bool:
+        """Show table sizes, orphan facts, repeated records and a sample, and write them in full."""
+        folder = out or new_folder(self.spark, "audit")
+        parts = Audit(self.warehouse.current()).write(folder)
+        measures = dict(sorted(parts["measures"].collect()))
         for measure, rows in measures.items():
             print(f"{measure:<16}{rows:>16,}")
-        audit.sample.show(SAMPLE_ROWS, truncate=False)
-        if measures["duplicate_keys"]:
-            audit.repeated_records.show(truncate=False)
+        parts["sample"].show(SAMPLE_ROWS, truncate=False)
+        print(f"The whole audit, with every repeated record, is in {folder}")
         return not (measures["orphan_facts"] or measures["duplicate_keys"])
 
+    def predict(self, label: str, holdout_from: datetime, out: str | None) -> bool:
+        """Predict missing scores or areas from the text, and show how well that works on later records."""
+        found = _TEXT_MODELS[label](self.staging.read(), holdout_from)
+        print(found.summary)
+        return _deliver(found.rows, out)
+
     def report(self, name: str, out: str | None) -> bool:
         """Compute a report on the published warehouse and its staging history."""
         return _deliver(catalog.report(name, self.staging.read(), self.warehouse.current()), out)
@@ -113,17 +137,23 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voxmart", description=__doc__)
     subparsers = parser.add_subparsers(dest="command", required=True)
     commands = {}
-    for name in ("run", "load", "follow", "backfill", "migrate", "compact", "audit", "report", "sql", "unused"):
+    for name in (name for name in vars(Commands) if not name.startswith("_")):
         purpose = getattr(Commands, name).__doc__
         commands[name] = subparsers.add_parser(name, help=purpose, description=purpose)
         commands[name].add_argument("settings", type=Path, help="a TOML file with the locations and sources")
 
-    for name in ("run", "load", "backfill"):
+    for name in ("run", "load", "extend", "repair", "backfill"):
         commands[name].add_argument("--at", type=datetime.fromisoformat, default=datetime.now(UTC), help="job time")
-    for name in ("report", "sql"):
+    for name in ("predict", "report", "sql"):
         commands[name].add_argument("--out", help="write all rows to this new Parquet folder instead of showing some")
     for name in ("run", "load"):
         commands[name].add_argument("--new-only", action="store_true", help="skip rows that earlier such loads took")
+    commands["extend"].add_argument("metadata_key", help="such as channel")
+    commands["audit"].add_argument("--out", help="a new folder for the audit; by default one in the shared folder")
+    commands["predict"].add_argument("label", choices=_TEXT_MODELS)
+    commands["predict"].add_argument(
+        "holdout_from", type=datetime.fromisoformat, help="learn from earlier records only"
+    )
     commands["follow"].add_argument("checkpoint", help="a shared folder in which the stream records its progress")
     commands["follow"].add_argument("--every", help="such as '1 minute'; without it, stop after catching up")
     commands["backfill"].add_argument("backlog", help="a Parquet table of row_id and the seven survey fields")

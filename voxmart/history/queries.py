@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voxmart.functions.members import with_product
 from voxmart.history import batches, estimates, members, versions
 from voxmart.operators.latest import latest
-from voxmart.runtime.scratch import new_folder
+from voxmart.runtime.scratch import new_folder, save
 from voxmart.schema import FEEDBACK_FACT, RECORD_KEY, STAGED_FEEDBACK
 from voxmart.storage.staging import Staging
 from voxmart.storage.tables import TableFolder
@@ -64,11 +64,10 @@ def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a copy of staging without mere repeats, and list its rows."""
-    kept, target = versions.without_repeats(_staged(spark, data_dir)), new_folder(spark, "compacted-staging")
-    kept.write.parquet(target)
-    written = spark.read.schema(kept.schema).parquet(target)
-    return written.select("staging_id", *RECORD_KEY, "extracted_at", "stands_for")
+    """Write a new staging table without mere repeats, and list its rows."""
+    kept = save(versions.without_repeats(_staged(spark, data_dir))).rows
+    Staging(spark, new_folder(spark, "compacted-staging")).create_from(kept)
+    return kept.select("staging_id", *RECORD_KEY, "extracted_at", "stands_for")
 
 
 def staging_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.functions.scores import ON_SCALE, ratio
-from voxmart.operators.skew import hot_keys, salted_join
+from voxmart.operators.skew import copied_to_salts, dealt_to_salts, hot_keys
 from voxmart.reports.star import facts_with
-from voxmart.runtime.scratch import Saved, save
-from voxmart.runtime.session import fits_broadcast
+from voxmart.runtime.files import escape_glob
+from voxmart.runtime.scratch import Saved, Scratch, save
+from voxmart.runtime.session import fits_broadcast, shuffle_width
 from voxmart.schema import DIM_PRODUCT
+from voxmart.storage.buckets import read_buckets, write_buckets
 from voxmart.storage.tables import Tables
 
 _ITERATIONS_PER_SAVE = 3
@@ -35,6 +37,8 @@ def adjusted_scores(tables: Tables, iterations: int = 10, shrinkage: float = 5.0
             F.expr("count(1) AS scores"), F.expr("sum(bigint(score * 100)) AS hundredths")
         ),
         mean="try_divide(sum(hundredths), 100 * sum(scores))",
+        author_key="approx_count_distinct(author_key)",
+        product_key="approx_count_distinct(product_key)",
     )
     mean = pairs.measures["mean"] or 0.0
     return (
@@ -48,24 +52,33 @@ def adjusted_scores(tables: Tables, iterations: int = 10, shrinkage: float = 5.0
 
 def _product_effects(pairs: Saved, mean: float, iterations: int, shrinkage: float) -> DataFrame:
     """Each product's `offset` from the mean, fitted on the score totals per author and product."""
-    with_effects, with_biases = _offset_join(pairs, "product_key"), _offset_join(pairs, "author_key")
-
-    def fit(key: str, with_other_offset: DataFrame) -> DataFrame:
+    with Scratch(pairs.rows.sparkSession) as scratch:
+        with_effects, with_biases = (_offset_join(pairs, key, scratch) for key in ("product_key", "author_key"))
         residual = f"sum(hundredths / 100 - scores * ({mean!r}D + offset))"
-        return with_other_offset.groupBy(key).agg(F.expr(f"{residual} / (sum(scores) + {shrinkage!r}D) AS offset"))
 
-    effects = fit("product_key", pairs.rows.selectExpr("*", "0D AS offset"))
-    for iteration in range(2, iterations + 1):
-        biases = fit("author_key", with_effects(effects))
-        effects = fit("product_key", with_biases(biases))
-        if iteration % _ITERATIONS_PER_SAVE == 1 and iteration < iterations:
-            effects = save(effects).rows
-    return effects
+        def fit(key: str, with_other_offset: DataFrame) -> DataFrame:
+            return with_other_offset.groupBy(key).agg(F.expr(f"{residual} / (sum(scores) + {shrinkage!r}D) AS offset"))
+
+        effects = fit("product_key", pairs.rows.selectExpr("*", "0D AS offset"))
+        for iteration in range(2, iterations + 1):
+            biases = fit("author_key", with_effects(effects))
+            effects = fit("product_key", with_biases(biases))
+            if iteration % _ITERATIONS_PER_SAVE == 1 and iteration < iterations:
+                effects = scratch.save(effects).rows
+        return save(effects).rows
 
 
-def _offset_join(pairs: Saved, key: str) -> Callable[[DataFrame], DataFrame]:
-    """Choose once how every iteration attaches an offset per `key`; there is at most one per pair."""
-    if fits_broadcast(pairs.rows.sparkSession, pairs.count * _BYTES_PER_OFFSET):
+def _offset_join(pairs: Saved, key: str, scratch: Scratch) -> Callable[[DataFrame], DataFrame]:
+    """Choose once how every iteration attaches an offset per `key`, without shuffling the pairs again.
+
+    The offsets are broadcast if their number allows. Otherwise the pairs are bucketed by salted key.
+    """
+    spark = pairs.rows.sparkSession
+    if fits_broadcast(spark, pairs.measures[key] * _BYTES_PER_OFFSET):
         return lambda offsets: pairs.rows.join(F.broadcast(offsets), key)
-    hot = hot_keys(pairs.rows, key)
-    return lambda offsets: salted_join(pairs.rows, offsets, key, "inner", hot, ["author_key", "product_key"])
+    hot, salted_key = hot_keys(pairs.rows, key), [key, "_salt"]
+    buckets, path = shuffle_width(spark), (scratch / key).uri
+    dealt = dealt_to_salts(pairs.rows, key, hot, ["author_key", "product_key"])
+    write_buckets(dealt.repartition(buckets, *salted_key), path, salted_key, buckets)
+    bucketed = read_buckets(spark, escape_glob(path), dealt.schema.toNullable().toDDL(), salted_key, buckets)
+    return lambda offsets: bucketed.join(copied_to_salts(offsets, key, hot), salted_key)

@@ -67,12 +67,18 @@ def key_report(tables: Mapping[Table, DataFrame], foreign_keys: bool = True) ->
     )
 
 
-def enforce_keys(tables: Mapping[Table, DataFrame]) -> None:
-    """Raise `ConstraintViolation` if a unique key is repeated or a foreign key dangles."""
+def enforce_keys(tables: Mapping[Table, DataFrame], tolerating: Mapping[Table, DataFrame] | None = None) -> None:
+    """Raise `ConstraintViolation` if a unique key is repeated or a foreign key dangles.
+
+    Args:
+        tolerating: An earlier state of the tables. As many repeats as it had are let pass.
+    """
+    earlier = key_report(tolerating, foreign_keys=False).collect() if tolerating else []
+    tolerated = {(key.table_name, key.key_columns): key.surplus_rows for key in earlier}
     problems = []
     for key in key_report(tables).collect():
         label = f"{key.table_name}({key.key_columns})"
-        if key.repeated_keys:
+        if key.surplus_rows > tolerated.get((key.table_name, key.key_columns), 0):
             problems.append(f"{label} has {key.repeated_keys} repeated value(s)")
         if key.dangling_rows:
             problems.append(f"{label} lacks the value that {key.dangling_rows} row(s) point to")

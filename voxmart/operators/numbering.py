@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.runtime.scratch import save
@@ -14,12 +14,12 @@ from voxmart.runtime.session import shuffle_width, small_frame
 ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
 
 
-def sort_into_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def sort_into_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort rows within and across partitions, of which there are at most `shuffle_width`."""
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], column: str, start: int = 1) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str | Column], column: str, start: int = 1) -> DataFrame:
     """Add `column` with consecutive numbers in the given order, like a global `row_number`.
 
     Rows are sorted into ranges and counted within them; each range then starts where the one

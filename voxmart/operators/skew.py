@@ -55,8 +55,8 @@ def counted_hot_keys(counts: DataFrame, key: str, count: str) -> dict[int, int]:
     """The same as `hot_keys`, but exactly and without a scan, from each key's `count` of rows."""
     salts = _SALTS_PER_PARTITION * shuffle_width(counts.sparkSession)
     total = counts.agg(F.sum(count)).first()[0] or 1
-    hot = counts.where(F.col(count) >= total * HOT_SHARE)
-    return dict(hot.selectExpr(f"xxhash64({key})", f"ceil({count} / {total} * {salts}) AS salts").where("salts > 1").collect())
+    hot = counts.where(F.col(count) >= total * HOT_SHARE).withColumn("salts", F.ceil(F.col(count) / total * salts))
+    return dict(hot.where("salts > 1").select(F.xxhash64(key), "salts").collect())
 
 
 def dealt_to_salts(rows: DataFrame, key: str, hot: Mapping[int, int], spread_by: Sequence[str]) -> DataFrame:
@@ -70,7 +70,8 @@ def copied_to_salts(table: DataFrame, key: str, hot: Mapping[int, int]) -> DataF
 
 
 def _salts(key: str, hot: Mapping[int, int]) -> str:
-    hashed, hashes, counts = f"xxhash64({key})", ", ".join(f"{value}L" for value in hot), ", ".join(map(str, hot.values()))
+    hashed = f"xxhash64({key})"
+    hashes, counts = ", ".join(f"{value}L" for value in hot), ", ".join(map(str, hot.values()))
     return f"IF({hashed} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{hashed}], 1)" if hot else "1"
 
 

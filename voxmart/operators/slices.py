@@ -20,7 +20,7 @@ MIN_SLICE_ROWS = 2_000
 
 # These bound the cuts, and with them every table that has one row per slice.
 _CUTS_PER_PARTITION = 32
-_MAX_CUTS = 200_000
+_MAX_CUTS = 100_000
 
 _CUTS_OF_A_LARGE_GROUP = 3
 
@@ -62,12 +62,11 @@ def slice_groups(rows: DataFrame, key: Sequence[str], order: Sequence[str], min_
 
 def _cut_points(placed: DataFrame, key: Sequence[str], min_slice_rows: int) -> DataFrame:
     """Each large group's sorted `_cuts`. Their number follows the cluster's width, not the data's size."""
-    wanted = min(_CUTS_PER_PARTITION * shuffle_width(placed.sparkSession), _MAX_CUTS // 2)
+    wanted = min(_CUTS_PER_PARTITION * shuffle_width(placed.sparkSession), _MAX_CUTS)
     slice_rows = max(min_slice_rows, placed.count() // wanted + 1)
     return (
         placed.where(f"pmod(xxhash64({', '.join(key)}, _place), {slice_rows}) = 0")
         .select(*key, "_place")
-        .limit(_MAX_CUTS)
         .groupBy(*key)
         .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
         .where(f"size(_cuts) >= {_CUTS_OF_A_LARGE_GROUP}")

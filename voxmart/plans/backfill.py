@@ -6,17 +6,25 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from voxmart.functions.dates import as_utc
 from voxmart.plans.ingest import stage_source
 from voxmart.plans.load import LoadResult, load_warehouse
 from voxmart.runtime.session import run_together
-from voxmart.schema import SURVEY_ROWS
+from voxmart.schema import SURVEY_FIELDS, SURVEY_ROWS
 from voxmart.sources.records import Source
 from voxmart.sources.surveys import SURVEY_BACKLOG_MAPPING, readable_backlog, with_reject_reasons
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.staging import Staging
 
-QUARANTINED_SURVEYS = replace(SURVEY_ROWS, name="quarantined_surveys").with_optional(reason="string")
+# Every export numbers its rows anew, so a row is known by its run and a digest of its fields as well.
+QUARANTINED_SURVEYS = replace(
+    SURVEY_ROWS,
+    name="quarantined_surveys",
+    columns={**SURVEY_ROWS.columns, "reason": "string", "run_at": "timestamp", "digest": "string"},
+    key=("run_at", "row_id", "digest"),
+)
 
 
 def backfill_surveys(
@@ -27,8 +35,9 @@ def backfill_surveys(
     def set_aside() -> None:
         reason = "concat_ws(', ', 'score ' || score_reason, 'created_at ' || created_at_reason) AS reason"
         rejected = with_reject_reasons(backlog).selectExpr(*SURVEY_ROWS.columns, reason).where("reason != ''")
+        origin = {"run_at": F.lit(as_utc(run_at)), "digest": F.md5(F.to_json(F.struct(*SURVEY_FIELDS)))}
         with quarantine.draft(incremental=True) as draft:
-            draft.upsert(QUARANTINED_SURVEYS, rejected)
+            draft.upsert(QUARANTINED_SURVEYS, rejected.withColumns(origin))
 
     def stage() -> None:
         readable = Source(SURVEY_BACKLOG_MAPPING, lambda _: readable_backlog(backlog))

@@ -1,7 +1,10 @@
-"""Derive the four dimensions from staged rows. Superseded rows count too, and no member is removed."""
+"""Derive dimensions from staged rows. Superseded rows count too, and no member is removed."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,50 +12,101 @@ from pyspark.sql import functions as F
 
 from voxmart.errors import ConstraintViolation
 from voxmart.functions.dates import as_utc, calendar_rows, utc_date
-from voxmart.functions.members import conformed_author, with_product
-from voxmart.operators.constraints import repeated_keys
-from voxmart.schema import DIM_AUTHOR, DIM_DATE, DIM_PRODUCT, DIM_SOURCE, Table
-from voxmart.storage.snapshots import Draft
+from voxmart.functions.members import UNSPECIFIED, conformed_author, with_metadata, with_product
+from voxmart.runtime.scratch import Scratch
+from voxmart.schema import DIM_DATE, DIM_PRODUCT, DIM_SOURCE, DIMENSIONS, FEEDBACK_FACT, STAGED_FEEDBACK, Table
+from voxmart.storage.snapshots import Draft, Snapshot
 
+_ADDED_DIMENSIONS = "metadata_dimensions"
+_SOURCE_TYPES = "source_types"
 
-def staged_mentions(staged: DataFrame, dimension: Table) -> DataFrame:
-    """The member of a dimension that each staged row names, read from as few columns as possible."""
-    if dimension == DIM_DATE:
-        return staged.select(utc_date("source_created_at").alias("full_date"))
-    if dimension == DIM_SOURCE:
-        return staged.select("source_name", "source_type")
-    if dimension == DIM_AUTHOR:
-        return staged.select(conformed_author().alias("author_name"))
-    if dimension == DIM_PRODUCT:
-        return with_product(staged).select("product_name")
-    raise ValueError(f"{dimension.name} is not a dimension")
 
+def metadata_dimension(key: str) -> Table:
+    """The table of a further dimension, whose members are the values of a metadata key."""
+    taken = key.lower() in STAGED_FEEDBACK.columns or f"{key.lower()}_key" in FEEDBACK_FACT.columns
+    if taken or not re.fullmatch("[A-Za-z][A-Za-z0-9_]*", key):
+        raise ValueError(f"{key!r} cannot name a dimension")
+    columns = {f"{key}_key": "bigint", f"{key}_name": "string", "created_at": "timestamp", "updated_at": "timestamp"}
+    return Table(f"dim_{key}", columns, key=(f"{key}_name",), generated_key=f"{key}_key")
+
+
+def member_name(dimension: Table) -> str:
+    """The column by which people and staged rows know a dimension's members."""
+    return "full_date" if dimension == DIM_DATE else dimension.key[0]
+
+
+@dataclass(frozen=True)
+class Star:
+    """The four standard dimensions, and one more for each of the `metadata_keys`."""
+
+    metadata_keys: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, warehouse: Snapshot) -> Star:
+        return cls(tuple(warehouse.progress.get(_ADDED_DIMENSIONS, ())))
+
+    @property
+    def dimensions(self) -> dict[str, Table]:
+        """The tables by the fact's key column."""
+        return DIMENSIONS | {table.generated_key: table for table in map(metadata_dimension, self.metadata_keys)}
+
+    @property
+    def fact(self) -> Table:
+        added = {key: "bigint" for key in self.dimensions if key not in DIMENSIONS}
+        return replace(FEEDBACK_FACT, foreign_keys=self.dimensions).with_optional(**added)
 
-def staged_members(staged: DataFrame, dimension: Table) -> DataFrame:
-    """The distinct members of a dimension that occur in staged rows, with their attributes."""
-    if dimension == DIM_PRODUCT:
-        # Metadata repeats a great deal, and parsing it costs more than comparing it.
-        staged = staged.select("metadata").distinct()
-    members = staged_mentions(staged, dimension).distinct()
-    return calendar_rows(members) if dimension == DIM_DATE else members
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        return (*self.dimensions.values(), self.fact)
 
 
-def upsert_dimension(draft: Draft, dimension: Table, staged: DataFrame, loaded_at: datetime) -> None:
+def add_dimensions(draft: Draft, metadata_keys: Sequence[str]) -> None:
+    """Extend a warehouse's star. That is published with the tables, so all later loads keep it up."""
+    draft.progress[_ADDED_DIMENSIONS] = list(dict.fromkeys([*Star.of(draft).metadata_keys, *metadata_keys]))
+
+
+def with_member_names(staged: DataFrame, dimensions: Sequence[Table]) -> DataFrame:
+    """Give staged rows the `member_name` column of each of these dimensions."""
+    rows = staged.withColumns({"author_name": conformed_author(), "full_date": utc_date("source_created_at")})
+    for dimension in dimensions:
+        if dimension == DIM_PRODUCT:
+            rows = with_product(rows)
+        elif dimension not in DIMENSIONS.values():
+            key = dimension.name.removeprefix("dim_")
+            name = F.coalesce(key, F.lit(UNSPECIFIED))
+            rows = with_metadata(rows, key, trimmed=True).withColumn(member_name(dimension), name).drop(key)
+    return rows
+
+
+def count_members(staged: DataFrame, dimensions: Sequence[Table], scratch: Scratch) -> dict[Table, DataFrame]:
+    """Each dimension's members with their number of `mentions`, from one scan for all of them."""
+    columns = {dimension: [member_name(dimension)] for dimension in dimensions}
+    if DIM_SOURCE in columns:
+        columns[DIM_SOURCE].append("source_type")
+    grouped = with_member_names(staged, dimensions).groupingSets(list(columns.values()), *sum(columns.values(), []))
+    flags = [(F.grouping(member_name(dimension)) == 0).alias(dimension.name) for dimension in dimensions]
+    counts = scratch.save(grouped.agg(F.count("*").alias("mentions"), *flags)).rows
+    return {dimension: counts.where(dimension.name).select(*own, "mentions") for dimension, own in columns.items()}
+
+
+def upsert_dimension(draft: Draft, dimension: Table, members: DataFrame, loaded_at: datetime) -> None:
     """Insert a dimension's new members and refresh the known ones, which keep key and `created_at`.
 
     Raises:
         ConstraintViolation: A source is staged with two types.
     """
+    if dimension == DIM_SOURCE:
+        _require_one_type(draft, members)
     now = F.lit(as_utc(loaded_at))
     audit = {column: now for column in ("created_at", "updated_at") if column in dimension.columns}
-    members = staged_members(staged, dimension).withColumns(audit)
-    draft.upsert(dimension, members, update={"created_at": "old.created_at"})
-    if dimension == DIM_SOURCE:
-        require_one_type(draft.read(DIM_SOURCE))
+    rows = calendar_rows(members) if dimension == DIM_DATE else members.withColumns(audit)
+    draft.upsert(dimension, rows, update={"created_at": "old.created_at"})
 
 
-def require_one_type(sources: DataFrame) -> None:
-    """Raise `ConstraintViolation` if rows of distinct names and types repeat a `source_name`."""
-    conflict = repeated_keys(sources, ["source_name"]).first()
-    if conflict:
-        raise ConstraintViolation(f"source {conflict.source_name!r} is staged with {conflict.duplicate_count} types")
+def _require_one_type(draft: Draft, sources: DataFrame) -> None:
+    """An increment is also held against the rows loaded before it, as a full load would hold it."""
+    types = dict(draft.progress.get(_SOURCE_TYPES, {})) if draft.incremental else {}
+    for name, kind in sources.select("source_name", "source_type").collect():
+        if types.setdefault(name, kind) != kind:
+            raise ConstraintViolation(f"source {name!r} is staged with 2 types: {types[name]} and {kind}")
+    draft.progress[_SOURCE_TYPES] = types

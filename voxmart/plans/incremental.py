@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voxmart.functions.dates import as_utc, utc_date
 from voxmart.plans.load import LoadResult, apply_staged
+from voxmart.runtime.scratch import Scratch
 from voxmart.storage.snapshots import Draft, Snapshot, TableSet
 
 _PROGRESS_KEY = "staging_loaded"
@@ -49,28 +50,26 @@ def load_new_rows(
 ) -> LoadResult | None:
     """Load the rows extracted before `until` that no earlier call has loaded.
 
-    How far staging is loaded is published together with the tables. Returns None, and publishes
-    nothing, if there are no new rows.
+    How far staging is loaded is published together with the tables, and never moves back: after a
+    call with a later `until`, that one holds. Returns None, and publishes nothing, if there are no
+    new rows. The history is read once.
 
     Args:
         loaded_at: The load's time, if it is not `until`.
     """
-    started, until = time.monotonic(), as_utc(until)
-    mark = _Mark.of(warehouse.current())
-    if mark and until < mark.until:
-        return None
-    new_rows = staged.where(F.col("extracted_at") < until)
-    if mark:
-        new_rows = new_rows.where(mark.is_passed_by_row())
-
-    new_ids = dict(new_rows.groupBy("source_name").max("staging_id").collect())
-    if not new_ids:
-        return None
-    loaded_ids = mark.staging_ids if mark else {}
-    highest_ids = loaded_ids | {name: max(new_id, loaded_ids.get(name, new_id)) for name, new_id in new_ids.items()}
-    with warehouse.draft(incremental=True) as draft:
-        apply_staged(draft, new_rows, loaded_at or until)
-        _Mark(until, highest_ids).record_in(draft)
+    started, mark = time.monotonic(), _Mark.of(warehouse.current()) or _Mark(as_utc(until), {})
+    until = max(as_utc(until), mark.until)
+    with Scratch(staged.sparkSession) as scratch:
+        is_new = (F.col("extracted_at") < until) & mark.is_passed_by_row()
+        increment = scratch.save(staged.where(is_new).drop("batch_id", "record_id"))
+        if not increment.count:
+            return None
+        highest_ids = dict(mark.staging_ids)
+        for name, new_id in increment.rows.groupBy("source_name").max("staging_id").collect():
+            highest_ids[name] = max(new_id, highest_ids.get(name, new_id))
+        with warehouse.draft(incremental=True) as draft:
+            apply_staged(draft, increment.rows, loaded_at or until)
+            _Mark(until, highest_ids).record_in(draft)
     return LoadResult.of(draft, started)
 
 

@@ -1,4 +1,4 @@
-"""Load staged rows into the star: four dimensions, then the fact, checked and published as one.
+"""Load staged rows into the star: the dimensions, then the fact, checked and published as one.
 
 Dimensions take the members of all staged rows, superseded ones included. The fact takes each
 record's latest row. Stored keys never change and nothing is deleted, so a load can be repeated.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -17,13 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.functions.dates import as_utc, elapsed_ms
-from voxmart.functions.members import with_members
 from voxmart.operators.constraints import enforce_keys
 from voxmart.operators.latest import latest
-from voxmart.operators.skew import lookup
-from voxmart.plans.dimensions import staged_mentions, upsert_dimension
+from voxmart.operators.skew import counted_hot_keys, salted_join
+from voxmart.plans.dimensions import (
+    Star,
+    add_dimensions,
+    count_members,
+    member_name,
+    upsert_dimension,
+    with_member_names,
+)
+from voxmart.runtime.scratch import Scratch
 from voxmart.runtime.session import fits_broadcast, run_together
-from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, MEMBER_NAMES, RECORD_KEY, STAR, VERSION_ORDER
+from voxmart.schema import RECORD_KEY, VERSION_ORDER, Table
 from voxmart.storage.snapshots import Draft, Snapshot, TableSet
 from voxmart.storage.tables import Tables
 
@@ -43,64 +50,90 @@ def log_step(step: str) -> None:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The total size of each of the five tables after a load, and how long it took."""
+    """The total size of each table of the star after a load, and how long it took."""
 
     row_counts: dict[str, int]
     duration_ms: int
 
     @classmethod
     def of(cls, published: Snapshot, started: float) -> LoadResult:
-        counts = {table.name: published.state(table).rows for table in STAR}
+        counts = {table.name: published.state(table).rows for table in Star.of(published).tables}
         return cls(counts, elapsed_ms(started))
 
 
-def resolve_facts(staged: DataFrame, dimensions: Tables) -> DataFrame:
-    """Each record's latest row with its four dimension keys; rows that lack one are left out."""
+def resolve_facts(
+    staged: DataFrame, stored: Tables, star: Star = Star(), members: Mapping[Table, DataFrame] | None = None
+) -> DataFrame:
+    """Each record's latest row with the keys of the `stored` dimensions; rows that lack one are left out.
+
+    A dimension is broadcast while its measured size allows. Beyond that its hot members are salted.
+
+    Args:
+        members: `count_members` of these rows, if it is at hand.
+    """
+    spark, dimensions = staged.sparkSession, list(star.dimensions.values())
+    large = [dimension for dimension in dimensions if not fits_broadcast(spark, stored.size(dimension))]
+    with Scratch(spark) as scratch:
+        counts = count_members(staged, large, scratch) if large and not members else members
+        hot = {
+            dimension: counted_hot_keys(counts[dimension], member_name(dimension), "mentions") for dimension in large
+        }
+
     newest = latest(staged)
-    rows = with_members(newest).withColumnRenamed("event_date", "full_date")
-    sizes = {key: dimensions.size(dimension) for key, dimension in DIMENSIONS.items()}
-    for key, dimension in DIMENSIONS.items():
-        name = MEMBER_NAMES[key]
-        keys, mentions = dimensions.read(dimension).select(name, key), staged_mentions(staged, dimension)
-        rows = lookup(rows, keys, name, table_size=sizes[key], spread_by=["staging_id"], skew_of=mentions)
-    if sum(not fits_broadcast(staged.sparkSession, size) for size in sizes.values()) > 1:
+    rows = with_member_names(newest, dimensions)
+    for key, dimension in star.dimensions.items():
+        name = member_name(dimension)
+        keys = stored.read(dimension).select(name, key)
+        if dimension in large:
+            rows = salted_join(rows, keys, name, "inner", hot[dimension], ["staging_id"])
+        else:
+            rows = rows.join(F.broadcast(keys), name)
+    if len(large) > 1:
         # Text is most of a row, so it skips the shuffled lookups and is joined back afterwards.
         rows = newest.select(*RECORD_KEY, "content").join(rows.drop("content"), list(RECORD_KEY))
-    return rows.selectExpr(*RECORD_KEY, "content", "score", "full_date AS event_date", *DIMENSIONS, *VERSION_ORDER)
+    return rows.selectExpr(*RECORD_KEY, "content", "score", "full_date AS event_date", *star.dimensions, *VERSION_ORDER)
 
 
 def apply_staged(draft: Draft, staged: DataFrame, loaded_at: datetime, on_step: StepListener = log_step) -> None:
-    """Upsert all five tables of a draft from staged rows, and check what was written.
+    """Upsert all tables of a draft's star from staged rows, and check what was written.
 
     Raises:
         ConstraintViolation: A source has two types, a required column is null, a unique key is
             repeated, or a fact points to no dimension row. Null dimension keys pass.
     """
-    # Each of these jobs scans only its own columns, so together they read staging about once.
-    jobs = [partial(upsert_dimension, draft, dimension, staged, loaded_at) for dimension in DIMENSIONS.values()]
-    run_together(staged.sparkSession, jobs)
-    on_step("dimensions")
-
-    facts = resolve_facts(staged, draft.newest_parts()).withColumn("loaded_at", F.lit(as_utc(loaded_at)))
-    draft.upsert(FEEDBACK_FACT, facts, only_if=NOT_OLDER)
+    spark, star = staged.sparkSession, Star.of(draft)
+    with Scratch(spark) as scratch:
+        members = count_members(staged, list(star.dimensions.values()), scratch)
+        run_together(spark, [partial(upsert_dimension, draft, *entry, loaded_at) for entry in members.items()])
+        on_step("dimensions")
+        facts = resolve_facts(staged, draft, star, members).withColumn("loaded_at", F.lit(as_utc(loaded_at)))
+    draft.upsert(star.fact, facts, only_if=NOT_OLDER)
     on_step("facts")
 
-    # Facts in parts that were left in place passed these checks when they were written.
-    dimensions = {dimension: draft.read(dimension) for dimension in DIMENSIONS.values()}
-    enforce_keys({**dimensions, FEEDBACK_FACT: draft.newest_parts().read(FEEDBACK_FACT)})
+    # Facts in buckets that were left in place passed these checks when they were written.
+    enforce_keys({**{dimension: draft.read(dimension) for dimension in members}, star.fact: draft.written(star.fact)})
     on_step("checks")
 
 
 def load_warehouse(
-    staged: DataFrame, warehouse: TableSet, loaded_at: datetime, on_step: StepListener = log_step
+    staged: DataFrame,
+    warehouse: TableSet,
+    loaded_at: datetime,
+    on_step: StepListener = log_step,
+    new_dimensions: Sequence[str] = (),
 ) -> LoadResult:
     """Load a staging history into a warehouse, creating the tables and columns that it lacks.
 
     If the load raises or is killed, readers keep the warehouse as it was, and the same call can be
     made again with nothing to clean up.
+
+    Args:
+        new_dimensions: Metadata keys, such as `channel`, that get a dimension from now on. Facts that
+            are not staged have a null key for it.
     """
     started = time.monotonic()
     with warehouse.draft() as draft:
+        add_dimensions(draft, new_dimensions)
         apply_staged(draft, staged, loaded_at, on_step)
     result = LoadResult.of(draft, started)
     log.info("published load %d in %d ms: %s", draft.number, result.duration_ms, result.row_counts)

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmart.functions.members import with_metadata
+from voxmart.operators.numbering import number_rows
 from voxmart.plans.backfill import backfill_surveys
-from voxmart.plans.dimensions import upsert_dimension
+from voxmart.plans.dimensions import Star, count_members, upsert_dimension
 from voxmart.plans.etl import run_etl
 from voxmart.plans.incremental import load_month_by_month
 from voxmart.plans.ingest import ingest, stage_deliveries, stage_source
 from voxmart.plans.load import LoadResult, load_warehouse, resolve_facts
+from voxmart.plans.repair import repair_orphans
 from voxmart.plans.review_table import REVIEW_TABLE, apply_statements, rejected_statements
 from voxmart.plans.trials import (
     LOAD_TIME,
@@ -28,7 +30,9 @@ from voxmart.plans.trials import (
     reporting_refusal,
     stored_warehouse,
 )
-from voxmart.reports.star import described_facts
+from voxmart.quality.audit import orphans
+from voxmart.reports.star import MISSING_FLAGS, described_facts, facts_with
+from voxmart.runtime.scratch import Scratch
 from voxmart.runtime.session import small_frame
 from voxmart.schema import (
     COMMENT_RESPONSES,
@@ -50,6 +54,7 @@ from voxmart.schema import (
 from voxmart.sources.archive import archived_sources, review_source, run_times
 from voxmart.sources.comments import COMMENT_MAPPING, kept_comments
 from voxmart.sources.records import Source, SourceMapping, SourceType
+from voxmart.sources.reviews import queried_reviews
 from voxmart.sources.surveys import SURVEY_FILE_MAPPING, unpack_files
 from voxmart.storage.snapshots import TableSet
 from voxmart.storage.tables import TableFolder
@@ -65,6 +70,9 @@ DOCUMENT_MAPPING = SourceMapping(
     metadata={"area": "coalesce(lang, '')"},
 )
 
+COMPLETE_CHANGES = f"""SELECT {", ".join(REVIEWS.columns)}, change_id FROM {{changes}}
+                       WHERE {" AND ".join(f"{column} IS NOT NULL" for column in REVIEWS.columns)}"""
+
 _RECORD = ("source_type", *RECORD_KEY, "author_name", "content", "score", "source_created_at", "extracted_at")
 _FACT = ("content", "score", "event_date")
 _MEMBERS = ("date_key", "source_type", "author_name", "product_name")
@@ -171,8 +179,8 @@ def review_statement_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def _upserted_dimension(data: TableFolder, dimension: Table) -> DataFrame:
     staged, warehouse = data.read(STAGED_FEEDBACK), stored_warehouse(data, [dimension])
     highest_before = warehouse.current().state(dimension).highest_key
-    with reporting_refusal(), warehouse.draft() as draft:
-        upsert_dimension(draft, dimension, staged, LOAD_TIME)
+    with reporting_refusal(), warehouse.draft() as draft, Scratch(data.spark) as scratch:
+        upsert_dimension(draft, dimension, count_members(staged, [dimension], scratch)[dimension], LOAD_TIME)
     members = warehouse.current().read(dimension)
     if not dimension.generated_key:
         return members
@@ -243,3 +251,47 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return described_facts(warehouse.current()).select(
         *RECORD_KEY, "feedback_key", *_FACT, "author_name", "product_name", "loaded_at", "author_created_at"
     )
+
+
+def review_query_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a review query whose ids repeat, and return each fact with the place of its winning row."""
+    changes = TableFolder(spark, data_dir).read(REVIEW_CHANGES)
+    staging, warehouse = new_staging(spark), new_tables(spark)
+    run_etl([queried_reviews(spark, COMPLETE_CHANGES, ["change_id"], changes=changes)], staging, warehouse, NEXT_DAY)
+    versions = (
+        number_rows(staging.read().select(*RECORD_KEY, "staging_id"), ["staging_id"], "position")
+        .groupBy(*RECORD_KEY)
+        .agg(F.expr("count(1) AS staged_rows"), F.expr("max(position) AS batch_position"))
+    )
+    facts = described_facts(warehouse.current()).join(versions, list(RECORD_KEY))
+    return facts.select("external_id", *_FACT, "author_name", "product_name", "staged_rows", "batch_position")
+
+
+def custom_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored warehouse with the answer channel as a fifth dimension, and return the facts."""
+    data, star = TableFolder(spark, data_dir), Star(("channel",))
+    warehouse = stored_warehouse(data)
+    highest_before = warehouse.current().state(FEEDBACK_FACT).highest_key
+    with reporting_refusal():
+        load_warehouse(data.read(STAGED_FEEDBACK), warehouse, LOAD_TIME, new_dimensions=star.metadata_keys)
+    published = warehouse.current()
+    members = dict(product_key=["product_name"], channel_key=["channel_name"])
+    facts = facts_with(published, [*RECORD_KEY, "score"], "left", star.fact, **members)
+    channel_rows = f"{published.state(star.dimensions['channel_key']).rows}L AS channel_rows"
+    return _with_kept_key(facts, FEEDBACK_FACT, highest_before).selectExpr(
+        *RECORD_KEY, "kept_key", "score", "product_name", "channel_key", "channel_name", channel_rows
+    )
+
+
+def orphan_fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the stored facts' null and dangling keys, and return every fact with how many were broken."""
+    data = TableFolder(spark, data_dir)
+    warehouse = stored_warehouse(data)
+    with reporting_refusal():
+        repair_orphans(warehouse, LOAD_TIME)
+    members = dict(author_key=["author_name"], product_key=["product_name"])
+    facts = facts_with(warehouse.current(), ["date_key", "source_key"], "left", **members)
+    broken_keys = f"coalesce({' + '.join(f'int({flag})' for flag in MISSING_FLAGS.values())}, 0) AS broken_keys"
+    return facts.join(orphans(data), "feedback_key", "left").selectExpr(
+        "feedback_key", "date_key", "source_key", "author_name", "product_name", broken_keys
+    )

@@ -3,7 +3,7 @@
 New surrogate keys, batch ids and durations are not determined by the input and are left out.
 """
 
-from voxmart.functions.sql import CONFORMED, LATEST, TYPED_BACKLOG
+from voxmart.functions.sql import CONFORMED, LATEST, TYPED_BACKLOG, filled_metadata_value
 
 _LOAD_TIME = "TIMESTAMPTZ '2026-08-01 00:00:00Z'"
 
@@ -162,3 +162,40 @@ FROM {TYPED_BACKLOG}
 WHERE typed_score IS NOT NULL AND typed_time IS NOT NULL
 QUALIFY row_id = max(row_id) OVER (PARTITION BY survey_id)
 """
+
+LAST_QUERIED_REVIEWS = """
+WITH batch AS (
+    SELECT *, row_number() OVER (ORDER BY change_id) AS batch_position
+    FROM review_changes WHERE COLUMNS(*) IS NOT NULL)
+SELECT review_id AS external_id, review_text AS content, score,
+       CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS event_date,
+       coalesce(nullif(trim(author_name, ' '), ''), 'Autor desconocido') AS author_name,
+       coalesce(nullif(trim(product_name, ' '), ''), 'No especificado') AS product_name,
+       count(*) OVER (PARTITION BY review_id) AS staged_rows, batch_position
+FROM batch
+QUALIFY batch_position = max(batch_position) OVER (PARTITION BY review_id)
+"""
+
+_CHANNEL = f"coalesce({filled_metadata_value('channel')}, 'No especificado')"
+
+FACT_CHANNELS = f"""
+SELECT source_name, external_id, kept_key, score, product_name, channel_name,
+       (SELECT count(DISTINCT {_CHANNEL}) FROM staged_feedback) AS channel_rows
+FROM ({LOADED_FACTS})
+LEFT JOIN (SELECT source_name, external_id, {_CHANNEL} AS channel_name FROM {LATEST}) USING (source_name, external_id)
+"""
+
+REPAIRED_FACTS = """
+SELECT feedback_key,
+       coalesce(d.date_key, (SELECT min(date_key) FROM dim_date WHERE full_date = f.event_date),
+                CAST(strftime(f.event_date, '%Y%m%d') AS BIGINT)) AS date_key,
+       coalesce(s.source_key, (SELECT min(source_key) FROM dim_source WHERE source_name = f.source_name)) AS source_key,
+       coalesce(author_name, 'Autor desconocido') AS author_name,
+       coalesce(product_name, 'No especificado') AS product_name,
+       CAST(4 - list_count([d.date_key, s.source_key, a.author_key, p.product_key]) AS INTEGER) AS broken_keys
+FROM feedback_fact f
+LEFT JOIN dim_date d ON d.date_key = f.date_key
+LEFT JOIN dim_source s ON s.source_key = f.source_key
+LEFT JOIN dim_author a ON a.author_key = f.author_key
+LEFT JOIN dim_product p ON p.product_key = f.product_key
+"""

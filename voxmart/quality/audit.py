@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from voxmart.operators.constraints import repeated_keys
-from voxmart.operators.skew import flag_unknown
-from voxmart.reports.star import earliest_facts
+from voxmart.reports.star import MISSING_FLAGS, earliest_facts, facts_with_missing_flags
+from voxmart.runtime.session import run_together
 from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, MEMBER_NAMES, RECORD_KEY, STAR
 from voxmart.storage.tables import Tables
 
-_MISSING = {key: f"missing_{key.removesuffix('_key')}" for key in DIMENSIONS}
-
 
 def _counted(rows: DataFrame, label: str) -> DataFrame:
     return rows.selectExpr(f"'{label}' AS table_name", "count(1) AS row_count")
@@ -25,31 +23,23 @@ def table_sizes(tables: Tables) -> DataFrame:
     return reduce(DataFrame.union, (_counted(tables.read(table), table.name) for table in STAR))
 
 
-def _facts_with_missing_flags(tables: Tables) -> DataFrame:
-    flagged = facts = tables.read(FEEDBACK_FACT)
-    for key, flag in _MISSING.items():
-        members, size = tables.read(DIMENSIONS[key]), tables.size(DIMENSIONS[key])
-        flagged = flag_unknown(flagged, members, key, flag, table_size=size, spread_by=["feedback_key"], keys_of=facts)
-    return flagged
-
-
 def orphans(tables: Tables) -> DataFrame:
     """Facts that drop out of star reports because a dimension key is null or unknown, and which."""
     null_keys = " + ".join(f"int({key} IS NULL)" for key in DIMENSIONS)
     return (
-        _facts_with_missing_flags(tables)
-        .where(" OR ".join(_MISSING.values()))
-        .selectExpr("feedback_key", *RECORD_KEY, *_MISSING.values(), f"{null_keys} AS null_keys")
+        facts_with_missing_flags(tables)
+        .where(" OR ".join(MISSING_FLAGS.values()))
+        .selectExpr("feedback_key", *RECORD_KEY, *MISSING_FLAGS.values(), f"{null_keys} AS null_keys")
     )
 
 
 def dangling_keys(tables: Tables) -> DataFrame:
     """Each fact key that points to no dimension row. Unlike in `orphans`, a null key passes."""
-    keys = ", ".join(f"'{key}', IF({flag}, {key}, NULL)" for key, flag in _MISSING.items())
+    keys = ", ".join(f"'{key}', IF({flag}, {key}, NULL)" for key, flag in MISSING_FLAGS.items())
     return (
-        _facts_with_missing_flags(tables)
-        .where(" OR ".join(_MISSING.values()))
-        .selectExpr("feedback_key", f"stack({len(_MISSING)}, {keys}) AS (key_column, key_value)")
+        facts_with_missing_flags(tables)
+        .where(" OR ".join(MISSING_FLAGS.values()))
+        .selectExpr("feedback_key", f"stack({len(MISSING_FLAGS)}, {keys}) AS (key_column, key_value)")
         .where("key_value IS NOT NULL")
     )
 
@@ -103,3 +93,10 @@ class Audit:
             .union(_counted(self.repeated_records, "duplicate_keys"))
             .toDF("measure", "row_count")
         )
+
+    def write(self, folder: str) -> dict[str, DataFrame]:
+        """Run all audits, write each part in full to a new Parquet table in `folder`, and return those."""
+        parts = {"measures": self.measures, "sample": self.sample, "repeated_records": self.repeated_records}
+        spark = parts["measures"].sparkSession
+        run_together(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in parts.items()])
+        return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in parts.items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from voxmart.functions.scores import LOWEST_SCORE, ON_SCALE
 from voxmart.operators.constraints import key_report, null_counts, repeated_keys
 from voxmart.quality import audit, comparison
+from voxmart.runtime.scratch import new_folder
 from voxmart.schema import FEEDBACK_FACT, RECORD_KEY, REVIEW_CHANGES, REVIEWS, STAGED_FEEDBACK, STAR, SURVEY_ROWS
 from voxmart.sources.reviews import REVIEW_MAPPING
 from voxmart.storage.tables import TableFolder
 
+log = logging.getLogger(__name__)
+
 # Incoming rows are held to the requirements of the table that they are bound for.
 _REQUIRED_COLUMNS = {
     REVIEW_CHANGES: REVIEWS.required,
@@ -72,8 +76,10 @@ def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored warehouse's five table sizes, orphan facts and repeated records."""
-    return audit.Audit(TableFolder(spark, data_dir)).measures
+    """Write a whole audit, with its sample and every repeated record, and return its seven measures."""
+    folder = new_folder(spark, "audit")
+    log.info("writing the audit to %s", folder)
+    return audit.Audit(TableFolder(spark, data_dir)).write(folder)["measures"]
 
 
 def load_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:

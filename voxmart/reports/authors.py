@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.functions.scores import mean_score
-from voxmart.operators.latest import latest
 from voxmart.schema import DIM_AUTHOR, FEEDBACK_FACT
 from voxmart.storage.tables import Tables
 
@@ -26,11 +25,6 @@ def author_profiles(tables: Tables) -> DataFrame:
         F.expr("min(event_date) AS first_date"),
         F.expr("max(event_date) AS last_date"),
         mean_score().alias("mean_score"),
+        F.expr("max_by(score, IF(score IS NULL, NULL, struct(event_date, feedback_key))) AS last_score"),
     )
-    last_scored = latest(facts.where("score IS NOT NULL"), ["author_key"], ["event_date", "feedback_key"])
-    return (
-        tables.read(DIM_AUTHOR)
-        .select("author_key", "author_name")
-        .join(profiles, "author_key")
-        .join(last_scored.selectExpr("author_key", "score AS last_score"), "author_key", "left")
-    )
+    return tables.read(DIM_AUTHOR).select("author_key", "author_name").join(profiles, "author_key")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import chain
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from voxmart.operators.skew import lookup
-from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, RECORD_KEY
+from voxmart.operators.skew import flag_unknown, lookup
+from voxmart.schema import DIM_DATE, DIMENSIONS, FEEDBACK_FACT, RECORD_KEY, Table
 from voxmart.storage.tables import Tables
 
 SAMPLE_ROWS = 25
@@ -23,21 +23,25 @@ _SHOWN_MEMBERS = dict(
 )
 _SHOWN_VALUES = ("score", f"left(content, {EXCERPT_LENGTH}) AS feedback")
 _FLAT_COLUMNS = ("feedback_key", *chain(*_SHOWN_MEMBERS.values()), "score", "feedback")
+_SAMPLE_ORDER = ("full_date", "feedback_key")
 
-_CANDIDATES_PER_SAMPLE_ROW = 40
+MISSING_FLAGS = {key: f"missing_{key.removesuffix('_key')}" for key in DIMENSIONS}
 
 
-def facts_with(tables: Tables, columns: Sequence[str], how: str = "inner", **wanted: Sequence[str]) -> DataFrame:
+def facts_with(
+    tables: Tables, columns: Sequence[str], how: str = "inner", fact: Table = FEEDBACK_FACT, **wanted: Sequence[str]
+) -> DataFrame:
     """Facts with `feedback_key`, their own `columns`, and for each dimension key the wanted columns.
 
         facts_with(tables, ["score"], product_key=["product_name"])
 
     A dimension is broadcast while it is small, and joined with its hot keys salted once it is not.
     """
-    facts = tables.read(FEEDBACK_FACT)
+    facts = tables.read(fact)
     rows = facts.selectExpr("feedback_key", *wanted, *columns)
     for key, dimension_columns in wanted.items():
-        members, size = tables.read(DIMENSIONS[key]).selectExpr(key, *dimension_columns), tables.size(DIMENSIONS[key])
+        dimension = fact.foreign_keys[key]
+        members, size = tables.read(dimension).selectExpr(key, *dimension_columns), tables.size(dimension)
         rows = lookup(rows, members, key, table_size=size, spread_by=["feedback_key"], how=how, skew_of=facts)
     return rows
 
@@ -61,24 +65,29 @@ def flat_facts(tables: Tables) -> DataFrame:
     return facts_with(tables, _SHOWN_VALUES, **_SHOWN_MEMBERS).select(*_FLAT_COLUMNS)
 
 
+def facts_with_missing_flags(
+    tables: Tables, keys: Sequence[str] = tuple(DIMENSIONS), fact: Table = FEEDBACK_FACT
+) -> DataFrame:
+    """All facts, with the `MISSING_FLAGS` of these keys: whether each is null or in no dimension row."""
+    flagged = facts = tables.read(fact)
+    for key in keys:
+        members, size, flag = tables.read(DIMENSIONS[key]), tables.size(DIMENSIONS[key]), MISSING_FLAGS[key]
+        flagged = flag_unknown(flagged, members, key, flag, table_size=size, spread_by=["feedback_key"], keys_of=facts)
+    return flagged
+
+
 def earliest_facts(tables: Tables, count: int = SAMPLE_ROWS) -> DataFrame:
     """The first rows of `flat_facts` by date and key, with their `sample_rank`.
 
-    Only the earliest facts are joined to the large dimensions. The whole star is joined only if so
-    many of those are orphans that they do not fill the sample.
+    They are picked from all facts whose keys are known, and only they are joined to their members.
     """
     other_keys = [key for key in DIMENSIONS if key != "date_key"]
-    dated = facts_with(tables, [*_SHOWN_VALUES, *other_keys], date_key=["full_date"])
-    candidates = _earliest(dated, _CANDIDATES_PER_SAMPLE_ROW * count)
+    is_complete = " AND ".join(f"NOT {MISSING_FLAGS[key]}" for key in other_keys)
+    complete = facts_with_missing_flags(tables, other_keys).where(is_complete)
+    facts, dates = complete.selectExpr("feedback_key", *DIMENSIONS, *_SHOWN_VALUES), tables.read(DIM_DATE)
+    dated = lookup(facts, dates, "date_key", table_size=tables.size(DIM_DATE), spread_by=["feedback_key"])
+    sample = dated.orderBy(*_SAMPLE_ORDER).limit(count)
     for key in other_keys:
-        candidates = candidates.join(tables.read(DIMENSIONS[key]).select(key, *_SHOWN_MEMBERS[key]), key)
-
-    sample = _earliest(candidates.select(*_FLAT_COLUMNS), count).toArrow()
-    if sample.num_rows < count:
-        sample = _earliest(flat_facts(tables), count).toArrow()
-    ranks = pa.array(range(1, sample.num_rows + 1), pa.int32())
-    return dated.sparkSession.createDataFrame(sample.append_column("sample_rank", ranks))
-
-
-def _earliest(facts: DataFrame, count: int) -> DataFrame:
-    return facts.orderBy("full_date", "feedback_key").limit(count)
+        sample = sample.join(tables.read(DIMENSIONS[key]).select(key, *_SHOWN_MEMBERS[key]), key)
+    rank = F.row_number().over(Window.orderBy(*_SAMPLE_ORDER))
+    return sample.select(*_FLAT_COLUMNS).orderBy(*_SAMPLE_ORDER).limit(count).withColumn("sample_rank", rank)

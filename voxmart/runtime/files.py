@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
@@ -66,6 +68,10 @@ class Location:
         """What lies below this folder and matches a pattern, in alphabetical order."""
         return [Location(self.spark, match.getPath().toString()) for match in self._matches(pattern)]
 
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """Bytes by name of this folder's files that match a pattern."""
+        return {match.getPath().getName(): match.getLen() for match in self._matches(pattern)}
+
     def last_child(self, pattern: str) -> Location | None:
         """The alphabetically last entry of this folder that matches a pattern."""
         matches = self._matches(pattern)
@@ -109,9 +115,19 @@ class NewLocation(Location):
         """Make what was written here appear at `target` in one step, unless that is taken."""
         with _RENAME_LOCK:
             self._fs.mkdirs(target._path.getParent())
-            if target.exists() or not self._fs.rename(self._path, target._path):
+            if target.exists() or not self._take_name(target):
                 raise ConcurrentWrite(f"{target.path} was written by another job")
 
+    def _take_name(self, target: Location) -> bool:
+        if not (self.uri.startswith("file:") and self.is_file()):
+            return self._fs.rename(self._path, target._path)
+        # Unlike a local rename, a hard link fails if another process has just taken the name.
+        try:
+            os.link(self.uri.removeprefix("file:"), target.uri.removeprefix("file:"))
+        except FileExistsError:
+            return False
+        return True
+
     def discard(self) -> None:
         self._fs.delete(self._path, True)
 
@@ -123,11 +139,15 @@ class Ledger:
         self._folder = folder
 
     def last(self) -> tuple[int, dict]:
-        """The highest number and its entry, or 0 and an empty entry."""
-        entry = self._folder.last_child("[0-9]*.json")
-        if entry is None:
-            return 0, {}
-        return int(entry.name.removesuffix(".json")), json.loads(entry.read_text())
+        """The highest number and its entry, or 0 and an empty entry.
+
+        Numbers have no gaps, so a few probes find it however many entries there are.
+        """
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        first_free = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._entry(n).exists())
+        return first_free - 1, self.get(first_free - 1) if first_free > 1 else {}
 
     def get(self, number: int) -> dict:
         return json.loads(self._entry(number).read_text())

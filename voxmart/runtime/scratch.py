@@ -32,10 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return NewLocation(spark, shared_folder(spark), f"voxmart-{purpose}").path
 
 
+def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and SQL aggregates by name that are computed along with their first action."""
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation
+
+
 def write_measured(rows: DataFrame, path: str, columns: list[str], **measures: str) -> dict:
     """Write `columns` to a new Parquet folder, and compute SQL aggregates in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    observed, observation = measured(rows, **measures)
     observed.selectExpr(*(f"`{column}`" for column in columns)).write.parquet(path)
     return observation.get
 

@@ -25,6 +25,7 @@ class Table:
         generated_key: Column in which inserted rows get a new surrogate key.
         alternate_keys: Further column sets that must be unique.
         foreign_keys: For each column, the table that has it as a unique key.
+        grows: False if the calendar and the number of sources bound the table, however much feedback there is.
     """
 
     name: str
@@ -34,6 +35,7 @@ class Table:
     generated_key: str | None = None
     alternate_keys: tuple[tuple[str, ...], ...] = ()
     foreign_keys: Mapping[str, Table] = field(default_factory=dict, hash=False)
+    grows: bool = True
 
     @property
     def ddl(self) -> str:
@@ -132,6 +134,7 @@ DIM_DATE = Table(
     ),
     key=("date_key",),
     alternate_keys=(("full_date",),),
+    grows=False,
 )
 
 DIM_SOURCE = Table(
@@ -139,6 +142,7 @@ DIM_SOURCE = Table(
     dict(source_key="bigint", source_name="string", source_type="string", created_at="timestamp"),
     key=("source_name",),
     generated_key="source_key",
+    grows=False,
 )
 
 DIM_AUTHOR = Table(

@@ -5,24 +5,29 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxmart.errors import SourceError
 from voxmart.runtime.scratch import save
 from voxmart.runtime.session import small_frame
 from voxmart.schema import SURVEY_FIELDS
 from voxmart.sources.comments import COMMENT_MAPPING, MAX_RECORDS, kept_comments
-from voxmart.sources.endpoints import TIMEOUT_SECONDS, fetch_responses, number_endpoints
+from voxmart.sources.endpoints import CLIENT_NAME, TIMEOUT_SECONDS, fetch_responses, http_get, number_endpoints
 from voxmart.sources.folders import scan_folder
 from voxmart.sources.records import Source, SourceMapping
-from voxmart.sources.reviews import REVIEW_MAPPING, ReviewDatabase, read_database
+from voxmart.sources.requests import CommentApi, post_requests
+from voxmart.sources.reviews import ORDERED_REVIEW_MAPPING, REVIEW_MAPPING, ReviewDatabase, read_database
 from voxmart.sources.surveys import SURVEY_FILE_MAPPING, typed_surveys
+from voxmart.storage.staging import Staging
 
 
 def configured_sources(spark: SparkSession, settings: Mapping) -> list[Source]:
     """A source for each of the sections `surveys`, `reviews` and `comments`, and each `custom` one."""
-    builders = {"surveys": survey_source, "reviews": database_source, "comments": api_source}
+    comments = partial(api_source, staging=settings.get("staging"))
+    builders = {"surveys": survey_source, "reviews": database_source, "comments": comments}
     if unknown := settings.keys() - {*builders, "custom", "staging", "warehouse"}:
         raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
     sources = [build(spark, **settings[section]) for section, build in builders.items() if section in settings]
@@ -56,24 +61,41 @@ def database_source(
         secrets = {option: os.environ[variable] for option, variable in variables.items()}
         return save(read_database(spark, ReviewDatabase(**database, options={**(options or {}), **secrets}))).rows
 
-    return Source(REVIEW_MAPPING, read)
+    return Source(ORDERED_REVIEW_MAPPING if database.get("order_by") else REVIEW_MAPPING, read)
 
 
 def api_source(
     spark: SparkSession,
     urls: Sequence[str] = (),
     url_list: str | None = None,
+    base_url: str | None = None,
+    post_endpoint: str | None = None,
+    staging: str | None = None,
+    client_name: str = CLIENT_NAME,
+    headers: Mapping[str, str] | None = None,
     max_records: int = MAX_RECORDS,
     timeout_seconds: float = TIMEOUT_SECONDS,
     **fetching,
 ) -> Source:
-    """Comments from the given `urls`, and from those in the text files at `url_list`, one per line."""
+    """Comments from the given `urls`, and from those in the text files at `url_list`, one per line.
+
+    Args:
+        base_url: What `urls` and `post_endpoint` are relative to.
+        post_endpoint: Is also called for each post that the table at `staging` knows.
+    """
+    if base_url or post_endpoint:
+        api = CommentApi(base_url or "", post_endpoint or "", client_name, timeout_seconds)
+        urls = [api.resolve(url) for url in urls]
+    fetching = {"transport": partial(http_get, headers=headers), "timeout": timeout_seconds, **fetching}
 
     def read(run_at: datetime) -> DataFrame:
         wanted = small_frame(spark, [(url,) for url in urls], "url string")
         if url_list:
             wanted = wanted.union(spark.read.text(url_list).selectExpr("trim(value)")).where("url != ''")
-        return fetch_responses(number_endpoints(wanted, run_at), timeout=timeout_seconds, **fetching)
+        wanted = wanted.withColumn("user_agent", F.lit(client_name))
+        if post_endpoint:
+            wanted = wanted.union(post_requests(Staging(spark, staging).read(), api).select("url", "user_agent"))
+        return fetch_responses(number_endpoints(wanted, run_at), **fetching)
 
     return Source(COMMENT_MAPPING, read, unpack=lambda responses: kept_comments(responses, max_records))
 

@@ -29,6 +29,8 @@ COMMENT_MAPPING = SourceMapping(
     fault="IF(verdict = 'ok', NULL, verdict || ' in response ' || response_id)",
 )
 
+LACKS_TEXT = "comment -> comment.name IS NULL OR comment.body IS NULL"
+
 _ID_PROPERTIES = ("postId", "id")
 _TEXT_PROPERTIES = ("name", "email", "body")
 _PROPERTIES = (*_ID_PROPERTIES, *_TEXT_PROPERTIES)
@@ -45,7 +47,7 @@ _UNUSUAL_SPELLING = rf"""(?x)
 def parse_responses(responses: DataFrame, max_records: int = MAX_RECORDS) -> DataFrame:
     """Parse and check each response, without a shuffle.
 
-    Returns `response_id`, `run_at`, the array `comments`, which is null if the response is not
+    Replaces `body` with the array `comments`, which is null if the response is not
     readable, and the first `verdict` that applies: no_answer, http_error, bad_body, missing_text
     (a comment within the limit lacks its name or body) or ok.
     """
@@ -59,13 +61,10 @@ def parse_responses(responses: DataFrame, max_records: int = MAX_RECORDS) -> Dat
         WHEN http_status NOT BETWEEN 200 AND 299 THEN 'http_error'
         WHEN NOT types.is_valid OR exists(types.value, comment -> {_has_wrong_type("comment")}) THEN 'bad_body'
         WHEN exists(texts.value, comment -> {_has_bad_id("comment")}) THEN 'bad_body'
-        WHEN exists(slice(texts.value, 1, {max_records}), comment -> comment.name IS NULL OR comment.body IS NULL)
-            THEN 'missing_text'
+        WHEN exists(slice(texts.value, 1, {max_records}), {LACKS_TEXT}) THEN 'missing_text'
         ELSE 'ok' END"""
     return parsed.withColumn("verdict", F.expr(verdict)).selectExpr(
-        "response_id",
-        "run_at",
-        "verdict",
+        "* EXCEPT (body, texts, types)",
         "IF(verdict IN ('ok', 'missing_text'), coalesce(texts.value, array()), NULL) AS comments",
     )
 

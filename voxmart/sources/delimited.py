@@ -5,6 +5,7 @@ file held in a column, and trims tabs along with spaces. Delivered files differ
 
 Records end in LF or CRLF and empty lines are skipped. Double quotes protect delimiters, line
 breaks and doubled quotes; a backslash is an ordinary character. Spaces around a field are dropped.
+A quote is ordinary text unless it is at the start of a field and is closed somewhere later.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+from voxmart.functions.encodings import BYTE_ORDER_MARK
 
 # Patterns, with %1$s for the delimiter. Possessive repeats keep matching linear on long fields.
 # Text in quotes, after any spaces.
@@ -23,9 +24,12 @@ _BARE = r"(?:[^%1$s\r\n]++|\r(?!\n)|(?!%1$s)[%1$s])*+"
 _FIELD = f"(?:{_QUOTED})?+{_BARE}"
 # The fields of a line that is not empty.
 _RECORD = rf"(?!\r?\n|\z)({_FIELD}(?:%1$s{_FIELD})*+)"
-# A field that is quoted as a whole or holds no quote, and a record of such fields.
-_TIDY_FIELD = rf'(?:{_QUOTED} *+|(?:(?!%1$s)[^"])*+)'
-_TIDY_RECORD = rf"\A{_TIDY_FIELD}(?:%1$s{_TIDY_FIELD})*+\r?\z"
+# A quote at a field's start that is not closed before the end, and a line whose last field has one.
+_OPEN = r' *+"(?:[^"]++|"")*+\z'
+_OPEN_LINE = rf"\A(?:(?!{_OPEN}){_FIELD}%1$s)*+{_OPEN}"
+
+# An odd number of quotes in a row. Without one, a line cannot close a quoted field.
+HAS_LONE_QUOTE = '(?<!")(?:"")*+"'
 
 _DELIMITER = "coalesce(nullif(field_delimiter, ''), ',')"
 
@@ -37,7 +41,7 @@ def scan_contents(files: DataFrame, names: Sequence[str]) -> DataFrame:
     from 1, and the named fields as text. A file without data records gives one row with a null
     `record_no`; if its content is null, so is `missing_columns`.
     """
-    text = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
+    text = f"IF(startswith(content, '{BYTE_ORDER_MARK}'), substr(content, 2), content)"
     split = files.selectExpr("* EXCEPT (content)", f"regexp_extract_all({text}, {_pattern(_RECORD)}) AS _records")
     bound = bind_header(split, "IF(_records IS NULL, NULL, coalesce(get(_records, 0), ''))", names)
     records = bound.selectExpr(
@@ -76,9 +80,9 @@ def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.selectExpr("*", f"{_fields_of('record')} AS _fields").selectExpr(*others, *fields)
 
 
-def is_well_quoted(record: str) -> str:
-    """SQL for whether quotes only ever enclose whole fields of a record."""
-    return f"({record}) RLIKE {_pattern(_TIDY_RECORD)}"
+def ends_inside_quotes(line: str) -> str:
+    """SQL for whether a record that begins with this line has an open quoted field at the line's end."""
+    return f"({line}) RLIKE {_pattern(_OPEN_LINE)}"
 
 
 def _pattern(template: str) -> str:

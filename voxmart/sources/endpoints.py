@@ -1,10 +1,10 @@
-"""Call comment endpoints from the executors. This is the only Python code that runs in tasks."""
+"""Call comment endpoints from the executors."""
 
 from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from http.client import HTTPException
@@ -26,19 +26,24 @@ from voxmart.schema import COMMENT_RESPONSES
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TIMEOUT_SECONDS = 30.0
+CLIENT_NAME = "voxmart"
 
 # Takes an endpoint's row and the timeout; gives status and body, both None if there is no answer.
 Transport = Callable[[dict, float], tuple[int | None, str | None]]
 
 
-def http_get(endpoint: dict, timeout: float) -> tuple[int | None, str | None]:
-    """One GET without retry. Error statuses are answers; the timeout covers the body as well."""
+def http_get(endpoint: dict, timeout: float, headers: Mapping[str, str] | None = None) -> tuple[int | None, str | None]:
+    """One GET without retry, as the endpoint's `user_agent` if it has one.
+
+    Error statuses are answers; the timeout covers the body as well.
+    """
+    sent = {"Accept": "application/json", "User-Agent": endpoint.get("user_agent") or CLIENT_NAME, **(headers or {})}
     deadline = time.monotonic() + timeout
     try:
         if urlsplit(endpoint["url"]).scheme not in ("http", "https"):
             return None, None
         try:
-            response = urlopen(Request(endpoint["url"], headers={"Accept": "application/json"}), timeout=timeout)
+            response = urlopen(Request(endpoint["url"], headers=sent), timeout=timeout)
         except HTTPError as error_response:
             response = error_response
         with response:
@@ -54,8 +59,8 @@ def http_get(endpoint: dict, timeout: float) -> tuple[int | None, str | None]:
 
 
 def number_endpoints(urls: DataFrame, run_at: datetime) -> DataFrame:
-    """Turn a column `url` into one run's endpoints: each URL once, numbered in alphabetical order."""
-    numbered = number_rows(urls.select("url").distinct(), ["url"], "response_id")
+    """Turn rows with a `url` into one run's endpoints: each URL once, numbered in alphabetical order."""
+    numbered = number_rows(urls.dropDuplicates(["url"]), ["url"], "response_id")
     return numbered.withColumn("run_at", F.lit(as_utc(run_at)))
 
 

@@ -1,8 +1,7 @@
 """Read CSV files from a file system, into the same rows as files that are held in a table.
 
-A file of ordinary size is one task's work. A large file is read in blocks on many executors; as a
-block cannot tell by itself whether it begins inside a quoted field, the quotes of all earlier
-blocks are counted first.
+A file of ordinary size is one task's work, and a large one is read in `blocks` on many executors.
+Neither its size nor its encoding changes a file's records.
 """
 
 from __future__ import annotations
@@ -13,16 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxmart.errors import SourceError
+from voxmart.functions.encodings import decode, marked_encoding
 from voxmart.operators.numbering import number_rows
 from voxmart.operators.skew import lookup
-from voxmart.runtime.files import Location
+from voxmart.runtime.files import Location, escape_glob
 from voxmart.runtime.scratch import save
-from voxmart.sources.delimited import bind_header, is_well_quoted, scan_contents, split_fields
+from voxmart.sources.blocks import read_records
+from voxmart.sources.delimited import bind_header, scan_contents, split_fields
 
 LARGE_FILE_BYTES = 32 * 1024**2
 
-_TEXT = "make_valid_utf8(string(content)) AS content"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = ("_metadata.file_path AS file_name", "path", "length")
+
+
+def list_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Each file's URI `file_name`, its `path` and its `length`, with options of Spark's file sources."""
+    return spark.read.load(folder, "binaryFile", **options).selectExpr(*_LISTING)
 
 
 def scan_folder(
@@ -33,93 +39,67 @@ def scan_folder(
     pattern: str = "*.csv",
     large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
-    """Scan a UTF-8 file, or a folder's files in name order, as `delimited.scan_contents` does.
+    """Scan a file, or a folder's files in name order, as `scan_listed` does.
 
     Raises:
-        SourceError: The path does not exist, or a large file has a stray or unclosed quote.
+        SourceError: The path does not exist.
     """
     if not Location(spark, folder).exists():
         raise SourceError(f"{folder} does not exist")
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .load(folder)
-        .selectExpr("_metadata.file_path AS file_name", "length", _TEXT)
-    )
-    listing = save(number_rows(files.select("file_name", "length"), ["file_name"], "file_id"), largest="max(length)")
-    file_ids = listing.rows.drop("length").withColumn("field_delimiter", F.lit(delimiter))
+    numbered = number_rows(list_files(spark, folder, pathGlobFilter=pattern), ["file_name"], "file_id")
+    listing = numbered.withColumn("field_delimiter", F.lit(delimiter))
+    return scan_listed(listing, names, folder, large_file_bytes, pathGlobFilter=pattern)
+
+
+def scan_listed(
+    listing: DataFrame,
+    names: Sequence[str],
+    folder: str | None = None,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+    **options: str,
+) -> DataFrame:
+    """Scan rows of `list_files` that also have a `field_delimiter`, as `delimited.scan_contents` does.
 
-    small = files.where(f"length <= {large_file_bytes}").drop("length").join(file_ids, "file_name")
+    A file's byte order mark decides its `encoding`; without one it is UTF-8.
+
+    Args:
+        folder: Where the files were listed, with which `options`. Without it each is opened by its path.
+    """
+
+    def paths(files: DataFrame) -> list[str]:
+        # Spark holds the paths of a scan in memory in any case.
+        return [escape_glob(row.path) for row in files.select("path").collect()]
+
+    spark, is_small = listing.sparkSession, F.col("length") <= large_file_bytes
+    known = listing.drop("path", "length")
+    small = (
+        spark.read.load(folder or paths(listing.where(is_small)), "binaryFile", **options)
+        .where(is_small)
+        .selectExpr("_metadata.file_path AS file_name", "content")
+        .withColumn("encoding", marked_encoding("content"))
+        .withColumn("content", decode("content", "encoding"))
+        .join(known, "file_name")
+    )
     fields = scan_contents(small, names)
-    if (listing.measures["largest"] or 0) <= large_file_bytes:
+    if not (large := paths(listing.where(~is_small))):
         return fields
 
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
-    records = save(_join_lines(text.where(f"_metadata.file_size > {large_file_bytes}"), delimiter)).rows
-    first, rest = records.where("record_no = 0").join(file_ids, "file_name"), records.where("record_no > 0")
-    headers = save(bind_header(first, "record", names).drop("record", "record_no"))
+    records = save(read_records(large, known.select("file_name", "field_delimiter"))).rows
+    first, rest = records.where("record_no = 0").join(known, "file_name"), records.where("record_no > 0")
+    headers = save(bind_header(first, "record", names).drop("record", "record_no", "encoding"))
     bound = lookup(rest, headers.rows, "file_name", table_size=headers.size, spread_by=["record_no"])
-    return fields.unionByName(split_fields(bound, names))
+    header_only = first.join(rest.where("record_no = 1"), "file_name", "left_anti")
+    without_records = scan_contents(header_only.withColumnRenamed("record", "content").drop("record_no"), names)
+    return fields.unionByName(split_fields(bound, names)).unionByName(without_records)
 
 
 def stream_folder(
     spark: SparkSession, folder: str, delimiter: str = ",", pattern: str = "*.csv", **options: str
 ) -> DataFrame:
-    """Files of ordinary size as they are moved into a folder, as rows of `SURVEY_FILES`.
+    """A listing, for `scan_listed`, of files of any size as they are moved into a folder.
 
     A file's id is a hash of its path, and its extraction time is when it was last modified.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(pathGlobFilter=pattern, **options)
-    files = reader.load(folder).selectExpr("xxhash64(path) file_id", "modificationTime run_at", "path file_name", _TEXT)
+    files = reader.load(folder).selectExpr("xxhash64(path) AS file_id", "modificationTime AS run_at", *_LISTING)
     return files.withColumn("field_delimiter", F.lit(delimiter))
-
-
-def _join_lines(text: DataFrame, delimiter: str) -> DataFrame:
-    """Join lines into each file's `record`s, with `record_no` from 0. No window is wider than a block."""
-    up_to_line = "PARTITION BY file_name, block ORDER BY line_no ROWS UNBOUNDED PRECEDING"
-    up_to_block = "PARTITION BY file_name ORDER BY block ROWS UNBOUNDED PRECEDING"
-    lines = (
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line_no",
-            "make_valid_utf8(value) AS line",
-        )
-        .withColumn("field_delimiter", F.lit(delimiter))
-        .selectExpr("*", """regexp_count(line, '"') AS quotes""", r"line NOT IN ('', '\r') AS is_filled")
-        .selectExpr("*", f"(sum(quotes) OVER ({up_to_line}) - quotes) % 2 AS parity")
-    )
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(
-            F.expr("sum(quotes) AS quotes"),
-            F.expr("count_if(is_filled AND parity = 0) AS starts_if_even"),
-            F.expr("count_if(is_filled AND parity = 1) AS starts_if_odd"),
-        )
-        .selectExpr("*", f"(sum(quotes) OVER ({up_to_block}) - quotes) % 2 AS block_parity")
-        .selectExpr("*", "IF(block_parity = 0, starts_if_even, starts_if_odd) AS starts")
-        .selectExpr(
-            "file_name",
-            "block",
-            "block_parity",
-            f"sum(starts) OVER ({up_to_block}) - starts AS records_before",
-            "sum(quotes) OVER (PARTITION BY file_name) % 2 = 1 AS ends_open",
-        )
-    )
-    placed = lines.join(save(blocks).rows, ["file_name", "block"]).selectExpr(
-        "*", "parity != block_parity AS begins_inside", "(parity + quotes) % 2 != block_parity AS ends_inside"
-    )
-
-    # One stray quote would glue the rest of a file into a single record, so it is looked for first.
-    closed_line = """IF(begins_inside, '"', '') || line || IF(ends_inside, '"', '')"""
-    broken = placed.where(f"ends_open OR (begins_inside OR ends_inside) AND NOT {is_well_quoted(closed_line)}")
-    if file_name := broken.agg(F.min("file_name")).first()[0]:
-        raise SourceError(f"{file_name} has broken quoting")
-
-    record_no = f"records_before + count_if(NOT begins_inside) OVER ({up_to_line}) - 1 AS record_no"
-    return (
-        placed.where("begins_inside OR is_filled")
-        .selectExpr("* EXCEPT (line)", record_no, r"IF(ends_inside, line, regexp_replace(line, r'\r\z', '')) line")
-        .groupBy("file_name", "record_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n') AS record"))
-    )

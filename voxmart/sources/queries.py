@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voxmart.functions.dates import utc_date
-from voxmart.schema import COMMENT_RESPONSES, SURVEY_FIELDS, SURVEY_FILES, SURVEY_ROWS
+from voxmart.schema import COMMENT_RESPONSES, STAGED_FEEDBACK, SURVEY_FIELDS, SURVEY_FILES, SURVEY_ROWS
 from voxmart.sources import comments, surveys
+from voxmart.sources.failures import failed_deliveries
+from voxmart.sources.requests import CommentApi, post_requests
 from voxmart.storage.tables import TableFolder
 
+FORUM = CommentApi("https://foro0.opiniones.example/v2/index", timeout_seconds=30)
+
 
 def survey_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every survey file as text fields, each file bound by its own header."""
@@ -60,3 +64,14 @@ def comment_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which responses would fail and why, and how many comments the record limit cuts off."""
     return comments.response_verdicts(TableFolder(spark, data_dir).spread(COMMENT_RESPONSES))
+
+
+def delivery_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey files and API responses that fail ingestion, each with its error."""
+    data = TableFolder(spark, data_dir)
+    return failed_deliveries(data.spread(SURVEY_FILES), data.spread(COMMENT_RESPONSES))
+
+
+def comment_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next run's requests to the forum: one for each post that a staged comment names."""
+    return post_requests(TableFolder(spark, data_dir).read(STAGED_FEEDBACK), FORUM)

@@ -1,6 +1,6 @@
 """What the source queries return, as DuckDB SQL for the tests."""
 
-from voxmart.functions.sql import TYPED_BACKLOG
+from voxmart.functions.sql import TYPED_BACKLOG, filled_metadata_value
 
 NORMALIZED_SURVEYS = f"""
 SELECT row_id, 'Csv' AS source_type, 'InternalSurveyCsv' AS source_name, survey_id AS external_id,
@@ -23,3 +23,11 @@ RESENT_FILES = """
 SELECT file_id, run_at, file_name, min(file_id) OVER (PARTITION BY content) AS first_file_id
 FROM survey_files WHERE content IS NOT NULL QUALIFY file_id > first_file_id
 """
+
+POST_REQUESTS = f"""
+SELECT DISTINCT {filled_metadata_value("postId")} AS post_id, 'comments?postId=' || post_id AS endpoint,
+       'https://foro0.opiniones.example/v2/' || endpoint AS url, 'GET' AS method, 30 AS timeout_seconds,
+       'voxmart' AS user_agent
+FROM staged_feedback
+WHERE source_name = 'RestApiComments' AND regexp_full_match(post_id, '[0-9]+')
+"""

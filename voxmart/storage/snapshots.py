@@ -1,18 +1,21 @@
 """Publish several Parquet tables together or not at all.
 
 A job writes its output to a new folder and, once that is checked, adds a numbered manifest that
-lists the folders making up each table. Readers take the last manifest, so they never see a job
-that stopped halfway, and nothing that is published is ever changed or removed.
+lists each table's files. Readers take the last manifest, so they never see a job that stopped
+halfway, and nothing that is published is ever changed or removed.
 
     <root>/manifests/000000000007.json
     <root>/data/<write>/<table>/*.parquet
+
+Every table, whatever its size, is bucketed by its key. An upsert therefore shuffles only the
+incoming rows, and a reader has nothing to merge.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,41 +25,35 @@ from voxmart.errors import ConcurrentWrite, ConstraintViolation
 from voxmart.operators.constraints import first_null
 from voxmart.operators.numbering import fill_keys
 from voxmart.operators.upsert import INSERTED, upsert
-from voxmart.runtime.files import Ledger, Location, NewLocation
-from voxmart.runtime.scratch import Scratch, write_measured
+from voxmart.runtime.files import Ledger, Location, NewLocation, escape_glob
+from voxmart.runtime.scratch import Scratch, measured
+from voxmart.runtime.session import shuffle_width
 from voxmart.schema import Table
+from voxmart.storage.buckets import bucket_number, bucket_of_file, read_buckets, write_buckets
 from voxmart.storage.tables import empty_table
 
-# Below this many rows, rewriting a part costs less than making readers combine it with another.
-SMALL_PART_ROWS = 5_000_000
-
-# A part is left in place only if it is this many times larger than all that follows it, so the
-# number of parts, and of times a row is rewritten, grows with the logarithm of the table's size.
-_PART_RATIO = 4
-
 
 @dataclass(frozen=True)
-class Part:
-    """One folder of a table. Its rows replace those with the same key in earlier parts.
+class TableState:
+    """What a manifest says of one table.
 
-    The path is relative to the root, unless the part was `adopted` from elsewhere.
+    Attributes:
+        files: Bytes by path below the root.
+        buckets: Their number, or 0 for a table that was adopted as it lay, under its full path.
+        highest_key: The last generated key.
     """
 
-    path: str
-    rows: int
-    size: int
-    adopted: bool = False
-
-
-@dataclass(frozen=True)
-class TableState:
-    """What a manifest says of one table: its parts, oldest first, its size and its last generated key."""
-
-    parts: tuple[Part, ...] = ()
+    files: Mapping[str, int] = field(default_factory=dict)
+    buckets: int = 0
     rows: int = 0
     highest_key: int = 0
 
 
+def _bucket_key(table: Table) -> list[str]:
+    """The key in the order that `latest` partitions by, so that its shuffle serves the upsert too."""
+    return list(reversed(table.key))
+
+
 class Snapshot:
     """The tables of one manifest, and the `progress` that the job recorded along with them."""
 
@@ -71,122 +68,113 @@ class Snapshot:
 
     def size(self, table: Table) -> int:
         """The table's bytes on disk."""
-        return sum(part.size for part in self.state(table).parts)
+        return sum(self.state(table).files.values())
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows; none if it was never written. Columns that its files lack are null."""
-        return self._overlay(table, [self._read_part(table, part) for part in self.state(table).parts])
-
-    def _read_part(self, table: Table, part: Part) -> DataFrame:
-        path = part.path if part.adopted else f"{self.root.path}/{part.path}"
-        return self.root.spark.read.schema(table.ddl).parquet(path)
+        return self._read(table, self.state(table))
 
-    def _overlay(self, table: Table, layers: Sequence[DataFrame]) -> DataFrame:
-        if not layers:
-            return empty_table(self.root.spark, table)
-        oldest, *newer = layers
-        if not newer:
-            return oldest
-        replaced = reduce(DataFrame.union, (layer.select(*table.key) for layer in newer))
-        return self._overlay(table, newer).unionByName(oldest.join(replaced, list(table.key), "left_anti"))
+    def _read(self, table: Table, state: TableState) -> DataFrame:
+        spark = self.root.spark
+        if not state.files:
+            return empty_table(spark, table)
+        if not state.buckets:
+            return spark.read.schema(table.ddl).parquet(*state.files)
+        pattern = f"{escape_glob(self.root.uri)}/{{{','.join(state.files)}}}"
+        return read_buckets(spark, pattern, table.ddl, _bucket_key(table), state.buckets)
 
 
 class Draft(Snapshot):
-    """The next snapshot while a job is writing it. Reads see the job's own writes."""
+    """The next snapshot while a job is writing it, once per table. Reads see the job's own writes."""
 
-    def __init__(self, base: Snapshot, folder: Location, small_part_rows: int | None):
+    def __init__(self, base: Snapshot, folder: Location, incremental: bool):
         super().__init__(base.root, base.number + 1, base.states, base.progress)
+        self.incremental = incremental
         self._folder = folder
-        self._small_part_rows = small_part_rows
 
-    def newest_parts(self) -> Snapshot:
-        """Each table's last part alone, which holds every row that its last upsert touched."""
-        states = {name: replace(state, parts=state.parts[-1:]) for name, state in self.states.copy().items()}
-        return Snapshot(self.root, self.number, states, self.progress)
+    def written(self, table: Table) -> DataFrame:
+        """The buckets of a table that this draft has written. They hold every row that it touched."""
+        state = self.state(table)
+        own = {path: size for path, size in state.files.items() if self._folder.name in path}
+        return self._read(table, replace(state, files=own))
 
     def upsert(
         self, table: Table, incoming: DataFrame, update: Mapping[str, str] | None = None, only_if: str = "true"
     ) -> None:
         """Merge rows into a table by its key, as `operators.upsert` does, and write the result.
 
-        Inserted rows get the table's generated key. A draft takes one upsert per table.
+        Inserted rows get the table's generated key.
 
         Raises:
             ConstraintViolation: A required column is null.
         """
-        parts = self.state(table).parts
+        stored, key, buckets, kept = self.state(table), _bucket_key(table), self._buckets(table), {}
+        incoming = incoming.withColumns({name: F.col(name).cast(table.columns[name]) for name in key})
         with Scratch(self.root.spark) as scratch:
-            kept: tuple[Part, ...] = ()
-            if self._parts_to_keep(parts, incoming_rows=0):
-                saved = scratch.save(incoming)
-                incoming, kept = saved.rows, self._parts_to_keep(parts, saved.count)
-            layers = [self._read_part(table, part).join(incoming, list(table.key), "left_semi") for part in kept]
-            layers += [self._read_part(table, part) for part in parts[len(kept) :]]
-            self._write(table, upsert(self._overlay(table, layers), incoming, table.key, update, only_if), kept)
-
-    def _parts_to_keep(self, parts: tuple[Part, ...], incoming_rows: int) -> tuple[Part, ...]:
-        """The leading parts that are too large to rewrite for so few rows."""
-        if self._small_part_rows is None:
-            return ()
-        rewritten = incoming_rows
-        # Adopted files are always rewritten, as that is when their constraints are first checked.
-        while parts and (parts[-1].adopted or parts[-1].rows <= max(self._small_part_rows, _PART_RATIO * rewritten)):
-            rewritten += parts[-1].rows
-            parts = parts[:-1]
-        return parts
-
-    def _write(self, table: Table, merged: DataFrame, kept: tuple[Part, ...]) -> None:
-        before, target = self.state(table), self._folder / table.name
+            if self.incremental and stored.files and stored.buckets == buckets > 1:
+                saved = scratch.save(incoming, touched=f"collect_set({bucket_number(key, buckets)})")
+                incoming, touched = saved.rows, set(saved.measures["touched"])
+                kept = {path: size for path, size in stored.files.items() if bucket_of_file(path) not in touched}
+                stored = replace(stored, files={path: size for path, size in stored.files.items() if path not in kept})
+            merged = upsert(self._read(table, stored), incoming.repartition(buckets, *key), table.key, update, only_if)
+            self._write(table, merged, kept, stored.rows)
+
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace all rows of a table."""
+        dealt = rows.repartition(self._buckets(table), *_bucket_key(table))
+        self._write(table, dealt.withColumn(INSERTED, F.lit(True)), kept={}, rows_before=0)
+
+    def _buckets(self, table: Table) -> int:
+        """A table follows the session's shuffle width upwards, at the cost of one shuffle each time."""
+        return max(self.state(table).buckets, shuffle_width(self.root.spark) if table.grows else 1)
+
+    def _write(self, table: Table, merged: DataFrame, kept: Mapping[str, int], rows_before: int) -> None:
+        highest_key, buckets, target = self.state(table).highest_key, self._buckets(table), self._folder / table.name
         if table.generated_key:
-            merged = fill_keys(merged, table.generated_key, above=before.highest_key)
-        found = write_measured(
+            merged = fill_keys(merged, table.generated_key, above=highest_key)
+        merged, observation = measured(
             merged,
-            target.path,
-            list(table.columns),
-            written="count(1)",
             inserted=f"count_if({INSERTED})",
             highest_key=f"max({table.generated_key or 0})",
             null_column=f"min({first_null(table.required)})",
         )
+        write_buckets(merged.select(*table.columns), target.uri, _bucket_key(table), buckets)
+        found = observation.get
         if found["null_column"]:
             raise ConstraintViolation(f"{table.name}.{found['null_column']} is required but holds nulls")
-        part = Part(f"data/{self._folder.name}/{table.name}", found["written"], target.size())
+        files = {f"data/{self._folder.name}/{table.name}/{name}": size for name, size in target.sizes("part-*").items()}
         self.states[table.name] = TableState(
-            (*kept, part), before.rows + found["inserted"], max(before.highest_key, found["highest_key"] or 0)
+            {**kept, **files}, buckets, rows_before + found["inserted"], max(highest_key, found["highest_key"] or 0)
         )
 
 
 class TableSet:
     """Tables under one root that change together, such as the five tables of the warehouse."""
 
-    def __init__(self, spark: SparkSession, root: str, small_part_rows: int = SMALL_PART_ROWS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
         self._manifests = Ledger(self.root / "manifests")
-        self._small_part_rows = small_part_rows
 
     def current(self) -> Snapshot:
         """What is published now. The snapshot stays readable whatever is published later."""
         number, manifest = self._manifests.last()
-        states = {
-            name: TableState(tuple(Part(**part) for part in state["parts"]), state["rows"], state["highest_key"])
-            for name, state in manifest.get("tables", {}).items()
-        }
+        states = {name: TableState(**state) for name, state in manifest.get("tables", {}).items()}
         return Snapshot(self.root, number, states, manifest.get("progress", {}))
 
     @contextmanager
     def draft(self, incremental: bool = False) -> Iterator[Draft]:
         """Write the next snapshot: it is published when the block ends, unless the block raises.
 
-        By default each upserted table is rewritten as one plain Parquet folder. An `incremental`
-        draft leaves large parts in place and writes the touched rows as a further part.
+        An `incremental` draft first looks which buckets its rows fall in, and neither reads nor
+        rewrites the others.
 
         Raises:
             ConcurrentWrite: Another job has published since the draft was begun.
         """
         base = self.current()
         folder = NewLocation(self.spark, f"{self.root.path}/data", f"{base.number + 1:012d}")
-        draft = Draft(base, folder, self._small_part_rows if incremental else None)
+        draft = Draft(base, folder, incremental)
         try:
             yield draft
         except Exception:
@@ -201,21 +189,21 @@ class TableSet:
             raise
 
     def unused_folders(self, keep_last: int = 2) -> list[str]:
-        """Folders that none of the last snapshots needs: superseded parts and those of killed jobs.
+        """Folders that none of the last snapshots needs: superseded ones and those of killed jobs.
 
         They are only listed. Whether a slow reader is still using one is for the operator to know.
         """
         last, _ = self._manifests.last()
         needed = {
-            (self.root / part["path"]).uri
+            path.rpartition("/")[0]
             for number in range(max(1, last - max(keep_last, 1) + 1), last + 1)
             for state in self._manifests.get(number)["tables"].values()
-            for part in state["parts"]
-            if not part["adopted"]
+            for path in state["files"]
         }
         # A write with a higher number than the last manifest may still be going on.
         finished = [write for write in self.root.glob("data/[0-9]*-*") if int(write.name.partition("-")[0]) <= last]
-        return [folder.uri for write in finished for folder in write.glob("*") if folder.uri not in needed]
+        folders = {f"data/{write.name}/{folder.name}": folder for write in finished for folder in write.glob("*")}
+        return [folder.uri for path, folder in folders.items() if path not in needed]
 
     def adopt(self, paths: Mapping[Table, str]) -> TableSet:
         """Publish existing Parquet tables where they lie. They are read, never copied or changed."""
@@ -230,6 +218,5 @@ class TableSet:
         with self.draft() as draft:
             for table, path in paths.items():
                 files, (rows, highest_key) = Location(self.spark, path), found.get(table.name, (0, 0))
-                part = Part(files.uri, rows, files.size(), adopted=True)
-                draft.states[table.name] = TableState((part,), rows, highest_key)
+                draft.states[table.name] = TableState({files.uri: files.size()}, rows=rows, highest_key=highest_key)
         return self

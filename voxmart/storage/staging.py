@@ -59,11 +59,16 @@ class Staging:
 
     Args:
         earlier: A Parquet table of older staging rows to continue from. It is only ever read.
+
+    Raises:
+        FileExistsError: The root holds loose Parquet files, which a read of the table would pass over.
     """
 
     def __init__(self, spark: SparkSession, root: str, earlier: str | None = None):
         self.spark = spark
         self.root = Location(spark, root)
+        if loose := self.root.last_child("[^_.]*.parquet"):
+            raise FileExistsError(f"{root} is not a staging table: it holds {loose.name} outside any batch")
         self._earlier = earlier
         self._reserved_ids = Ledger(self.root / "_ids")
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from voxmart.functions.members import with_metadata
 from voxmart.functions.scores import score_sum
 from voxmart.plans.ingest import DELIVERIES, stage_deliveries
+from voxmart.plans.survey_folder import stage_listed_surveys
 from voxmart.schema import Table
 from voxmart.sources.comments import COMMENT_MAPPING, MAX_RECORDS, kept_comments
 from voxmart.sources.surveys import SURVEY_FILE_MAPPING, unpack_files
@@ -43,10 +44,16 @@ _COMMENT_UPDATE = {
 
 
 def stage_survey_files(files: DataFrame, staging: Staging, tables: TableSet, options: StreamOptions) -> StreamingQuery:
-    """Stage a stream of survey files, each exactly once, and keep `DELIVERIES` in `tables`."""
+    """Stage a stream of survey files, each exactly once, and keep `DELIVERIES` in `tables`.
+
+    The files are rows of `SURVEY_FILES`, or a listing from `folders.stream_folder`.
+    """
 
     def handle(draft: Draft, arrived: DataFrame, token: str) -> None:
-        stage_deliveries(unpack_files(arrived), SURVEY_FILE_MAPPING, staging, draft, token)
+        if "content" in arrived.columns:
+            stage_deliveries(unpack_files(arrived), SURVEY_FILE_MAPPING, staging, draft, token)
+        else:
+            stage_listed_surveys(arrived, staging, draft, token)
 
     return publish_batches(files, tables, handle, options)
 

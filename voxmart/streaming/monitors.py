@@ -28,6 +28,7 @@ DAILY_VOLUME = Table(
         last_extracted_at="timestamp",
     ),
     key=("source_name", "event_date"),
+    grows=False,
 )
 
 # What each record now adds to a product, what it added before, and the snapshot that changed it.
@@ -91,8 +92,7 @@ def track_product_scores(staged: DataFrame, tables: TableSet, options: StreamOpt
         draft.upsert(CONTRIBUTIONS, incoming, remember, only_if=NOT_OLDER)
         added_and_taken_back = "stack(2, product_name, 1, score, former_product, -1, -former_score)"
         changes = (
-            draft.newest_parts()
-            .read(CONTRIBUTIONS)
+            draft.written(CONTRIBUTIONS)
             .where(f"changed_in = {draft.number}")
             .selectExpr(f"{added_and_taken_back} AS (product_name, sign, score)")
             .where("product_name IS NOT NULL")

@@ -7,19 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from voxmart.plans.dimensions import require_one_type
 from voxmart.plans.load import apply_staged
 from voxmart.plans.review_table import apply_changes
-from voxmart.runtime.session import run_together
-from voxmart.schema import Table
 from voxmart.storage.snapshots import Draft, TableSet
 from voxmart.streaming.sink import StreamOptions, publish_batches
 
-# Every type that each source was streamed with, so that a conflict shows across batches too.
-STREAMED_SOURCES = Table(
-    "streamed_sources", dict(source_name="string", source_type="string"), key=("source_name", "source_type")
-)
-
 
 def load_staged_rows(staged: DataFrame, warehouse: TableSet, options: StreamOptions) -> StreamingQuery:
     """Load a stream of staged rows, publishing the checked star after each batch.
@@ -29,14 +21,10 @@ def load_staged_rows(staged: DataFrame, warehouse: TableSet, options: StreamOpti
     """
 
     def handle(draft: Draft, rows: DataFrame, _token: str) -> None:
-        def check_types() -> None:
-            draft.upsert(STREAMED_SOURCES, rows.select(*STREAMED_SOURCES.key).distinct())
-            require_one_type(draft.read(STREAMED_SOURCES))
-
-        # Columns cannot be pruned from a micro-batch, so each table would read all of it again.
+        # Columns cannot be pruned from a micro-batch, so each pass would read all of it again.
         rows.persist()
         try:
-            run_together(rows.sparkSession, [check_types, lambda: apply_staged(draft, rows, datetime.now(UTC))])
+            apply_staged(draft, rows, datetime.now(UTC))
         finally:
             rows.unpersist()
 
