@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_passed_through, documents, prose
 from tests.support import dicts, tuples, without_broadcasts
+from voxmart.llm import line_dedup
 from voxmart.llm.edit_distance import banded_distance
 from voxmart.llm.line_dedup import Tolerance, remove_repeated_lines
 
@@ -37,8 +38,13 @@ def test_banded_distance_equals_the_full_matrix(spark, band):
     assert pairs.where(f"{banded_distance('a', 'b', band)} != least(levenshtein(a, b), {band + 1})").collect() == []
 
 
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(3, 6), Tolerance(0)], ids=str)
-def test_removed_lines_equal_a_comparison_of_all_pairs(spark, tolerance):
+@pytest.mark.parametrize(
+    ("tolerance", "hot_crowd"), [
+        (Tolerance(), 4096), (Tolerance(), 1), (Tolerance(3, 6), 20), (Tolerance(0), 4096)
+    ], ids=str
+)
+def test_removed_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, tolerance, hot_crowd):
+    monkeypatch.setattr(line_dedup, "_HOT_CROWD", hot_crowd)
     chance = random.Random(3)
     originals = [prose(30, length)[:length].strip() for length in range(8, 100)] + ["ab" * 30]
     lines = [edited(chance.choice(originals), chance.randint(0, 3), chance) for _ in range(600)]
@@ -62,7 +68,7 @@ def test_removed_lines_equal_a_comparison_of_all_pairs(spark, tolerance):
 
 def test_a_crowd_of_variants_is_split_over_tasks_and_loses_no_match(spark):
     line = prose(12, 4)
-    texts = [f"{line} {chr(0x4E00 + number) * 6}" for number in range(700)]
+    texts = [line + "".join(chr(0x4E00 + 9 * number + at) for at in range(9)) for number in range(700)]
     result = remove_repeated_lines(documents(spark, texts + [f"{text}!" for text in texts]))
     assert tuples(result.where("n_near = 1"), "doc_id") == [(number,) for number in range(700, 1400)]
 

@@ -24,6 +24,10 @@ _PADDING = r"' \t\r'"
 
 # From this many lines with one segment, it pays to compare their grams before their characters.
 _CROWD = 8
+
+# From this many, it pays to index them by other segments.
+_HOT_CROWD = 4096
+
 _PROBES_PER_TASK = 512
 
 
@@ -85,7 +89,10 @@ def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = Tolerance
         )
         exact = _exact_repeats(lines, distinct.rows, scratch).selectExpr("place.*", "true AS exact")
         suspects = _suspects(documents, distinct.rows, scratch)
-        near = _near_repeats(suspects.rows, tolerance).selectExpr("place.*", "false AS exact")
+        indexed = suspects.rows
+        if suspects.measures["in_hot_crowds"]:
+            indexed = _split_hot_crowds(indexed, tolerance, scratch)
+        near = _near_repeats(indexed, tolerance).selectExpr("place.*", "false AS exact")
         removed = save(
             exact.union(near)
             .groupBy("doc_id", "text_hash")
@@ -151,21 +158,10 @@ def _suspects(documents: DataFrame, distinct: DataFrame, scratch: Scratch) -> Sa
         .where("key IS NOT NULL")
         .selectExpr("place", "key", "slot < own AS indexed")
     )
-    shared = scratch.save(
-        entries.groupBy("key")
-        .agg(F.count("*").alias("crowd"), F.bool_or("indexed").alias("indexed"))
-        .where("crowd > 1 AND indexed")
-        .drop("indexed")
-    )
-    met = lookup(
-        possibly_among(entries, shared, "key"), shared.rows, "key", table_size=shared.size, spread_by=["place"]
-    )
     wanted = scratch.save(
-        met.groupBy("place")
-        .agg(
-            F.expr("collect_set(struct(key, indexed, crowd)) AS entries"), F.expr(f"max(crowd) >= {_CROWD} AS crowded")
+        _meetings(entries, scratch).selectExpr(
+            "*", "array_max(entries.crowd) AS largest_crowd", "place.text_hash", "xxhash64(place) AS place_hash"
         )
-        .selectExpr("*", "place.text_hash", "xxhash64(place) AS place_hash")
     )
     texts = possibly_among(documents.select("doc_id", text_hash(), "text"), wanted, "text_hash")
     lines = possibly_among(_lines(texts).withColumn("place_hash", F.xxhash64("place")), wanted, "place_hash")
@@ -174,11 +170,56 @@ def _suspects(documents: DataFrame, distinct: DataFrame, scratch: Scratch) -> Sa
             "place",
             "line",
             "length(line) AS chars",
-            f"IF(crowded, {gram_parity('line', 1)}, NULL) AS letters",
-            f"IF(crowded, {gram_parity('line', 2)}, NULL) AS bigrams",
+            f"IF(largest_crowd >= {_CROWD}, {gram_parity('line', 1)}, NULL) AS letters",
+            f"IF(largest_crowd >= {_CROWD}, {gram_parity('line', 2)}, NULL) AS bigrams",
             "entries",
+        ),
+        in_hot_crowds=f"count_if(array_max(entries.crowd) > {_HOT_CROWD})",
+    )
+
+
+def _meetings(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each `place`, those of its `entries` whose key is indexed and shared, with the size of its `crowd`."""
+    shared = scratch.save(
+        entries.groupBy("key")
+        .agg(F.count("*").alias("crowd"), F.bool_or("indexed").alias("indexed"))
+        .where("crowd > 1 AND indexed")
+        .drop("indexed")
+    )
+    likely = possibly_among(entries, shared, "key")
+    met = lookup(likely, shared.rows, "key", table_size=shared.size, spread_by=["place"])
+    return met.groupBy("place").agg(F.expr("collect_set(struct(key, indexed, crowd)) AS entries"))
+
+
+def _split_hot_crowds(suspects: DataFrame, tolerance: Tolerance, scratch: Scratch) -> DataFrame:
+    """Index anew the lines that share a segment with very many, as lines made from one template do.
+
+    Any k + 1 separate segments will do. So these lines are cut much finer and indexed by their rarest
+    pieces, which lie where they depart from the template. In return every piece must be looked up.
+    """
+    most, width = tolerance.max_edits, max(1, tolerance.segment_chars // 4)
+    hot = suspects.where(f"array_max(entries.crowd) > {_HOT_CROWD}")
+
+    def pieces(slack: int) -> DataFrame:
+        shortest, longest = (tolerance.length_class(f"chars + {change}") for change in (-slack, slack))
+        return (
+            hot.selectExpr("place", "line", f"explode(sequence({shortest}, {longest})) AS class")
+            .selectExpr("*", f"explode(sequence(1, class * {tolerance.segment_chars} - {width - 1}, {width})) AS at")
+            .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS shift")
+            .selectExpr("place", f"xxhash64(class, at, {width}, substr(line, at + shift, {width})) AS key")
         )
+
+    counts = scratch.save(pieces(0).groupBy("key").count())
+    rarest = scratch.save(
+        lookup(pieces(0), counts.rows, "key", table_size=counts.size, spread_by=["place"])
+        .selectExpr("place", "key", "row_number() OVER (PARTITION BY place ORDER BY count, key) AS rank")
+        .where(f"rank <= {most + 1}")
+        .selectExpr("place", "key", "true AS indexed")
     )
+    probes = possibly_among(pieces(most), rarest, "key").withColumn("indexed", F.lit(False))
+    refined = hot.drop("entries").join(_meetings(rarest.rows.union(probes), scratch), "place")
+    others = suspects.withColumn("entries", F.expr(f"filter(entries, entry -> entry.crowd <= {_HOT_CROWD})"))
+    return others.unionByName(scratch.save(refined).rows)
 
 
 def _near_repeats(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:

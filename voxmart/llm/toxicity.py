@@ -221,7 +221,13 @@ def _difference(first: Sparse, second: Sparse, width: int) -> Sparse:
 
 
 def _minimise(
-    examples: Sparse, toxic: np.ndarray, changes: Sparse, start: np.ndarray, fairness: float, sparsity: float, steps: int
+    examples: Sparse,
+    toxic: np.ndarray,
+    changes: Sparse,
+    start: np.ndarray,
+    fairness: float,
+    sparsity: float,
+    steps: int,
 ) -> np.ndarray:
     """Accelerated proximal gradient descent on the weights, which the bias follows as the last element."""
     width = len(start) - 1
