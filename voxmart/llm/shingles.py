@@ -46,7 +46,7 @@ class ShingleSets:
         }
 
     def similarities(self, left: slice, right: slice) -> np.ndarray:
-        """The Jaccard similarity of each set in `left` to each in `right`, by matrix products."""
+        """The Jaccard similarity of each set in `left` to each other one in `right`, by matrix products."""
         sizes = self.sizes
         order = np.argsort(self.hashes)
         repeats = np.diff(self.hashes[order]) == 0

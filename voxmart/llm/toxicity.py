@@ -38,7 +38,7 @@ IDENTITY_TERMS = (
 )
 
 # Word beginnings of so many bytes stand for stems, so that unseen inflections score too.
-_STEM_BYTES = (4, 5, 6, 8)
+_STEM_BYTES = range(3, 9)
 _SHORT_TEXT_WORDS = 100
 _RIDGE = 0.002
 
