@@ -160,11 +160,13 @@ def test_backfill_keeps_bad_rows_as_they_were_exported(spark, tmp_path):
     backlog = frame(spark, SURVEY_ROWS, [good, bad])
     backfill_surveys(backlog, staging, TableSet(spark, tmp_path / "warehouse"), quarantine, RUN_AT)
 
-    assert tuples(quarantine.current().read(QUARANTINED_SURVEYS)) == [(*bad, "score too_large, created_at missing")]
+    rejects = quarantine.current().read(QUARANTINED_SURVEYS).drop("digest")
+    assert tuples(rejects) == [(*bad, "score too_large, created_at missing", RUN_AT)]
     assert tuples(staging.read(), "record_no") == [(1,)]
 
 
-def test_a_lost_task_neither_loses_nor_repeats_staged_records(spark, tmp_path, eight_tasks):
+@pytest.mark.parametrize("id_step", [1, 2**40], ids=["by position", "sorted"])
+def test_a_lost_task_neither_loses_nor_repeats_staged_records(spark, tmp_path, eight_tasks, id_step):
     def die_halfway_once(batches):
         for batch in batches:
             yield batch
@@ -177,8 +179,8 @@ def test_a_lost_task_neither_loses_nor_repeats_staged_records(spark, tmp_path, e
 
     mapping = SourceMapping("Flaky", "Csv", "id * 100 + place", "'Kai'", "'bien'", delivery_id="id", record_no="place")
     staging = Staging(spark, tmp_path)
-    run = ingest([Source(mapping, lambda _: spark.range(40), unpack)], staging, RUN_AT)
+    run = ingest([Source(mapping, lambda _: spark.range(0, 40 * id_step, id_step), unpack, "50")], staging, RUN_AT)
 
     staged = tuples(staging.read(), "staging_id", "delivery_id", "record_no")
-    assert [row[1:] for row in staged] == [(delivery, place) for delivery in range(40) for place in range(1, 51)]
+    assert [row[1:] for row in staged] == [(number * id_step, place) for number in range(40) for place in range(1, 51)]
     assert run.records == len({row[0] for row in staged}) == 2_000

@@ -114,9 +114,9 @@ def test_orphans_are_found_without_a_shuffle_even_if_dimensions_are_large(spark,
         assert tuples(orphans) == expected != []
 
 
-def test_a_source_is_shuffled_once_and_reads_only_its_own_run(data, plan_of):
+def test_files_and_responses_are_staged_without_a_shuffle_from_their_own_run_only(data, plan_of):
     surveys, reviews, comments = (plan_of(source.records(run_times(data)[0])) for source in archived_sources(data))
-    assert [shuffles(plan) for plan in (surveys, reviews, comments)] == [1, 1, 1]
+    assert [shuffles(plan) for plan in (surveys, reviews, comments)] == [0, 1, 0]
     assert "EqualTo(run_at" in surveys and "EqualTo(run_at" in comments
 
 

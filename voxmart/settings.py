@@ -97,7 +97,7 @@ def api_source(
             wanted = wanted.union(post_requests(Staging(spark, staging).read(), api).select("url", "user_agent"))
         return fetch_responses(number_endpoints(wanted, run_at), **fetching)
 
-    return Source(COMMENT_MAPPING, read, unpack=lambda responses: kept_comments(responses, max_records))
+    return Source(COMMENT_MAPPING, read, partial(kept_comments, max_records=max_records), str(max_records))
 
 
 def mapped_source(

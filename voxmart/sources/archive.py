@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from voxmart.functions.dates import as_utc, from_micros
 from voxmart.schema import COMMENT_RESPONSES, REVIEWS, SURVEY_FILES, Table
-from voxmart.sources.comments import COMMENT_MAPPING, kept_comments
+from voxmart.sources.comments import COMMENT_MAPPING, MAX_RECORDS, kept_comments
 from voxmart.sources.records import Source
 from voxmart.sources.reviews import REVIEW_MAPPING, bind_by_position
 from voxmart.sources.surveys import SURVEY_FILE_MAPPING, unpack_files
@@ -35,7 +35,7 @@ def archived_sources(archive: TableFolder) -> list[Source]:
         return archive.read(table).where(F.col("run_at") == as_utc(run_at))
 
     return [
-        Source(SURVEY_FILE_MAPPING, partial(of_run, SURVEY_FILES), unpack=unpack_files),
+        Source(SURVEY_FILE_MAPPING, partial(of_run, SURVEY_FILES), unpack_files, most_records="octet_length(content)"),
         review_source(archive),
-        Source(COMMENT_MAPPING, partial(of_run, COMMENT_RESPONSES), unpack=kept_comments),
+        Source(COMMENT_MAPPING, partial(of_run, COMMENT_RESPONSES), kept_comments, most_records=str(MAX_RECORDS)),
     ]

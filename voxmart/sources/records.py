@@ -15,6 +15,7 @@ from voxmart.functions.parsing import parse_instant
 from voxmart.operators.constraints import first_null
 from voxmart.operators.numbering import sort_into_ranges
 from voxmart.schema import SCORE
+from voxmart.storage.staging import IDS_PER_BATCH, POSITION
 
 REQUIRED_FIELDS = ("external_id", "author_name", "content", "source_created_at")
 
@@ -68,23 +69,39 @@ class Source:
     """Where a mapping's rows come from.
 
     Attributes:
-        read: Gives the rows for the run at a given time. Sorting them reads them twice, so a
+        read: Gives the rows for the run at a given time. Ordering them reads them twice, so a
             reader of a live system should `save` what it has read.
         unpack: Needed if `read` gives whole files or responses. It turns each into its records,
             in order and without a shuffle.
+        most_records: SQL for a bound on the records of one such file or response. With it, they
+            are staged where they lie instead of being sorted.
     """
 
     mapping: SourceMapping
     read: Callable[[datetime], DataFrame]
     unpack: Callable[[DataFrame], DataFrame] | None = None
+    most_records: str | None = None
 
     def records(self, run_at: datetime) -> DataFrame:
-        """The run's common records, sorted into source order."""
-        rows = self.read(run_at)
+        """The run's common records, with their `POSITION` in source order or else sorted into it."""
+        rows, delivery_id = self.read(run_at), self.mapping.delivery_id
         if self.unpack is None:
             return sort_into_ranges(to_records(rows, self.mapping, run_at), SOURCE_ORDER)
+        if position := self._position(rows):
+            return to_records(self.unpack(rows), self.mapping, run_at).withColumn(POSITION, F.expr(position))
         # Sorted while they are still packed, deliveries have to be parsed only once.
-        return to_records(self.unpack(sort_into_ranges(rows, [self.mapping.delivery_id])), self.mapping, run_at)
+        return to_records(self.unpack(sort_into_ranges(rows, [delivery_id])), self.mapping, run_at)
+
+    def _position(self, deliveries: DataFrame) -> str | None:
+        """SQL that gives every delivery its own stretch of positions, unless their ids lie too far apart."""
+        if self.most_records is None:
+            return None
+        ids = self.mapping.delivery_id
+        bounds = deliveries.selectExpr(f"min(bigint({ids}))", f"max(bigint({ids}))", f"max({self.most_records})")
+        lowest, highest, stretch = (bound or 0 for bound in bounds.collect()[0])
+        if (highest - lowest + 1) * stretch > IDS_PER_BATCH:
+            return None
+        return f"(delivery_id - {lowest}L) * {stretch}L + record_no - 1"
 
 
 def to_records(rows: DataFrame, mapping: SourceMapping, run_at: datetime | None = None) -> DataFrame:

@@ -35,7 +35,10 @@ _FOLDER_NAME_LENGTH = 64
 _IMPORTED = "imported"
 
 # What a batch of unknown size reserves: room for trillions of records, and for two million batches.
-_IDS_PER_BATCH = 2**42
+IDS_PER_BATCH = 2**42
+
+# An optional column of records: distinct numbers below `IDS_PER_BATCH`, which spare them a sort.
+POSITION = "position"
 
 _RESERVATION_LOCK = threading.Lock()
 
@@ -111,8 +114,8 @@ class Staging:
         """Stamp records with their lineage and append them as one batch, in a single pass.
 
         Args:
-            records: Common records from `sort_into_ranges`. Their staging ids rise in that order
-                and lie above all earlier ones; each partition has its own range of them.
+            records: Common records with a `POSITION`, or else from `sort_into_ranges`, where each
+                partition gets its own range. Staging ids rise in that order, above all earlier ones.
             check: Called once the records are written. If it raises, they never become visible.
             at_most: The number of records, if known. It narrows the gaps between ranges of ids.
             token: 32 hex digits that name the batch. Appending under the same token again writes
@@ -124,12 +127,15 @@ class Staging:
             return Batch(source_name, present.name.removeprefix("batch="), rows, present.path)
 
         batch_id = f"{as_utc(written_at):%Y%m%d%H%M%S}-{token or uuid.uuid4().hex}"
-        partitions = shuffle_width(records.sparkSession)
-        ids_per_partition = _IDS_PER_BATCH // partitions if at_most is None else at_most
+        if POSITION in records.columns:
+            partitions, partition, row = 1, "0", POSITION
+        else:
+            partitions, partition, row = shuffle_width(records.sparkSession), "spark_partition_id()", ROW_IN_PARTITION
+        ids_per_partition = IDS_PER_BATCH // partitions if at_most is None else at_most
         first_id = self._reserve_ids(partitions * ids_per_partition)
         stamped = (
-            records.selectExpr("*", f"'{batch_id}' AS batch_id", f"{ROW_IN_PARTITION} AS _row")
-            .selectExpr("*", f"{first_id}L + spark_partition_id() * {ids_per_partition}L + _row AS staging_id")
+            records.selectExpr("*", f"'{batch_id}' AS batch_id", f"{row} AS _row")
+            .selectExpr("*", f"{first_id}L + {partition} * {ids_per_partition}L + _row AS staging_id")
             .selectExpr("*", "md5(batch_id || '/' || staging_id) AS record_id")
         )
 
