@@ -67,16 +67,18 @@ def preview_load(staged: DataFrame, warehouse: Tables) -> DataFrame:
     `changed_fields` lists what an update would change.
     """
     compared = ("author_name", "content", "event_date", "product_name", "score")
+    # Texts are only compared, so their digests go through the shuffles in their place.
+    digest = "unhex(sha2(content, 256)) AS content"
     stored = facts_with(
         warehouse,
-        [*RECORD_KEY, "content", "event_date", "score"],
+        [*RECORD_KEY, digest, "event_date", "score"],
         "left",
         author_key=["author_name"],
         product_key=["product_name"],
     )
     names = ", ".join(f"IF({_differs([column])}, '{column.removesuffix('_name')}', NULL)" for column in compared)
     return (
-        _side_by_side(stored, with_members(latest(staged)), RECORD_KEY)
+        _side_by_side(stored, with_members(latest(staged.selectExpr("* EXCEPT (content)", digest))), RECORD_KEY)
         .withColumn("changed_fields", F.expr(f"IF(old.present AND new.present, concat_ws(',', {names}), '')"))
         .selectExpr(
             *RECORD_KEY,

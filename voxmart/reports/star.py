@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxmart.operators.skew import flag_unknown, lookup
+from voxmart.runtime.session import fits_broadcast
 from voxmart.schema import DIM_DATE, DIMENSIONS, FEEDBACK_FACT, RECORD_KEY, Table
 from voxmart.storage.tables import Tables
 
@@ -37,13 +38,15 @@ def facts_with(
 
     A dimension is broadcast while it is small, and joined with its hot keys salted once it is not.
     """
-    facts = tables.read(fact)
-    rows = facts.selectExpr("feedback_key", *wanted, *columns)
+    facts, sizes = tables.read(fact), {key: tables.size(fact.foreign_keys[key]) for key in wanted}
+    shuffles = sum(not fits_broadcast(facts.sparkSession, size) for size in sizes.values())
+    # Text is most of a row, so it skips a series of shuffled lookups and is joined back afterwards.
+    late = [column for column in columns if column == "content" and shuffles > 1]
+    rows = facts.selectExpr("feedback_key", *wanted, *(column for column in columns if column not in late))
     for key, dimension_columns in wanted.items():
-        dimension = fact.foreign_keys[key]
-        members, size = tables.read(dimension).selectExpr(key, *dimension_columns), tables.size(dimension)
-        rows = lookup(rows, members, key, table_size=size, spread_by=["feedback_key"], how=how, skew_of=facts)
-    return rows
+        members = tables.read(fact.foreign_keys[key]).selectExpr(key, *dimension_columns)
+        rows = lookup(rows, members, key, table_size=sizes[key], spread_by=["feedback_key"], how=how, skew_of=facts)
+    return rows.join(facts.select("feedback_key", *late), "feedback_key") if late else rows
 
 
 def described_facts(tables: Tables) -> DataFrame:
