@@ -20,7 +20,9 @@ from voxmart.llm.rows import possibly_among, text_hash, unpacked, with_findings
 from voxmart.operators.skew import lookup
 from voxmart.runtime.scratch import Saved, Scratch, save
 
-_PADDING = r"' \t\r'"
+# `btrim` walks the whole line, so it only gets the few lines that need it.
+_IS_PADDED = " OR ".join(f"{test}(line, '{pad}')" for test in ("startswith", "endswith") for pad in " \t\r")
+_TRIMMED = f"IF({_IS_PADDED}, btrim(line, ' \t\r'), line)"
 
 # From this many lines with one segment, it pays to compare their grams before their characters.
 _CROWD = 8
@@ -114,7 +116,7 @@ def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = Tolerance
 def _lines(texts: DataFrame) -> DataFrame:
     return (
         texts.selectExpr("doc_id", "text_hash", r"posexplode(split(text, '\n')) AS (line_no, line)")
-        .selectExpr("struct(doc_id, text_hash, line_no) AS place", f"btrim(line, {_PADDING}) AS line")
+        .selectExpr("struct(doc_id, text_hash, line_no) AS place", f"{_TRIMMED} AS line")
         .where("line != ''")
     )
 
