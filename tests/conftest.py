@@ -9,7 +9,7 @@ from tests.support import settings
 # Thousands of tiny jobs never repay the JVM's optimising compiler.
 SHORT_RUN_JVM = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:+UseParallelGC -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
 )
 
 
@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Without its native library, Hadoop starts a process for every file that it creates.
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         # Far from UTC and with summer time, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,9 @@ from voxmart.schema import Table
 from voxmart.storage.buckets import bucket_number, bucket_of_file, read_buckets, write_buckets
 from voxmart.storage.tables import empty_table
 
+# Written files never change, so the scan of one version of a table need be planned only once.
+_planned_scan = lru_cache(maxsize=16)(read_buckets)
+
 
 @dataclass(frozen=True)
 class TableState:
@@ -49,9 +52,9 @@ class TableState:
     highest_key: int = 0
 
 
-def _bucket_key(table: Table) -> list[str]:
+def _bucket_key(table: Table) -> tuple[str, ...]:
     """The key in the order that `latest` partitions by, so that its shuffle serves the upsert too."""
-    return list(reversed(table.key))
+    return table.key[::-1]
 
 
 class Snapshot:
@@ -81,7 +84,7 @@ class Snapshot:
         if not state.buckets:
             return spark.read.schema(table.ddl).parquet(*state.files)
         pattern = f"{escape_glob(self.root.uri)}/{{{','.join(state.files)}}}"
-        return read_buckets(spark, pattern, table.ddl, _bucket_key(table), state.buckets)
+        return _planned_scan(spark, pattern, table.ddl, _bucket_key(table), state.buckets)
 
 
 class Draft(Snapshot):
