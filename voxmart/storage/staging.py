@@ -121,12 +121,14 @@ class Staging:
             token: 32 hex digits that name the batch. Appending under the same token again writes
                 nothing and returns the first batch, which makes a retry safe.
         """
-        folder = self.root / f"source={_source_folder(source_name)}"
-        if token and (present := folder.last_child(f"batch=*-{token}")):
-            rows = self.spark.read.schema(STAGED_FEEDBACK.ddl).parquet(present.path).count()
-            return Batch(source_name, present.name.removeprefix("batch="), rows, present.path)
-
         batch_id = f"{as_utc(written_at):%Y%m%d%H%M%S}-{token or uuid.uuid4().hex}"
+        if token:
+            batch_id = self._first_batch_id(token, batch_id)
+        target = self.root / f"source={_source_folder(source_name)}" / f"batch={batch_id}"
+        if token and target.exists():
+            rows = self.spark.read.schema(STAGED_FEEDBACK.ddl).parquet(target.path).count()
+            return Batch(source_name, batch_id, rows, target.path)
+
         if POSITION in records.columns:
             partitions, partition, row = 1, "0", POSITION
         else:
@@ -139,7 +141,6 @@ class Staging:
             .selectExpr("*", "md5(batch_id || '/' || staging_id) AS record_id")
         )
 
-        target = folder / f"batch={batch_id}"
         with NewLocation(self.spark, self.root.path, "_pending") as pending:
             found = write_measured(stamped, pending.path, _COLUMNS, written="count(1)", longest="max(_row) + 1")
             if (found["longest"] or 0) > ids_per_partition:
@@ -179,6 +180,15 @@ class Staging:
             return rows
         return rows.unionByName(self.spark.read.schema(STAGED_FEEDBACK.ddl).parquet(self._earlier))
 
+    def _first_batch_id(self, token: str, proposed: str) -> str:
+        """The id that a token was first given. Noting it spares a retry the listing of all batches."""
+        note = self.root / "_tokens" / token
+        if not note.exists():
+            with NewLocation(self.spark, self.root.path, "_pending") as pending:
+                pending.write_text(proposed)
+                pending.move_to(note)
+        return note.read_text()
+
     def _reserve_ids(self, count: int) -> int:
         """Claim a range of staging ids for good and return its first. Only the first claim scans."""
         with _RESERVATION_LOCK:
