@@ -57,6 +57,15 @@ def test_dense_groups_shared_passages_chains_and_copies_equal_brute_force(spark,
         assert found(result) == by_brute_force(dict(enumerate(texts)))
 
 
+def test_a_core_of_close_copies_and_its_fringe_equal_brute_force(spark, monkeypatch):
+    chance, base = random.Random(7), random_words(300, "base")
+    texts = [variant(base, changes, chance) for changes in [1, 2] * 100 + [4, 5, 6, 7] * 8]
+    texts += texts[:3] * 5
+    chance.shuffle(texts)
+    monkeypatch.setattr(module, "_BLOCK_TEXTS", 16)
+    assert found(jaccard_join(documents(spark, texts))) == by_brute_force(dict(enumerate(texts)))
+
+
 @pytest.mark.parametrize(("threshold", "kept_words"), [(0.8, 84), (0.5, 54)])
 def test_pairs_just_at_the_threshold_reach_the_target_recall(spark, threshold, kept_words):
     originals = [random_words(104, number) for number in range(800)]

@@ -34,19 +34,24 @@ def lowest_reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.nd
 
 
 def compare_in_tiles(items: DataFrame, comparer: Comparer) -> DataFrame:
-    """Compare items (`id`, `copies`, `block`, `partner_blocks`, a payload) across blocks.
+    """Compare items (`id`, `copies`, `family`, `core`, `partners`, a payload) across blocks.
 
-    Two items meet, exactly once, if each lists the other's block. Returns `id`, `root` and `links`
-    for each item and tile where it has any; a link counts as often as the partner has `copies`.
+    `family` and `core` are those of `families.with_families`, and `partners` lists further families.
+    Two items meet, exactly once, if each lists the other's family, or if they share one that is not a
+    core. Returns `id`, `root` and `links` for each item and tile where it has any; a link counts as
+    often as the partner has `copies`.
     """
 
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, copies, blocks = (batch[name].to_numpy() for name in ("id", "copies", "block"))
+        ids, copies, blocks, partners = (batch[name].to_numpy() for name in ("id", "copies", "block", "partner"))
         linked_pairs = comparer(batch)
         roots, links = ids.copy(), np.zeros(len(ids), np.int64)
         for tile in group_slices(batch["tile"].to_numpy()):
             sides = [slice(tile.start + side.start, tile.start + side.stop) for side in group_slices(blocks[tile])]
             left, right = sides[0], sides[-1]
+            if partners[left.start] != blocks[right.start]:
+                # Nobody came from the other block.
+                continue
             linked = linked_pairs(left, right) if left != right else np.triu(linked_pairs(left, left), 1)
             links[left] += linked @ copies[right]
             links[right] += copies[left] @ linked
@@ -54,9 +59,17 @@ def compare_in_tiles(items: DataFrame, comparer: Comparer) -> DataFrame:
             roots[tile] = ids[tile][lowest_reachable(len(ids[tile]), first, second + right.start - tile.start)]
         return pa.record_batch({"id": ids, "root": roots, "links": links}).filter(pa.array(links > 0))
 
-    dealt = items.selectExpr("* EXCEPT (partner_blocks)", "explode(partner_blocks) AS partner")
-    tile = "xxhash64(least(block, partner), greatest(block, partner)) AS tile"
-    tiles = dealt.selectExpr("* EXCEPT (partner)", tile)
+    to_meet = "IF(core IS NULL, array_union(partners, array(family)), array_remove(partners, family))"
+    tiles = (
+        items.selectExpr(
+            "* EXCEPT (family, core, partners)",
+            "xxhash64(family.key, pmod(xxhash64(id), family.blocks)) AS block",
+            f"explode({to_meet}) AS other",
+        )
+        .selectExpr("*", "explode(sequence(0L, other.blocks - 1)) AS number")
+        .selectExpr("* EXCEPT (other, number)", "xxhash64(other.key, number) AS partner")
+        .selectExpr("*", "xxhash64(least(block, partner), greatest(block, partner)) AS tile")
+    )
     return map_groups(tiles, "tile", ["block", "id"], compare, "id bigint, root bigint, links bigint")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -12,15 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.llm.classes import compare_in_tiles, extend_to_copies, merge_reports
+from voxmart.llm.families import core_reports, with_families
 from voxmart.llm.nn_descent import NNDescent, unit_vectors
 from voxmart.llm.rows import one_row_per_id
-from voxmart.operators.skew import lookup
 from voxmart.runtime.scratch import Saved, Scratch, save
 
 log = logging.getLogger(__name__)
 
 _MAX_ATTEMPTS = 4
 
+# Keeps rounding from letting a vector into a core that it is just outside of.
+_COSINE_MARGIN = 1e-9
+
 
 def embedding_duplicates(embeddings: DataFrame, search: NNDescent = NNDescent()) -> DataFrame:
     """One row per vector: `vec_id`, `n_links`, `component_id`, `kept` and `audited_recall`.
@@ -80,7 +84,7 @@ def _search(vectors: DataFrame, search: NNDescent, scratch: Scratch) -> tuple[Da
 
 
 def _count_links(graph: DataFrame, vectors: DataFrame, search: NNDescent, scratch: Scratch) -> Saved:
-    """Links with an uncrowded end are read from the graph, and those within a crowd counted in tiles."""
+    """Links with an uncrowded end are read from the graph, and those in a crowd counted by cores and tiles."""
     edges = graph.where(F.col("cosine") >= search.threshold)
     stars = edges.groupBy("id").agg(F.expr("array_append(collect_list(neighbour), id) AS star"))
     reports = stars.selectExpr("explode(star) AS id", "array_min(star) AS root", "0L AS links")
@@ -90,20 +94,24 @@ def _count_links(graph: DataFrame, vectors: DataFrame, search: NNDescent, scratc
     listed = edges.where("NOT crowded").selectExpr(both_ways).distinct()
     listed = listed.join(vectors.selectExpr("id AS neighbour", "copies AS links"), "neighbour")
 
-    crowds = components.join(edges.where("crowded"), "id", "left_semi")
-    sizes = scratch.save(crowds.groupBy("class_id").agg(F.ceil(F.count("*") / (2 * search.leaf_size)).alias("blocks")))
-    blocked = lookup(crowds, sizes.rows, "class_id", table_size=sizes.size, spread_by=["id"]).selectExpr(
-        "id",
-        "xxhash64(class_id, pmod(xxhash64(id), blocks)) AS block",
-        "transform(sequence(0L, blocks - 1), number -> xxhash64(class_id, number)) AS partner_blocks",
-    )
-    with_vectors = blocked.join(vectors.select("id", "copies", "embedding"), "id")
-    tiled = compare_in_tiles(with_vectors, partial(_comparer, search.threshold))
-
-    links = listed.select("id", "links").union(tiled.select("id", "links"))
+    crowds = components.join(edges.where("crowded"), "id", "left_semi").join(vectors.select("id", "copies"), "id")
+    crowds = crowds.selectExpr("id", "class_id AS group", "copies", f"1 / {2 * search.leaf_size} AS weight")
+    embeddings = vectors.select("id", "embedding")
+    placed = with_families(scratch.save(crowds).rows, embeddings, partial(_is_core, search.threshold), scratch)
+    members = placed.selectExpr("id", "copies", "family", "core", "group_families AS partners").join(embeddings, "id")
+    counted = compare_in_tiles(members, partial(_comparer, search.threshold)).union(core_reports(placed))
+
+    links = listed.select("id", "links").union(counted.select("id", "links"))
     return scratch.save(links.groupBy("id").agg(F.sum("links").alias("links")).join(components, "id"))
 
 
+def _is_core(threshold: float, block: pa.RecordBatch, models: int) -> np.ndarray:
+    """Which vectors are within half the threshold's angle of the mean direction of the first `models`."""
+    vectors = unit_vectors(block["embedding"])
+    centre = vectors[:models].sum(axis=0)
+    return vectors @ centre > (math.sqrt((1 + threshold) / 2) + _COSINE_MARGIN) * np.linalg.norm(centre)
+
+
 def _comparer(threshold: float, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
     embeddings = batch["embedding"]
     return lambda left, right: unit_vectors(embeddings[left]) @ unit_vectors(embeddings[right]).T >= threshold

@@ -16,18 +16,17 @@ from pyspark.sql import functions as F
 
 from voxmart.llm.chosen_path import ChosenPath
 from voxmart.llm.classes import compare_in_tiles, extend_to_copies, merge_reports
+from voxmart.llm.families import core_reports, with_families
 from voxmart.llm.rows import one_row_per_id, possibly_among, without
 from voxmart.llm.shingles import SKETCH_COLUMNS, shingle_sets
 from voxmart.llm.words import slices
 from voxmart.operators.skew import lookup
-from voxmart.runtime.scratch import Saved, Scratch, save
+from voxmart.runtime.scratch import Scratch, save
 
 # About how much of a group one side of a tile holds.
 _BLOCK_SHINGLES = 2**19
 _BLOCK_TEXTS = 1024
 
-_BYTES_PER_ANCHOR = 16
-
 # The shingles of so much text stay in the processor's cache while all min-hashes are taken.
 _SLICE_BYTES = 2**19
 
@@ -65,9 +64,11 @@ def _join(documents: DataFrame, search: ChosenPath, shingle_words: int) -> DataF
             )
         ).rows
 
-        candidates = _candidates(search.clusters(sets, scratch), sets, scratch)
-        with_text = possibly_among(texts, candidates, "id").join(_blocked(candidates, scratch), "id")
-        reports = compare_in_tiles(with_text, partial(_comparer, search.threshold, shingle_words))
+        candidates = scratch.save(_candidates(search.clusters(sets, scratch), sets))
+        placed = with_families(candidates.rows, texts, partial(_is_core, search.threshold, shingle_words), scratch)
+        with_text = possibly_among(texts, candidates, "id").join(_with_partners(placed, scratch), "id")
+        tiled = compare_in_tiles(with_text, partial(_comparer, search.threshold, shingle_words))
+        reports = tiled.union(core_reports(placed))
         classes = (
             extend_to_copies(merge_reports(reports, scratch), sets, sketched)
             .unionByName(named.where("text IS NULL").select("id"), allowMissingColumns=True)
@@ -86,35 +87,36 @@ def _sketch(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             done += len(texts)
 
 
-def _candidates(clusters: DataFrame, sets: DataFrame, scratch: Scratch) -> Saved:
-    """Each set that is in some `clusters`, with their lowest `anchor` and its `weight`, as a share of a block."""
-    weight = f"least(1, greatest(size / {_BLOCK_SHINGLES}, 1 / {_BLOCK_TEXTS})) AS weight"
-    anchors = clusters.groupBy("id").agg(F.min("anchor").alias("anchor"), F.collect_set("cluster").alias("clusters"))
-    return scratch.save(anchors.join(sets.selectExpr("id", "copies", weight), "id"), full_blocks="floor(sum(weight))")
+def _candidates(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set that is in some `clusters`, with its `weight` and, as its `group`, their lowest anchor.
 
+    Most clusters thus lie in one group, and their texts are shuffled once however many runs found them.
+    """
+    weight = f"least(1, greatest(size / {_BLOCK_SHINGLES}, 1 / {_BLOCK_TEXTS})) AS weight"
+    groups = clusters.groupBy("id").agg(F.min("anchor").alias("group"), F.collect_set("cluster").alias("clusters"))
+    return groups.join(sets.selectExpr("id", "copies", weight), "id")
 
-def _blocked(candidates: Saved, scratch: Scratch) -> DataFrame:
-    """Give each candidate one `block`, and as `partner_blocks` those of everyone in its clusters.
 
-    Sets with the same anchor share a block, or several if they are many. Most clusters thus lie in
-    one block, and their texts are shuffled once however many runs found them.
-    """
-    large = candidates.rows.groupBy("anchor").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 1")
-    at_most = _BYTES_PER_ANCHOR * (candidates.measures["full_blocks"] or 0)
-    placed = lookup(candidates.rows, large, "anchor", table_size=at_most, spread_by=["id"], how="left")
-    block = "xxhash64(anchor, pmod(xxhash64(id), coalesce(blocks, 1))) AS block"
-    members = scratch.save(placed.selectExpr("id", "copies", block, "explode(clusters) AS cluster")).rows
+def _with_partners(placed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give each candidate as `partners` the families of those of its clusters that span several."""
+    members = placed.selectExpr("id", "family", "explode(clusters) AS cluster")
     spanning = scratch.save(
-        members.groupBy("cluster").agg(F.collect_set("block").alias("spanned")).where("size(spanned) > 1")
+        members.groupBy("cluster").agg(F.collect_set("family").alias("spanned")).where("size(spanned) > 1")
     )
-    return (
-        lookup(members, spanning.rows, "cluster", table_size=spanning.size, spread_by=["id"], how="left")
+    partners = (
+        lookup(members, spanning.rows, "cluster", table_size=spanning.size, spread_by=["id"])
         .groupBy("id")
-        .agg(*(F.max(name).alias(name) for name in ("copies", "block")), F.collect_set("spanned").alias("spanned"))
-        .selectExpr("id", "copies", "block", "array_union(array(block), flatten(spanned)) AS partner_blocks")
+        .agg(F.expr("array_distinct(flatten(collect_set(spanned))) AS partners"))
+    )
+    return placed.join(partners, "id", "left").select(
+        "id", "copies", "family", "core", F.coalesce("partners", F.array()).alias("partners")
     )
 
 
+def _is_core(threshold: float, shingle_words: int, block: pa.RecordBatch, models: int) -> np.ndarray:
+    return shingle_sets(block["text"], shingle_words).core(models, threshold)
+
+
 def _comparer(threshold: float, shingle_words: int, batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
     def linked_pairs(left: slice, right: slice) -> np.ndarray:
         sets = shingle_sets(batch["text"][left.start : right.stop], shingle_words)

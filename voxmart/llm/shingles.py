@@ -64,6 +64,18 @@ class ShingleSets:
             shared += members[left] @ members[right].T
         return shared / (sizes[left, None] + sizes[right] - shared)
 
+    def core(self, models: int, threshold: float) -> np.ndarray:
+        """Which sets are so near a centre that any two of them have a similarity of `threshold` or more.
+
+        The centre holds the shingles of most of the first `models` sets. Two sets share at least the
+        centre less what either misses, and their union is at most the centre plus what either adds.
+        """
+        shingles, holders = np.unique(self.hashes[: self.offsets[models]], return_counts=True)
+        centre = shingles[2 * holders > models]
+        shared = np.add.reduceat(np.isin(self.hashes, centre), self.offsets[:-1], dtype=np.int64)
+        missed, added = len(centre) - shared, self.sizes - shared
+        return 2 * (missed + threshold * added) < (1 - threshold) * len(centre)
+
 
 def shingle_sets(texts: pa.Array, length: int) -> ShingleSets:
     """A text of fewer than `length` words is one shingle, and one without words a shingle of its bytes."""
