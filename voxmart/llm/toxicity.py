@@ -4,6 +4,9 @@ It is a sparse logistic regression on words and their beginnings. Each labelled
 identity term is paired with a copy that names another group, and the squared difference of their
 logits joins the loss. See Garg et al., "Counterfactual fairness in text classification through
 robustness", AIES 2019. No weight is negative, so friendly words cannot cancel an insult.
+
+While it is fitted, each feature is scaled by how much likelier toxic texts are to have it, which makes
+the most of few labels. See Wang and Manning, "Baselines and bigrams", ACL 2012.
 """
 
 from __future__ import annotations
@@ -42,6 +45,9 @@ _STEM_BYTES = range(3, 9)
 _SHORT_TEXT_WORDS = 100
 _RIDGE = 0.002
 
+# Imagined occurrences, shared fairly between both labels, that keep the ratio of a rare feature modest.
+_PRIOR_OCCURRENCES = 2
+
 
 @dataclass(frozen=True)
 class Sparse:
@@ -58,6 +64,10 @@ class Sparse:
     def transposed_times(self, residuals: np.ndarray, width: int) -> np.ndarray:
         return np.bincount(self.columns, self.values * residuals[self.rows], width)
 
+    def scaled(self, factors: np.ndarray) -> Sparse:
+        """Each column multiplied by its factor."""
+        return Sparse(self.rows, self.columns, self.values * factors[self.columns], self.height)
+
     def curvature(self, width: int) -> np.ndarray:
         """A diagonal that is at least this matrix's Gram matrix."""
         size = Sparse(self.rows, self.columns, np.abs(self.values), self.height)
@@ -126,14 +136,20 @@ def fit_toxicity(
         pairs = _counterfactuals(sample.rows, identity_terms, max_examples)
         pairs = pairs.select(_vector("sentence", features), _vector("swapped", features)).toArrow()
 
-    width = len(features)
+    width, counts, toxic = len(features), _matrix(examples["text"]), examples["toxic"].to_numpy()
+    ratios = _log_ratios(counts, toxic, toxic_share, width)
     changes = _difference(_matrix(pairs["sentence"]), _matrix(pairs["swapped"]), width)
     start = np.append(np.zeros(width), np.log(toxic_share / (1 - toxic_share)))
-    fitted = _minimise(
-        _matrix(examples["text"]), examples["toxic"].to_numpy(), changes, start, fairness, sparsity, steps
-    )
-    used = fitted[:-1] > 0
-    return ToxicityModel(features[used], fitted[:-1][used], float(fitted[-1]))
+    fitted = _minimise(counts.scaled(ratios), toxic, changes.scaled(ratios), start, fairness, sparsity, steps)
+    weights = fitted[:-1] * ratios
+    return ToxicityModel(features[weights > 0], weights[weights > 0], float(fitted[-1]))
+
+
+def _log_ratios(counts: Sparse, toxic: np.ndarray, toxic_share: float, width: int) -> np.ndarray:
+    """The logarithm of each feature's rate in toxic examples over that in clean ones, or 0 if it is lower."""
+    in_toxic = counts.transposed_times(toxic, width) / toxic_share
+    in_clean = counts.transposed_times(1 - toxic, width) / (1 - toxic_share)
+    return np.maximum(np.log((in_toxic + _PRIOR_OCCURRENCES) / (in_clean + _PRIOR_OCCURRENCES)), 0)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
