@@ -4,7 +4,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, random_words
 from tests.support import dicts, tuples
 from voxmart.llm import queries
 from voxmart.llm.toxicity import fit_toxicity
@@ -46,6 +46,18 @@ def test_the_penalty_clears_neutral_mentions_of_a_group_that_is_often_insulted(s
     assert abs(fair[0] - fair[1]) < 0.02 and fair[0] < 0.2 and fair[2] > 0.7
 
 
+def test_boilerplate_does_not_crowd_other_sentences_out_of_the_penalty(spark):
+    insults = [f"{prose(4, number)} gay {('vile', 'foul', prose(1, -number))[number % 3]}" for number in range(90)]
+    footer = "".join(f".he wrote {word}" for word in random_words(200, 0)) * 2
+    harmless = [f"{prose(5, number)} straight{footer}" for number in range(100, 300)]
+    corpus, marks = documents(spark, insults + harmless), labels(spark, enumerate([1] * 90 + [0] * 200))
+    terms = [("Gay", "straight"), ("he", "she"), ("wrote",)]
+
+    model = fit_toxicity(corpus, marks, identity_terms=terms, max_examples=290)
+    one, other = scores(spark, model, ["My friend is gay.", "My friend is straight."])
+    assert abs(one - other) < 0.05
+
+
 def test_an_unseen_inflection_scores_by_its_stem(spark):
     insults = [f"{prose(5, number)} wretch{('', 'ed', 'es')[number % 3]}" for number in range(30)]
     corpus = documents(spark, insults + [prose(6, number) for number in range(100, 200)])

@@ -201,8 +201,12 @@ def _select_features(sample: DataFrame, toxic_share: float, max_features: int) -
 
 
 def _counterfactuals(sample: DataFrame, identity_terms: Sequence[Sequence[str]], max_pairs: int) -> DataFrame:
-    """Sentences with identity terms, each beside a copy in which all of them are `swapped`."""
-    others = {term: [other for other in group if other != term] for group in identity_terms for term in group}
+    """Sentences with identity terms, each beside a copy in which all of them are `swapped`.
+
+    A sentence counts once, or boilerplate would crowd out the others. A term without a stand-in is left alone.
+    """
+    groups = [list(dict.fromkeys(map(str.lower, group))) for group in identity_terms]
+    others = {term: [other for other in group if other != term] for group in groups if group[1:] for term in group}
     any_term = rf"\b(?:{'|'.join(map(re.escape, others)) or '(?!)'})\b"
 
     def swap(sentence: str) -> str:
@@ -216,6 +220,7 @@ def _counterfactuals(sample: DataFrame, identity_terms: Sequence[Sequence[str]],
     return (
         sample.select(F.explode(F.split(F.lower("text"), r"[.!?\n]")).alias("sentence"))
         .where(F.col("sentence").rlike(any_term))
+        .distinct()
         .orderBy(F.xxhash64("sentence"))
         .limit(max_pairs)
         .withColumn("swapped", swap_identities("sentence"))
