@@ -1,6 +1,7 @@
 """Whole runs, against a replay of the same deliveries in plain Python."""
 
 import json
+import threading
 from decimal import Decimal
 
 import pytest
@@ -8,10 +9,12 @@ from pyspark import TaskContext
 
 from tests import by_hand
 from tests.support import assert_same_rows, at, dicts, frame, read_table, tuples, write_tables
-from voxmart.plans import drills, queries
+from voxmart.errors import ConstraintViolation
+from voxmart.plans import drills, etl, queries
 from voxmart.plans.backfill import QUARANTINED_SURVEYS, backfill_surveys
-from voxmart.plans.etl import run_etl
+from voxmart.plans.etl import catch_up, run_etl
 from voxmart.plans.ingest import ingest
+from voxmart.plans.load import load_warehouse
 from voxmart.schema import COMMENT_RESPONSES, FEEDBACK_FACT, REVIEWS, SURVEY_FILES, SURVEY_ROWS
 from voxmart.sources.records import Source, SourceMapping
 from voxmart.storage.snapshots import TableSet
@@ -101,6 +104,46 @@ def test_restarted_runs_end_like_runs_that_never_stopped(spark, data_dir):
     assert_same_rows(dicts(drills.etl_run_restart(spark, data_dir)), expected)
 
 
+def daily_source(spark, on_read=lambda run_at: None):
+    """Gives one record per run, whose id is the day of the run."""
+
+    def read(run_at):
+        on_read(run_at)
+        return spark.range(run_at.day, run_at.day + 1)
+
+    return Source(SourceMapping("Daily", "Csv", external_id="id", author_name="'Kai'", content="'bien'"), read)
+
+
+def test_a_slow_load_does_not_see_what_later_runs_stage_meanwhile(spark, tmp_path, monkeypatch):
+    days, last_run_began = [at(f"2026-08-0{day}") for day in (2, 3, 4)], threading.Event()
+
+    def slow_load(*arguments):
+        assert last_run_began.wait(60)
+        return load_warehouse(*arguments)
+
+    monkeypatch.setattr(etl, "load_warehouse", slow_load)
+    source = daily_source(spark, lambda run_at: run_at == days[-1] and last_run_began.set())
+    runs = catch_up([source], Staging(spark, tmp_path / "staging"), TableSet(spark, tmp_path / "star"), days[::-1])
+    assert [run.ingestion.run_at for run in runs] == days
+    assert [run.load.row_counts[FEEDBACK_FACT.name] for run in runs] == [1, 2, 3]
+
+
+def test_no_run_of_a_catch_up_loads_after_a_refused_one(spark, tmp_path, monkeypatch):
+    days = [at(f"2026-08-0{day}") for day in range(1, 9)]
+
+    def refuse_the_second(staged, warehouse, run_at, on_step):
+        if run_at == days[1]:
+            raise ConstraintViolation("refused")
+        return load_warehouse(staged, warehouse, run_at, on_step)
+
+    monkeypatch.setattr(etl, "load_warehouse", refuse_the_second)
+    staging, warehouse = Staging(spark, tmp_path / "staging"), TableSet(spark, tmp_path / "star")
+    with pytest.raises(ConstraintViolation):
+        catch_up([daily_source(spark)], staging, warehouse, days)
+    assert tuples(warehouse.current().read(FEEDBACK_FACT).select("external_id")) == [("1",)]
+    assert catch_up([daily_source(spark)], staging, warehouse, []) == []
+
+
 def test_mapped_records_are_checked_against_the_common_schema(spark, tmp_path):
     def source(name, **mapping):
         fields = dict(external_id="id", author_name="'Kai'", content="'bien'") | mapping

@@ -5,7 +5,7 @@
 column rules, `operators` the general DataFrame steps, and `storage` and `runtime` all file access.
 """
 
-from voxmart.plans.etl import run_etl
+from voxmart.plans.etl import catch_up, run_etl
 from voxmart.plans.ingest import ingest
 from voxmart.plans.load import load_warehouse
 from voxmart.sources.records import Source, SourceMapping, SourceType
@@ -14,4 +14,6 @@ from voxmart.storage.staging import Staging
 
 __version__ = "0.1.0"
 
-__all__ = ["Source", "SourceMapping", "SourceType", "Staging", "TableSet", "ingest", "load_warehouse", "run_etl"]
+__all__ = [
+    "Source", "SourceMapping", "SourceType", "Staging", "TableSet", "catch_up", "ingest", "load_warehouse", "run_etl"
+]

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
+
 from voxmart.plans.incremental import load_new_rows
 from voxmart.plans.ingest import Ingestion, ingest
 from voxmart.plans.load import LoadResult, StepListener, load_warehouse, log_step
@@ -16,6 +19,9 @@ from voxmart.storage.staging import Staging
 
 log = logging.getLogger(__name__)
 
+# How many runs of a catch-up may be under way: one loads, and the others stage or wait for their turn.
+_MAX_OPEN_RUNS = 4
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -44,10 +50,43 @@ def run_etl(
             tables come out the same, except that rows which are not staged again keep their audit times.
     """
     ingestion = ingest(sources, staging, run_at)
+    # Reading fixes the list of files, so batches that later runs add stay out of this load.
+    history = staging.read() if ingestion.is_successful else None
     on_step("staging")
-    if not ingestion.is_successful:
+    if history is None:
         log.warning("the run at %s had failed sources, so the warehouse was not loaded", run_at)
         return RunResult(ingestion, None)
     if new_only:
-        return RunResult(ingestion, load_new_rows(staging.read(), warehouse, run_at + datetime.resolution, run_at))
-    return RunResult(ingestion, load_warehouse(staging.read(), warehouse, run_at, on_step))
+        return RunResult(ingestion, load_new_rows(history, warehouse, run_at + datetime.resolution, run_at))
+    return RunResult(ingestion, load_warehouse(history, warehouse, run_at, on_step))
+
+
+def catch_up(
+    sources: Sequence[Source], staging: Staging, warehouse: TableSet, run_times: Iterable[datetime]
+) -> list[RunResult]:
+    """Perform several runs in time order, staging the next ones while an earlier one is still loading.
+
+    Runs stage one after another and load one after another, so every published warehouse is the one
+    that separate calls of `run_etl` would give. If a run raises, no later run loads; what those have
+    staged by then stays, and the next complete run loads it.
+    """
+
+    def perform(run_at: datetime, staged: Future, earlier: Future | None) -> RunResult:
+        def await_turn(step: str) -> None:
+            log_step(step)
+            if step == "staging":
+                staged.set_result(None)
+                if earlier:
+                    earlier.result()
+
+        return run_etl(sources, staging, warehouse, run_at, await_turn)
+
+    runs: list[Future] = []
+    with ThreadPoolExecutor(_MAX_OPEN_RUNS) as pool:
+        for run_at in sorted(run_times):
+            staged, earlier = Future(), runs[-1] if runs else None
+            runs.append(pool.submit(inheritable_thread_target(staging.spark)(perform), run_at, staged, earlier))
+            wait([staged, runs[-1]], return_when=FIRST_COMPLETED)
+            if any(run.done() and run.exception() for run in runs):
+                break
+    return [run.result() for run in runs]

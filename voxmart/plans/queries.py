@@ -15,7 +15,7 @@ from voxmart.functions.members import with_metadata
 from voxmart.operators.numbering import number_rows
 from voxmart.plans.backfill import backfill_surveys
 from voxmart.plans.dimensions import Star, count_members, upsert_dimension
-from voxmart.plans.etl import run_etl
+from voxmart.plans.etl import catch_up, run_etl
 from voxmart.plans.incremental import load_month_by_month
 from voxmart.plans.ingest import ingest, stage_deliveries, stage_source
 from voxmart.plans.load import LoadResult, load_warehouse, resolve_facts
@@ -139,8 +139,7 @@ def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perform every run in order, from empty staging and warehouse, and return the published facts."""
     data, staging, warehouse = TableFolder(spark, data_dir), new_staging(spark), new_tables(spark)
-    for run_at in run_times(data):
-        run_etl(archived_sources(data), staging, warehouse, run_at)
+    catch_up(archived_sources(data), staging, warehouse, run_times(data))
     return described_facts(warehouse.current()).select(*RECORD_KEY, "feedback_key", *_FACT, "loaded_at", *_MEMBERS)
 
 
