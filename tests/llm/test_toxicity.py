@@ -2,6 +2,7 @@
 
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, random_words
@@ -78,3 +79,15 @@ def test_odd_rows(spark):
     assert scores(spark, fit_toxicity(corpus, marks.where("toxic = 0")), ["vile"])[0] < 0.3
     untrained = fit_toxicity(documents(spark, []), labels(spark, []))
     assert scores(spark, untrained, ["vile"]) == [0.5] and scores(spark, untrained, []) == []
+
+
+def test_a_frequent_id_is_one_example(spark):
+    # The insult is made up for the test.
+    rows = [(number, prose(30, number) + " vile" * (number % 2)) for number in range(1, 21)]
+    variants = [(0, prose(30, f"variant {number}")) for number in range(200)]
+    known = labels(spark, [(number, number % 2) for number in range(21)])
+    crowded, plain = (
+        fit_toxicity(documents(spark, rows + extra), known, max_examples=21) for extra in (variants, [max(variants)])
+    )
+    assert crowded.features.tolist() == plain.features.tolist()
+    assert crowded.weights == pytest.approx(plain.weights) and crowded.bias == pytest.approx(plain.bias)

@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxmart.llm.rows import one_row_per_id
 from voxmart.llm.words import mix, offsets_of, plain_words, slices
 from voxmart.runtime.scratch import Scratch
 
@@ -109,7 +110,8 @@ def fit_toxicity(
     Null ids and other labels are ignored. A document that is labelled twice is toxic if either label
     says so, and copies of a text count once. Null and empty texts are examples without features, long
     ones are read whole, and other columns play no part. Features that tie are taken in hash order.
-    Without examples every text scores 0.5.
+    Rows that share an id are one example, with the text that sorts last, so a frequent id cannot
+    outgrow the sample. Without examples every text scores 0.5.
 
     Args:
         fairness: The weight of the counterfactual penalty; 0 turns it off.
@@ -127,6 +129,7 @@ def fit_toxicity(
         .limit(max_examples)
     )
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = one_row_per_id(labelled, "doc_id", "text")
     with Scratch(documents.sparkSession) as scratch:
         sample = scratch.save(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), toxic="sum(toxic)")
         toxic_share = ((sample.measures["toxic"] or 0) + 0.5) / (sample.count + 1)
