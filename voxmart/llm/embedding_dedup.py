@@ -16,6 +16,7 @@ from voxmart.llm.classes import compare_in_tiles, extend_to_copies, merge_report
 from voxmart.llm.families import core_reports, with_families
 from voxmart.llm.nn_descent import NNDescent, unit_vectors
 from voxmart.llm.rows import one_row_per_id
+from voxmart.operators.skew import lookup
 from voxmart.runtime.scratch import Saved, Scratch, save
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,9 @@ def _search(vectors: DataFrame, search: NNDescent, scratch: Scratch) -> tuple[Da
     truth = scratch.save(_true_links(vectors, search))
     graph = None
     for _ in range(_MAX_ATTEMPTS):
-        edges = search.seed(vectors, spaces, trees, scratch)
+        edges, overfull = search.seed(vectors, spaces, trees, scratch)
+        if overfull.count:
+            edges = edges.union(_overfull_edges(overfull.rows, vectors, search, scratch))
         graph = search.descend(edges if graph is None else edges.union(graph.drop("to_beat")), vectors, scratch).rows
         found = _count_links(graph, vectors, search, scratch).rows
         share = F.coalesce(F.sum(F.least(F.lit(1.0), F.col("links") / F.col("true_links"))), F.lit(0.0))
@@ -83,6 +86,19 @@ def _search(vectors: DataFrame, search: NNDescent, scratch: Scratch) -> tuple[Da
     return found, recall
 
 
+def _overfull_edges(members: DataFrame, vectors: DataFrame, search: NNDescent, scratch: Scratch) -> DataFrame:
+    """Edges that connect all that is linked within overfull leaves. Their ends are then counted as crowds are."""
+    # A vector has a seat in one leaf of every tree, and cores and tiles need an id for each.
+    seats = scratch.save(
+        members.selectExpr("id AS vector", "leaf AS group", "1L AS copies", "monotonically_increasing_id() AS id")
+    )
+    embeddings = seats.rows.join(vectors.selectExpr("id AS vector", "embedding"), "vector").select("id", "embedding")
+    reports = scratch.save(_exact_reports(seats.rows, embeddings, search, scratch).select("id", "root").distinct()).rows
+    roots = seats.rows.selectExpr("id AS root", "vector AS neighbour")
+    ends = lookup(reports, roots, "root", table_size=seats.size, spread_by=["id"]).join(seats.rows, "id")
+    return ends.selectExpr("vector AS id", "neighbour", "1D AS cosine", "true AS crowded")
+
+
 def _count_links(graph: DataFrame, vectors: DataFrame, search: NNDescent, scratch: Scratch) -> Saved:
     """Links with an uncrowded end are read from the graph, and those in a crowd counted by cores and tiles."""
     edges = graph.where(F.col("cosine") >= search.threshold)
@@ -95,16 +111,21 @@ def _count_links(graph: DataFrame, vectors: DataFrame, search: NNDescent, scratc
     listed = listed.join(vectors.selectExpr("id AS neighbour", "copies AS links"), "neighbour")
 
     crowds = components.join(edges.where("crowded"), "id", "left_semi").join(vectors.select("id", "copies"), "id")
-    crowds = crowds.selectExpr("id", "class_id AS group", "copies", f"1 / {2 * search.leaf_size} AS weight")
-    embeddings = vectors.select("id", "embedding")
-    placed = with_families(scratch.save(crowds).rows, embeddings, partial(_is_core, search.threshold), scratch)
-    members = placed.selectExpr("id", "copies", "family", "core", "group_families AS partners").join(embeddings, "id")
-    counted = compare_in_tiles(members, partial(_comparer, search.threshold)).union(core_reports(placed))
+    crowds = scratch.save(crowds.selectExpr("id", "class_id AS group", "copies")).rows
+    counted = _exact_reports(crowds, vectors.select("id", "embedding"), search, scratch)
 
     links = listed.select("id", "links").union(counted.select("id", "links"))
     return scratch.save(links.groupBy("id").agg(F.sum("links").alias("links")).join(components, "id"))
 
 
+def _exact_reports(items: DataFrame, embeddings: DataFrame, search: NNDescent, scratch: Scratch) -> DataFrame:
+    """`id`, `root` and `links` for every link between items (`id`, `group`, `copies`) of one group."""
+    weighted = items.withColumn("weight", F.lit(1 / (2 * search.leaf_size)))
+    placed = with_families(weighted, embeddings, partial(_is_core, search.threshold), scratch)
+    members = placed.selectExpr("id", "copies", "family", "core", "group_families AS partners").join(embeddings, "id")
+    return compare_in_tiles(members, partial(_comparer, search.threshold)).union(core_reports(placed))
+
+
 def _is_core(threshold: float, block: pa.RecordBatch, models: int) -> np.ndarray:
     """Which vectors are within half the threshold's angle of the mean direction of the first `models`."""
     vectors = unit_vectors(block["embedding"])

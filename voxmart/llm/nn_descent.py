@@ -65,8 +65,11 @@ class NNDescent:
         parted = 1 - (1 - math.acos(self.threshold) / math.pi) ** depth
         return math.ceil(math.log((1 - self.recall) / 10, parted)) if depth else 1
 
-    def seed(self, vectors: DataFrame, spaces: Saved, trees: range, scratch: Scratch) -> DataFrame:
-        """Edges within the leaves of some trees. `spaces` has the `population` of each `space`."""
+    def seed(self, vectors: DataFrame, spaces: Saved, trees: range, scratch: Scratch) -> tuple[DataFrame, Saved]:
+        """Edges within the leaves of some trees, and the members (`id`, `leaf`) of leaves too full for one task.
+
+        `spaces` has the `population` of each `space`.
+        """
         depth = f"int(least({_MAX_DEPTH}, ceil(log2(greatest(1, population / {self.leaf_size})))))"
         sides = F.arrow_udf(lambda embeddings: _sides(trees, embeddings), "array<bigint>")
         leaves = scratch.save(
@@ -81,12 +84,11 @@ class NNDescent:
             .selectExpr("id", "space", f"{depth} AS depth", "posexplode(sides) AS (tree, side)")
             .selectExpr("id", f"xxhash64(space, tree + {trees.start}, side & (shiftleft(1L, depth) - 1)) AS leaf")
         ).rows
-        # No hyperplane parts near copies, so a leaf that is far too full is dealt out by hash.
-        pieces = F.floor(F.count("*") / self.leaf_size).alias("pieces")
-        full = scratch.save(leaves.groupBy("leaf").agg(pieces).where("pieces > 1"))
-        dealt = lookup(leaves, full.rows, "leaf", table_size=full.size, spread_by=["id"], how="left")
-        group = "xxhash64(leaf, pmod(xxhash64(id, leaf), coalesce(pieces, 1))) AS group"
-        return self._introduce(dealt.selectExpr("id", group, "-1D AS to_beat"), vectors)
+        # Cutting a full leaf further would part more pairs than `trees_needed` allows for, so it stays whole.
+        full = scratch.save(leaves.groupBy("leaf").count().where(F.col("count") >= 2 * self.leaf_size))
+        members = partial(lookup, leaves, full.rows, "leaf", table_size=full.size, spread_by=["id"])
+        bounded = members(how="left_anti").selectExpr("id", "leaf AS group", "-1D AS to_beat")
+        return self._introduce(bounded, vectors), scratch.save(members(how="left_semi"))
 
     def descend(self, edges: DataFrame, vectors: DataFrame, scratch: Scratch) -> Saved:
         """The graph once a pass adds next to no links: `id`, `neighbour`, `cosine` and `crowded`."""
