@@ -66,6 +66,32 @@ def test_removed_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, toler
         ]
 
 
+@pytest.mark.parametrize("hot_crowd", [4096, 2])
+def test_tolerated_edits_grow_with_the_line(spark, monkeypatch, hot_crowd):
+    monkeypatch.setattr(line_dedup, "_HOT_CROWD", hot_crowd)
+    chance = random.Random(8)
+    originals = [prose(300, length)[:length] for length in (32, 63, 127, 130, 250, 260, 500, 1020)] + ["abc " * 64]
+    lines = [edited(line, chance.randint(0, len(line) // 12), chance).strip() for line in originals * 12]
+    table = documents(spark, lines)
+    is_close = "earlier_id < doc_id AND levenshtein(earlier, text) <= greatest(0, length(earlier) DIV 16 - 1)"
+    expected = table.join(table.toDF("earlier_id", "earlier"), F.expr(is_close), "left_semi")
+    assert tuples(remove_repeated_lines(table).where("text = ''"), "doc_id") == tuples(expected, "doc_id")
+
+
+def test_the_last_tolerated_edit_counts_at_any_length(spark):
+    texts = []
+    for length in (32, 256, 496, 1024, 4800):
+        for inserted, removed in [(1, 0), (0, 1), (1, 1)]:
+            for excess in (0, 1):
+                line = prose(length, len(texts)).replace(" ", "_")[:length]
+                parts = [line[at : at + 16] for at in range(0, length, 16)]
+                whole = None if excess else len(texts) % len(parts)
+                spoilt = [part[:8] + "é" * inserted + part[8 + removed :] for part in parts]
+                texts += [line, "".join(parts[at] if at == whole else part for at, part in enumerate(spoilt))]
+    result = remove_repeated_lines(documents(spark, texts))
+    assert tuples(result.where("n_near = 1"), "doc_id") == [(number,) for number in range(1, len(texts), 4)]
+
+
 def test_a_crowd_of_variants_is_split_over_tasks_and_loses_no_match(spark):
     line = prose(12, 4)
     texts = [line + "".join(chr(0x4E00 + 9 * number + at) for at in range(9)) for number in range(700)]

@@ -54,6 +54,17 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, folder):
     assert_same_rows(mixed, dicts(corpus_pipeline.mix(spark, docs, folder)))
 
 
+def test_a_near_copy_with_replaced_words_leaves_no_lines_behind(spark, folder):
+    # The copy is made up for the test: every other line has one word replaced.
+    lines = [random_words(40, f"line {number}") for number in range(6)]
+    copied = [[*words[:20], "replacement", *words[21:]] if at % 2 else words for at, words in enumerate(lines)]
+    texts = ["\n".join(map(" ".join, text)) for text in (lines, copied)]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text"))
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_per_class):
+        docs = save(stage(spark, docs, folder)).rows
+    assert tuples(docs, "doc_id", "text") == [(0, texts[0])]
+
+
 def test_no_rows_give_no_rows(spark, folder):
     nothing = queries.read_table(spark, folder, "documents").where("false")
     assert [stage(spark, nothing, folder).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5

@@ -1,4 +1,4 @@
-"""Edit distance up to a small limit, as Spark SQL expressions.
+"""Edit distance up to a limit, as Spark SQL expressions.
 
 See Hyyrö, "A bit-vector algorithm for computing Levenshtein and Damerau edit distances", 2003.
 """
@@ -7,6 +7,9 @@ from __future__ import annotations
 
 MAX_BAND = 30
 
+# From this length, the linear time of a band beats the quadratic time of the built-in distance.
+_LONG = 4096
+
 
 def _let(name: str, value: str, body: str) -> str:
     """SQL has no local variables, but a lambda over a one-element array computes `value` only once."""
@@ -56,11 +59,13 @@ def banded_distance(a: str, b: str, band: int) -> str:
     return _let("_head", _common("left", a, b, shorter), distance)
 
 
-def gram_parity(text: str, size: int) -> str:
-    """SQL for 64 bits that tell which hashed `size`-grams occur an odd number of times in a string.
+def within_edits(a: str, b: str, edits: str) -> str:
+    """SQL for whether two string columns are at most `edits` apart, which is a column of any size.
 
-    A substitution flips at most `2 * size` of them, and an insertion or deletion one fewer.
+    Long strings try the widest band first. Spark's own distance decides the rest, without their common ends.
     """
-    gram = ", ".join(f"get(_chars, _at + {offset})" for offset in range(size))
-    parity = f"aggregate(sequence(0, size(_chars) - 1), 0L, (_bits, _at) -> _bits ^ shiftleft(1L, hash({gram}) & 63))"
-    return _let("_chars", f"split({text}, '')", parity)
+    middles = ", ".join(f"substr({text}, _head + 1, length({text}) - _head - _tail)" for text in (a, b))
+    shorter = f"least(length({a}), length({b}))"
+    is_close = _let("_tail", _common("right", a, b, f"{shorter} - _head"), f"levenshtein({middles}, {edits}) >= 0")
+    return f"""CASE WHEN length({a}) >= {_LONG} AND {banded_distance(a, b, MAX_BAND)} <= least({edits}, {MAX_BAND})
+                    THEN true ELSE {_let("_head", _common("left", a, b, shorter), is_close)} END"""

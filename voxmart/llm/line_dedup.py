@@ -1,70 +1,57 @@
 """Remove lines that repeat an earlier line exactly or nearly, with built-in functions only.
 
 A line that tolerates k edits is cut into k + 1 segments, of which k edits must leave one whole.
-Every line looks up those of its substrings that could be such a segment of a line of about its
-length, and what it finds is verified by edit distance. See Li, Deng, Wang and Feng, "Pass-Join",
-VLDB 2012. Here lines of one length class share their cuts, so a line needs far fewer lookups.
+Every line looks up its substrings among the segments that lines of about its length have at about
+that position, and what it finds is verified by edit distance. See Li, Deng, Wang and Feng, "Pass-Join",
+VLDB 2012. Here all segments have one width, so a line needs one lookup per character whatever its k.
 
-Until verification only hashes are shuffled, and no step returns pairs of lines.
+Until verification only hashes are shuffled. Each line first tries its likeliest original alone, and
+only if that fails is it paired with all its candidates.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxmart.llm.edit_distance import banded_distance, gram_parity
-from voxmart.llm.rows import possibly_among, text_hash, unpacked, with_findings
-from voxmart.operators.skew import lookup
+from voxmart.llm.edit_distance import within_edits
+from voxmart.llm.key_filter import possibly_shared
+from voxmart.llm.rows import possibly_among, text_hash, unpacked, with_findings, without
+from voxmart.operators.skew import hot_keys, lookup, salted_join
 from voxmart.runtime.scratch import Saved, Scratch, save
+from voxmart.runtime.session import shuffle_width
 
 # `btrim` walks the whole line, so it only gets the few lines that need it.
 _IS_PADDED = " OR ".join(f"{test}(line, '{pad}')" for test in ("startswith", "endswith") for pad in " \t\r")
 _TRIMMED = f"IF({_IS_PADDED}, btrim(line, ' \t\r'), line)"
 
-# From this many lines with one segment, it pays to compare their grams before their characters.
-_CROWD = 8
-
-# From this many, it pays to index them by other segments.
+# From this many lines with one segment, it pays to index them by other segments.
 _HOT_CROWD = 4096
 
-_PROBES_PER_TASK = 512
-
 
 @dataclass(frozen=True)
 class Tolerance:
     """How far a later line may be from an earlier one and still repeat it.
 
     The earlier line tolerates one edit for every full `segment_chars` characters after its first
-    `segment_chars`, up to `max_edits`. So short lines, which few edits turn into other words
-    altogether, only match exactly.
+    `segment_chars`, however long it is, unless the caller sets `max_edits`. So short lines, which few
+    edits turn into other words altogether, only match exactly.
     """
 
-    max_edits: int = 2
+    max_edits: float = math.inf
     segment_chars: int = 16
 
     def __post_init__(self):
-        if not 0 <= 2 * self.max_edits <= self.segment_chars or self.segment_chars < 1:
-            raise ValueError("segment_chars must be positive and at least twice max_edits.")
-
-    def length_class(self, length: str) -> str:
-        return f"int(({length}) DIV {self.segment_chars})"
+        if self.max_edits < 0 or self.segment_chars < 1:
+            raise ValueError("segment_chars must be positive and max_edits must not be negative.")
 
-    def edits(self, length_class: str) -> str:
-        return f"least({length_class} - 1, {self.max_edits})"
-
-    def key(self, length_class: str, segment: int, shift: int = 0) -> str:
-        """SQL for the hash of what `line` has where lines of a class have a segment, or null if they lack it.
-
-        Segments are numbered from 0. The last one is -1 and is measured from the line's end.
-        """
-        edits = self.edits(length_class)
-        width = f"int({length_class} * {self.segment_chars} DIV ({edits} + 1))"
-        start = f"-{width}" if segment < 0 else f"{segment} * {width} + {1 + shift}"
-        hashed = f"xxhash64({length_class}, {segment}, substr(line, {start}, {width}))"
-        return f"IF({edits} > {max(segment, 0)}, {hashed}, NULL)"
+    def edits(self, length: str) -> str:
+        """SQL for the edits that a line of some length tolerates."""
+        earned = f"int({length} DIV {self.segment_chars}) - 1"
+        return earned if self.max_edits == math.inf else f"least({earned}, {int(self.max_edits)})"
 
 
 def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -81,22 +68,12 @@ def remove_repeated_lines(documents: DataFrame, tolerance: Tolerance = Tolerance
     document, and each gets its result.
     """
     with Scratch(documents.sparkSession) as scratch:
-        lines = scratch.save(_hashed(_lines(documents.select("doc_id", text_hash(), "text")), tolerance)).rows
-        distinct = scratch.save(
-            lines.groupBy("line_hash", "line_check").agg(
-                F.min("place").alias("place"),
-                F.count("*").alias("copies"),
-                *(F.first(keys).alias(keys) for keys in ("segments", "probes")),
-            )
-        )
-        exact = _exact_repeats(lines, distinct.rows, scratch).selectExpr("place.*", "true AS exact")
-        suspects = _suspects(documents, distinct.rows, scratch)
-        indexed = suspects.rows
-        if suspects.measures["in_hot_crowds"]:
-            indexed = _split_hot_crowds(indexed, tolerance, scratch)
-        near = _near_repeats(indexed, tolerance).selectExpr("place.*", "false AS exact")
+        lines = _lines(documents.select("doc_id", text_hash(), "text"))
+        exact = _exact_repeats(lines, scratch)
+        near = _near_repeats(_tolerant_lines(lines, exact, tolerance, scratch), tolerance.segment_chars, scratch)
         removed = save(
-            exact.union(near)
+            exact.rows.selectExpr("place.*", "true AS exact")
+            .union(near.selectExpr("place.*", "false AS exact"))
             .groupBy("doc_id", "text_hash")
             .agg(F.expr("sort_array(collect_set(line_no)) AS removed"), F.expr("count_if(exact) AS n_exact"))
         )
@@ -121,126 +98,179 @@ def _lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _hashed(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Each line's 128-bit hash, the `segments` that it is indexed and looked up by, and its further `probes`.
-
-    Of two close lines, some segment i is whole with at most i edits before it, or else the last one
-    is whole at the very end. That limits the shifts to try.
-    """
-    most = tolerance.max_edits
-    slots = [(-1, 0), *((segment, shift) for segment in range(most) for shift in range(-segment, segment + 1))]
-    segments = [tolerance.key("own", segment) for segment, shift in slots if not shift]
-    probes = [tolerance.key("own", segment, shift) for segment, shift in slots if shift]
-    probes += [f"IF(adjacent != own, {tolerance.key('adjacent', *slot)}, NULL)" for slot in slots]
-    shortest, own, longest = (tolerance.length_class(f"chars + {change}") for change in (-most, 0, most))
-    return (
-        lines.withColumn("chars", F.length("line"))
-        .selectExpr("place", "line", f"{own} AS own", f"{shortest} + {longest} - {own} AS adjacent")
-        .selectExpr(
-            "place",
-            "xxhash64(line) AS line_hash",
-            "xxhash64(1, line) AS line_check",
-            f"array({', '.join(segments)}) AS segments",
-            f"array({', '.join(probes)}) AS probes",
-        )
+def _exact_repeats(lines: DataFrame, scratch: Scratch) -> Saved:
+    """The `place` of each line whose 128-bit hash an earlier line has."""
+    hashed = scratch.save(lines.selectExpr("place", "xxhash64(line) AS line_hash", "xxhash64(1, line) AS line_check"))
+    firsts = scratch.save(
+        hashed.rows.groupBy("line_hash", F.col("line_check").alias("check"))
+        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
     )
-
-
-def _exact_repeats(lines: DataFrame, distinct: DataFrame, scratch: Scratch) -> DataFrame:
-    firsts = scratch.save(distinct.where("copies > 1").selectExpr("line_hash", "line_check AS check", "place AS first"))
-    copies = possibly_among(lines.select("line_hash", "line_check", "place"), firsts, "line_hash")
+    copies = possibly_among(hashed.rows, firsts, "line_hash")
     with_first = lookup(copies, firsts.rows, "line_hash", table_size=firsts.size, spread_by=["place"])
-    return with_first.where("line_check = check AND place > first")
+    repeats = with_first.where("line_check = check AND place > first")
+    return scratch.save(repeats.selectExpr("place", "xxhash64(place) AS place_hash"))
 
 
-def _suspects(documents: DataFrame, distinct: DataFrame, scratch: Scratch) -> Saved:
-    """The lines that meet another in the index, with their text and the `entries` where they do."""
-    entries = (
-        distinct.selectExpr("place", "size(segments) AS own", "posexplode(concat(segments, probes)) AS (slot, key)")
-        .where("key IS NOT NULL")
-        .selectExpr("place", "key", "slot < own AS indexed")
-    )
-    wanted = scratch.save(
-        _meetings(entries, scratch).selectExpr(
-            "*", "array_max(entries.crowd) AS largest_crowd", "place.text_hash", "xxhash64(place) AS place_hash"
-        )
-    )
-    texts = possibly_among(documents.select("doc_id", text_hash(), "text"), wanted, "text_hash")
-    lines = possibly_among(_lines(texts).withColumn("place_hash", F.xxhash64("place")), wanted, "place_hash")
+def _tolerant_lines(lines: DataFrame, exact: Saved, tolerance: Tolerance, scratch: Scratch) -> Saved:
+    """The first of each line that is long enough to be near another, with its `chars` and tolerated `edits`."""
+    firsts = without(lines.withColumn("place_hash", F.xxhash64("place")), exact, "place_hash", "place")
     return scratch.save(
-        lines.join(wanted.rows, "place").selectExpr(
-            "place",
-            "line",
-            "length(line) AS chars",
-            f"IF(largest_crowd >= {_CROWD}, {gram_parity('line', 1)}, NULL) AS letters",
-            f"IF(largest_crowd >= {_CROWD}, {gram_parity('line', 2)}, NULL) AS bigrams",
-            "entries",
-        ),
-        in_hot_crowds=f"count_if(array_max(entries.crowd) > {_HOT_CROWD})",
+        firsts.selectExpr("place", "line", "length(line) AS chars")
+        .withColumn("edits", F.expr(tolerance.edits("chars")))
+        .where(f"{tolerance.edits('(chars + 1)')} > 0"),
+        segments="coalesce(sum(edits + 1), 0)",
     )
 
 
-def _meetings(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each `place`, those of its `entries` whose key is indexed and shared, with the size of its `crowd`."""
-    shared = scratch.save(
-        entries.groupBy("key")
-        .agg(F.count("*").alias("crowd"), F.bool_or("indexed").alias("indexed"))
-        .where("crowd > 1 AND indexed")
-        .drop("indexed")
+def _near_repeats(lines: Saved, width: int, scratch: Scratch) -> DataFrame:
+    """The `place` of each line with a close earlier line."""
+    index, probes = _meetings(lines, width, scratch)
+    likeliest = (
+        _candidates(probes)
+        .groupBy("place", "earlier")
+        .count()
+        .groupBy("place")
+        .agg(F.expr("min_by(earlier, struct(-count, earlier)) AS earlier"))
     )
-    likely = possibly_among(entries, shared, "key")
-    met = lookup(likely, shared.rows, "key", table_size=shared.size, spread_by=["place"])
-    return met.groupBy("place").agg(F.expr("collect_set(struct(key, indexed, crowd)) AS entries"))
+    tried = _saved_pairs(likeliest, scratch)
+    settled = scratch.save(_verified(tried, lines)).rows
 
+    unsettled = scratch.save(
+        probes.drop("entry").join(settled, "place", "left_anti"), in_hot_crowds=f"count_if(crowd > {_HOT_CROWD})"
+    )
+    probes = unsettled.rows
+    if unsettled.measures["in_hot_crowds"]:
+        index, probes = _split_hot_crowds(index, probes, lines.rows, max(1, width // 4), scratch)
+    met = salted_join(probes, index, "key", "inner", hot_keys(probes, "key"), ["place"])
+    others = _candidates(met).distinct().exceptAll(tried.rows.select("place", "earlier"))
+    return settled.union(_verified(_saved_pairs(others, scratch), lines))
 
-def _split_hot_crowds(suspects: DataFrame, tolerance: Tolerance, scratch: Scratch) -> DataFrame:
-    """Index anew the lines that share a segment with very many, as lines made from one template do.
 
-    Any k + 1 separate segments will do. So these lines are cut much finer and indexed by their rarest
-    pieces, which lie where they depart from the template. In return every piece must be looked up.
+def _meetings(lines: Saved, width: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The index of segments, and the lookups that find an earlier line, with their key's first `entry` and `crowd`.
+
+    Of two close lines, some segment i is whole with at most i edits before it and the rest after it.
     """
-    most, width = tolerance.max_edits, max(1, tolerance.segment_chars // 4)
-    hot = suspects.where(f"array_max(entries.crowd) > {_HOT_CROWD}")
-
-    def pieces(slack: int) -> DataFrame:
-        shortest, longest = (tolerance.length_class(f"chars + {change}") for change in (-slack, slack))
-        return (
-            hot.selectExpr("place", "line", f"explode(sequence({shortest}, {longest})) AS class")
-            .selectExpr("*", f"explode(sequence(1, class * {tolerance.segment_chars} - {width - 1}, {width})) AS at")
-            .selectExpr("*", f"explode(sequence({-slack}, {slack})) AS shift")
-            .selectExpr("place", f"xxhash64(class, at, {width}, substr(line, at + shift, {width})) AS key")
-        )
+    pieces = _pieces(lines.rows, width).where("number <= edits")
+    segments = _keyed(pieces, before="number", after="edits - number")
+    is_own = "edits > 0 AND shift = 0 AND number <= edits"
+    found = possibly_shared(_substrings(lines.rows, width), segments, lines.measures["segments"], scratch, is_own)
+    found = scratch.save(found.select("place", "chars", "key", "at"))
+    index = scratch.save(_entries(possibly_shared(segments, found.rows, found.count, scratch)))
+
+    crowds = scratch.save(index.rows.groupBy("key").agg(F.min("entry").alias("entry"), F.count("*").alias("crowd")))
+    probes = _probes(possibly_shared(found.rows, crowds.rows, crowds.count, scratch))
+    met = lookup(probes, crowds.rows, "key", table_size=crowds.size, spread_by=["place"], skew_of=index.rows)
+    return index.rows, scratch.save(met.where("entry.place < place")).rows
+
 
-    counts = scratch.save(pieces(0).groupBy("key").count())
-    rarest = scratch.save(
-        lookup(pieces(0), counts.rows, "key", table_size=counts.size, spread_by=["place"])
-        .selectExpr("place", "key", "row_number() OVER (PARTITION BY place ORDER BY count, key) AS rank")
-        .where(f"rank <= {most + 1}")
-        .selectExpr("place", "key", "true AS indexed")
+def _scale(chars: str) -> str:
+    """SQL for a class of lengths, each twice as long as the one before."""
+    return f"(length(bin({chars})) - 1)"
+
+
+def _zone(at: str) -> str:
+    """SQL for which of the two to four parts of a line of some `scale` a position lies in."""
+    return f"int(shiftright(2L * greatest({at}, 0), scale))"
+
+
+def _pieces(lines: DataFrame, width: int) -> DataFrame:
+    """Lines that tolerate edits, cut into pieces of one `width`, each with its `number` and position `at`."""
+    pieces = f"posexplode(regexp_extract_all(line, '(?s).{{{width}}}', 0)) AS (number, piece)"
+    cut = lines.where("edits > 0").selectExpr("place", "chars", "edits", pieces)
+    return cut.withColumn("at", F.col("number") * width)
+
+
+def _keyed(pieces: DataFrame, before: str, after: str) -> DataFrame:
+    """Each piece under every `key` that it can have in a line with so many edits `before` and `after` it."""
+    return (
+        pieces.selectExpr("*", f"{before} AS before", f"{after} AS after")
+        .selectExpr("*", f"explode(sequence({_scale('chars - edits')}, {_scale('chars + edits')})) AS scale")
+        .selectExpr("*", f"explode(sequence({_zone('at - before')}, {_zone('at + before')})) AS zone")
+        .withColumn("key", F.xxhash64("piece", "scale", "zone"))
+    )
+
+
+def _substrings(lines: DataFrame, width: int) -> DataFrame:
+    """The `key` of what each line has `at` each position, which is `shift` characters into piece `number`."""
+    # `substr` walks a string from its start, so it gets short overlapping windows instead of the line.
+    windows = f"regexp_extract_all(line, '(?s)(?=(.{{{width},{2 * width - 1}}})).{{{width}}}', 1)"
+    return (
+        lines.withColumn("scale", F.expr(_scale("chars")))
+        .selectExpr("place", "chars", "edits", "scale", f"posexplode({windows}) AS (number, window)")
+        .selectExpr("*", f"explode(sequence(0, {width - 1})) AS shift")
+        .selectExpr("*", f"number * {width} + shift AS at")
+        .where(f"at + {width} <= chars")
+        .selectExpr("*", f"xxhash64(substr(window, shift + 1, {width}), scale, {_zone('at')}) AS key")
     )
-    probes = possibly_among(pieces(most), rarest, "key").withColumn("indexed", F.lit(False))
-    refined = hot.drop("entries").join(_meetings(rarest.rows.union(probes), scratch), "place")
-    others = suspects.withColumn("entries", F.expr(f"filter(entries, entry -> entry.crowd <= {_HOT_CROWD})"))
-    return others.unionByName(scratch.save(refined).rows)
 
 
-def _near_repeats(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Lines with a close earlier line. The semi join stops at the first, so variants do not multiply.
+def _entries(keyed: DataFrame) -> DataFrame:
+    """One `entry` for each line and `key`, with how far from a close line's start and end the piece can be."""
+    return (
+        keyed.groupBy("key", "place", "chars", "edits")
+        .agg(
+            F.expr("min(at - before) AS least_head"),
+            F.expr("max(at + before) AS most_head"),
+            F.expr("min(chars - at - after) AS least_tail"),
+            F.expr("max(chars - at + after) AS most_tail"),
+        )
+        .selectExpr("key", "struct(place, chars, edits, least_head, most_head, least_tail, most_tail) AS entry")
+    )
+
+
+def _probes(substrings: DataFrame) -> DataFrame:
+    """One lookup for each line and `key`, so that a line which repeats itself does not multiply."""
+    return substrings.groupBy("key", "place", "chars").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+
 
-    The lookups of a crowded segment are dealt out over several tasks, which each see all its lines.
+def _candidates(met: DataFrame) -> DataFrame:
+    """`place` and `earlier` for the lookups that agree in length and position with the `entry` they found."""
+    return met.where(
+        """abs(chars - entry.chars) <= entry.edits
+           AND last_at >= entry.least_head AND first_at <= entry.most_head
+           AND chars - first_at >= entry.least_tail AND chars - last_at <= entry.most_tail
+           AND entry.place < place"""
+    ).selectExpr("place", "entry.place AS earlier")
+
+
+def _split_hot_crowds(
+    index: DataFrame, probes: DataFrame, lines: DataFrame, width: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Index anew the lines that share a segment with very many, as lines made from one template do.
+
+    Any k + 1 separate segments will do. So these lines are cut much finer and indexed by their rarest
+    pieces, which lie where they depart from the template.
     """
-    entries = suspects.selectExpr("* EXCEPT (entries)", "inline(entries)")
-    salts = f"int(ceil(crowd / {_PROBES_PER_TASK}))"
-    later = entries.selectExpr("*", f"pmod(hash(place), {salts}) AS salt").alias("later")
-    earlier = entries.where("indexed").selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS salt").alias("earlier")
-    edits = tolerance.edits(tolerance.length_class("earlier.chars"))
-    growth = "abs(later.chars - earlier.chars)"
-    is_close = f"""
-        CASE WHEN {growth} > {edits} THEN false
-             WHEN bit_count(later.bigrams ^ earlier.bigrams) > 4 * {edits} - {growth} THEN false
-             WHEN bit_count(later.letters ^ earlier.letters) > 2 * {edits} - {growth} THEN false
-             WHEN earlier.place >= later.place THEN false
-             ELSE {banded_distance("earlier.line", "later.line", tolerance.max_edits)} <= {edits} END"""
-    return later.join(
-        earlier, F.expr(f"later.key = earlier.key AND later.salt = earlier.salt AND {is_close}"), "left_semi"
+    is_hot = F.col("crowd") > _HOT_CROWD
+    hot = scratch.save(probes.where(is_hot).select("key").distinct())
+    holders = lookup(index, hot.rows, "key", table_size=hot.size, spread_by=["entry"]).select("entry.place")
+    pieces = _pieces(lines.join(holders, "place", "left_semi").dropDuplicates(["place"]), width)
+    counts = scratch.save(pieces.groupBy("piece").count())
+    rarest = (
+        lookup(pieces, counts.rows, "piece", table_size=counts.size, spread_by=["place"])
+        .selectExpr("*", "row_number() OVER (PARTITION BY place ORDER BY count, at) AS rank")
+        .where("rank <= edits + 1")
     )
+    finer = scratch.save(_entries(_keyed(rarest, before="edits", after="edits")))
+    seekers = _substrings(lines.join(probes.where(is_hot), "place", "left_semi"), width)
+    found = scratch.save(_probes(possibly_shared(seekers, finer.rows, finer.count, scratch)))
+    return index.unionByName(finer.rows), probes.where(~is_hot).drop("crowd").unionByName(found.rows)
+
+
+def _saved_pairs(pairs: DataFrame, scratch: Scratch) -> Saved:
+    return scratch.save(pairs.selectExpr("*", "xxhash64(place) AS place_hash", "xxhash64(earlier) AS earlier_hash"))
+
+
+def _verified(pairs: Saved, lines: Saved) -> DataFrame:
+    """Each `place` that is close to an `earlier` line it is paired with. The semi join stops at the first."""
+    later = lines.rows.selectExpr("place", "xxhash64(place) AS place_hash", "line")
+    earlier = lines.rows.selectExpr("place AS earlier", "xxhash64(place) AS earlier_hash", "line AS original", "edits")
+    later, earlier = possibly_among(later, pairs, "place_hash"), possibly_among(earlier, pairs, "earlier_hash")
+    wanted = pairs.rows.selectExpr("place AS seeker", "earlier")
+    originals = lookup(wanted, earlier, "earlier", table_size=lines.size, spread_by=["seeker"])
+    # Few bytes can mean much work here, so the number of tasks is not left to their size.
+    later = later.repartition(shuffle_width(later.sparkSession), "place").hint("merge")
+    is_close = F.expr(f"place = seeker AND {within_edits('original', 'line', 'edits')}")
+    return later.join(originals, is_close, "left_semi").select("place")

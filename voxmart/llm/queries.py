@@ -70,7 +70,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line, give or take two edits."""
+    """Each document without the lines that repeat an earlier line, give or take one edit in 16 characters."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -51,10 +51,11 @@ def possibly_among(rows: DataFrame, wanted: Saved, key: str) -> DataFrame:
     return _bloom_join(rows, wanted, key, "left_semi")
 
 
-def without(rows: DataFrame, unwanted: Saved, key: str) -> DataFrame:
-    """An anti join that shuffles only the rows that may have to go."""
+def without(rows: DataFrame, unwanted: Saved, key: str, *further: str) -> DataFrame:
+    """An anti join, on an integer `key` and any `further` columns, that shuffles only the rows that may have to go."""
     doubtful = possibly_among(rows, unwanted, key)
-    cleared = doubtful.join(unwanted.rows, doubtful[key] == unwanted.rows[key], "left_anti")
+    same = [doubtful[column] == unwanted.rows[column] for column in (key, *further)]
+    cleared = doubtful.join(unwanted.rows, same, "left_anti")
     return _bloom_join(rows, unwanted, key, "left_anti").union(cleared)
 
 
