@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,8 @@ def embedding_duplicates(embeddings: DataFrame, search: NNDescent = NNDescent())
     lengths are equal. `n_links` counts the others found with at least the threshold cosine, a tie
     included. `component_id` is the lowest id that links reach, and that vector is `kept`. While the
     audit finds the recall too low, the search goes on with more trees; after `_MAX_ATTEMPTS` it warns.
+    `audited_recall` is the lower of the recalls of crowded and of uncrowded vectors. It is null, for
+    unknown, if no audited vector has a link other than to its exact copies.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no label links
     with nothing. Equal vectors always link. Rows that share an id are one vector, the last by label and
@@ -60,15 +63,16 @@ def embedding_duplicates(embeddings: DataFrame, search: NNDescent = NNDescent())
             .selectExpr("id AS vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(class_id, id) AS component_id")
         )
         return save(classes).rows.withColumns(
-            {"kept": F.expr("vec_id = component_id"), "audited_recall": F.lit(recall)}
+            {"kept": F.expr("vec_id = component_id"), "audited_recall": F.lit(recall).cast("double")}
         )
 
 
-def _search(vectors: DataFrame, search: NNDescent, scratch: Scratch) -> tuple[DataFrame, float]:
+def _search(vectors: DataFrame, search: NNDescent, scratch: Scratch) -> tuple[DataFrame, float | None]:
     """`id`, `class_id` and `links` of the distinct vectors that have links, and the audited recall."""
-    spaces = scratch.save(vectors.groupBy("space").agg(F.count("*").alias("population")), most="max(population)")
+    populations = vectors.groupBy("space").agg(F.count("*").alias("population"))
+    spaces = scratch.save(populations, most="max(population)", total="sum(population)")
     trees = range(search.trees_needed(spaces.measures["most"] or 0))
-    truth = scratch.save(_true_links(vectors, search))
+    truth = _audit(vectors, spaces.measures["total"] or 0, search, scratch)
     graph = None
     for _ in range(_MAX_ATTEMPTS):
         edges, overfull = search.seed(vectors, spaces, trees, scratch)
@@ -76,9 +80,8 @@ def _search(vectors: DataFrame, search: NNDescent, scratch: Scratch) -> tuple[Da
             edges = edges.union(_overfull_edges(overfull.rows, vectors, search, scratch))
         graph = search.descend(edges if graph is None else edges.union(graph.drop("to_beat")), vectors, scratch).rows
         found = _count_links(graph, vectors, search, scratch).rows
-        share = F.coalesce(F.sum(F.least(F.lit(1.0), F.col("links") / F.col("true_links"))), F.lit(0.0))
-        recall = found.join(F.broadcast(truth.rows), "id").agg(share).first()[0] / truth.count if truth.count else 1.0
-        if recall >= search.recall:
+        recall = None if truth is None else _recall(found, truth)
+        if recall is None or recall >= search.recall:
             break
         trees = range(trees.stop, 2 * trees.stop)
     else:
@@ -138,11 +141,36 @@ def _comparer(threshold: float, batch: pa.RecordBatch) -> Callable[[slice, slice
     return lambda left, right: unit_vectors(embeddings[left]) @ unit_vectors(embeddings[right]).T >= threshold
 
 
-def _true_links(vectors: DataFrame, search: NNDescent) -> DataFrame:
-    """Count by brute force the links of a fixed number of vectors, chosen by hash, among all others."""
+def _audit(vectors: DataFrame, total: int, search: NNDescent, scratch: Scratch) -> DataFrame | None:
+    """The true links of one hash block after another, until enough uncrowded vectors have any or all are seen.
+
+    A search at the target recall would miss three of that many, and at least one in 19 cases of 20.
+    """
+    wanted = 3 / (1 - search.recall)
+    blocks = math.ceil(total / search.audited) if search.audited else 0
+    parts, uncrowded = [], 0
+    for block in range(blocks):
+        sample = vectors.where(f"pmod(xxhash64(id), {blocks}) = {block}").select("id", "space", "embedding")
+        shipped = vectors.sparkSession.sparkContext.broadcast(sample.toArrow())
+        part = scratch.save(_true_links(vectors, shipped, search), uncrowded="count_if(NOT crowded)")
+        shipped.destroy()
+        if part.count:
+            parts.append(part.rows)
+            uncrowded += part.measures["uncrowded"]
+        if uncrowded >= wanted:
+            break
+    return reduce(lambda truth, part: truth.union(part), parts) if parts else None
+
+
+def _recall(found: DataFrame, truth: DataFrame) -> float:
+    """Crowds are counted exactly, so they are averaged apart lest they outweigh the lone pairs."""
+    share = F.expr("avg(least(1D, coalesce(links, 0) / true_links)) AS share")
+    return truth.join(found, "id", "left").groupBy("crowded").agg(share).agg(F.min("share")).first()[0]
+
+
+def _true_links(vectors: DataFrame, shipped: Broadcast, search: NNDescent) -> DataFrame:
+    """Count by brute force the `true_links` of the `shipped` vectors that have any, and tell which are `crowded`."""
     vectors, threshold = vectors.select("id", "space", "copies", "embedding"), search.threshold
-    sample = vectors.orderBy(F.xxhash64("id")).limit(search.audited)
-    shipped = vectors.sparkSession.sparkContext.broadcast(sample.toArrow())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         audited_spaces = shipped.value["space"].to_numpy()
@@ -154,6 +182,11 @@ def _true_links(vectors: DataFrame, search: NNDescent) -> DataFrame:
                 cosines = unit_vectors(audited["embedding"].combine_chunks()) @ unit_vectors(others["embedding"]).T
                 linked = (cosines >= threshold) & (ids[:, None] != others["id"].to_numpy())
                 links = linked @ others["copies"].to_numpy()
-                yield pa.record_batch({"id": ids[links > 0], "links": links[links > 0]})
+                counted = pa.record_batch({"id": ids, "links": links, "neighbours": linked.sum(axis=1)})
+                yield counted.filter(pa.array(links > 0))
 
-    return vectors.mapInArrow(count, "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("true_links"))
+    return (
+        vectors.mapInArrow(count, "id bigint, links bigint, neighbours bigint")
+        .groupBy("id")
+        .agg(F.sum("links").alias("true_links"), (F.sum("neighbours") >= search.max_neighbours).alias("crowded"))
+    )

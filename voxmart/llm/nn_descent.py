@@ -45,7 +45,7 @@ class NNDescent:
         neighbours: The length that neighbour lists start with.
         max_neighbours: The length beyond which a vector is crowded.
         leaf_size: About how many vectors a leaf of a tree holds at most.
-        audited: How many vectors the audit compares with all others. They are held in memory.
+        audited: About how many vectors the audit holds in memory at a time. With 0 there is no audit.
     """
 
     threshold: float = 0.98
