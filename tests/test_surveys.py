@@ -10,8 +10,9 @@ from tests.awkward import RAW_SCORES, RAW_TIMES
 from tests.support import assert_same_rows, at, dicts, read_table, settings, tuples, write_tables
 from voxmart.errors import SourceError
 from voxmart.plans.queries import survey_csv_ingest
+from voxmart.runtime.session import shuffle_width
 from voxmart.schema import SURVEY_FIELDS, SURVEY_FILES
-from voxmart.sources.folders import scan_folder
+from voxmart.sources.folders import list_files, scan_folder
 from voxmart.sources.queries import survey_csv_scan, survey_file_validation
 from voxmart.sources.surveys import scan_files, typed_surveys
 from voxmart.streaming.queries import stream_survey_ingest
@@ -179,3 +180,13 @@ def test_missing_path_is_an_error_but_an_empty_folder_is_not(spark, tmp_path):
     assert scan_folder(spark, str(tmp_path), SURVEY_FIELDS).count() == 0
     with pytest.raises(SourceError, match="does not exist"):
         scan_folder(spark, str(tmp_path / "absent.csv"), SURVEY_FIELDS)
+
+
+def test_many_small_files_share_their_tasks(spark, tmp_path):
+    count = 3 * shuffle_width(spark)
+    for number in range(count):
+        (tmp_path / f"{number}.csv").write_text(f"{HEADER}\nid{number},Ana,bien,5,{TIME},Ventas,SMS")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        for rows in (list_files(spark, str(tmp_path)), scan_folder(spark, str(tmp_path), SURVEY_FIELDS)):
+            tasks = tuples(rows.selectExpr("spark_partition_id()"))
+            assert len(tasks) == count and len(set(tasks)) <= shuffle_width(spark)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from voxmart.plans.ingest import stage_deliveries
 from voxmart.runtime.scratch import Scratch
 from voxmart.schema import SURVEY_FIELDS
-from voxmart.sources.folders import scan_listed
+from voxmart.sources.folders import in_few_tasks, scan_listed
 from voxmart.sources.surveys import SURVEY_FILE_MAPPING, typed_surveys
 from voxmart.storage.snapshots import Draft
 from voxmart.storage.staging import Batch, Staging
@@ -17,11 +17,21 @@ from voxmart.storage.staging import Batch, Staging
 _MAPPING = replace(SURVEY_FILE_MAPPING, metadata={**SURVEY_FILE_MAPPING.metadata, "encoding": "encoding"})
 
 
-def stage_listed_surveys(listing: DataFrame, staging: Staging, report: Draft, token: str | None = None) -> Batch:
+def stage_listed_surveys(
+    listing: DataFrame,
+    staging: Staging,
+    report: Draft,
+    token: str | None = None,
+    folder: str | None = None,
+    **options: str,
+) -> Batch:
     """Stage rows of `folders.list_files` that also have a `file_id`, `field_delimiter` and `run_at`.
 
     Each record's metadata notes the `encoding` that its file was found to have. See `stage_deliveries`.
+
+    Args:
+        folder: Where the files were listed, with which `options`. It saves looking each one up by its path.
     """
     with Scratch(staging.spark) as scratch:
-        fields = scan_listed(scratch.save(listing).rows, SURVEY_FIELDS)
+        fields = scan_listed(scratch.save(in_few_tasks(listing)).rows, SURVEY_FIELDS, folder, **options)
         return stage_deliveries(typed_surveys(fields), _MAPPING, staging, report, token)

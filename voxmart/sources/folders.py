@@ -17,6 +17,7 @@ from voxmart.operators.numbering import number_rows
 from voxmart.operators.skew import lookup
 from voxmart.runtime.files import Location, escape_glob
 from voxmart.runtime.scratch import save
+from voxmart.runtime.session import shuffle_width
 from voxmart.sources.blocks import read_records
 from voxmart.sources.delimited import bind_header, scan_contents, split_fields
 
@@ -28,7 +29,12 @@ _LISTING = ("_metadata.file_path AS file_name", "path", "length")
 
 def list_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Each file's URI `file_name`, its `path` and its `length`, with options of Spark's file sources."""
-    return spark.read.load(folder, "binaryFile", **options).selectExpr(*_LISTING)
+    return in_few_tasks(spark.read.load(folder, "binaryFile", **options).selectExpr(*_LISTING))
+
+
+def in_few_tasks(files: DataFrame) -> DataFrame:
+    """A scan of files in no more tasks than a shuffle has. Spark starts one for every few files, however small."""
+    return files.coalesce(shuffle_width(files.sparkSession))
 
 
 def scan_folder(
@@ -76,6 +82,7 @@ def scan_listed(
         spark.read.load(folder or paths(listing.where(is_small)), "binaryFile", **options)
         .where(is_small)
         .selectExpr("_metadata.file_path AS file_name", "content")
+        .transform(in_few_tasks)
         .withColumn("encoding", marked_encoding("content"))
         .withColumn("content", decode("content", "encoding"))
         .join(known, "file_name")
