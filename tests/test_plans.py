@@ -12,9 +12,11 @@ from voxmart.plans import queries as plans
 from voxmart.plans.load import resolve_facts
 from voxmart.quality import queries as quality
 from voxmart.reports import queries as reports
+from voxmart.reports.star import described_facts
 from voxmart.schema import DIMENSIONS, FEEDBACK_FACT, STAGED_FEEDBACK
 from voxmart.sources import queries as sources
 from voxmart.sources.archive import archived_sources, run_times
+from voxmart.storage.snapshots import TableSet
 from voxmart.storage.tables import TableFolder
 
 ROW_BY_ROW = [
@@ -105,6 +107,37 @@ def test_text_skips_the_lookups_in_large_dimensions(spark, data, plan_of):
     assert "SortMergeJoin [author_name" in lookups and "content#" not in lookups
 
 
+def with_one_large_dimension(spark, tables):
+    limit = max(map(tables.size, DIMENSIONS.values())) - 1
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)})
+
+
+def text_shuffles(rows, capsys) -> int:
+    rows.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput .*\bcontent#", capsys.readouterr().out))
+
+
+def test_one_large_dimension_adds_no_shuffle_of_text_to_a_load(spark, data, capsys):
+    with with_one_large_dimension(spark, data):
+        incoming = resolve_facts(data.read(STAGED_FEEDBACK), data)
+        assert text_shuffles(upsert(data.read(FEEDBACK_FACT), incoming, FEEDBACK_FACT.key), capsys) == 2
+
+
+def test_stored_text_stays_in_its_buckets_and_with_its_own_fact(spark, data, capsys, tmp_path):
+    facts = data.read(FEEDBACK_FACT)
+    repeated = facts.withColumns({"feedback_key": -facts.feedback_key, "content": facts.external_id})
+    with TableSet(spark, tmp_path).draft() as stored:
+        stored.overwrite(FEEDBACK_FACT, facts.union(repeated))
+        for dimension in DIMENSIONS.values():
+            stored.overwrite(dimension, data.read(dimension))
+    expected = tuples(described_facts(stored))
+    for large in (with_one_large_dimension(spark, stored), without_broadcasts(spark)):
+        with large:
+            described = described_facts(stored)
+            assert text_shuffles(described, capsys) == 0
+            assert tuples(described) == expected
+
+
 def test_orphans_are_found_without_a_shuffle_even_if_dimensions_are_large(spark, data, plan_of):
     expected = tuples(quality.orphan_facts(spark, data.folder))
     smaller_than_dimensions = min(map(data.size, DIMENSIONS.values())) - 1
