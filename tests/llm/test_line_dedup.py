@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_passed_through, documents, prose
 from tests.support import dicts, tuples, without_broadcasts
-from voxmart.llm import line_dedup
+from voxmart.llm import key_filter, line_dedup
 from voxmart.llm.edit_distance import banded_distance
 from voxmart.llm.line_dedup import Tolerance, remove_repeated_lines
+from voxmart.llm.line_lots import plan_lots
+from voxmart.runtime import scratch
 
 
 def edited(text: str, edits: int, chance: random.Random) -> str:
@@ -92,6 +94,40 @@ def test_the_last_tolerated_edit_counts_at_any_length(spark):
     assert tuples(result.where("n_near = 1"), "doc_id") == [(number,) for number in range(1, len(texts), 4)]
 
 
+def test_lookups_stay_off_the_disk_when_the_corpus_outgrows_one_filter(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "_MAX_BYTES", 32 * 1024)
+    written, write = [], scratch.write_measured
+
+    def counted(*arguments, **measures):
+        found = write(*arguments, **measures)
+        written.append(found["saved_rows"])
+        return found
+
+    monkeypatch.setattr(scratch, "write_measured", counted)
+    lines = [prose(200, number).replace(" ", "_")[:480] for number in range(1500)]
+    # Each copy keeps one segment whole, shifted as far as it may be, so every border between lots is crossed.
+    copies = []
+    for number, line in enumerate(lines[:60]):
+        whole, removed = divmod(number, 2)
+        parts = [line[at : at + 16] for at in range(0, len(line), 16)]
+        spoilt = [part[:8] + "é" * (1 - removed) + part[8 + removed :] for part in parts]
+        copies.append("".join([*spoilt[:whole], parts[whole], *spoilt[whole + 1 :]]))
+    result = remove_repeated_lines(documents(spark, lines + copies))
+    assert tuples(result.where("n_near = 1"), "doc_id") == [(number,) for number in range(1500, 1560)]
+    assert max(written) < 2 * len(lines)
+
+
+@pytest.mark.parametrize("most", [40, 700, 10**6])
+def test_every_segment_is_in_one_lot_of_bounded_size(spark, most):
+    lines = spark.range(300).selectExpr("id AS place_hash", "int(20 + id) AS chars", "int(chars DIV 16) - 1 AS edits")
+    segments = lines.where("edits > 0").selectExpr("*", "explode(sequence(0, edits)) AS number")
+    lots = plan_lots(lines, most)
+    holders = ", ".join(f"{lot.holds_line} AND number >= {lot.first} AND number <= {lot.last}" for lot in lots)
+    held = [row[0] for row in segments.selectExpr(f"array({holders})").collect()]
+    assert {sum(row) for row in held} == {1}
+    assert max(map(sum, zip(*held))) <= most
+
+
 def test_a_crowd_of_variants_is_split_over_tasks_and_loses_no_match(spark):
     line = prose(12, 4)
     texts = [line + "".join(chr(0x4E00 + 9 * number + at) for at in range(9)) for number in range(700)]
