@@ -1,5 +1,8 @@
 """The corpus pipeline, and the reports that SQL can state. The insults are made up for the test."""
 
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ import corpus_pipeline
 from tests.llm.corpus import assert_passed_through, documents, prose, random_words
 from tests.support import assert_same_rows, dicts, run_sql, tuples
 from voxmart.llm import queries, sql
+from voxmart.runtime.files import Location
 from voxmart.runtime.scratch import save
 
 CLASHING = ["row", "score", "size", "copies", "removed_lines", "hit_words", "class_id", "text_hash"]
@@ -65,6 +69,28 @@ def test_a_near_copy_with_replaced_words_leaves_no_lines_behind(spark, folder):
     assert tuples(docs, "doc_id", "text") == [(0, texts[0])]
 
 
+def test_finished_stages_leave_no_shuffle_files_or_older_copies(spark, folder, monkeypatch):
+    roots = [Path(root.getPath()) for root in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {path for root in roots for path in root.glob("*/shuffle_*.data")}
+
+    def shuffle(spark, docs, folder):
+        assert not any(Location(spark, path).exists() for path in inputs[1:])
+        inputs.append(docs.inputFiles()[0])
+        return docs.repartition("doc_id")
+
+    inputs = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("shuffle", shuffle)] * 4)
+    before, configured = shuffle_files(), spark.conf.getAll
+    assert len(dicts(corpus_pipeline.run(spark, folder))) == len(CLEAN | TOXIC | PLANTED) + 2
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert spark.conf.getAll == configured
+
+
 def test_no_rows_give_no_rows(spark, folder):
     nothing = queries.read_table(spark, folder, "documents").where("false")
     assert [stage(spark, nothing, folder).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
