@@ -1,6 +1,7 @@
 """Repeated lines. The misspelt lines are corrupted on purpose."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,34 @@ def test_lookups_stay_off_the_disk_when_the_corpus_outgrows_one_filter(spark, mo
     assert max(written) < 2 * len(lines)
 
 
+def test_the_index_of_segments_is_never_broadcast(spark, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+
+    def measured(rows):
+        sizes.append(rows.toArrow().nbytes)
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", measured)
+    lines = [prose(100, number) for number in range(500)]
+    result = remove_repeated_lines(documents(spark, [*lines, f"{lines[7]}!"]))
+    assert tuples(result.where("n_near = 1"), "doc_id") == [(500,)]
+    # Even a Bloom filter would take more than a byte for each segment.
+    assert max(sizes) < sum(len(line) // 16 for line in lines)
+
+
+def test_lots_in_several_turns_lose_no_match_wherever_the_next_edit_is(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LOT_SEGMENTS", 150)
+    monkeypatch.setattr(line_dedup, "_LOTS_PER_CORE", 1)
+    lines, copies = [], []
+    for whole, at, (inserted, removed) in product(range(5), range(16), [(1, 0), (0, 1), (1, 1)]):
+        lines.append(prose(40, len(lines)).replace(" ", "😀")[:80])
+        parts = [lines[-1][start : start + 16] for start in range(0, 80, 16)]
+        spoilt = [part[:at] + "é" * inserted + part[at + removed :] for part in parts]
+        copies.append("".join([*spoilt[:whole], parts[whole], *spoilt[whole + 1 :]]))
+    result = remove_repeated_lines(documents(spark, lines + copies))
+    assert tuples(result.where("n_near = 1"), "doc_id") == [(number,) for number in range(240, 480)]
+
+
 @pytest.mark.parametrize("most", [40, 700, 10**6])
 def test_every_segment_is_in_one_lot_of_bounded_size(spark, most):
     lines = spark.range(300).selectExpr("id AS place_hash", "int(20 + id) AS chars", "int(chars DIV 16) - 1 AS edits")
