@@ -11,7 +11,7 @@ from tests.support import dicts, tuples, without_broadcasts
 from voxmart.llm import key_filter, line_dedup
 from voxmart.llm.edit_distance import banded_distance
 from voxmart.llm.line_dedup import Tolerance, remove_repeated_lines
-from voxmart.llm.line_lots import plan_lots
+from voxmart.llm.line_lots import deal_stretches, plan_lots
 from voxmart.runtime import scratch
 
 
@@ -157,6 +157,25 @@ def test_every_segment_is_in_one_lot_of_bounded_size(spark, most):
     assert max(map(sum, zip(*held))) <= most
 
 
+def test_a_larger_corpus_makes_larger_lots_before_it_makes_more(spark):
+    def lots(count: int) -> list:
+        lines = spark.range(count).selectExpr("int(32 + id % 700) AS chars", "int(chars DIV 16) - 1 AS edits")
+        return plan_lots(lines, line_dedup._lot_size(lines.selectExpr("sum(edits + 1)").first()[0], cores=4))
+
+    assert len(lots(3_500_000)) == len(lots(350_000))
+
+
+def test_a_segment_that_no_other_line_has_is_seldom_looked_up(spark):
+    texts = [prose(100, number)[:480] for number in range(300)]
+    lines = documents(spark, [*texts, f"{texts[7]}!"]).selectExpr(
+        "doc_id AS place", "doc_id AS place_hash", "text AS line", "length(text) AS chars", "29 AS edits"
+    )
+    stretches = deal_stretches(lines, plan_lots(lines, 10_000), 16)
+    hits = tuples(line_dedup._hits(stretches, 16, key_filter.blocks_for(10_000)), "place", "first_at")
+    assert set(product([7, 300], range(0, 480, 16))) <= set(hits)
+    assert len(hits) < len(texts)
+
+
 def test_a_crowd_of_variants_is_split_over_tasks_and_loses_no_match(spark):
     line = prose(12, 4)
     texts = [line + "".join(chr(0x4E00 + 9 * number + at) for at in range(9)) for number in range(700)]
