@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -163,6 +164,22 @@ def executed_plans(spark):
     plans += [new.physicalPlanDescription() for new in takewhile(lambda new: new.executionId() > before, executions())]
 
 
+def rows_read(spark, job) -> int:
+    """How many rows Spark's tasks read from files while `job` is called."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = spark._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
+    # A long session forgets its skipped stages first.
+    stages = {stage for info in jobs for stage in info.stageIds if context.statusTracker().getStageInfo(stage)}
+    return sum(jvm_context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def count_scans(plans: list[str], file_name: str) -> int:
     """How often these plans scanned a file. A scan that adaptive execution has replaced does not count."""
     scans = 0

@@ -10,6 +10,7 @@ from tests.support import (
     count_scans,
     dicts,
     executed_plans,
+    rows_read,
     staged_frame,
     staged_row,
     tuples,
@@ -185,6 +186,27 @@ def test_loads_scan_staging_only_so_often_even_without_broadcasts(spark, tmp_pat
     assert count_scans(plans, "staged_feedback.parquet") == scans
 
 
+def test_a_load_reads_the_members_of_a_large_dimension_only_for_its_upsert(spark, tmp_path):
+    history = [staged_row(n, str(n), author_name=f"Author {n}") for n in range(10_000)]
+    staged = TableFolder(spark, write_tables(tmp_path, {STAGED_FEEDBACK: history})).read(STAGED_FEEDBACK)
+    with without_broadcasts(spark):
+        read = rows_read(spark, lambda: load_warehouse(staged, TableSet(spark, tmp_path / "warehouse"), LOAD_1))
+    # Staging three times; the authors to upsert, look up and check them; and the facts to check them.
+    assert 7 * len(history) <= read < 8 * len(history)
+
+
+def test_null_names_repeated_rows_and_no_rows_load_without_broadcasts(spark, tmp_path):
+    nameless = staged_row(9, source_name="csv", external_id="") | dict(author_name=None, metadata=None)
+    warehouse = TableSet(spark, tmp_path)
+    with without_broadcasts(spark):
+        assert load_warehouse(staged_frame(spark), warehouse, LOAD_1).row_counts == dict.fromkeys(SIZES, 0)
+        load = load_warehouse(staged_frame(spark, *HISTORY, *HISTORY, nameless, nameless), warehouse, LOAD_1)
+        with pytest.raises(ConstraintViolation, match="dim_date.date_key is required"):
+            load_warehouse(staged_frame(spark, staged_row(10, source_created_at=None)), warehouse, LOAD_2)
+    assert load.row_counts == {**SIZES, "dim_date": 5, "feedback_fact": 6}
+    assert facts_of(warehouse) == [*FACTS, ("text 9", 20240301, "Autor desconocido", "No especificado", Decimal(3))]
+
+
 def test_an_added_dimension_is_kept_up_by_later_loads(spark, tmp_path):
     warehouse, star = TableSet(spark, tmp_path), Star(("area",))
     load_warehouse(staged_frame(spark, HISTORY[0]), warehouse, LOAD_1, new_dimensions=["area"])

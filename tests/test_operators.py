@@ -13,7 +13,7 @@ from voxmart.operators.components import connected_components
 from voxmart.operators.constraints import enforce_keys
 from voxmart.operators.numbering import fill_keys, number_rows
 from voxmart.operators.sequences import collapse_runs, mark_changes, number_within
-from voxmart.operators.skew import lookup
+from voxmart.operators.skew import counted_hot_keys, lookup
 from voxmart.operators.upsert import upsert
 from voxmart.schema import Table
 
@@ -98,6 +98,12 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, eight_tasks):
         assert largest_task_share(lookup(rows, table, "key", table_size=1, spread_by=["id"], how="left")) < 0.25
 
 
+def test_a_known_total_gives_the_same_hot_keys(spark):
+    counts = spark.createDataFrame([("shared", 1_000), (None, 500), ("rare", 1)], "key string, uses bigint")
+    hot = counted_hot_keys(counts, "key", "uses")
+    assert len(hot) == 2 and counted_hot_keys(counts, "key", "uses", total=1_501) == hot
+
+
 def test_rows_are_numbered_consecutively_over_many_partitions(spark, events, eight_tasks):
     numbered = number_rows(shuffled(spark, events), ["key", "time", "id"], "number", start=2**40)
     assert tuples(numbered) == [(*row, number) for number, row in enumerate(events, 2**40)]

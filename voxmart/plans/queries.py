@@ -179,7 +179,8 @@ def _upserted_dimension(data: TableFolder, dimension: Table) -> DataFrame:
     staged, warehouse = data.read(STAGED_FEEDBACK), stored_warehouse(data, [dimension])
     highest_before = warehouse.current().state(dimension).highest_key
     with reporting_refusal(), warehouse.draft() as draft, Scratch(data.spark) as scratch:
-        upsert_dimension(draft, dimension, count_members(staged, [dimension], scratch)[dimension], LOAD_TIME)
+        counts = count_members(staged, [dimension], scratch)
+        upsert_dimension(draft, dimension, counts.by_dimension[dimension], LOAD_TIME)
     members = warehouse.current().read(dimension)
     if not dimension.generated_key:
         return members
