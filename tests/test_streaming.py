@@ -1,6 +1,7 @@
 """Continuous jobs fed out of order in several batches, with stops at the worst moments."""
 
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,10 +9,25 @@ from pyspark.errors import StreamingQueryException
 
 from tests import by_hand
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, dicts, read_table, run_sql, staged_row, to_arrow, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    dicts,
+    executed_plans,
+    read_table,
+    run_sql,
+    staged_frame,
+    staged_row,
+    to_arrow,
+    tuples,
+    without_broadcasts,
+    write_tables,
+)
+from voxmart.plans.dimensions import Star
 from voxmart.plans.ingest import DELIVERIES
+from voxmart.plans.load import load_warehouse
 from voxmart.plans.review_table import REJECTED_CHANGES, REVIEW_TABLE
-from voxmart.reports.star import described_facts
+from voxmart.reports.star import described_facts, facts_with
 from voxmart.runtime.files import Ledger
 from voxmart.schema import COMMENT_RESPONSES, FEEDBACK_FACT, REVIEW_CHANGES, STAGED_FEEDBACK
 from voxmart.sources.folders import stream_folder
@@ -91,6 +107,37 @@ def test_second_type_of_a_source_fails_the_stream_even_in_a_later_batch(feed):
     assert feed.tables.current().number == 1
 
 
+def test_metadata_of_a_batch_is_parsed_on_arrival_and_neither_cached_nor_shuffled(spark, feed):
+    stream = feed.deliver(STAGED_FEEDBACK, [staged_row(1, metadata={"product": "Lamp"})])
+    with without_broadcasts(spark), executed_plans(spark) as plans:
+        upserts.load_staged_rows(stream, feed.tables, feed.options).awaitTermination()
+    carried = " ".join(re.findall(r"\) (?:Exchange\nInput|InMemoryTableScan\nOutput) .*", "\n".join(plans)))
+    assert "content#" in carried and "metadata#" not in carried
+    assert tuples(described_facts(feed.tables.current()), "product_name") == [("Lamp",)]
+
+
+def test_odd_and_repeated_rows_get_their_members_in_added_dimensions_too(spark, feed):
+    star = Star(("area",))
+    load_warehouse(staged_frame(spark), feed.tables, at("2026-08-01"), new_dimensions=star.metadata_keys)
+    # The broken metadata is made up for the test.
+    rows = [
+        staged_row(1, "") | dict(author_name=None, metadata=None),
+        staged_row(2, "B", author_name=" Kai ", metadata='{"area": "cut off'),
+        staged_row(3, "C", author_name="Superseded", metadata={"area": "Old"}),
+        staged_row(4, "C", metadata={"area": " Billing ", "product": "Lamp"}),
+    ]
+    upserts.load_staged_rows(feed.deliver(STAGED_FEEDBACK, rows * 2), feed.tables, feed.options).awaitTermination()
+
+    published = feed.tables.current()
+    names = {f"{name}_key": [f"{name}_name"] for name in ("author", "product", "area")}
+    assert tuples(facts_with(published, [], fact=star.fact, **names), "author_name", "product_name", "area_name") == [
+        ("Autor desconocido", "No especificado", "No especificado"),
+        ("Kai", "No especificado", "No especificado"),
+        ("Noor", "Lamp", "Billing"),
+    ]
+    assert [published.state(table).rows for table in star.tables] == [1, 1, 4, 3, 3, 3]
+
+
 def test_daily_volume_counts_every_row_once(feed, data_dir):
     _, last = feed.run_with_stops(STAGED_FEEDBACK, read_table(data_dir, STAGED_FEEDBACK), monitors.track_daily_volume)
     assert_same_rows(dicts(last.read(monitors.DAILY_VOLUME)), run_sql(data_dir, sql.DAILY_VOLUME).to_pylist())

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from voxmart.plans.dimensions import Star, conformed
 from voxmart.plans.load import apply_staged
 from voxmart.plans.review_table import apply_changes
 from voxmart.storage.snapshots import Draft, TableSet
@@ -21,8 +22,8 @@ def load_staged_rows(staged: DataFrame, warehouse: TableSet, options: StreamOpti
     """
 
     def handle(draft: Draft, rows: DataFrame, _token: str) -> None:
-        # Columns cannot be pruned from a micro-batch, so each pass would read all of it again.
-        rows.persist()
+        # Columns cannot be pruned from a micro-batch, so each pass would read and parse all of it again.
+        rows = conformed(rows, Star.of(draft)).persist()
         try:
             apply_staged(draft, rows, datetime.now(UTC))
         finally:
