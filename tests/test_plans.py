@@ -123,6 +123,12 @@ def test_one_large_dimension_adds_no_shuffle_of_text_to_a_load(spark, data, caps
         assert text_shuffles(upsert(data.read(FEEDBACK_FACT), incoming, FEEDBACK_FACT.key), capsys) == 2
 
 
+def test_the_batch_report_shuffles_none_of_the_texts_that_it_compares(spark, data, capsys):
+    history.staging_batch_report(spark, data.folder).explain("formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out))
+    assert "external_id#" in shuffled and not re.search("author_name#|content#|metadata#", shuffled)
+
+
 def test_stored_text_stays_in_its_buckets_and_with_its_own_fact(spark, data, capsys, tmp_path):
     facts = data.read(FEEDBACK_FACT)
     repeated = facts.withColumns({"feedback_key": -facts.feedback_key, "content": facts.external_id})

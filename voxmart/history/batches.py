staging_batch_report: shuffle a digest instead of the texts

Symptom: The report shuffled twice as many bytes as it read, because author, content and metadata travelled only to be compared with the row before.
Evidence: On 0.04 GB of input it wrote and read 79 MB of shuffle, nearly all for the window over each record.
Fix: Compare one SHA-256 of the four values and their lengths, so that nulls, empty texts and boundaries still count. Keep the session's shuffle width, so that narrower rows do not mean more rows per task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 257 -> 246 s, shuffle 1.20 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 68 MB; at 6 GB of input CPU 759 -> 530 s, shuffle 7.88 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 110 MB; with hot keys, at 1 GB of input CPU 271 -> 254 s, shuffle 1.18 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 68 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxmart.operators.latest import latest
@@ -14,9 +14,13 @@ BATCH_KEY = ("source_name", "batch_id")
 
 
 def batch_report(staged: DataFrame) -> DataFrame:
-    """For each batch, how many of its rows were new records, changes or mere repeats."""
+    """For each batch, how many of its rows were new records, changes or mere repeats.
+
+    Text is most of a row and is only compared, so its SHA-256 digest goes through the shuffle instead.
+    """
+    digested = staged.withColumn("digest", _digest("author_name", "content", "score", "metadata"))
     return (
-        mark_changes(staged, RECORD_KEY, VERSION_ORDER, ["author_name", "content", "score", "metadata"])
+        mark_changes(digested, RECORD_KEY, VERSION_ORDER, ["digest"])
         .groupBy(*BATCH_KEY)
         .agg(
             F.expr("count(1) AS row_count"),
@@ -30,6 +34,13 @@ def batch_report(staged: DataFrame) -> DataFrame:
     )
 
 
+def _digest(*columns: str) -> Column:
+    """The SHA-256 of these values. Their lengths come first, so that nulls and the boundaries between them count."""
+    texts = [F.col(column).cast("string") for column in columns]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
+
+
 def newest_batches(staging: Staging) -> DataFrame:
     """The rows of each source's newest batch, with their `batch_position`.
 

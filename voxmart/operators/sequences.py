@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxmart.operators.slices import MIN_SLICE_ROWS, slice_groups
+from voxmart.runtime.session import shuffle_width
 
 
 def mark_changes(
@@ -28,8 +29,11 @@ def mark_changes(
     Two nulls count as equal.
     """
     slices = slice_groups(rows, key, order, min_slice_rows)
+    slice_key = [*key, "_slice"] if slices.any_cut else key
+    # Left to itself Spark merges partitions by their bytes, and so gives a task more of narrow rows to hold.
+    dealt = slices.rows.repartition(shuffle_width(rows.sparkSession), *slice_key)
     return (
-        slices.rows.selectExpr("*", f"{_differs_from_previous(compared, slices.window)} AS changed")
+        dealt.selectExpr("*", f"{_differs_from_previous(compared, slices.window)} AS changed")
         .where("NOT _copy")
         .select(*rows.columns, "changed")
     )
