@@ -1,5 +1,6 @@
 """What counts as a change in the batch report."""
 
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -45,3 +46,23 @@ def test_texts_that_are_not_valid_utf8_are_compared_by_their_bytes(spark):
 def test_changes_of_a_very_frequent_record_are_counted_across_its_slices(spark):
     rows = staged_frame(spark, *(staged_row(n, "", content=f"text {n // 4}") for n in range(20_000)))
     assert tuples(batch_report(rows), *COUNTS) == [(20_000, 1, 1, 4_999, 15_000)]
+
+
+def test_an_id_counts_once_per_batch_in_whatever_order_its_batches_come(spark):
+    histories = {"rising": "aabb", "back": "aba", "falling": "ba", "gaps": [None, "a", None, "a"], "": [""], None: "ab"}
+    rows = [
+        staged_row(number, external_id, batch_id=batch_id)
+        for external_id, batch_ids in histories.items()
+        for number, batch_id in enumerate(batch_ids)
+    ]
+    report = batch_report(staged_frame(spark, *rows))
+    assert tuples(report, "batch_id", "distinct_ids") == [(None, 1), ("", 1), ("a", 4), ("b", 3)]
+
+
+def test_a_very_frequent_record_sends_no_other_ids_through_a_second_shuffle_or_sort(spark, capsys):
+    report = batch_report(staged_frame(spark, *(staged_row(n, "" if n % 4 else str(n)) for n in range(40_000))))
+    report.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(.*_slice#", plan) and plan.count("Sort [") == 1
+    assert not re.search(r"hashpartitioning\(source_name#\d+, batch_id#\d+, external_id#", plan)
+    assert tuples(report, "distinct_ids") == [(10_001,)]

staging_batch_report: count a batch's ids where the records lie

Symptom: Counting distinct ids held every pair of batch and id in memory, and shuffled all of them again as soon as one very frequent record was cut into slices.
Evidence: On 0.04 GB of input the window's tasks took up to 53 MB. With a frequent record, the plan had a second exchange on source, batch and id.
Fix: Count a record each time it enters a batch, in the order that the window has already sorted. Only records that are cut, or that may return to a batch, still go through a distinct count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 257 -> 246 s, shuffle 1.20 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 68 MB; at 6 GB of input CPU 759 -> 530 s, shuffle 7.88 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 110 MB; with hot keys, at 1 GB of input CPU 271 -> 254 s, shuffle 1.18 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 68 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxmart.operators.latest import latest
@@ -19,12 +19,16 @@ def batch_report(staged: DataFrame) -> DataFrame:
     Text is most of a row and is only compared, so its SHA-256 digest goes through the shuffle instead.
     """
     digested = staged.withColumn("digest", _digest("author_name", "content", "score", "metadata"))
+    marked = mark_changes(digested, RECORD_KEY, VERSION_ORDER, ["digest"], keep_slices=True)
+    # A record that enters each batch only once is counted where it lies. Only the other ids are shuffled again.
+    ids = "count(IF(enters_batch AND NOT may_return, external_id, NULL))"
+    other_ids = "count(DISTINCT IF(may_return, external_id, NULL))"
     return (
-        mark_changes(digested, RECORD_KEY, VERSION_ORDER, ["digest"])
+        _with_batch_entries(marked)
         .groupBy(*BATCH_KEY)
         .agg(
             F.expr("count(1) AS row_count"),
-            F.expr("count(DISTINCT external_id) AS distinct_ids"),
+            F.expr(f"{ids} + {other_ids} AS distinct_ids"),
             F.expr("count_if(changed IS NULL) AS new_rows"),
             F.expr("count_if(changed) AS changed_rows"),
             F.expr("count_if(NOT changed) AS repeated_rows"),
@@ -34,6 +38,20 @@ def batch_report(staged: DataFrame) -> DataFrame:
     )
 
 
+def _with_batch_entries(marked: DataFrame) -> DataFrame:
+    """Add whether a row `enters_batch`, and whether its record `may_return` to a batch that it has left.
+
+    It cannot if it lies in one slice and its batch ids never fall, as is usual since they begin with their time.
+    """
+    record = Window.partitionBy(*reversed(RECORD_KEY), "_slice", "_cut")
+    never_falls = F.bool_and(F.expr("(batch_id >= coalesce(previous_batch, '')) IS TRUE")).over(record)
+    return (
+        marked.withColumn("previous_batch", F.lag("batch_id").over(record.orderBy(*VERSION_ORDER)))
+        .withColumn("enters_batch", F.expr("batch_id IS DISTINCT FROM previous_batch"))
+        .withColumn("may_return", F.col("_cut") | ~never_falls)
+    )
+
+
 def _digest(*columns: str) -> Column:
     """The SHA-256 of these values. Their lengths come first, so that nulls and the boundaries between them count."""
     texts = [F.col(column).cast("string") for column in columns]

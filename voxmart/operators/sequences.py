@@ -23,10 +23,14 @@ def mark_changes(
     order: Sequence[str],
     compared: Sequence[str],
     min_slice_rows: int = MIN_SLICE_ROWS,
+    keep_slices: bool = False,
 ) -> DataFrame:
     """Add `changed`: whether `compared` differs from the row before, null in a group's first row.
 
     Two nulls count as equal.
+
+    Args:
+        keep_slices: Also return `_slice` and `_cut`; see `Slices`. A window on them and `key` needs no shuffle.
     """
     slices = slice_groups(rows, key, order, min_slice_rows)
     slice_key = [*key, "_slice"] if slices.any_cut else key
@@ -35,7 +39,7 @@ def mark_changes(
     return (
         dealt.selectExpr("*", f"{_differs_from_previous(compared, slices.window)} AS changed")
         .where("NOT _copy")
-        .select(*rows.columns, "changed")
+        .select(*rows.columns, "changed", *(["_slice", "_cut"] if keep_slices else []))
     )
 
 
